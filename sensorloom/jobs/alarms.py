@@ -10,6 +10,8 @@ from sensorloom.sources.platform import RECORD_ID
 from sensorloom.streaming.event_time import interval_join
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 
+__all__ = ["stream_alarm_interval_join", "stream_alarm_outer_join"]
+
 _ALARM_ID = ("alarm_partition", "alarm_offset")
 _CLEAR_ID = ("clear_partition", "clear_offset")
 

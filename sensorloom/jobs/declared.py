@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from string import Template
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,16 @@ from sensorloom.sources.platform import READING
 from sensorloom.sources.topics import read_table
 from sensorloom.streaming.job import ONE_OFF, RunOptions
 
+__all__ = [
+    "metrics_copy_job",
+    "latest_reading_job",
+    "entity_state_job",
+    "statement_set_fanout",
+    "stream_processing_time",
+    "declared_set_run",
+    "sql_script_submit",
+]
+
 
 def metrics_copy_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Stream the JSON metrics topic into a copy topic, and return the copy's readings.
@@ -88,7 +96,7 @@ def sql_script_submit(spark: SparkSession, data_dir: str, run: RunOptions = ONE_
     This submits a SQL script just as ``python -m sensorloom submit`` does.
     """
     run = in_folder(spark, run, "numeric-readings")
-    script = Template((DECLARATIONS / "numeric_readings.sql").read_text(encoding="utf-8"))
-    job = find_job(submit_script(spark, script.substitute(variables(data_dir, run)), run))
+    script = (DECLARATIONS / "numeric_readings.sql").read_text(encoding="utf-8")
+    job = find_job(submit_script(spark, script, run, **variables(data_dir, run)))
     job.wait()
     return read_table(spark, job.statements.table("numeric_readings"))

@@ -16,6 +16,8 @@ from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.streaming.ordered import EventTimeOrder, carrying
 from sensorloom.workspace import store
 
+__all__ = ["entity_version_history", "stream_entity_asof"]
+
 
 def entity_version_history(
     spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
@@ -27,7 +29,7 @@ def entity_version_history(
     """
     is_version = F.expr("valid_to_ms IS DISTINCT FROM on_ms")
     updates = Series.of(
-        _versions(platform.read(spark, data_dir, "entity_updates")),
+        _versions(platform.read(spark, data_dir, "entity_updates", to_parse=True)),
         ["entity_id"],
         EVENT_ORDER,
         lambda window: {"valid_to_ms": F.lead("on_ms").over(window)},

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.documents import json_string
-from sensorloom.operators.rows import cached, computed_once
+from sensorloom.operators.rows import computed_once
 from sensorloom.operators.series import Series
 from sensorloom.sources import platform
 from sensorloom.sources.platform import LOG_POSITION, RECORD, RECORD_ID
 from sensorloom.sources.stored import BucketedTable
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
+from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
 from sensorloom.workspace import materialize
 
+__all__ = ["subscription_status", "component_split_job", "channel_feed_job", "split_to_feed_job"]
+
 # The answers of the feed's protocol.
 ACCEPTED = "OK"
 INVALID = "Invalid Input"
@@ -105,12 +107,11 @@ def start_splitter(job: Job, records: DataFrame) -> BucketedTable:
     unrouted = job.table("unrouted", RECORD)
 
     def split(batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            routed = batch.where("channel IS NOT NULL").withColumn("topic", F.col("channel"))
-            channels.commit(routed, token)
-            unrouted.commit(batch.where("channel IS NULL"), token)
+        routed = batch.where("channel IS NOT NULL").withColumn("topic", F.col("channel"))
+        channels.commit(routed, token)
+        unrouted.commit(batch.where("channel IS NULL"), token)
 
-    job.start("splitter", with_channel(records), split)
+    job.start("splitter", with_channel(records), caching(split))
     return channels
 
 
@@ -154,7 +155,8 @@ def subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_split_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Split the shared metrics topic into a channel per component, with payloads unchanged."""
     job = Job(spark, "component-split", run)
-    channels = start_splitter(job, platform.stream(spark, data_dir, "metric_records"))
+    records = platform.stream(spark, data_dir, "metric_records", to_parse=True)
+    channels = start_splitter(job, records)
     job.wait()
     return channels.read().selectExpr(*RECORD_ID, "topic AS channel", "payload")
 
@@ -170,7 +172,8 @@ def channel_feed_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_O
 def split_to_feed_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Feed subscribers from what the splitter writes, and account for what each one received."""
     job = Job(spark, "split-to-feed", run)
-    channels = start_splitter(job, platform.stream(spark, data_dir, "metric_records"))
+    records = platform.stream(spark, data_dir, "metric_records", to_parse=True)
+    channels = start_splitter(job, records)
     if run.interval is None:
         # The feed's backlog is complete only when the splitter is done with its own.
         job.wait()

@@ -14,6 +14,8 @@ from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, RECORD_ID
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.workspace import store
 
+__all__ = ["bad_record_quarantine", "delimited_ingest", "keyed_json_export", "sorted_archive"]
+
 EXPORT_PARTITIONS = 16
 ARCHIVE_ORDER = (*COMPONENT, "on_ms", *RECORD_ID)
 
@@ -27,7 +29,7 @@ def bad_record_quarantine(
     with their payload.
     """
     table = platform_table(data_dir, "metric-records")
-    records = platform.read(spark, data_dir, "metric_records")
+    records = platform.read(spark, data_dir, "metric_records", to_parse=True)
     checked = table.value_format().inspect(records, "payload", table.stored_schema, "reading")
     verdicts = checked.selectExpr(
         *RECORD_ID,
@@ -48,7 +50,7 @@ def delimited_ingest(spark: SparkSession, data_dir: str, run: RunOptions = ONE_O
     job = Job(spark, "line-ingest", run)
     source = platform_table(data_dir, "line-records")
     sink = source.with_options({"path": job.path("lines"), "csv.ignore-parse-errors": False})
-    records = platform.read(spark, data_dir, "line_records")
+    records = platform.read(spark, data_dir, "line_records", to_parse=True)
     checked = source.value_format().inspect(records, "payload", source.stored_schema, "line")
     with cached(checked.select(*records.columns, "verdict", "line")) as lines:
         store(lines.where("verdict != 'ok'").drop("line"), job.path("rejected"))
@@ -62,8 +64,8 @@ def keyed_json_export(
 ) -> DataFrame:
     """Export readings as records with a JSON key (aid, cid) apart from their JSON value.
 
-    All records of a key go to the same folder ``topic_partition=<n>``. Many tasks may write to it,
-    so a busy key holds up none of them.
+    All records of a key go to the same folder ``topic_partition=<n>``. Every task adds its own
+    files there, so nothing is shuffled and a busy key holds up no task.
     """
     declared = platform_table(data_dir, "metric-records")
     keyed = replace(declared, primary_key=COMPONENT).with_options({"key.format": "json"})
@@ -71,7 +73,7 @@ def keyed_json_export(
     placed = (
         readings.withColumnsRenamed({column: member for member, column in COLUMN_NAMES.items()})
         .withColumn("topic_partition", F.pmod(F.hash(*COMPONENT), F.lit(partitions)))
-        .hint("rebalance", "topic_partition")
+        .sortWithinPartitions("topic_partition")
     )
     records = topics.encode_rows(keyed, placed, *RECORD_ID, "topic_partition")
     path = Job(spark, "keyed-export", run).path("records")

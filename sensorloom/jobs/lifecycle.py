@@ -18,6 +18,13 @@ from sensorloom.sources.topics import write_rows
 from sensorloom.streaming.job import ONE_OFF
 from sensorloom.workspace import Folder
 
+__all__ = [
+    "update_with_savepoint",
+    "update_without_state",
+    "reprocess_from_earliest",
+    "lost_job_recovery",
+]
+
 STOPPED_AT = "2024-10-27 00:00:00"
 UPDATED_AT = "2024-10-28 00:00:00"
 

@@ -22,6 +22,13 @@ from sensorloom.sources.topics import stream_table
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.workspace import store
 
+__all__ = [
+    "metrics_aggregator_job",
+    "rollup_backfill_merge",
+    "approx_distinct_rollup",
+    "stream_approx_active_components",
+]
+
 GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 BACKFILL_FROM = "2024-10-28 00:00:00"
 

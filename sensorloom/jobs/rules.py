@@ -13,6 +13,8 @@ from sensorloom.sources.platform import EVENT_ORDER, RECORD_ID
 from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 
+__all__ = ["rule_alert_job", "sustained_rule_breaches"]
+
 COMPARISONS = (">", ">=", "<", "<=")
 
 _FLAW = f"""CASE WHEN (comparison IN {COMPARISONS}) IS NOT TRUE THEN 'unknown comparison'

@@ -17,11 +17,21 @@ from sensorloom.operators.keyed import last_per_key
 from sensorloom.sources import platform, topics
 from sensorloom.sources.platform import COMPONENT, EVENT_ORDER, RECORD, RECORD_ID
 from sensorloom.sources.stored import AppendTable, KeyedTable
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
+from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
 from sensorloom.streaming.ordered import CARRIED, carrying
 from sensorloom.streaming.views import Input, MaintainedView
 from sensorloom.workspace import materialize
 
+__all__ = [
+    "upsert_table_snapshot",
+    "upsert_changelog",
+    "upsert_merge_job",
+    "upsert_filter_sink",
+    "stream_upsert_aggregate",
+    "stream_upsert_join",
+    "calibrated_readings_asof",
+]
+
 VALUES = ("profile", "gain", "bias")
 LOG_ORDER = ("log_offset", "log_partition")
 
@@ -93,7 +103,7 @@ def upsert_filter_sink(spark: SparkSession, data_dir: str, run: RunOptions = ONE
     source = setting_changes(spark, data_dir, streaming=True).withColumnRenamed(DELETED, "deleted")
     log = AppendTable(spark, target.path, RECORD)
     log.create()
-    job.run(source, carrying(job, source.schema, COMPONENT, forward, log))
+    job.run(source, caching(carrying(job, source.schema, COMPONENT, forward, log)))
     written = topics.read_changes(spark, target)
     return written.select(*RECORD_ID, *COMPONENT, F.col(DELETED).alias("deleted"), *VALUES)
 

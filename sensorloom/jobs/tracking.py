@@ -23,6 +23,15 @@ from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.streaming.ordered import CARRIED, EventTimeOrder, carrying
 from sensorloom.streaming.views import Input, MaintainedView
 
+__all__ = [
+    "stream_first_arrival_dedup",
+    "stream_top_components",
+    "stream_running_window",
+    "stream_stoppage_pattern",
+    "stream_idle_state_expiry",
+    "stream_wall_clock_state_expiry",
+]
+
 _IDENTITY = "log_partition BIGINT, log_offset BIGINT, cid STRING"
 
 

@@ -31,6 +31,15 @@ from sensorloom.streaming.event_time import (
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.workspace import Folder
 
+__all__ = [
+    "stream_tumbling_window",
+    "stream_hopping_window",
+    "stream_session_window",
+    "stream_silence_alerts",
+    "stream_late_data",
+    "stream_processing_time_window",
+]
+
 _LOG = logging.getLogger(__name__)
 
 

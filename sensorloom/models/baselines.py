@@ -10,6 +10,8 @@ from sensorloom.sources.platform import RECORD_ID
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.workspace import materialize
 
+__all__ = ["sigma_clipped_baseline", "baseline_anomaly_scoring"]
+
 TRAINED_UNTIL = "2024-10-28 00:00:00"
 MIN_TRAINING_READINGS = 10
 

@@ -21,6 +21,8 @@ from sensorloom.sources import platform
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.workspace import Folder, materialize, store
 
+__all__ = ["sensor_kind_classifier"]
+
 MIN_READINGS = 10
 FOLDS = 3
 

@@ -13,6 +13,8 @@ from sensorloom.sources import platform
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.workspace import materialize, store
 
+__all__ = ["daily_shape_clusters"]
+
 # The quarters of the UTC day.
 BLOCKS = ("night", "morning", "afternoon", "evening")
 

@@ -14,6 +14,8 @@ from sensorloom.operators.rows import splittable
 from sensorloom.sources import platform
 from sensorloom.workspace import materialize
 
+__all__ = ["drift_trend_fit", "sensor_pair_correlation", "hourly_forecast"]
+
 # Slopes, correlations and ranges below this are rounding noise.
 NEGLIGIBLE = 1e-9
 

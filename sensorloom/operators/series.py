@@ -12,6 +12,7 @@ row alone and a retried task gives the same answer. Without busy keys the plan i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.operators.rows import join_null_safe
+from sensorloom.operators.rows import cached, join_null_safe, union_all
 
 # Keys with fewer rows than this setting are never cut.
 SLICE_ROWS_SETTING = "spark.sensorloom.series.minSliceRows"
@@ -82,7 +83,7 @@ class Series:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    cuts: DataFrame | None
 
     @classmethod
     def of(
@@ -101,11 +102,11 @@ class Series:
         """
         margin = reach if nearby else 0
         cuts, most_cuts = _find_cuts(rows, keys, order, margin)
-        if most_cuts:
+        if cuts is not None:
             sliced = _assign_slices(rows, keys, order, cuts, most_cuts, overlap=margin > 0)
         else:
             sliced = rows.withColumns({IS_CUT: F.lit(False), _HOME: F.lit(0), SLICE: F.lit(0)})
-        series = cls(sliced, tuple(keys), tuple(order), most_cuts > 0)
+        series = cls(sliced, tuple(keys), tuple(order), cuts)
         if nearby:
             sliced = sliced.withColumns(dict(nearby(series.window()))).where(f"{SLICE} = {_HOME}")
         return replace(series, sliced=sliced.drop(_HOME))
@@ -152,16 +153,25 @@ class Series:
         result = self.sliced.withColumns(
             {name: fold.over_frame(fold.value).over(frame) for name, fold in folds.items()}
         )
-        if not self.has_cuts:
+        if self.cuts is None:
             return replace(self, sliced=result)
 
         carry = {f"_carry_{name}": fold for name, fold in folds.items()}
-        position = F.struct(*self.order)
+        values = self.sliced.where(IS_CUT).select(
+            *self.keys,
+            SLICE,
+            F.struct(*self.order).alias("_at"),
+            *(fold.value.alias(name) for name, fold in carry.items()),
+        )
+        # Slices without any value must still get what is carried into them.
+        every_slice = self.cuts.selectExpr(
+            *self.keys, f"explode(sequence(0, size(_cuts))) AS {SLICE}"
+        )
         carried = (
-            self.sliced.where(IS_CUT)
+            union_all([values.where(" OR ".join(f"{n} IS NOT NULL" for n in carry)), every_slice])
             .groupBy(*self.keys, SLICE)
-            .agg(*(f.over_slice(f.value, position).alias(name) for name, f in carry.items()))
-            .withColumns({name: f.over_frame(F.col(name)).over(slices) for name, f in carry.items()})
+            .agg(*(fold.over_slice(F.col(n), F.col("_at")).alias(n) for n, fold in carry.items()))
+            .withColumns({n: fold.over_frame(F.col(n)).over(slices) for n, fold in carry.items()})
         )
         merged = {
             name: fold.merge(F.col(f"_carry_{name}"), F.col(name)) for name, fold in folds.items()
@@ -180,30 +190,33 @@ def _find_cuts(
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    row_count = rows.count()
-    if row_count <= least_rows:
-        return None, 0
-
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(least_rows, row_count // min(MAX_SLICES, _SLICES_PER_PARTITION * partitions))
-    stride = max(1, slice_rows // (_SAMPLES_PER_SLICE * max(1, margin)))
-    in_order = Window.partitionBy(*keys).orderBy("at")
-    found = (
-        rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
-        .select(*keys, F.struct(*order).alias("at"))
-        .withColumns(
-            {
-                "_before": F.row_number().over(in_order) - 1,
-                "early": F.lag("at", margin).over(in_order),
-                "late": F.lead("at", margin).over(in_order),
-            }
+    stride = max(1, least_rows // (_SAMPLES_PER_SLICE * max(1, margin)))
+    per_slice = least_rows // stride
+    picked = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
+    with cached(picked.select(*keys, F.struct(*order).alias("at"))) as sample:
+        sampled = sample.count()
+        if sampled <= per_slice:
+            return None, 0
+        # More rows make larger slices, not more of them: the sample is thinned to a bounded size.
+        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+        thinning = math.ceil(sampled / (per_slice * slices))
+        in_order = Window.partitionBy(*keys).orderBy("at")
+        found = (
+            sample.where(f"pmod(hash(at), {thinning}) = 0")
+            .withColumns(
+                {
+                    "_before": F.row_number().over(in_order) - 1,
+                    "early": F.lag("at", margin).over(in_order),
+                    "late": F.lead("at", margin).over(in_order),
+                }
+            )
+            .where(f"_before > 0 AND _before % {per_slice} = 0")
+            .where("early IS NOT NULL AND late IS NOT NULL")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct("at", "early", "late"))).alias("_cuts"))
         )
-        .where(f"_before > 0 AND _before % {slice_rows // stride} = 0")
-        .where("early IS NOT NULL AND late IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "early", "late"))).alias("_cuts"))
-    )
-    cuts = found.toArrow()
+        cuts = found.toArrow()
     if cuts.num_rows == 0:
         return None, 0
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()

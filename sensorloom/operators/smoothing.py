@@ -34,7 +34,7 @@ def with_smoothed(
             "smoothed": F.when(opens_key, F.col(value)).otherwise(weight * F.col(value)),
         }
     )
-    if series.has_cuts:
+    if series.cuts is not None:
         levels = F.broadcast(_entry_levels(terms.where(IS_CUT), series, decay))
         inherited = F.when(F.col("_opens_slice"), decay * F.col("_level"))
         terms = join_null_safe(terms, levels, [*keys, SLICE], "left").withColumn(
@@ -50,12 +50,13 @@ def _entry_levels(terms: DataFrame, series: Series, decay: float) -> DataFrame:
     the term. So the same recurrence runs over the slices of a key.
     """
     keys = series.keys
+    rows_after = F.row_number().over(series.window().orderBy(*map(F.desc, series.order))) - 1
     slices = (
-        _solve(terms, [*series.slice_key, *series.order])
+        terms.withColumn("_left_over", F.col("smoothed") * F.pow(F.lit(decay), rows_after))
         .groupBy(*keys, SLICE)
         .agg(
             F.pow(F.lit(decay), F.count("*")).alias("_factor"),
-            F.max_by("smoothed", F.struct(*series.order)).alias("smoothed"),
+            F.sum("_left_over").alias("smoothed"),
         )
     )
     follows = F.row_number().over(Window.partitionBy(*keys).orderBy(SLICE)) > 1

@@ -14,6 +14,7 @@ from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.changelog import DELETED, snapshot
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import no_rows, union_all
+from sensorloom.plans.shape import is_updating
 from sensorloom.plans.statement_set import Insert, StatementSet, View
 from sensorloom.session import isolated_session
 from sensorloom.sources import topics
@@ -113,7 +114,7 @@ class BoundStatements:
         else:
             if table.name not in self.offsets:
                 self.offsets[table.name] = topics.start_offsets(self.session, table)
-            rows = topics.stream_table(self.session, table, self.offsets[table.name])
+            rows = topics.stream_table(self.session, table, self.offsets[table.name], ordered=True)
             self._add_stream(table.name, Input(rows))
 
     def _add_view(self, view: View) -> None:
@@ -153,28 +154,3 @@ class BoundStatements:
             if unknown := {name.lower() for name in targets} - {name.lower() for name in stored}:
                 raise StatementError(insert.text, f"{sink.name} stores no column {min(unknown)}")
             return rows.toDF(*targets).to(sink.stored_schema)
-
-
-def is_updating(rows: DataFrame) -> bool:
-    """Tell whether a stream holds an aggregate, whose rows replace earlier ones."""
-    return any(True for _ in _steps_after_aggregates(rows))
-
-
-def loses_rows(rows: DataFrame) -> bool:
-    """Tell whether an aggregate is filtered, joined or grouped again, so that rows can vanish.
-
-    Update mode would leave such rows in the sink without telling.
-    """
-    harmless = {"Project", "SubqueryAlias", "View", "Union", "WithCTE"}
-    return any(steps - harmless for steps in _steps_after_aggregates(rows))
-
-
-def _steps_after_aggregates(rows: DataFrame) -> Iterator[frozenset[str]]:
-    """For each streaming aggregate, yield the kinds of step between it and the result."""
-    pending = [(rows._jdf.queryExecution().analyzed(), frozenset())]
-    while pending:
-        step, after = pending.pop()
-        if step.nodeName() == "Aggregate" and step.isStreaming():
-            yield after
-        inputs = step.children()
-        pending += [(inputs.apply(n), after | {step.nodeName()}) for n in range(inputs.size())]

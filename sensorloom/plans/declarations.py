@@ -104,11 +104,14 @@ class Declarations:
             return {key: self._filled(item) for key, item in value.items()}
         if isinstance(value, list):
             return [self._filled(item) for item in value]
-        if not isinstance(value, str):
-            return value
-        if unknown := set(_VARIABLE.findall(value)) - self._variables.keys():
-            raise DeclarationError(f"the variable {min(unknown)} has no value")
-        return _VARIABLE.sub(lambda variable: str(self._variables[variable[1]]), value)
+        return with_variables(value, self._variables) if isinstance(value, str) else value
+
+
+def with_variables(text: str, variables: Mapping[str, str]) -> str:
+    """Replace each ``${name}`` by its value."""
+    if unknown := set(_VARIABLE.findall(text)) - variables.keys():
+        raise DeclarationError(f"the variable {min(unknown)} has no value")
+    return _VARIABLE.sub(lambda variable: str(variables[variable[1]]), text)
 
 
 def _resources_in(file: Path) -> Iterator[Mapping[str, Any]]:

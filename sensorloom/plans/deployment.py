@@ -19,16 +19,19 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import Path
 
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorloom.plans.binding import BoundStatements, blaming, loses_rows
+from sensorloom.operators.keyed import last_per_key
+from sensorloom.plans.binding import BoundStatements, blaming
 from sensorloom.plans.declarations import Declarations
+from sensorloom.plans.shape import is_row_wise, loses_keys
 from sensorloom.plans.statement_set import SAVEPOINT, StatementSet, names_in
 from sensorloom.sources.table import Table
-from sensorloom.sources.topics import write_rows
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
-from sensorloom.streaming.views import MaintainedView
+from sensorloom.sources.topics import CHANGE_ORDER, write_rows
+from sensorloom.streaming.job import ONE_OFF, BatchHandler, Job, RunOptions
+from sensorloom.streaming.views import MaintainedView, bundle, unbundle
 from sensorloom.workspace import Folder, new_folder
 
 # Followed by a sink's name: the key columns by which that sink may be recomputed piecewise.
@@ -73,16 +76,15 @@ class DeployedJob(Job):
         self._bound = bound
         self._on_write = on_write
 
-    def wait(self) -> None:
-        try:
-            super().wait()
-        except StreamingQueryException as failure:
-            if not _STATE_MISMATCH.search(str(failure)):
-                raise
-            raise IncompatibleUpdate(
-                f"{self.name} doesn't fit its saved state. Deploy the earlier version again, "
-                "or this one with the update strategy 'none'."
-            ) from failure
+    @property
+    def failure(self) -> Exception | None:
+        failure = super().failure
+        if not _STATE_MISMATCH.search(str(failure)):
+            return failure
+        return IncompatibleUpdate(
+            f"{self.name} doesn't fit its saved state. Deploy the earlier version again, "
+            f"or this one with the update strategy 'none'. Spark says: {failure}"
+        )
 
     def start_sink(self, sink: Table, rows: DataFrame) -> None:
         """Write the rows to the sink in the cheapest way that keeps it exact."""
@@ -97,7 +99,9 @@ class DeployedJob(Job):
             write(rows, self._bounded_token())
         elif not sink.is_upsert:
             self.start(sink.name, rows, write)
-        elif loses_rows(rows):
+        elif is_row_wise(rows):
+            self._start_in_log_order(sink, write)
+        elif loses_keys(rows, sink.primary_key):
             self._start_recomputing(sink, write)
         else:
             try:
@@ -112,14 +116,27 @@ class DeployedJob(Job):
             return self.id
         return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{self.statements.fingerprint}").hex
 
-    def _start_recomputing(self, sink: Table, write: Callable[[DataFrame, str], bool]) -> None:
+    def _start_in_log_order(self, sink: Table, write: BatchHandler) -> None:
+        """Upsert, of the rows that a batch has for a key, the one from the last record."""
+        inputs = self._bound.inputs_of(sink)
+
+        def upsert(batch: DataFrame, token: str) -> None:
+            parts = {name: unbundle(batch, name).orderBy(*CHANGE_ORDER) for name in inputs}
+            rows = self._bound.evaluate(sink, parts).withColumn("_n", F.monotonically_increasing_id())
+            write(last_per_key(rows, sink.primary_key, ["_n"]), token)
+
+        self.start(sink.name, bundle(inputs), upsert)
+
+    def _start_recomputing(self, sink: Table, write: BatchHandler) -> None:
+        """Keep the inputs as tables, and write the difference that each batch makes."""
         scope = names_in(self.statements.settings.get(SCOPE_SETTING + sink.name, ""))
         if not scope:
             _LOG.warning("Every batch recomputes all of %s; see %s*", sink.name, SCOPE_SETTING)
+        inputs = self._bound.inputs_of(sink)
         view = MaintainedView(
             self,
             sink.name,
-            self._bound.inputs_of(sink),
+            inputs,
             lambda **contents: self._bound.evaluate(sink, contents),
             sink.primary_key,
             scope,
@@ -129,7 +146,7 @@ class DeployedJob(Job):
             view.refresh(batch, token)
             write(view.result.read_commit(token), token)
 
-        self.start(sink.name, view.stream(), refresh)
+        self.start(sink.name, bundle(inputs), refresh)
 
 
 def deploy(

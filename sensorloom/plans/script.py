@@ -12,6 +12,7 @@ import re
 from pyspark.sql import SparkSession
 
 from sensorloom.plans.binding import StatementError
+from sensorloom.plans.declarations import with_variables
 from sensorloom.plans.deployment import deploy
 from sensorloom.plans.statement_set import (
     FLAGS,
@@ -46,14 +47,16 @@ _WATERMARK = re.compile(r"WATERMARK \s+ (FOR \b .+)", FLAGS)
 _COLUMN = re.compile(rf"({NAME}) \s+ (.+)", FLAGS)
 
 
-def submit_script(spark: SparkSession, script: str | None, options: RunOptions = ONE_OFF) -> str:
+def submit_script(
+    spark: SparkSession, script: str | None, options: RunOptions = ONE_OFF, **variables: str
+) -> str:
     """Start a script as a job, and answer with the job's id. See ``deployment.find_job``."""
-    return deploy(spark, read_script(script), options).id
+    return deploy(spark, read_script(with_variables(script or "", variables)), options).id
 
 
-def read_script(script: str | None) -> StatementSet:
+def read_script(script: str) -> StatementSet:
     """Turn a script into a statement set, without reading any data."""
-    statements = _split(_COMMENT.sub(lambda found: found[1] or " ", script or ""), ";")
+    statements = _split(_COMMENT.sub(lambda found: found[1] or " ", script), ";")
     if not statements:
         raise DeclarationError("there is no script")
     settings, tables, views, inserts = [], [], [], []

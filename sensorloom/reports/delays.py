@@ -13,6 +13,8 @@ from sensorloom.sources import platform
 from sensorloom.sources.platform import RECORD_ID
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 
+__all__ = ["slowest_readings_page", "approx_delay_quantiles", "watermark_lateness_audit"]
+
 # An estimated quantile is off by at most one in so many positions.
 QUANTILE_ACCURACY = 5000
 

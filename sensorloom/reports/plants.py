@@ -11,6 +11,8 @@ from sensorloom.sources import platform
 from sensorloom.sources.platform import EVENT_ORDER
 from sensorloom.workspace import materialize
 
+__all__ = ["entity_roots", "entity_subtree_rollup"]
+
 
 def current_links(updates: DataFrame) -> DataFrame:
     """Return each entity as ``node``, with its newest ``parent`` if that is a known entity."""

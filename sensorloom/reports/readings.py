@@ -18,6 +18,14 @@ from sensorloom.operators.rows import with_required
 from sensorloom.sources import platform
 from sensorloom.sources.platform import HOME_ZONE, RECORD_ID
 
+__all__ = [
+    "suspect_reading_filter",
+    "typed_value_cast",
+    "reading_quality_flags",
+    "calendar_and_intervals",
+    "reading_math_features",
+]
+
 
 def suspect_reading_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select implausible numbers, states that tell of a fault or jam, and missing values."""

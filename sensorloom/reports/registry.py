@@ -7,6 +7,7 @@ below the session's threshold, and beyond that splits the partitions of busy com
 from __future__ import annotations
 
 import logging
+import string
 import zoneinfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,18 @@ from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT, RECORD_ID
 from sensorloom.workspace import new_folder, store
 
+__all__ = [
+    "reading_enrich",
+    "registry_reconcile",
+    "unwatched_components",
+    "value_band_join",
+    "entity_hourly_pivot",
+    "account_local_time",
+    "json_field_lookup",
+    "entity_collections",
+    "component_name_cleanup",
+]
+
 PIVOT_KINDS = ("temperature", "humidity", "pressure", "power", "vibration")
 
 _LOG = logging.getLogger(__name__)
@@ -139,7 +152,7 @@ def json_field_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = components.groupBy("entity_id").agg(F.collect_set("kind").alias("kinds"))
     names = F.expr("explode(array_union(array('id', 'status'), coalesce(kinds, array())))")
     return (
-        platform.read(spark, data_dir, "entity_updates")
+        platform.read(spark, data_dir, "entity_updates", to_parse=True)
         .join(splittable(kinds), "entity_id", "left")
         .withColumn("field_name", names)
         .select(*RECORD_ID, "field_name", json_field("doc", "field_name").alias("field_value"))
@@ -179,13 +192,14 @@ def component_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the white space of hand-typed names, and derive search keys from them."""
     clean = r"nullif(trim(regexp_replace(component_name, r'[ \t\r\n\xA0]+', ' ')), '')"
     serial = r"nullif(regexp_extract(clean_name, r'(?<![0-9])([0-9]++)\z'), '')"
+    words = "btrim(regexp_replace(clean_name, '[^A-Za-z0-9]+', '-'), '-')"
     named = computed_once(platform.read(spark, data_dir, "components"), "clean_name", F.expr(clean))
     return named.withColumn("serial", F.expr(serial)).selectExpr(
         "cid",
         "clean_name",
         "length(clean_name) AS name_length",
         "substring_index(clean_name, ' ', 1) AS first_word",
-        "lower(btrim(regexp_replace(clean_name, '[^A-Za-z0-9]+', '-'), '-')) AS slug",
+        f"translate({words}, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS slug",
         "lpad(serial, greatest(6, length(serial)), '0') AS serial_no",
         "md5(clean_name) AS name_md5",
     )

@@ -18,6 +18,18 @@ from sensorloom.operators.smoothing import with_smoothed
 from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT, EVENT_ORDER, HOME_ZONE, RECORD_ID
 
+__all__ = [
+    "first_reading_per_day",
+    "top_readings_per_component",
+    "reading_deltas",
+    "moving_aggregates",
+    "exponential_smoothing",
+    "rising_sequence_detect",
+    "resample_forward_fill",
+    "counter_consumption",
+    "machine_state_episodes",
+]
+
 
 def first_reading_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each component's opening reading of every local day, whatever its value."""

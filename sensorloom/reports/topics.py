@@ -13,6 +13,17 @@ from sensorloom.sources import platform, startup
 from sensorloom.sources.platform import READING, RECORD_ID
 from sensorloom.sources.topics import read_records, read_table
 
+__all__ = [
+    "metrics_table_scan",
+    "startup_position_scan",
+    "payload_schema_drift",
+    "channel_inventory",
+    "requested_channels_unnest",
+    "sources_union",
+    "sources_intersect",
+    "sources_except",
+]
+
 # 2024-10-28 and 2024-10-30, at midnight UTC.
 SEEK_TO_MS = 1_730_073_600_000
 STARTED_AT_MS = 1_730_246_400_000
@@ -62,7 +73,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON members and types that producers send, and whether the table declares them."""
     declared = platform_table(data_dir, "metric-records").stored_schema.names
     return (
-        platform.read(spark, data_dir, "metric_records")
+        platform.read(spark, data_dir, "metric_records", to_parse=True)
         .select("log_time", F.explode(typed_members("payload")).alias("member_name", "member"))
         .groupBy("member_name", json_type("member").alias("json_type"))
         .agg(

@@ -12,6 +12,16 @@ from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT
 from sensorloom.workspace import materialize
 
+__all__ = [
+    "component_statistics",
+    "daily_distinct_activity",
+    "usage_cube",
+    "principal_visible_usage",
+    "busy_hours_subquery",
+    "component_traffic_rank",
+    "approx_heavy_components",
+]
+
 _LOG_DATE = "date(log_time) AS log_date"
 
 

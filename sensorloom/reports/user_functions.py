@@ -13,6 +13,12 @@ from sensorloom.plans.declarations import Declarations
 from sensorloom.sources import platform
 from sensorloom.sources.platform import EVENT_ORDER
 
+__all__ = [
+    "user_scalar_unit_parser",
+    "user_aggregate_time_weighted_mean",
+    "user_table_entity_properties",
+]
+
 
 def register_declared(spark: SparkSession, resource: str) -> None:
     """Register one of the packaged functions, under the name that its declaration gives it."""
@@ -56,5 +62,5 @@ def user_table_entity_properties(spark: SparkSession, data_dir: str) -> DataFram
     return spark.sql(
         """SELECT log_partition, log_offset, member_name, entity_id, member_type, member_value
            FROM {updates}, LATERAL entityProperties(doc)""",
-        updates=platform.read(spark, data_dir, "entity_updates"),
+        updates=platform.read(spark, data_dir, "entity_updates", to_parse=True),
     )

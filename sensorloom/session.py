@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(name: str = "sensorloom") -> SparkSession:
     """Start or join a session. Master, memory and folders come from ``spark-submit``."""
@@ -33,11 +36,12 @@ def isolated_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in those of the settings that the session leaves unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -22,6 +22,7 @@ from sensorloom.functions.sql_function import literal, quoted
 from sensorloom.operators.rows import computed_once
 
 _PARSED = "_parsed"
+_DOUBLE_DIGITS = 15
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -42,7 +43,7 @@ class Format(ABC):
         """Return SQL for the parsed text, which is null if the text is malformed."""
 
     @abstractmethod
-    def _member(self, position: int, field: T.StructField) -> str:
+    def _member(self, text: str, position: int, field: T.StructField) -> str:
         """Return SQL for the text of one member."""
 
     def _lacks(self, field: T.StructField) -> str:
@@ -55,7 +56,7 @@ class Format(ABC):
         ``verdict`` is the first that applies of 'no_payload', 'malformed', 'missing_field',
         'bad_field' and 'ok'. ``missing_field`` and ``bad_field`` name the first such member.
         """
-        members = {f.name: self._member(position, f) for position, f in enumerate(schema)}
+        members = {f.name: self._member(text, position, f) for position, f in enumerate(schema)}
         typed = ", ".join(f"{_convert(members[f.name], f)} AS {quoted(f.name)}" for f in schema)
         unfit = {
             f.name: f"{members[f.name]} IS NOT NULL AND {into}.{quoted(f.name)} IS NULL"
@@ -115,8 +116,17 @@ class JsonFormat(Format):
     def _parse(self, text: str, schema: T.StructType) -> str:
         return text_members.sql(text)
 
-    def _member(self, position: int, field: T.StructField) -> str:
-        return f"{_PARSED}[{literal(field.name)}]"
+    def _member(self, text: str, position: int, field: T.StructField) -> str:
+        member = f"{_PARSED}[{literal(field.name)}]"
+        # The parser passes unquoted fractions through a double. That rounds long decimals and
+        # respells 12345678.9 as 1.23456789E7, so in those two cases the member is read again.
+        exact = f"CAST({typed_members.sql(text)}[{literal(field.name)}] AS STRING)"
+        if isinstance(field.dataType, T.DecimalType) and field.dataType.precision > _DOUBLE_DIGITS:
+            return f"coalesce({exact}, {member})"
+        if not isinstance(field.dataType, T.StringType):
+            return member
+        respelled = rf"contains({member}, 'E') AND {member} RLIKE r'\A-?\d\.\d++E-?\d++\z'"
+        return f"coalesce(CASE WHEN {respelled} THEN {exact} END, {member})"
 
     def _lacks(self, field: T.StructField) -> str:
         return f"NOT map_contains_key({_PARSED}, {literal(field.name)})"
@@ -128,8 +138,8 @@ class JsonKeyFormat(JsonFormat):
     def _parse(self, text: str, schema: T.StructType) -> str:
         return typed_members.sql(text)
 
-    def _member(self, position: int, field: T.StructField) -> str:
-        member = super()._member(position, field)
+    def _member(self, text: str, position: int, field: T.StructField) -> str:
+        member = f"{_PARSED}[{literal(field.name)}]"
         if isinstance(field.dataType, T.StringType):
             return json_string.sql(member)
         return f"CAST({member} AS STRING)"
@@ -150,6 +160,8 @@ class CsvFormat(Format):
     def encode(self, schema: T.StructType) -> Column:
         def field_text(field: T.StructField) -> Column:
             value = F.col(quoted(field.name))
+            if isinstance(field.dataType, T.BinaryType):
+                value = F.translate(F.base64(value), "\r\n", "")
             text = F.coalesce(value.cast("string"), F.lit(""))
             enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
             return F.when(text.rlike(f'["\\r\\n{self._separator}]'), enclosed).otherwise(text)
@@ -166,10 +178,10 @@ class CsvFormat(Format):
         closed = f"({text} || {literal(self.delimiter)})"
         return f"if({closed} RLIKE {line}, regexp_extract_all({closed}, {literal(field)}), NULL)"
 
-    def _member(self, position: int, field: T.StructField) -> str:
-        text = f"{_PARSED}[{position}]"
-        bare = f"""replace(substring({text}, 2, length({text}) - 2), '""', '"')"""
-        return f"""nullif(if(startswith({text}, '"'), {bare}, {text}), '')"""
+    def _member(self, text: str, position: int, field: T.StructField) -> str:
+        cell = f"{_PARSED}[{position}]"
+        bare = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+        return f"""nullif(if(startswith({cell}, '"'), {bare}, {cell}), '')"""
 
 
 class RawFormat(Format):
@@ -181,7 +193,7 @@ class RawFormat(Format):
     def _parse(self, text: str, schema: T.StructType) -> str:
         return text
 
-    def _member(self, position: int, field: T.StructField) -> str:
+    def _member(self, text: str, position: int, field: T.StructField) -> str:
         return _PARSED
 
 

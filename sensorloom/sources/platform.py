@@ -49,20 +49,32 @@ SCHEMAS = {
 }
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+def read(spark: SparkSession, data_dir: str, table: str, to_parse: bool = False) -> DataFrame:
+    return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], False, to_parse)
 
 
-def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table])
+def stream(spark: SparkSession, data_dir: str, table: str, to_parse: bool = False) -> DataFrame:
+    return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], True, to_parse)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream one Parquet file, or a folder together with the files that are added to it."""
-    if Folder(spark, path).is_file():
+def scan(
+    spark: SparkSession, path: str, schema: StructType | str, streaming: bool, to_parse: bool
+) -> DataFrame:
+    """Read a Parquet file or folder. A stream also gets the files that are added later.
+
+    Parsing text costs far more than reading it. So rows ``to_parse`` are dealt out to all cores if
+    their files are too small to give each core a split. Larger input is never shuffled for this.
+    """
+    if streaming:
         # The file source takes a single file only through a pattern.
-        path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return spark.readStream.schema(schema).parquet(path)
+        pattern = re.sub(r"([^/]+)$", r"{\1}", path) if Folder(spark, path).is_file() else path
+        rows = spark.readStream.schema(schema).parquet(pattern)
+    else:
+        rows = spark.read.schema(schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if to_parse and spark.read.schema(schema).parquet(path).rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, *RECORD_ID)
+    return rows
 
 
 def with_dvalue(metrics: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,11 +83,9 @@ def from_offsets(records: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
     """Keep the records, of a batch or a stream, from the given offset of each partition on."""
     if not offsets:
         return records
-    starts = records.sparkSession.createDataFrame(
-        pa.table({"_partition": list(offsets), "_first": list(offsets.values())})
-    )
-    # This coarser test reaches the scan, which then skips the files that lie wholly before.
+    # The first test is coarse, but reaches the scan, which skips the files that lie wholly before.
     known = ", ".join(map(str, offsets))
-    coarse = f"log_offset >= {min(offsets.values())} OR log_partition NOT IN ({known})"
-    skipped = F.expr("log_partition = _partition AND log_offset < _first")
-    return records.where(coarse).join(F.broadcast(starts), skipped, "left_anti")
+    firsts = ", ".join(f"{partition}L, {first}L" for partition, first in offsets.items())
+    return records.where(
+        f"log_offset >= {min(offsets.values())} OR log_partition NOT IN ({known})"
+    ).where(f"(log_offset < try_element_at(map({firsts}), log_partition)) IS NOT TRUE")

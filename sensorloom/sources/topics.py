@@ -17,7 +17,7 @@ from sensorloom.functions.registry import register_built_ins
 from sensorloom.functions.sql_function import quoted
 from sensorloom.functions.times import clock_face
 from sensorloom.operators.changelog import DELETED, snapshot
-from sensorloom.sources.platform import LOG_POSITION, RECORD, stream_files
+from sensorloom.sources.platform import LOG_POSITION, RECORD, scan
 from sensorloom.sources.startup import from_offsets
 from sensorloom.sources.stored import AppendTable
 from sensorloom.sources.table import STATIC, Table
@@ -34,11 +34,14 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     if table.is_upsert:
         changes = read_changes(spark, table)
         return snapshot(changes, table.primary_key, CHANGE_ORDER).drop(*CHANGE_ORDER)
-    return _rows(table, read_records(spark, table))
+    return decode_records(table, read_records(spark, table, to_parse=True))
 
 
 def stream_table(
-    spark: SparkSession, table: Table, offsets: Mapping[int, int] | None = None
+    spark: SparkSession,
+    table: Table,
+    offsets: Mapping[int, int] | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Stream an append table from its start position, or from ``offsets`` in a file topic.
 
@@ -47,7 +50,8 @@ def stream_table(
     """
     if table.is_upsert:
         raise ValueError(f"{table.name} is an upsert table; stream it with read_changes")
-    rows = _rows(table, read_records(spark, table, streaming=True, offsets=offsets))
+    records = read_records(spark, table, streaming=True, offsets=offsets, to_parse=True)
+    rows = decode_records(table, records, ordered)
     if not table.watermark:
         return rows
     name = table.watermark.column
@@ -61,7 +65,7 @@ def read_changes(spark: SparkSession, table: Table, streaming: bool = False) ->
     The key comes from the record's key alone, and records without a whole key are skipped. Only a
     null payload deletes, so a corrupt one can't.
     """
-    return _rows(table, read_records(spark, table, streaming))
+    return decode_records(table, read_records(spark, table, streaming, to_parse=True), ordered=True)
 
 
 def read_records(
@@ -69,6 +73,7 @@ def read_records(
     table: Table,
     streaming: bool = False,
     offsets: Mapping[int, int] | None = None,
+    to_parse: bool = False,
 ) -> DataFrame:
     """Return a table's records, undecoded, from its start position on."""
     if not table.path:
@@ -76,12 +81,46 @@ def read_records(
         return kafka_records(reader.format("kafka").options(**kafka_source_options(table)).load())
     if offsets is None:
         offsets = start_offsets(spark, table)
-    return from_offsets(_files(spark, table, streaming), offsets)
+    return from_offsets(_files(spark, table, streaming, to_parse), offsets)
 
 
 def start_offsets(spark: SparkSession, table: Table) -> dict[int, int]:
     """Resolve the start position of a file topic as it stands now. A broker does that itself."""
-    return table.startup().resolve(_files(spark, table, streaming=False)) if table.path else {}
+    return table.startup().resolve(_files(spark, table)) if table.path else {}
+
+
+def decode_records(table: Table, records: DataFrame, ordered: bool = False) -> DataFrame:
+    """Decode records, and add metadata and computed columns in declared order.
+
+    With ``ordered``, each row also keeps its place in the log, as the columns ``CHANGE_ORDER``.
+    """
+    stored = {name: quoted(name) for name in table.stored_schema.names}
+    if value_format := table.value_format():
+        stored = {name: f"_value.{column}" for name, column in stored.items()}
+        if table.is_upsert:
+            records = table.key_format().decode(records, "record_key", table.key_schema, "_key")
+            stored |= {name: f"_key.{quoted(name)}" for name in table.primary_key}
+            whole_key = " AND ".join(f"{stored[name]} IS NOT NULL" for name in table.primary_key)
+            records = records.where(whole_key).withColumn(DELETED, F.col("payload").isNull())
+        else:
+            records = records.where("payload IS NOT NULL")
+        records = value_format.decode(records, "payload", table.stored_schema, "_value")
+
+    columns = dict(stored)
+    for field in table.fields:
+        if field.source:
+            columns[field.name] = f"CAST({_logged(table, field.source)} AS {field.type})"
+    change = {DELETED: DELETED} if table.is_upsert else {}
+    if ordered:
+        position = (_logged(table, "log_offset"), _logged(table, "log_partition"))
+        change |= dict(zip(CHANGE_ORDER, position, strict=True))
+    rows = records.selectExpr(*(f"{sql} AS {quoted(n)}" for n, sql in (columns | change).items()))
+
+    for field in table.fields:
+        if field.expression:
+            register_built_ins(rows.sparkSession, field.expression)
+            rows = rows.withColumn(field.name, F.expr(field.expression))
+    return rows.select(*(quoted(field.name) for field in table.fields), *change)
 
 
 def encode_rows(table: Table, rows: DataFrame, *kept: str) -> DataFrame:
@@ -166,39 +205,8 @@ def _file_schema(table: Table) -> StructType:
     return schema.add(DELETED, BooleanType()) if table.is_upsert else schema
 
 
-def _files(spark: SparkSession, table: Table, streaming: bool) -> DataFrame:
-    schema = _file_schema(table)
-    if streaming:
-        return stream_files(spark, table.path, schema)
-    return spark.read.schema(schema).parquet(table.path)
-
-
-def _rows(table: Table, records: DataFrame) -> DataFrame:
-    """Decode records, and add metadata and computed columns in declared order."""
-    stored = {name: quoted(name) for name in table.stored_schema.names}
-    if value_format := table.value_format():
-        stored = {name: f"_value.{column}" for name, column in stored.items()}
-        if table.is_upsert:
-            records = table.key_format().decode(records, "record_key", table.key_schema, "_key")
-            stored |= {name: f"_key.{quoted(name)}" for name in table.primary_key}
-            whole_key = " AND ".join(f"{stored[name]} IS NOT NULL" for name in table.primary_key)
-            records = records.where(whole_key).withColumn(DELETED, F.col("payload").isNull())
-        else:
-            records = records.where("payload IS NOT NULL")
-        records = value_format.decode(records, "payload", table.stored_schema, "_value")
-
-    columns = dict(stored)
-    for field in table.fields:
-        if field.source:
-            columns[field.name] = f"CAST({_logged(table, field.source)} AS {field.type})"
-    change = {}
-    if table.is_upsert:
-        position = (_logged(table, "log_offset"), _logged(table, "log_partition"))
-        change = {DELETED: DELETED, **dict(zip(CHANGE_ORDER, position, strict=True))}
-    rows = records.selectExpr(*(f"{sql} AS {quoted(n)}" for n, sql in (columns | change).items()))
-
-    for field in table.fields:
-        if field.expression:
-            register_built_ins(rows.sparkSession, field.expression)
-            rows = rows.withColumn(field.name, F.expr(field.expression))
-    return rows.select(*(quoted(field.name) for field in table.fields), *change)
+def _files(
+    spark: SparkSession, table: Table, streaming: bool = False, to_parse: bool = False
+) -> DataFrame:
+    to_parse = to_parse and table.value_format() is not None
+    return scan(spark, table.path, _file_schema(table), streaming, to_parse)

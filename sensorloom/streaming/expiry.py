@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,7 +20,6 @@ from sensorloom.streaming.job import Job
 MIN_RETENTION_SETTING = "spark.sensorloom.state.minIdleRetentionMs"
 MAX_RETENTION_SETTING = "spark.sensorloom.state.maxIdleRetentionMs"
 
-_NOW = clock_face.sql("unix_millis(current_timestamp())")
 _COUNTS = "readings BIGINT, since_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
 
 
@@ -67,7 +67,9 @@ def count_with_expiry(
         period = "0L"
         if retention.min_ms:
             period = floor_to.sql(epoch_micros.sql("time"), f"{retention.min_ms * 1000}L")
-        arrived = batch.groupBy(key, F.expr(period).alias("period")).agg(
+        wall_time = clock_face(f"{time.time_ns() // 1_000_000}L")
+        timed = batch.withColumn("time", F.col(clock) if clock else wall_time)
+        arrived = timed.groupBy(key, F.expr(period).alias("period")).agg(
             F.count("*").alias("readings"),
             F.min("time").alias("since_time"),
             F.max("time").alias("last_time"),
@@ -87,13 +89,12 @@ def count_with_expiry(
             )
         )
         with cached(last_per_key(lives, [key], ["life"])) as current:
-            now = current.select(F.max("last_time")).scalar() if clock else F.expr(_NOW)
+            now = current.select(F.max("last_time")).scalar() if clock else wall_time
             judged = current.withColumn("now", now).withColumn(
                 "expired", F.expr(is_idle("last_time", "now"))
             )
             counts.commit(judged.where("touched OR expired"), token)
         state.commit(counts.read_commit(token).withColumn(DELETED, F.col("expired")), token)
 
-    timed = stream.selectExpr(key, f"{clock or _NOW} AS time")
-    job.run(timed if clock else job.ticking(timed), handle)
+    job.run(stream.select(key, clock) if clock else job.ticking(stream.select(key)), handle)
     return counts

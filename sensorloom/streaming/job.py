@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sensorloom.operators.rows import cached
 from sensorloom.session import defaults_applied
 from sensorloom.sources.stored import AppendTable, KeyedTable
 from sensorloom.workspace import is_local, new_folder
@@ -54,6 +56,16 @@ class RunOptions:
 ONE_OFF = RunOptions(final=True)
 
 
+def caching(handle: BatchHandler) -> BatchHandler:
+    """Wrap a handler that reads its batch more than once."""
+
+    def on_cached(batch: DataFrame, token: str) -> bool | None:
+        with cached(batch):
+            return handle(batch, token)
+
+    return on_cached
+
+
 class _Batches:
     """Hands a query's micro-batches to its handler, until it is closed."""
 
@@ -119,7 +131,7 @@ class Job:
         return self.queries[-1]
 
     @property
-    def failure(self) -> StreamingQueryException | None:
+    def failure(self) -> Exception | None:
         """The error of the first query that failed other than by being stopped."""
         queries = zip(self.queries, self._batches, strict=True)
         errors = (query.exception() for query, batches in queries if not batches.refused)
@@ -133,15 +145,17 @@ class Job:
 
     def wait(self) -> None:
         """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-        try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        except StreamingQueryException:
-            if failure := self.failure:
-                raise failure from None
-        finally:
-            self.stop()
+        wait_for_all([self])
+
+    def has_ended(self) -> bool:
+        """Wait a moment for the queries, and tell whether all have ended. Raise if one failed."""
+        for query in self.queries:
+            with suppress(StreamingQueryException):
+                query.awaitTermination(1)
+        ended = not any(query.isActive for query in self.queries)
+        if failure := self.failure:
+            raise failure
+        return ended
 
     def stop(self) -> None:
         """Stop all queries, each after the batch that it is writing."""
@@ -180,3 +194,14 @@ class Job:
             return STREAM_DEFAULTS
         cores = self.spark.sparkContext.defaultParallelism
         return {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+
+
+def wait_for_all(jobs: Sequence[Job]) -> None:
+    """Wait until all jobs have ended. If one fails, stop them all and raise its error."""
+    try:
+        running = jobs
+        while running:
+            running = [job for job in running if not job.has_ended()]
+    finally:
+        for job in jobs:
+            job.stop()

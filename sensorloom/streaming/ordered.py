@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sensorloom.operators.rows import cached, no_rows
 from sensorloom.sources.stored import AppendTable, KeyedTable
-from sensorloom.streaming.job import BatchHandler, Job
+from sensorloom.streaming.job import BatchHandler, Job, caching
 from sensorloom.workspace import Folder
 
 CARRIED = "_carried"
@@ -68,18 +69,15 @@ class EventTimeOrder:
 
     def run(self, handle: BatchHandler) -> None:
         """Run the job. If its input is final, end by releasing whatever is still held."""
-
-        def on_batch(batch: DataFrame, token: str) -> None:
-            with cached(batch):
-                self._release(batch, token, handle, everything=False)
-
-        self._job.run(self._stream, on_batch)
+        self._job.run(self._stream, caching(partial(self._release, handle)))
         tokens = self._held.tokens()
         if self._job.options.final and tokens and not tokens[-1].endswith("-end"):
             nothing_new = no_rows(self._job.spark, self._held.schema)
-            self._release(nothing_new, f"{tokens[-1]}-end", handle, everything=True)
+            self._release(handle, nothing_new, f"{tokens[-1]}-end", everything=True)
 
-    def _release(self, batch: DataFrame, token: str, handle: BatchHandler, everything: bool) -> None:
+    def _release(
+        self, handle: BatchHandler, batch: DataFrame, token: str, everything: bool = False
+    ) -> None:
         before = self._clock_before(token)
         is_late = self._passed_by(before["watermark"])
         late_rows, *in_batch = batch.selectExpr(

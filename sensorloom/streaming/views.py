@@ -34,6 +34,15 @@ class Input:
     order: Sequence[str] = ()
 
 
+def bundle(inputs: Mapping[str, Input]) -> DataFrame:
+    """Return several streams as one, with a struct column for each, so that they share batches."""
+    return union_all(source.stream.select(F.struct("*").alias(n)) for n, source in inputs.items())
+
+
+def unbundle(batch: DataFrame, label: str) -> DataFrame:
+    return batch.where(f"{quoted(label)} IS NOT NULL").select(f"{quoted(label)}.*")
+
+
 class MaintainedView:
     """A keyed table that always equals ``query`` over the current rows of the inputs.
 
@@ -66,31 +75,23 @@ class MaintainedView:
 
     def run(self) -> KeyedTable:
         """Run the job with this view as its only query."""
-        self._job.run(self.stream(), self.refresh)
+        self._job.run(bundle(self._inputs), self.refresh)
         return self.result
 
-    def stream(self) -> DataFrame:
-        """Return all inputs as one stream, with a struct column for each."""
-        return union_all(
-            source.stream.select(F.struct("*").alias(label)) for label, source in self._inputs.items()
-        )
-
     def refresh(self, batch: DataFrame, token: str) -> None:
-        """Apply one batch of ``stream`` to the inputs, and then to the result."""
+        """Apply one batch of the bundled streams to the inputs, and then to the result."""
         for label, source in self._inputs.items():
-            rows = batch.where(f"{quoted(label)} IS NOT NULL").select(f"{quoted(label)}.*")
+            rows = unbundle(batch, label)
             newest = last_per_key(rows, source.keys, source.order) if source.keys else rows
             self._tables[label].commit(newest, token)
 
-        is_first = not self.result.tokens()
         touched = None
-        if self._scope and not is_first:
+        if self._scope and self.result.tokens():
             arrivals = (table.read_commit(token) for table in self._tables.values())
             touched = union_all(rows.select(*self._scope) for rows in arrivals).distinct()
         fresh = self._query(**{n: table.read(among=touched) for n, table in self._tables.items()})
-        if not is_first:
-            fresh = changes_between(self.result.read(among=touched), fresh, self.result.keys)
-        self.result.commit(fresh, token)
+        stale = self.result.read(among=touched)
+        self.result.commit(changes_between(stale, fresh, self.result.keys), token)
 
     def _table_for(self, source: Input, path: str) -> AppendTable:
         if source.keys:

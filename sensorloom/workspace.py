@@ -67,7 +67,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -79,8 +79,13 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """List, in order, the entries whose names begin with ``prefix``."""
-        found = self._files.globStatus(self._child(f"{prefix}*")) or []
-        return sorted(status.getPath().getName() for status in found)
+        found = self._files.globStatus(self._child(f"{prefix}*"))
+        if found is None:
+            return []
+        # Joining in the JVM takes one call, however many entries there are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
 
     def size(self, name: str) -> int:
         """Return the number of bytes under an entry."""
@@ -103,7 +108,7 @@ class Folder:
     def read_note(self, name: str) -> Any:
         source = self._files.open(self._child(name))
         try:
-            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+            return json.loads(bytes(source.readAllBytes()))
         finally:
             source.close()
 

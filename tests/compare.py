@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sensorloom.catalog import Runnable
 from sensorloom.sources.platform import SCHEMAS
 
 TOLERANCE = {"rtol": 1e-7, "atol": 1e-9}
@@ -55,3 +58,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Return the rows as tuples in ascending order, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def statement_for(runnable: Runnable) -> str | None:
+    """Return the SQL that states a job's or report's result, from the module beside it."""
+    twin = f"{runnable.__module__}_sql"
+    if importlib.util.find_spec(twin) is None:
+        return None
+    return getattr(importlib.import_module(twin), runnable.__name__.upper(), None)
