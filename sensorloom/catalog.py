@@ -28,5 +28,5 @@ def summary(runnable: Runnable) -> str:
     return inspect.getdoc(runnable).splitlines()[0]
 
 
-def takes_run_options(runnable: Runnable) -> bool:
-    return "run" in inspect.signature(runnable).parameters
+def takes(runnable: Runnable, parameter: str) -> bool:
+    return parameter in inspect.signature(runnable).parameters

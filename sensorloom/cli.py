@@ -41,10 +41,14 @@ def _run(args: argparse.Namespace) -> None:
     if runnable is None:
         raise SystemExit(f"nothing is called {args.name}; see the command 'list'")
     parameters = {key: _value(text) for key, text in args.set}
-    if catalog.takes_run_options(runnable):
+    if catalog.takes(runnable, "run"):
         parameters["run"] = _run_options(args)
-    elif args.folder or args.every is not None:
-        raise SystemExit(f"{args.name} keeps no folder and runs once; use --output")
+    elif args.every is not None:
+        raise SystemExit(f"{args.name} runs once")
+    elif args.folder:
+        parameters["folder"] = args.folder
+    if unknown := [key for key in parameters if not catalog.takes(runnable, key)]:
+        raise SystemExit(f"{args.name} takes no {unknown[0]}")
     result = runnable(build_session(args.name), args.data, **parameters)
     if args.output:
         result.write.parquet(args.output)
@@ -105,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="sensorloom")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name all jobs, reports and models").set_defaults(command=_list)
+    commands.add_parser("list", help="name all jobs, reports and models").set_defaults(
+        command=_list
+    )
 
     run = commands.add_parser("run", parents=[shared], help="run a job, report or model")
     run.add_argument("name")

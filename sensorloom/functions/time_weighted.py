@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorloom.operators.series import SLICE, Series
-
 
 def time_weighted_mean() -> Callable[..., Column]:
     """Return the aggregate ``(time, value[, tiebreak, ...])``.
 
     Each value is weighted by the time until the next, so the last has no weight. The mean is null
-    if no time passes. Spark hands a Python aggregate its whole group, so feed it from ``condense``
-    wherever a group can be large.
+    if no time passes. Spark hands a Python aggregate its whole group, so feed it from
+    ``operators.condense`` wherever a group can be large.
     """
 
     def aggregate(*columns: pa.Array) -> np.float64:
@@ -27,31 +25,3 @@ def time_weighted_mean() -> Callable[..., Column]:
         return values[order][:-1] @ weights / weights.sum() if weights.any() else None
 
     return F.arrow_udf(aggregate, "double")
-
-
-def condense(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Shrink each key's series to a few points with the same span and time-weighted mean.
-
-    The first column of ``order`` is the time. Each slice of the series leaves two points: its first
-    time with its own weighted mean, and its last row. Points come with ``point_no``, which breaks
-    ties in time, and with the number of ``readings`` that they stand for.
-    """
-    time = order[0]
-    series = Series.of(rows, keys, order)
-    slices = (
-        series.sliced.withColumn("held", F.lead(time).over(series.window()) - F.col(time))
-        .groupBy(*series.slice_key)
-        .agg(
-            F.count("*").alias("readings"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            F.expr(f"nvl(try_divide(sum({value} * held), sum(held)), 0) AS mean"),
-            F.expr(f"max({value}) FILTER (WHERE held IS NULL) AS last_value"),
-        )
-    )
-    return slices.selectExpr(
-        *keys,
-        f"""stack(2, 2 * {SLICE}, first_time, mean, readings,
-                     2 * {SLICE} + 1, last_time, last_value, 0L)
-            AS (point_no, {time}, {value}, readings)""",
-    )

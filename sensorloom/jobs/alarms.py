@@ -1,4 +1,4 @@
-"""Joining the stream of alarms, which are Boolean readings of 'true', to what happened near them."""
+"""Joining streamed alarms, which are Boolean readings of 'true', to what happened near them."""
 
 from __future__ import annotations
 
@@ -52,7 +52,9 @@ def stream_alarm_outer_join(
     """
     job = Job(spark, "alarm-clears", run)
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "cid", "on_ms")
-    alarms, clears = (_flags(metrics, v).select(*RECORD_ID, "cid", "on_ms") for v in ("true", "false"))
+    alarms, clears = (
+        _flags(metrics, v).select(*RECORD_ID, "cid", "on_ms") for v in ("true", "false")
+    )
     pairs = interval_join(
         job,
         alarms.toDF(*_ALARM_ID, "cid", "alarm_ms"),

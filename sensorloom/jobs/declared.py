@@ -1,18 +1,12 @@
-"""Jobs that are wholly declared, as tables, views and inserts in the folder ``declarations``."""
+"""Jobs that are wholly declared, as tables, views and inserts in ``sensorloom/declarations``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.jobs.packaged import (
-    COLUMN_NAMES,
-    DECLARATIONS,
-    PLATFORM_TABLES,
-    PackagedJob,
-    in_folder,
-    variables,
-)
+from sensorloom.declarations import COLUMN_NAMES, DECLARATIONS, PLATFORM_TABLES
+from sensorloom.jobs.packaged import PackagedJob, in_folder, variables
 from sensorloom.operators.rows import union_all
 from sensorloom.plans.deployment import deploy_files, find_job
 from sensorloom.plans.script import submit_script
@@ -26,6 +20,8 @@ __all__ = [
     "entity_state_job",
     "statement_set_fanout",
     "stream_processing_time",
+    "open_alerts_job",
+    "hourly_traffic_job",
     "declared_set_run",
     "sql_script_submit",
 ]
@@ -61,7 +57,9 @@ def entity_state_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_O
     return job.read("entity-state")
 
 
-def statement_set_fanout(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+def statement_set_fanout(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
     """Feed two append sinks and an upsert sink from one job, and return the rows of each."""
     job = PackagedJob(spark, "fanout", data_dir, run)
     job.run("fanout")
@@ -78,6 +76,27 @@ def stream_processing_time(
     return job.read("handled-readings")
 
 
+def open_alerts_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+    """Keep an upsert topic of the rules that each component's newest reading breaches.
+
+    An alert gets a tombstone when the component returns to normal, or its setting switches it off.
+    The statement reads a versioned view and an upsert table, so it is recomputed per component.
+    """
+    job = PackagedJob(spark, "open_alerts", data_dir, run)
+    job.run("open-alerts")
+    return job.read("open-alerts")
+
+
+def hourly_traffic_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+    """Append each account's traffic per local hour, when the declared watermark closes the hour.
+
+    Readings without an account are counted under null. Clocks before 1970 are left out.
+    """
+    job = PackagedJob(spark, "hourly_traffic", data_dir, run)
+    job.run("hourly-traffic")
+    return job.read("hourly-traffic")
+
+
 def declared_set_run(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Summarise the registered components' newest readings per account and kind.
 

@@ -1,5 +1,7 @@
 """What ``declared`` returns, as DuckDB SQL for tests."""
 
+from sensorloom.jobs.rules_sql import RULE_ALERT_JOB
+from sensorloom.jobs.settings_sql import UPSERT_TABLE_SNAPSHOT
 from sensorloom.sources.platform_sql import (
     DECODED,
     NUMERIC,
@@ -28,6 +30,22 @@ UNION ALL SELECT 'review', {_ROW} FROM {VALUED} WHERE data_type = 'Number' AND d
 UNION ALL SELECT 'latest', {_ROW} FROM {newest("metrics", "aid, cid")}
 """
 
+OPEN_ALERTS_JOB = f"""
+SELECT aid, cid, rule_id, on_ms, dvalue, threshold
+FROM {newest("metrics", "aid, cid")}
+JOIN ({RULE_ALERT_JOB}) USING (log_partition, log_offset, cid, on_ms)
+ANTI JOIN (FROM ({UPSERT_TABLE_SNAPSHOT}) WHERE profile = 'off') USING (aid, cid)
+"""
+
+HOURLY_TRAFFIC_JOB = f"""
+SELECT aid, date_trunc('hour', ts) AS hour_start,
+       count(*) AS readings, count(dvalue) AS numeric_readings
+FROM {DECODED}
+WHERE ts >= TIMESTAMP '1970-01-01'
+  AND hour_start + INTERVAL 1 HOUR <= (SELECT max(ts) - INTERVAL 5 SECONDS FROM {DECODED})
+GROUP BY ALL
+"""
+
 DECLARED_SET_RUN = f"""
 SELECT aid, kind, count(*) AS component_count, count(dvalue) AS numeric_count,
        avg(dvalue) AS current_avg, max(on_ms) AS newest_on_ms

@@ -14,13 +14,13 @@ from sensorloom.sources.platform import EVENT_ORDER, RECORD_ID
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.streaming.ordered import EventTimeOrder, carrying
-from sensorloom.workspace import store
+from sensorloom.workspace import new_folder, store
 
 __all__ = ["entity_version_history", "stream_entity_asof"]
 
 
 def entity_version_history(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write every entity's versions, each with the span in which it was valid, and return them.
 
@@ -38,14 +38,23 @@ def entity_version_history(
         updates.running(version_no=total(is_version.cast("long")))
         .rows.where(is_version)
         .selectExpr(
-            "entity_id", "on_ms AS valid_from_ms", "valid_to_ms", "version_no", "parent_id", "status"
+            "entity_id",
+            "on_ms AS valid_from_ms",
+            "valid_to_ms",
+            "version_no",
+            "parent_id",
+            "status",
         )
     )
-    return store(history, Job(spark, "entity-history", run).path("history"))
+    folder = folder or new_folder(spark, "entity-history")
+    return store(history, f"{folder}/history")
 
 
 def stream_entity_asof(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, delay_ms: int = WATERMARK_DELAY_MS
+    spark: SparkSession,
+    data_dir: str,
+    run: RunOptions = ONE_OFF,
+    delay_ms: int = WATERMARK_DELAY_MS,
 ) -> DataFrame:
     """Join each streamed reading to the version of its machine that was valid at its event time.
 

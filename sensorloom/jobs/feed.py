@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.documents import json_string
-from sensorloom.operators.rows import computed_once
+from sensorloom.operators.rows import computed_once, splittable
 from sensorloom.operators.series import Series
 from sensorloom.sources import platform
 from sensorloom.sources.platform import LOG_POSITION, RECORD, RECORD_ID
@@ -68,7 +68,7 @@ def answer_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
             "posexplode(array_distinct(transform(components, e -> get(e, 0)))) AS (position, aid)",
             "principal",
         )
-        .join(grants, ["principal", "aid"], "left_anti")
+        .join(splittable(grants.distinct()), ["principal", "aid"], "left_anti")
         .groupBy("request_id")
         .agg(F.min_by("aid", "position").alias("denied"))
     )

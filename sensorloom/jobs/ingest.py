@@ -7,12 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.jobs.packaged import COLUMN_NAMES, platform_table
+from sensorloom.declarations import COLUMN_NAMES, platform_table
 from sensorloom.operators.rows import cached
 from sensorloom.sources import platform, topics
 from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, RECORD_ID
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
-from sensorloom.workspace import store
+from sensorloom.workspace import new_folder, store
 
 __all__ = ["bad_record_quarantine", "delimited_ingest", "keyed_json_export", "sorted_archive"]
 
@@ -21,7 +20,7 @@ ARCHIVE_ORDER = (*COMPONENT, "on_ms", *RECORD_ID)
 
 
 def bad_record_quarantine(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Judge every raw record against the declared table, and return the verdicts.
 
@@ -38,29 +37,32 @@ def bad_record_quarantine(
         "if(verdict = 'ok', NULL, payload) AS payload",
         "verdict != 'ok' AS quarantined",
     )
-    stored = store(verdicts, Job(spark, "quarantine", run).path("checked"), ["quarantined"])
-    return stored.drop("payload", "quarantined")
+    folder = folder or new_folder(spark, "quarantine")
+    return store(verdicts, f"{folder}/checked", ["quarantined"]).drop("payload", "quarantined")
 
 
-def delimited_ingest(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+def delimited_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read uploaded lines as typed rows, write those to a clean topic of lines, and return it.
 
     Header lines and other invalid records go to the table ``rejected``, with their payload.
     """
-    job = Job(spark, "line-ingest", run)
+    folder = folder or new_folder(spark, "line-ingest")
     source = platform_table(data_dir, "line-records")
-    sink = source.with_options({"path": job.path("lines"), "csv.ignore-parse-errors": False})
+    sink = source.with_options({"path": f"{folder}/lines", "csv.ignore-parse-errors": False})
     records = platform.read(spark, data_dir, "line_records", to_parse=True)
     checked = source.value_format().inspect(records, "payload", source.stored_schema, "line")
     with cached(checked.select(*records.columns, "verdict", "line")) as lines:
-        store(lines.where("verdict != 'ok'").drop("line"), job.path("rejected"))
+        store(lines.where("verdict != 'ok'").drop("line"), f"{folder}/rejected")
         valid = lines.where("verdict = 'ok'").select(*ARRIVAL_ORDER, "topic", "line.*")
         store(topics.encode_rows(sink, valid, *ARRIVAL_ORDER, "topic"), sink.path)
     return topics.read_table(spark, sink)
 
 
 def keyed_json_export(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, partitions: int = EXPORT_PARTITIONS
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    partitions: int = EXPORT_PARTITIONS,
 ) -> DataFrame:
     """Export readings as records with a JSON key (aid, cid) apart from their JSON value.
 
@@ -76,11 +78,11 @@ def keyed_json_export(
         .sortWithinPartitions("topic_partition")
     )
     records = topics.encode_rows(keyed, placed, *RECORD_ID, "topic_partition")
-    path = Job(spark, "keyed-export", run).path("records")
-    return store(records, path, ["topic_partition"]).drop("topic_partition")
+    folder = folder or new_folder(spark, "keyed-export")
+    return store(records, f"{folder}/records", ["topic_partition"]).drop("topic_partition")
 
 
-def sorted_archive(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+def sorted_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all readings in one total order, and return each one's position ``row_no`` in it.
 
     The order is by account, component, event time and record, with nulls last. Files hold ranges of
@@ -89,12 +91,13 @@ def sorted_archive(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
     """
     order = [F.asc_nulls_last(name) for name in ARCHIVE_ORDER]
     metrics = platform.read(spark, data_dir, "metrics")
-    archive = store(metrics.orderBy(*order), Job(spark, "sorted-archive", run).path("archive"))
+    folder = folder or new_folder(spark, "sorted-archive")
+    archive = store(metrics.orderBy(*order), f"{folder}/archive")
     placed = archive.selectExpr(*ARCHIVE_ORDER, "_metadata.file_name", "_metadata.row_index")
 
     # Files are named part-<task>-<job>-c<count>, and tasks ascend with their ranges.
     numbers = (F.regexp_extract("file_name", part, 1) for part in (r"^part-(\d+)", r"c(\d+)\."))
-    by_range = Window.partitionBy(F.lit(0)).orderBy(*(number.cast("long") for number in numbers))
+    by_range = Window.orderBy(*(number.cast("long") for number in numbers))
     files = placed.groupBy("file_name").count()
     starts = files.withColumn("start", F.sum("count").over(by_range) - F.col("count") + 1)
     # There is a file per shuffle partition, so that setting bounds what is broadcast.

@@ -1,35 +1,18 @@
-"""The declarations that ship with the library, in the folder ``declarations``."""
+"""Running the statement sets that ship in ``sensorloom/declarations``."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.declarations import DECLARATIONS, PLATFORM_TABLES
 from sensorloom.plans.declarations import Declarations
 from sensorloom.plans.deployment import WriteListener, deploy
-from sensorloom.sources.table import Table
 from sensorloom.sources.topics import read_table
 from sensorloom.streaming.job import RunOptions
 from sensorloom.workspace import new_folder
 
-DECLARATIONS = files("sensorloom.jobs") / "declarations"
-PLATFORM_TABLES = DECLARATIONS / "platform.yaml"
-
-# The members of a JSON reading that have another name as columns.
-COLUMN_NAMES = {
-    "dataType": "data_type",
-    "on": "on_ms",
-    "systemon": "systemon_ms",
-    "value": "raw_value",
-}
-
-
-def platform_table(data_dir: str, name: str) -> Table:
-    """Return the declaration of one of the platform's tables."""
-    return Declarations.load([PLATFORM_TABLES], data=data_dir).table(name)
-
 
 class PackagedJob:
     """The statement sets of one packaged file, bound to a data folder and a job folder."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.declarations import platform_table
 from sensorloom.functions.times import (
     DAY_MS,
     HOUR_MS,
@@ -13,14 +14,13 @@ from sensorloom.functions.times import (
     local_ms,
     period_start,
 )
-from sensorloom.jobs.packaged import platform_table
 from sensorloom.operators.rows import with_required
 from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT, HOME_ZONE
 from sensorloom.sources.stored import KeyedTable
 from sensorloom.sources.topics import stream_table
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
-from sensorloom.workspace import store
+from sensorloom.workspace import new_folder, store
 
 __all__ = [
     "metrics_aggregator_job",
@@ -50,7 +50,9 @@ class HourlyRollup:
         added = (
             platform.time_series(metrics)
             .groupBy("cid", period_start("on_ms", HOUR_MS).alias("hour_ms"))
-            .agg(F.expr("struct(count(*) n, sum(dvalue) sum, min(dvalue) min, max(dvalue) max) new"))
+            .agg(
+                F.expr("struct(count(*) n, sum(dvalue) sum, min(dvalue) min, max(dvalue) max) new")
+            )
         )
         merged = (
             added.join(self.table.read(), keys, "left")
@@ -78,11 +80,15 @@ def metrics_aggregator_job(
     """
     records = stream_table(spark, platform_table(data_dir, "metric-records").without_watermark())
     readings = platform.numeric(records.selectExpr(*COMPONENT, "`on`", "`value` AS raw_value"))
-    local = with_required(platform.having(readings, *COMPONENT), "local", local_ms("`on`", HOME_ZONE))
+    local = with_required(
+        platform.having(readings, *COMPONENT), "local", local_ms("`on`", HOME_ZONE)
+    )
     grains = ", ".join(f"'{grain}', {length_ms}L" for grain, length_ms in GRAINS.items())
     rollups = (
         local.selectExpr("*", f"stack({len(GRAINS)}, {grains}) AS (grain, length_ms)")
-        .groupBy(*COMPONENT, "grain", clock_face("local - pmod(local, length_ms)").alias("period_start"))
+        .groupBy(
+            *COMPONENT, "grain", clock_face("local - pmod(local, length_ms)").alias("period_start")
+        )
         .agg(
             F.count("*").alias("readings"),
             F.min("dvalue").alias("value_min"),
@@ -96,13 +102,16 @@ def metrics_aggregator_job(
 
 
 def rollup_backfill_merge(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, backfill_from: str = BACKFILL_FROM
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    backfill_from: str = BACKFILL_FROM,
 ) -> DataFrame:
     """Store an hourly roll-up, and merge in the readings that were logged after it.
 
     ``outcome`` says whether the second load 'kept', 'inserted' or 'updated' a row.
     """
-    rollup = HourlyRollup(spark, Job(spark, "hourly-rollup", run).path("rollup"))
+    rollup = HourlyRollup(spark, folder or new_folder(spark, "hourly-rollup"))
     metrics = platform.read(spark, data_dir, "metrics")
     is_initial = f"log_time < TIMESTAMP_NTZ '{backfill_from}'"
     rollup.merge(metrics.where(is_initial), "initial")
@@ -116,7 +125,7 @@ def rollup_backfill_merge(
 
 
 def approx_distinct_rollup(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Store a sketch of each account's distinct readings per UTC date, and estimate from them.
 
@@ -128,7 +137,8 @@ def approx_distinct_rollup(
         F.count("*").alias("records"),
         F.hll_sketch_agg(F.xxhash64("cid", "on_ms"), SKETCH_BITS).alias("sketch"),
     )
-    sketches = store(daily, Job(spark, "distinct-readings", run).path("sketches"))
+    folder = folder or new_folder(spark, "distinct-readings")
+    sketches = store(daily, f"{folder}/sketches")
     return (
         sketches.withColumn("period", F.expr("explode(array(string(log_date), 'all'))"))
         .groupBy("aid", "period")

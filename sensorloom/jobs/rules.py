@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.numbers import finite
+from sensorloom.operators.changelog import changes_between
 from sensorloom.operators.series import Series, total
 from sensorloom.sources import platform
 from sensorloom.sources.platform import EVENT_ORDER, RECORD_ID
 from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 
-__all__ = ["rule_alert_job", "sustained_rule_breaches"]
+__all__ = ["rule_alert_job", "rule_engine_service", "sustained_rule_breaches"]
 
 COMPARISONS = (">", ">=", "<", "<=")
 
 _FLAW = f"""CASE WHEN (comparison IN {COMPARISONS}) IS NOT TRUE THEN 'unknown comparison'
                  WHEN {finite.sql("threshold")} IS NULL THEN 'no finite threshold' END"""
-_BREACHED = " OR ".join(f"comparison = '{sign}' AND dvalue {sign} threshold" for sign in COMPARISONS)
+_BREACHED = " OR ".join(
+    f"comparison = '{sign}' AND dvalue {sign} threshold" for sign in COMPARISONS
+)
 _ALERT = """rule_id BIGINT, log_partition BIGINT, log_offset BIGINT, cid STRING, on_ms BIGINT,
     dvalue DOUBLE, threshold DOUBLE"""
 
@@ -42,9 +45,9 @@ def alerts_for(readings: DataFrame, rules: DataFrame) -> DataFrame:
 class RuleEngine:
     """A service that checks a stream of readings against rules that change while it runs.
 
-    Rules are changed by committing rows or deletes to the table ``rules``. Each batch uses them as
-    they stand, and stamps its ``alerts`` with their version. It also adds a row to ``heartbeats``,
-    with or without readings, so that a monitor can tell a quiet engine from a dead one.
+    Each batch uses the rules as they were last published, and stamps its ``alerts`` with their
+    version. It also adds a row to ``heartbeats``, with or without readings, so that a monitor can
+    tell a quiet engine from a dead one.
     """
 
     def __init__(self, job: Job):
@@ -55,9 +58,13 @@ class RuleEngine:
         self.alerts = job.table("alerts", f"{_ALERT}, rules_version STRING")
         self.heartbeats = job.table("heartbeats", beat)
 
+    def publish(self, rules: DataFrame, version: str) -> None:
+        """Make these all the rules, from the next batch on. Only the differences are stored."""
+        self.rules.commit(changes_between(self.rules.read(), rules, self.rules.keys), version)
+
     def start(self, metrics: DataFrame) -> StreamingQuery:
         if not self.rules.tokens():
-            raise ValueError("commit the rules before starting the engine")
+            raise ValueError("publish the rules before starting the engine")
         return self._job.start("main", self._job.ticking(_checkable(metrics)), self._check)
 
     def _check(self, readings: DataFrame, token: str) -> None:
@@ -80,11 +87,22 @@ def rule_alert_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
     unusable = unusable_rules(rules)
     job.table("unusable_rules", unusable.schema).commit(unusable, job.id)
 
-    alerts = job.table("alerts", _ALERT)
     readings = _checkable(platform.stream(spark, data_dir, "metrics"))
     # Joining per batch lets adaptive execution split a busy component over many tasks.
-    job.run(readings, lambda batch, token: alerts.commit(alerts_for(batch, rules), token))
-    return alerts.read()
+    return job.append(readings, "alerts", lambda batch: alerts_for(batch, rules)).read()
+
+
+def rule_engine_service(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+    """Run the rule engine with the platform's present rules, and return its alerts.
+
+    While it runs, any process can change the rules by ``RuleEngine.publish`` on the same folder.
+    """
+    job = Job(spark, "rule-engine", run)
+    engine = RuleEngine(job)
+    engine.publish(platform.read(spark, data_dir, "alert_rules"), version=job.id)
+    engine.start(platform.stream(spark, data_dir, "metrics"))
+    job.wait()
+    return engine.alerts.read()
 
 
 def sustained_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.declarations import platform_table
 from sensorloom.functions.times import epoch_ms
-from sensorloom.jobs.packaged import platform_table
 from sensorloom.operators.asof import resolve_versions, timeline
 from sensorloom.operators.changelog import DELETED, filter_changes, with_retractions
 from sensorloom.operators.keyed import last_per_key
@@ -67,6 +67,7 @@ def upsert_merge_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_O
     table = KeyedTable(spark, job.path("settings"), changes.schema, COMPONENT, LOG_ORDER)
 
     logged = platform.read(spark, data_dir, "setting_records").select(load_date).distinct()
+    # This collects one row per load.
     dates = sorted(str(row.load_date) for row in logged.collect())
     due = sorted(set(dates if run.final else dates[:-1]) - set(table.tokens()))
     if due:
@@ -85,7 +86,9 @@ def upsert_filter_sink(spark: SparkSession, data_dir: str, run: RunOptions = ONE
     position of its cause, so a key's records stay in order.
     """
     job = Job(spark, "active-settings", run)
-    target = platform_table(data_dir, "settings").with_options({"path": job.path("active_settings")})
+    target = platform_table(data_dir, "settings").with_options(
+        {"path": job.path("active_settings")}
+    )
 
     def forward(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         # A record from behind what its key has already forwarded can no longer take effect.
@@ -136,7 +139,9 @@ def stream_upsert_join(spark: SparkSession, data_dir: str, run: RunOptions = ONE
     """
 
     def joined(readings: DataFrame, settings: DataFrame) -> DataFrame:
-        return readings.join(settings, list(COMPONENT)).select(*COMPONENT, "on_ms", "dvalue", *VALUES)
+        return readings.join(settings, list(COMPONENT)).select(
+            *COMPONENT, "on_ms", "dvalue", *VALUES
+        )
 
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), *COMPONENT, "on_ms")
     numeric = platform.numeric(metrics).select(*COMPONENT, *EVENT_ORDER, "dvalue")

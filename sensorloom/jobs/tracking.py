@@ -10,7 +10,7 @@ from sensorloom.operators.keyed import top_per_key
 from sensorloom.operators.series import Series, greatest, latest, total
 from sensorloom.session import defaults_applied
 from sensorloom.sources import platform
-from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, EVENT_ORDER, RECORD_ID
+from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, EVENT_ORDER
 from sensorloom.streaming.dedup import first_arrivals
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 from sensorloom.streaming.expiry import (
@@ -69,7 +69,10 @@ def stream_top_components(
 
 
 def stream_running_window(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, delay_ms: int = WATERMARK_DELAY_MS
+    spark: SparkSession,
+    data_dir: str,
+    run: RunOptions = ONE_OFF,
+    delay_ms: int = WATERMARK_DELAY_MS,
 ) -> DataFrame:
     """Give each reading its number, predecessor, running mean and maximum, in event-time order."""
 
@@ -116,7 +119,9 @@ def stream_stoppage_pattern(
     """
 
     def match(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        roles = rows.withColumn("inside", F.expr("explode(if(down, array(true), array(false, true)))"))
+        roles = rows.withColumn(
+            "inside", F.expr("explode(if(down, array(true), array(false, true)))")
+        )
         opening = F.when(F.expr("inside AND NOT down"), F.struct(*EVENT_ORDER, "running", "down"))
         stretches = (
             Series.of(roles, ["cid"], [*EVENT_ORDER, "inside"])

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import (
+    DAY_MS,
     HOUR_MS,
     MINUTE_MS,
     SECOND_MS,
@@ -19,8 +20,9 @@ from sensorloom.functions.times import (
     local_ms,
     period_start,
 )
+from sensorloom.operators.keyed import top_per_key
 from sensorloom.sources import platform
-from sensorloom.sources.platform import HOME_ZONE
+from sensorloom.sources.platform import COMPONENT, HOME_ZONE
 from sensorloom.streaming.event_time import (
     event_ms,
     session,
@@ -34,6 +36,8 @@ from sensorloom.workspace import Folder
 __all__ = [
     "stream_tumbling_window",
     "stream_hopping_window",
+    "stream_cumulating_window",
+    "stream_window_leaders",
     "stream_session_window",
     "stream_silence_alerts",
     "stream_late_data",
@@ -76,19 +80,61 @@ def stream_hopping_window(
 ) -> DataFrame:
     """Count each account's readings and distinct components in overlapping windows.
 
-    Counting per component first makes the distinct count exact without a set of components in the
-    state, and spreads a large account over all tasks.
+    The state is a count per component, which spreads a large account over all tasks and makes the
+    distinct count exact. All components of a window close in one batch, which then sums them up.
     """
+
+    def per_account(closed: DataFrame) -> DataFrame:
+        return closed.groupBy("aid", "start_ms", "end_ms").agg(
+            F.sum("count").alias("readings"), F.count("cid").alias("component_count")
+        )
+
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "aid", "on_ms")
-    activity = (
-        with_watermark(metrics.select("aid", "cid", "on_ms"), "on_ms")
-        .groupBy("aid", "cid", time_window(length_ms, slide_ms))
-        .count()
-        .groupBy("aid", "window")
-        .agg(F.sum("count").alias("readings"), F.count("cid").alias("component_count"))
-        .selectExpr("aid", *_bounds("window"), "readings", "component_count")
+    counts = _component_counts(metrics, time_window(length_ms, slide_ms))
+    return Job(spark, "account-activity", run).append(counts, "windows", per_account).read()
+
+
+def stream_cumulating_window(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, step_ms: int = 4 * HOUR_MS
+) -> DataFrame:
+    """Report at every step of the UTC day how much each account has sent since midnight.
+
+    That is what a daily quota is checked against. It is a hopping window of one day, of which only
+    the part after the last midnight counts.
+    """
+    if DAY_MS % step_ms:
+        raise ValueError("the step must divide a day")
+    metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "aid", "on_ms")
+    sized = metrics.selectExpr("aid", "on_ms", "nvl(octet_length(raw_value), 0) AS bytes")
+    usage = (
+        with_watermark(sized, "on_ms")
+        .select("*", time_window(DAY_MS, step_ms), period_start("on_ms", DAY_MS).alias("start_ms"))
+        .where(f"{event_ms('window.end')} <= start_ms + {DAY_MS}")
+        .groupBy("aid", "start_ms", "window")
+        .agg(F.count("*").alias("readings"), F.sum("bytes").alias("value_bytes"))
+        .selectExpr(
+            "aid", "start_ms", f"{event_ms('window.end')} AS end_ms", "readings", "value_bytes"
+        )
     )
-    return Job(spark, "account-activity", run).append(activity, "windows").read()
+    return Job(spark, "usage-today", run).append(usage, "windows").read()
+
+
+def stream_window_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunOptions = ONE_OFF,
+    length_ms: int = HOUR_MS,
+    places: int = 10,
+) -> DataFrame:
+    """List the fleet's busiest components of every window as it closes. Ties go by their ids."""
+
+    def leaders(closed: DataFrame) -> DataFrame:
+        ranked = top_per_key(closed, ["start_ms"], [F.desc("count"), *COMPONENT], places)
+        return ranked.selectExpr("start_ms", "place", *COMPONENT, "count AS readings")
+
+    metrics = platform.having(platform.stream(spark, data_dir, "metrics"), *COMPONENT, "on_ms")
+    counts = _component_counts(metrics, time_window(length_ms))
+    return Job(spark, "busiest-components", run).append(counts, "leaders", leaders).read()
 
 
 def stream_session_window(
@@ -204,5 +250,11 @@ def stream_processing_time_window(
     return job.upsert(throughput, "throughput", ["aid", "window_start"]).read()
 
 
+def _component_counts(metrics: DataFrame, window: Column) -> DataFrame:
+    timed = with_watermark(metrics.select(*COMPONENT, "on_ms"), "on_ms")
+    counts = timed.groupBy(*COMPONENT, window).count()
+    return counts.selectExpr(*COMPONENT, *_bounds("window"), "count")
+
+
 def _bounds(window: str) -> list[str]:
     return [f"{event_ms(f'{window}.{edge}')} AS {edge}_ms" for edge in ("start", "end")]

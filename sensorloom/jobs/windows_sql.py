@@ -1,6 +1,14 @@
 """What ``windows`` returns, as DuckDB SQL for tests."""
 
-from sensorloom.sources.platform_sql import SERIES, SPLIT, VALUED, floor_to, instant, wall_clock
+from sensorloom.sources.platform_sql import (
+    HOUR,
+    SERIES,
+    SPLIT,
+    VALUED,
+    floor_to,
+    instant,
+    wall_clock,
+)
 
 _TIMED = f"{instant('on_ms')} IS NOT NULL"
 _WATERMARK = "(SELECT max(on_ms) - 5000 FROM used)"
@@ -22,6 +30,23 @@ FROM (SELECT *, {floor_to("on_ms", 900000)} - 900000 * unnest([0, 1, 2, 3]) AS s
 WHERE end_ms <= {_WATERMARK} GROUP BY ALL
 """
 
+STREAM_CUMULATING_WINDOW = f"""
+WITH used AS (SELECT * FROM metrics WHERE aid IS NOT NULL AND {_TIMED})
+SELECT aid, start_ms, end_ms, count(*) AS readings,
+       sum(coalesce(strlen(raw_value), 0))::BIGINT AS value_bytes
+FROM (SELECT *, {floor_to("on_ms", 86400000)} AS start_ms,
+             start_ms + 14400000 * unnest(range(1, 7)) AS end_ms FROM used)
+WHERE on_ms < end_ms AND end_ms <= {_WATERMARK} GROUP BY ALL
+"""
+
+STREAM_WINDOW_LEADERS = f"""
+WITH used AS (SELECT * FROM metrics WHERE aid IS NOT NULL AND cid IS NOT NULL AND {_TIMED})
+SELECT start_ms, (row_number() OVER busiest)::INT AS place, aid, cid, readings
+FROM (SELECT {HOUR} AS start_ms, aid, cid, count(*) AS readings FROM used GROUP BY ALL)
+WHERE start_ms + 3600000 <= {_WATERMARK}
+WINDOW busiest AS (PARTITION BY start_ms ORDER BY readings DESC, aid, cid) QUALIFY place <= 10
+"""
+
 STREAM_SESSION_WINDOW = f"""
 WITH used AS (
     SELECT *, on_ms - lag(on_ms) OVER (PARTITION BY cid ORDER BY on_ms) > 300000 AS opens

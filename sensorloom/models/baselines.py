@@ -26,7 +26,7 @@ def sigma_clipped_baseline(
 
 
 def train_baselines(metrics: DataFrame) -> DataFrame:
-    """Return per component its median, ``baseline``, and the median distance from it, ``spread``."""
+    """Return each component's median (``baseline``) and median distance from it (``spread``)."""
     bins = histogram(_numbers(metrics), "cid", "dvalue")
     medians = lower_median(bins).where(f"total_weight >= {MIN_TRAINING_READINGS}")
     baselines = materialize(medians.selectExpr("key", "median AS baseline"), "baselines")
@@ -43,7 +43,10 @@ def score(metrics: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def baseline_anomaly_scoring(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, trained_until: str = TRAINED_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    run: RunOptions = ONE_OFF,
+    trained_until: str = TRAINED_UNTIL,
 ) -> DataFrame:
     """Learn baselines from the readings logged before a time, and score the stream of later ones.
 

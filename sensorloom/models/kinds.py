@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.rows import union_all
 from sensorloom.sources import platform
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
-from sensorloom.workspace import Folder, materialize, store
+from sensorloom.workspace import Folder, materialize, new_folder, store
 
 __all__ = ["sensor_kind_classifier"]
 
 MIN_READINGS = 10
 FOLDS = 3
 
+_UNLABELLED = -1
+
 # The scale has so many bins on either side of zero, and four per doubling of the value.
 _BINS_PER_SIDE = 64
 _BINS_PER_DOUBLING = 4
@@ -70,38 +71,42 @@ def train(labelled: DataFrame, kinds: list[str]) -> PipelineModel:
 
 
 def sensor_kind_classifier(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Predict the kind of every registered component that has enough numeric readings.
 
-    Components are split into folds, and each fold is predicted by a model of the others. The job's
-    folder gets the ``predictions``, their accuracy in ``accuracy.json``, and a ``model`` of all
-    labelled components, which ``PipelineModel.load`` reads.
+    Labelled components are split into folds, and each fold is predicted by a model of the others.
+    A model of all folds predicts the unlabelled ones. The folder gets that ``model``, which
+    ``PipelineModel.load`` reads, the ``predictions``, and the held-out ``accuracy.json``.
     """
-    job = Job(spark, "sensor-kinds", run)
-    registry = platform.read(spark, data_dir, "components").select("cid", "kind")
-    described = reading_features(platform.read(spark, data_dir, "metrics")).join(registry, "cid")
-    examples = materialize(described.selectExpr("*", f"pmod(hash(cid), {FOLDS}) AS fold"), "examples")
+    folder = folder or new_folder(spark, "sensor-kinds")
+    registry = platform.read(spark, data_dir, "components").selectExpr(
+        "cid", "kind", f"nvl2(kind, pmod(hash(cid), {FOLDS}), {_UNLABELLED}) AS fold"
+    )
+    features = reading_features(platform.read(spark, data_dir, "metrics"))
+    examples = materialize(features.join(registry, "cid"), "examples")
     labelled = platform.having(examples, "kind")
+    # This collects the model's classes: at most one row per fold and kind.
     seen = labelled.select("fold", "kind").distinct().collect()
 
-    def predict(fold: int) -> DataFrame:
+    predicted = []
+    for fold in (*range(FOLDS), _UNLABELLED):
         held_out = examples.where(f"fold = {fold}")
         kinds = sorted({row.kind for row in seen if row.fold != fold})
         if not kinds:
-            return held_out.withColumn("predicted_kind", F.lit(None).cast("string"))
-        return train(labelled.where(f"fold != {fold}"), kinds).transform(held_out)
-
+            predicted.append(held_out.withColumn("predicted_kind", F.lit(None).cast("string")))
+            continue
+        model = train(labelled.where(f"fold != {fold}"), kinds)
+        predicted.append(model.transform(held_out))
+        if fold == _UNLABELLED:
+            model.save(f"{folder}/model")
     columns = ["cid", "numeric_readings", "kind", "predicted_kind"]
-    predicted = union_all(predict(fold).select(*columns) for fold in range(FOLDS))
-    predictions = store(predicted, job.path("predictions"))
-    if seen:
-        train(labelled, sorted({row.kind for row in seen})).save(job.path("model"))
+    predictions = store(union_all(p.select(*columns) for p in predicted), f"{folder}/predictions")
 
     report = predictions.selectExpr(
         "count(kind) AS held_out",
         "avg(int(kind <=> predicted_kind)) FILTER (WHERE kind IS NOT NULL) AS accuracy",
     ).first()
-    Folder(spark, job.folder).write_note("accuracy.json", report.asDict())
+    Folder(spark, folder).write_note("accuracy.json", report.asDict())
     _LOG.info("Kinds of %s held-out components were told with accuracy %s", *report)
     return predictions

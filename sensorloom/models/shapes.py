@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import DAY_MS
 from sensorloom.operators.rows import cached
 from sensorloom.sources import platform
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
-from sensorloom.workspace import materialize, store
+from sensorloom.workspace import materialize, new_folder, store
 
 __all__ = ["daily_shape_clusters"]
 
@@ -28,7 +27,9 @@ def daily_shapes(metrics: DataFrame) -> DataFrame:
     Components that miss a block, or whose day is flat, have no shape.
     """
     block = f"pmod(on_ms, {DAY_MS}) DIV {DAY_MS // len(BLOCKS)}"
-    means = (F.expr(f"avg(dvalue) FILTER (WHERE {block} = {n}) AS {b}") for n, b in enumerate(BLOCKS))
+    means = (
+        F.expr(f"avg(dvalue) FILTER (WHERE {block} = {n}) AS {b}") for n, b in enumerate(BLOCKS)
+    )
     return (
         platform.having(platform.time_series(metrics).groupBy("cid").agg(*means), *BLOCKS)
         .withColumns({"low": F.least(*BLOCKS), "high": F.greatest(*BLOCKS)})
@@ -38,7 +39,7 @@ def daily_shapes(metrics: DataFrame) -> DataFrame:
 
 
 def daily_shape_clusters(
-    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF, clusters: int = 4
+    spark: SparkSession, data_dir: str, folder: str | None = None, clusters: int = 4
 ) -> DataFrame:
     """Cluster the daily shapes by k-means, and store the clusters' ``centres``.
 
@@ -48,21 +49,21 @@ def daily_shape_clusters(
     shapes = materialize(daily_shapes(platform.read(spark, data_dir, "metrics")), "daily-shapes")
     # Rounding hides the last bits, which depend on the order in which a mean was summed.
     point = F.array(*(F.round(block, 9) for block in BLOCKS))
-    distinct = shapes.groupBy(point.alias("point")).count().sortWithinPartitions("point")
-    with cached(distinct):
-        centres = _centres(distinct, clusters)
-
-    table = F.inline(
-        F.transform(
-            F.lit(centres).cast("array<array<double>>"),
-            lambda centre, n: F.struct(n.alias("cluster"), centre.alias("centre")),
-        )
-    )
-    store(spark.range(0, 1, 1, 1).select(table), Job(spark, "daily-shapes", run).path("centres"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighted = shapes.groupBy(point.alias("point")).count()
+    with cached(weighted.repartition(partitions, "point").sortWithinPartitions("point")) as points:
+        centres = F.lit(_centres(points, clusters)).cast("array<array<double>>")
+
+    folder = folder or new_folder(spark, "daily-shapes")
+    numbered = spark.range(0, 1, 1, 1).select(F.posexplode(centres).alias("cluster", "centre"))
+    store(numbered, f"{folder}/centres")
+
+    def squared_distance(centre: Column) -> Column:
+        return sum((point[n] - centre[n]) ** 2 for n in range(len(BLOCKS)))
 
-    distances = F.array(*(sum((point[i] - x) ** 2 for i, x in enumerate(c)) for c in centres))
-    nearest = F.array_position(distances.cast("array<double>"), F.array_min(distances).cast("double"))
-    return shapes.withColumn("cluster", (nearest - 1).cast("int"))
+    measured = shapes.withColumn("distances", F.transform(centres, squared_distance))
+    nearest = "int(array_position(distances, array_min(distances)) - 1) AS cluster"
+    return measured.selectExpr("cid", *BLOCKS, nearest)
 
 
 def _centres(points: DataFrame, clusters: int) -> list[list[float]]:

@@ -29,8 +29,10 @@ _RIDGE = 1e-3
 
 
 def hourly_means(metrics: DataFrame) -> DataFrame:
-    """Return each component's ``mean`` per UTC hour, so at most a row per hour however busy it is."""
-    hours = platform.time_series(metrics).groupBy("cid", period_start("on_ms", HOUR_MS).alias("hour_ms"))
+    """Return each component's ``mean`` per UTC hour: one row, however busy the hour was."""
+    hours = platform.time_series(metrics).groupBy(
+        "cid", period_start("on_ms", HOUR_MS).alias("hour_ms")
+    )
     return hours.agg(F.avg("dvalue").alias("mean"))
 
 
@@ -75,7 +77,9 @@ def sensor_pair_correlation(
         .withColumn("hours", F.count("*").over(Window.partitionBy("cid")))
         .where(F.col("hours") >= min_hours)
         .join(sensors.join(splittable(tile_counts), "entity_id"), "cid")
-        .selectExpr("entity_id", "hour_ms", "cid", "mean", "tiles", "pmod(hash(cid), tiles) AS tile"),
+        .selectExpr(
+            "entity_id", "hour_ms", "cid", "mean", "tiles", "pmod(hash(cid), tiles) AS tile"
+        ),
         "hourly-means",
     )
 
@@ -128,15 +132,17 @@ def hourly_forecast(
         .where(f"{_within_fences('mean', 'mean_q')} AND {_within_fences('days', 'days_q')}")
     )
     fits = _least_squares(history, ["cid", "history_hours"], _TERMS, "mean")
-    prediction = " + ".join(f"w{i} * ({term} - centre{i})" for i, term in enumerate(_TERMS))
+    effects = (f"w{i} * ({term} - centre{i})" for i, term in enumerate(_TERMS))
+    prediction = " + ".join(["level", *effects])
+    hours = F.expr(f"explode(sequence({from_ms}L, {from_ms + DAY_MS - 1}L, {HOUR_MS}L))")
     return (
-        fits.withColumn("hour_ms", F.expr(f"explode(sequence({from_ms}L, {from_ms + DAY_MS - 1}L, {HOUR_MS}L))"))
+        fits.withColumn("hour_ms", hours)
         .withColumn("days", days)
         .selectExpr(
             "cid",
             "hour_ms",
             "history_hours",
-            f"coalesce({finite.sql(f'level + {prediction}')}, {finite.sql('level')}, 0D) AS forecast",
+            f"coalesce({finite.sql(prediction)}, {finite.sql('level')}, 0D) AS forecast",
         )
     )
 

@@ -31,7 +31,9 @@ def with_trailing_statistics(
     others = [name for name in rows.columns if name not in (*keys, time, *tiebreak, value)]
     laid_out = rows.withColumn("_role", F.explode(F.lit([_HEAD, _PROBE, _TAIL]))).withColumns(
         {
-            "_block": F.expr(f"{time} DIV {span} - int({time} % {span} < 0) + int(_role = {_TAIL})"),
+            "_block": F.expr(
+                f"{time} DIV {span} - int({time} % {span} < 0) + int(_role = {_TAIL})"
+            ),
             "_phase": F.pmod(time, F.lit(span)),
             **{name: F.when(F.col("_role") == _PROBE, F.col(name)) for name in others},
         }

@@ -40,7 +40,7 @@ def histogram(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def lower_median(bins: DataFrame, measure: str = "value") -> DataFrame:
-    """Return each key's bin that holds the lower ``median`` of a column, and its ``total_weight``."""
+    """Return each key's bin with the lower ``median`` of a column, and its ``total_weight``."""
     weight = total(F.col("weight"))
     order = list(dict.fromkeys([measure, "value"]))
     return (
@@ -68,7 +68,9 @@ def sigma_clip(
     if large.isEmpty():
         clipped = _clip_in_row(bins, sigmas, max_passes)
     else:
-        clipped = _clip_in_row(bins.join(large, "key", "left_anti"), sigmas, max_passes).unionByName(
+        clipped = _clip_in_row(
+            bins.join(large, "key", "left_anti"), sigmas, max_passes
+        ).unionByName(
             _clip_by_passes(bins.join(large, "key", "left_semi"), sigmas, max_passes)
         )
     return clipped.join(sizes, "key").selectExpr(
@@ -103,16 +105,20 @@ def _clip_by_passes(bins: DataFrame, sigmas: float, max_passes: int) -> DataFram
             F.expr("sum(weight) AS kept"),
             F.expr("if(count(*) = 1, min(value), sum(value * weight) / sum(weight)) AS mean"),
         )
+        # Grouping by a struct shuffles anew, which leaves Spark free to split the join before it.
         spreads = (
             bins.join(materialize(means, "clipping"), "key")
-            .groupBy("key", "kept", "mean")
+            .groupBy(F.struct("key", "kept", "mean").alias("centre"))
             .agg(
-                F.expr("sqrt(try_divide(sum(weight * pow(value - mean, 2)), kept - 1)) AS stddev"),
+                F.expr("sum(weight * pow(value - mean, 2)) AS squares"),
                 F.expr("max(abs(value - mean)) AS furthest"),
             )
+            .selectExpr("centre.*", "furthest", "sqrt(try_divide(squares, centre.kept - 1)) stddev")
             .withColumn("allowed", sigmas * F.col("stddev") + _TOLERANCE)
             .withColumn("passes", F.lit(passes))
-            .withColumn("goes_on", F.expr(f"(furthest > allowed AND passes < {max_passes}) IS TRUE"))
+            .withColumn(
+                "goes_on", F.expr(f"(furthest > allowed AND passes < {max_passes}) IS TRUE")
+            )
         )
         spreads = materialize(spreads, "clipping")
         finished.append(spreads.where("NOT goes_on"))

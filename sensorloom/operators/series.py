@@ -117,7 +117,7 @@ class Series:
 
     @property
     def slice_key(self) -> tuple[str, ...]:
-        """The columns of ``sliced`` that identify a slice. Grouping by them needs no new shuffle."""
+        """The columns of ``sliced`` that identify a slice. Grouping by them adds no shuffle."""
         return (*self.keys, IS_CUT, SLICE)
 
     def window(self) -> WindowSpec:

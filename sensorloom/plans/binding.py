@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.changelog import DELETED, snapshot
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import no_rows, union_all
-from sensorloom.plans.shape import is_updating
-from sensorloom.plans.statement_set import Insert, StatementSet, View
+from sensorloom.plans.shape import STREAM_REFUSALS, is_updating
+from sensorloom.plans.statement_set import MODE_SETTING, Insert, StatementSet, View
 from sensorloom.session import isolated_session
 from sensorloom.sources import topics
 from sensorloom.sources.table import STATIC, DeclarationError, Table
@@ -28,6 +29,8 @@ _JOB_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled":
 # Settings that have another name in Spark. All others are set as they are.
 _SPARK_NAMES = {"parallelism.default": "spark.sql.shuffle.partitions"}
 
+_LOG = logging.getLogger(__name__)
+
 
 class StatementError(DeclarationError):
     """One statement of a job can't be run."""
@@ -49,6 +52,9 @@ def blaming(statement: str) -> Iterator[None]:
 class BoundStatements:
     """A statement set whose settings, functions, tables and views are applied, in that order.
 
+    Making one checks every statement. For that, streamed tables stand in the session as empty ones,
+    and get their stream or a batch of rows only while a sink's inserts are evaluated.
+
     ``offsets`` holds the start positions of file topics that an earlier deployment resolved. Those
     of the other tables are added to it.
     """
@@ -60,10 +66,15 @@ class BoundStatements:
         offsets: Mapping[str, Mapping[int, int]],
     ):
         settings = {_SPARK_NAMES.get(key, key): value for key, value in statements.settings.items()}
+        for key in settings:
+            if not key.startswith(("spark.", "pipeline.", MODE_SETTING)):
+                _LOG.warning("The setting %s has no effect on %s", key, statements.name)
         self.session = isolated_session(spark, _JOB_DEFAULTS | settings)
         self.offsets = dict(offsets)
         self._statements = statements
-        self._streams: dict[str, Input] = {}
+        self._inputs: dict[str, Input] = {}
+        self._live: dict[str, DataFrame] = {}
+        self._empty: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
         for name, definition in statements.functions.items():
@@ -79,31 +90,29 @@ class BoundStatements:
         for view in statements.views:
             with blaming(view.statement):
                 self._add_view(view)
+        for sink in statements.sinks:
+            self.evaluate(sink, {})
 
-    def rows_for(self, sink: Table) -> DataFrame:
-        """Return what all inserts into a sink write, in its stored columns."""
-        with self._lock:
+    def evaluate(self, sink: Table, contents: Mapping[str, DataFrame]) -> DataFrame:
+        """Return what all inserts into a sink write if the named streams hold the given rows."""
+        with self._showing(contents):
             return union_all(self._fitted(i, sink) for i in self._statements.inserts_into(sink))
 
+    def stream_for(self, sink: Table) -> DataFrame:
+        """Return the inserts into a sink as one streaming query."""
+        return self.evaluate(sink, self._live)
+
     def inputs_of(self, sink: Table) -> dict[str, Input]:
         """Return the streamed tables and versioned views that the inserts into a sink read."""
-        idle = {name: no_rows(self.session, self._shown(name).schema) for name in self._streams}
-        return {
-            name: source
-            for name, source in self._streams.items()
-            if self.evaluate(sink, {n: rows for n, rows in idle.items() if n != name}).isStreaming
-        }
 
-    def evaluate(self, sink: Table, contents: Mapping[str, DataFrame]) -> DataFrame:
-        """Return ``rows_for`` the sink, with the given rows in the place of those streams."""
-        with self._lock:
+        def is_read(name: str) -> bool:
             try:
-                for name, rows in contents.items():
-                    self._show(name, rows)
-                return self.rows_for(sink)
-            finally:
-                for name in contents:
-                    self._show(name, self._shown(name))
+                return self.evaluate(sink, {name: self._live[name]}).isStreaming
+            except StatementError:
+                # It is read where Spark allows no stream, as in a subquery.
+                return True
+
+        return {name: source for name, source in self._inputs.items() if is_read(name)}
 
     def _add_table(self, table: Table) -> None:
         if not self._statements.is_streaming or table.connector == STATIC:
@@ -119,25 +128,44 @@ class BoundStatements:
 
     def _add_view(self, view: View) -> None:
         query = view.query
-        if versioning := view.versioning():
-            versions = self.session.sql(versioning.all_versions)
-            if versions.isStreaming and not is_updating(versions):
-                newest = f"{view.name}__newest"
-                self._add_stream(newest, Input(versions, versioning.keys, versioning.order))
-                query = f"SELECT {versioning.columns} FROM {quoted(newest)} {versioning.alias}"
+        versioning = view.versioning()
+        if versioning and (versions := self._append_stream(versioning.all_versions)) is not None:
+            newest = f"{view.name}__newest"
+            self._add_stream(newest, Input(versions, versioning.keys, versioning.order))
+            query = f"SELECT {versioning.columns} FROM {quoted(newest)} {versioning.alias}"
         self.session.sql(f"CREATE TEMPORARY VIEW {quoted(view.name)} AS {query}")
 
+    def _append_stream(self, query: str) -> DataFrame | None:
+        """Return a query as a stream, if it is one whose rows are never replaced."""
+        with suppress(*STREAM_REFUSALS), self._showing(self._live):
+            rows = self.session.sql(query)
+            if rows.isStreaming and not is_updating(rows):
+                return rows
+        return None
+
     def _add_stream(self, name: str, source: Input) -> None:
-        self._streams[name] = source
-        self._show(name, self._shown(name))
-
-    def _shown(self, name: str) -> DataFrame:
-        """Return a stream as statements see it: never raw changes, always the current rows."""
-        source = self._streams[name]
-        if not source.keys:
-            return source.stream
-        current = snapshot if DELETED in source.stream.columns else last_per_key
-        return current(source.stream, source.keys, source.order)
+        """Statements never see raw changes, always the current rows."""
+        live = source.stream
+        if source.keys:
+            current = snapshot if DELETED in live.columns else last_per_key
+            live = current(live, source.keys, source.order)
+        self._inputs[name] = source
+        self._live[name] = live
+        self._empty[name] = no_rows(self.session, live.schema)
+        self._show(name, self._empty[name])
+
+    @contextmanager
+    def _showing(self, contents: Mapping[str, DataFrame]) -> Iterator[None]:
+        with self._lock:
+            try:
+                for name, rows in contents.items():
+                    # A micro-batch belongs to its query's session. The union brings it into ours.
+                    is_ours = rows.sparkSession is self.session
+                    self._show(name, rows if is_ours else union_all([self._empty[name], rows]))
+                yield
+            finally:
+                for name in contents:
+                    self._show(name, self._empty[name])
 
     def _show(self, name: str, rows: DataFrame) -> None:
         rows.drop(*topics.CHANGE_ORDER).createOrReplaceTempView(quoted(name))

@@ -1,9 +1,9 @@
 """Reading tables, views, functions and statement sets from YAML or JSON files.
 
 A file holds resources in the style of Kubernetes, each with a ``kind``, ``metadata`` and ``spec``.
-Only the ending of the kind counts: ``Table``, ``View``, ``Function`` or ``StatementSet``. A statement
-set lists the others by their resource names within its namespace. In any text, ``${name}`` stands
-for a variable that is given when the files are loaded.
+Only the ending of the kind counts: ``Table``, ``View``, ``Function`` or ``StatementSet``. A
+statement set lists the others by their resource names within its namespace. In any text,
+``${name}`` stands for a variable that is given when the files are loaded.
 """
 
 from __future__ import annotations
@@ -58,7 +58,9 @@ class Declarations:
             **{f"value.{key}": value for key, value in (spec.get("value") or {}).items()},
         }
         fields = _pairs(spec.get("fields"))
-        return Table.declare(spec.get("name") or name, fields, options, spec.get("primaryKey") or ())
+        return Table.declare(
+            spec.get("name") or name, fields, options, spec.get("primaryKey") or ()
+        )
 
     def view(self, name: str, namespace: str = DEFAULT_NAMESPACE) -> View:
         spec = self._spec("View", namespace, name)

@@ -19,14 +19,13 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.keyed import last_per_key
-from sensorloom.plans.binding import BoundStatements, blaming
+from sensorloom.plans.binding import BoundStatements, StatementError, blaming
 from sensorloom.plans.declarations import Declarations
-from sensorloom.plans.shape import is_row_wise, loses_keys
+from sensorloom.plans.shape import STREAM_REFUSALS, is_row_wise, loses_keys
 from sensorloom.plans.statement_set import SAVEPOINT, StatementSet, names_in
 from sensorloom.sources.table import Table
 from sensorloom.sources.topics import CHANGE_ORDER, write_rows
@@ -86,8 +85,8 @@ class DeployedJob(Job):
             f"or this one with the update strategy 'none'. Spark says: {failure}"
         )
 
-    def start_sink(self, sink: Table, rows: DataFrame) -> None:
-        """Write the rows to the sink in the cheapest way that keeps it exact."""
+    def start_sink(self, sink: Table) -> None:
+        """Run the inserts into a sink in the cheapest way that keeps it exact."""
 
         def write(batch: DataFrame, token: str) -> bool:
             written = write_rows(sink, batch, token)
@@ -95,6 +94,25 @@ class DeployedJob(Job):
                 self._on_write(sink.name)
             return written
 
+        try:
+            started = self._start_directly(sink, write)
+        except (StatementError, *STREAM_REFUSALS) as refusal:
+            if not sink.is_upsert or not self._bound.inputs_of(sink):
+                raise
+            _LOG.debug("Spark can't stream the inserts into %s: %s", sink.name, refusal)
+            started = False
+        if not started:
+            self._start_recomputing(sink, write)
+
+    def _bounded_token(self) -> str:
+        """A batch job inserts whenever it is deployed. A streaming job that resumes doesn't."""
+        if not self.statements.is_streaming:
+            return self.id
+        return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{self.statements.fingerprint}").hex
+
+    def _start_directly(self, sink: Table, write: BatchHandler) -> bool:
+        """Write rows as Spark emits them, unless that would leave vanished keys in the sink."""
+        rows = self._bound.stream_for(sink)
         if not rows.isStreaming:
             write(rows, self._bounded_token())
         elif not sink.is_upsert:
@@ -102,19 +120,10 @@ class DeployedJob(Job):
         elif is_row_wise(rows):
             self._start_in_log_order(sink, write)
         elif loses_keys(rows, sink.primary_key):
-            self._start_recomputing(sink, write)
+            return False
         else:
-            try:
-                self.start(sink.name, rows, write, mode="update")
-            except AnalysisException as refusal:
-                _LOG.info("Spark can't update %s incrementally: %s", sink.name, refusal)
-                self._start_recomputing(sink, write)
-
-    def _bounded_token(self) -> str:
-        """A batch job inserts whenever it is deployed. A streaming job that resumes doesn't."""
-        if not self.statements.is_streaming:
-            return self.id
-        return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{self.statements.fingerprint}").hex
+            self.start(sink.name, rows, write, mode="update")
+        return True
 
     def _start_in_log_order(self, sink: Table, write: BatchHandler) -> None:
         """Upsert, of the rows that a batch has for a key, the one from the last record."""
@@ -122,7 +131,9 @@ class DeployedJob(Job):
 
         def upsert(batch: DataFrame, token: str) -> None:
             parts = {name: unbundle(batch, name).orderBy(*CHANGE_ORDER) for name in inputs}
-            rows = self._bound.evaluate(sink, parts).withColumn("_n", F.monotonically_increasing_id())
+            rows = self._bound.evaluate(sink, parts).withColumn(
+                "_n", F.monotonically_increasing_id()
+            )
             write(last_per_key(rows, sink.primary_key, ["_n"]), token)
 
         self.start(sink.name, bundle(inputs), upsert)
@@ -163,33 +174,40 @@ def deploy(
     folder = Folder(spark, options.folder or new_folder(spark, statements.name))
     history = folder.names("deployment-")
     last_run = _Run(**folder.read_note(history[-1])) if history else _Run(0)
-    run = _run_for(statements, last_run)
+    run = last_run if _resumes(statements, last_run) else _Run(len(history) + 1)
 
     saved_offsets = {table: dict(pairs) for table, pairs in run.offsets.items()}
     bound = BoundStatements(spark, statements, saved_offsets)
-    outputs = [(sink, bound.rows_for(sink)) for sink in statements.sinks]
 
     if folder.path in _JOBS_BY_FOLDER:
         _JOBS_BY_FOLDER[folder.path].stop()
-    run.fingerprints = sorted({*run.fingerprints, statements.fingerprint})
-    run.sinks = [sink.name for sink in statements.sinks]
-    run.offsets = {table: list(offsets.items()) for table, offsets in bound.offsets.items()}
+    run = replace(
+        run,
+        fingerprints=sorted({*run.fingerprints, statements.fingerprint}),
+        sinks=[sink.name for sink in statements.sinks],
+        offsets={table: list(offsets.items()) for table, offsets in bound.offsets.items()},
+    )
     folder.write_note(f"deployment-{len(history):08d}.json", asdict(run))
 
     in_run = replace(options, folder=f"{folder.path}/run-{run.number}")
     job = _JOBS_BY_FOLDER[folder.path] = DeployedJob(bound, statements, in_run, on_write)
     try:
-        for sink, rows in outputs:
+        for sink in statements.sinks:
             with blaming("; ".join(insert.text for insert in statements.inserts_into(sink))):
-                job.start_sink(sink, rows)
+                job.start_sink(sink)
     except Exception:
         job.stop()
+        # The version before can then be deployed again, and goes on from its state.
+        folder.write_note(f"deployment-{len(history) + 1:08d}.json", asdict(last_run))
         raise
     return job
 
 
 def deploy_files(
-    spark: SparkSession, paths: Iterable[str | Path], options: RunOptions = ONE_OFF, **variables: str
+    spark: SparkSession,
+    paths: Iterable[str | Path],
+    options: RunOptions = ONE_OFF,
+    **variables: str,
 ) -> list[DeployedJob]:
     """Deploy every statement set in the files, each into ``<folder>/<namespace>/<name>``."""
     statement_sets = Declarations.load(paths, **variables).statement_sets()
@@ -208,11 +226,11 @@ def find_job(job_id: str) -> DeployedJob:
     raise KeyError(f"there is no job {job_id}")
 
 
-def _run_for(statements: StatementSet, last: _Run) -> _Run:
+def _resumes(statements: StatementSet, last: _Run) -> bool:
     if statements.fingerprint in last.fingerprints:
-        return last
+        return True
     if statements.update_strategy != SAVEPOINT or not last.fingerprints:
-        return _Run(last.number + 1)
+        return False
     if dropped := set(last.sinks) - {sink.name for sink in statements.sinks}:
         raise IncompatibleUpdate(f"{statements.name} would lose its saved state for {min(dropped)}")
-    return last
+    return True

@@ -90,7 +90,9 @@ def _table(name: str, body: str, options: str) -> Table:
             definitions.append((found[1].strip("`"), found[2]))
         else:
             raise DeclarationError(f"not a column: {item}")
-    return Table.declare(name, definitions, dict(map(_assignment, _split(options, ","))), primary_key)
+    return Table.declare(
+        name, definitions, dict(map(_assignment, _split(options, ","))), primary_key
+    )
 
 
 def _assignment(text: str) -> tuple[str, str]:

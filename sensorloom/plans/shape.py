@@ -1,21 +1,36 @@
-"""Questions about a streaming query that decide how it is written, answered from ``EXPLAIN``."""
+"""Questions about a streaming query that decide how it is written, answered from its plan."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
 
 from sensorloom.functions.sql_function import quoted
 
-_ROW_WISE = {"Project", "Filter", "Generate", "Union", "Exchange", "StreamingRelation"}
+# What Spark raises when it is asked to plan a stream that it doesn't support.
+STREAM_REFUSALS = (AnalysisException, IllegalArgumentException)
+
+_ROW_WISE = {
+    "AdaptiveSparkPlan",
+    "ArrowEvalPython",
+    "BatchEvalPython",
+    "EventTimeWatermark",
+    "Exchange",
+    "Filter",
+    "Generate",
+    "Project",
+    "StreamingRelation",
+    "Union",
+}
 
 
 def is_row_wise(rows: DataFrame) -> bool:
     """Tell whether each row of the result comes from one row of the input alone."""
     steps = re.findall(r"^[-+:*()\d ]*([A-Z]\w+)", _plan(rows), re.MULTILINE)
-    return all(step in _ROW_WISE or step.endswith("EvalPython") for step in steps)
+    return _ROW_WISE.issuperset(steps)
 
 
 def is_updating(rows: DataFrame) -> bool:
@@ -32,4 +47,7 @@ def loses_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def _plan(rows: DataFrame) -> str:
-    return rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0]
+    """Return what ``rows.explain()`` prints."""
+    # Straight from ``spark.sql``, a frame isn't yet known to be a stream.
+    execution = rows.select("*")._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "simple")

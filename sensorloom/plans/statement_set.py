@@ -64,7 +64,9 @@ class Insert:
         if not found:
             raise DeclarationError(f"not an INSERT INTO statement: {statement}")
         columns = names_in(found["columns"] or "")
-        return cls(found[0], found["sink"].strip("`"), found["query"], columns, bool(found["by_name"]))
+        return cls(
+            found[0], found["sink"].strip("`"), found["query"], columns, bool(found["by_name"])
+        )
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 __all__ = ["slowest_readings_page", "approx_delay_quantiles", "watermark_lateness_audit"]
 
 # An estimated quantile is off by at most one in so many positions.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 
 
 def slowest_readings_page(
@@ -25,7 +25,8 @@ def slowest_readings_page(
     """Return one page of the readings that took longest from the device to the platform."""
     order = [F.desc("delay_ms"), *RECORD_ID]
     slowest = _delays(spark, data_dir).orderBy(*order).limit(skip + size)
-    row_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("long")
+    # Each task keeps its own top rows, and only the rows up to the page are numbered in one.
+    row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
     numbered = slowest.select(row_no.alias("row_no"), *RECORD_ID, "cid", "delay_ms")
     return numbered.where(F.col("row_no") > skip)
 

@@ -28,7 +28,9 @@ def current_links(updates: DataFrame) -> DataFrame:
 def entity_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every entity to the top of its hierarchy, or flag it as leading into a cycle."""
     roots = find_roots(current_links(platform.read(spark, data_dir, "entity_updates")))
-    return roots.selectExpr("node AS entity_id", "root AS root_id", "depth", "root IS NULL AS cyclic")
+    return roots.selectExpr(
+        "node AS entity_id", "root AS root_id", "depth", "root IS NULL AS cyclic"
+    )
 
 
 def entity_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +53,6 @@ def entity_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = ["entity_count", "component_count", "readings"]
     links = current_links(platform.read(spark, data_dir, "entity_updates"))
     own = links.join(on_entity, "node", "left").withColumn("entity_count", F.lit(1).cast("long"))
-    return roll_up(own.fillna(0, sums), sums, ["newest_on_ms"]).withColumnRenamed("node", "entity_id")
+    return roll_up(own.fillna(0, sums), sums, ["newest_on_ms"]).withColumnRenamed(
+        "node", "entity_id"
+    )

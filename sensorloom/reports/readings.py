@@ -39,7 +39,7 @@ def suspect_reading_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_value_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every value as a double, a decimal, an integer and a Boolean, or null where it is none."""
+    """Read every value as a double, a decimal, an integer and a Boolean, where it is one."""
     return platform.with_dvalue(platform.read(spark, data_dir, "metrics")).select(
         *RECORD_ID,
         "dvalue",

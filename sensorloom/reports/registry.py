@@ -71,7 +71,9 @@ def registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwatched_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the components that send numbers, but that no enabled rule watches."""
     numeric = platform.numeric(platform.read(spark, data_dir, "metrics")).select("cid").distinct()
-    watched = platform.read(spark, data_dir, "alert_rules").where("enabled").select("cid").distinct()
+    watched = platform.read(
+        spark, data_dir, "alert_rules"
+    ).where("enabled").select("cid").distinct()
     return (
         platform.read(spark, data_dir, "components")
         .join(watched, "cid", "left_anti")
@@ -110,7 +112,9 @@ def entity_hourly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("dvalue").alias("total"))
     )
     means = (
-        F.expr(f"sum(total) FILTER (WHERE kind = '{k}') / sum(n) FILTER (WHERE kind = '{k}') AS {k}")
+        F.expr(
+            f"sum(total) FILTER (WHERE kind = '{k}') / sum(n) FILTER (WHERE kind = '{k}') AS {k}"
+        )
         for k in PIVOT_KINDS
     )
     return (
@@ -121,22 +125,20 @@ def entity_hourly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_known_zone(accounts: DataFrame) -> DataFrame:
-    """Add ``zone_known``: whether ``time_zone`` is exactly an IANA name that Spark has rules for."""
+    """Add ``zone_known``: whether ``time_zone`` is exactly an IANA name that Spark knows."""
     names = ", ".join(map(literal, sorted(zoneinfo.available_timezones())))
     has_rules = "try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) IS NOT NULL"
     return accounts.withColumn("zone_known", F.expr(f"{has_rules} AND time_zone IN ({names})"))
 
 
-def account_local_time(
-    spark: SparkSession, data_dir: str, report_path: str | None = None
-) -> DataFrame:
+def account_local_time(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show every reading's event time on the wall clock of its account's zone.
 
     An unknown zone would fail the conversion. So zones are checked first: those accounts are
-    written to ``report_path``, and their readings get no local time.
+    written to ``unknown_zones`` in the folder, and their readings get no local time.
     """
     accounts = with_known_zone(platform.read(spark, data_dir, "accounts"))
-    report_path = report_path or new_folder(spark, "unknown-zones")
+    report_path = f"{folder or new_folder(spark, 'local-times')}/unknown_zones"
     store(accounts.where("time_zone IS NOT NULL AND NOT zone_known"), report_path)
     _LOG.info("Accounts with an unknown time zone are listed in %s", report_path)
 
@@ -147,7 +149,7 @@ def account_local_time(
 
 
 def json_field_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read from each entity update its id, its status, and a property per kind of its components."""
+    """Read each entity update's id, status, and a property per kind of the entity's components."""
     components = platform.read(spark, data_dir, "components")
     kinds = components.groupBy("entity_id").agg(F.collect_set("kind").alias("kinds"))
     names = F.expr("explode(array_union(array('id', 'status'), coalesce(kinds, array())))")
@@ -173,7 +175,9 @@ def entity_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     machines = per_kind.groupBy("entity_id").agg(
         F.expr("sort_array(flatten(collect_list(cids))) AS cids"),
-        F.expr("sort_array(array_compact(array_distinct(flatten(collect_list(tags))))) AS all_tags"),
+        F.expr(
+            "sort_array(array_compact(array_distinct(flatten(collect_list(tags))))) AS all_tags"
+        ),
         F.expr("sort_array(collect_list(nvl2(kind, struct(kind, n), NULL))) AS kind_counts"),
         F.expr("min(first).site AS site"),
     )

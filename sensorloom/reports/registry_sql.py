@@ -67,8 +67,8 @@ WITH kinds AS (
            list_sort(list_distinct(flatten(list(tags)))) AS all_tags
     FROM components WHERE entity_id IS NOT NULL GROUP BY ALL
 )
-SELECT entity_id, cids, all_tags, all_tags[1] AS first_tag, coalesce(kind_counts, []) AS kind_counts,
-       site.lat AS first_lat, site.lon AS first_lon
+SELECT entity_id, cids, all_tags, all_tags[1] AS first_tag,
+       coalesce(kind_counts, []) AS kind_counts, site.lat AS first_lat, site.lon AS first_lon
 FROM machines LEFT JOIN kinds USING (entity_id)
 """
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.declarations import COLUMN_NAMES, platform_table
 from sensorloom.functions.documents import json_type, typed_members
-from sensorloom.jobs.packaged import COLUMN_NAMES, platform_table
 from sensorloom.operators.multiset import count_sides, repeat_rows
 from sensorloom.operators.rows import union_all
 from sensorloom.sources import platform, startup
@@ -37,7 +37,10 @@ def metrics_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def startup_position_scan(
-    spark: SparkSession, data_dir: str, seek_to_ms: int = SEEK_TO_MS, started_at_ms: int = STARTED_AT_MS
+    spark: SparkSession,
+    data_dir: str,
+    seek_to_ms: int = SEEK_TO_MS,
+    started_at_ms: int = STARTED_AT_MS,
 ) -> DataFrame:
     """Show per partition what a reader of the raw topic gets from each kind of start position.
 
@@ -48,7 +51,9 @@ def startup_position_scan(
     extents = read_records(spark, table).groupBy("log_partition")
     middles = ";".join(
         f"partition:{partition},offset:{(first + last) // 2}"
-        for partition, first, last in extents.agg(F.min("log_offset"), F.max("log_offset")).collect()
+        for partition, first, last in extents.agg(
+            F.min("log_offset"), F.max("log_offset")
+        ).collect()
     )
     positions = {
         "earliest": {"mode": startup.EARLIEST},
@@ -122,7 +127,7 @@ def requested_channels_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the typed table, the JSON topic and the uploads, counting the copies of each reading."""
+    """Unite the typed table, the JSON topic and the uploads, counting each reading's copies."""
     metrics = platform.read(spark, data_dir, "metrics")
     sources = (metrics, metrics_table_scan(spark, data_dir), _uploads(spark, data_dir))
     readings = union_all(source.select(*READING) for source in sources)

@@ -136,10 +136,12 @@ def component_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     of those, so even the fleet's fit one task.
     """
     metrics = platform.having(platform.read(spark, data_dir, "metrics"), *COMPONENT)
-    traffic = materialize(metrics.groupBy(*COMPONENT).agg(F.count("*").alias("readings")), "traffic")
+    traffic = materialize(
+        metrics.groupBy(*COMPONENT).agg(F.count("*").alias("readings")), "traffic"
+    )
 
     def ranks(scope: str, *keys: str) -> DataFrame:
-        busiest_first = Window.partitionBy(F.lit(0), *keys).orderBy(F.desc("readings"))
+        busiest_first = Window.partitionBy(*keys).orderBy(F.desc("readings"))
         busier = F.sum("count").over(busiest_first) - F.col("count")
         levels = traffic.groupBy(*keys, "readings").count()
         return levels.select(
@@ -149,13 +151,20 @@ def component_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
             F.dense_rank().over(busiest_first).cast("long").alias(f"{scope}_dense_rank"),
         )
 
-    in_account = Series.of(traffic.withColumn("quiet", -F.col("readings")), ["aid"], ["quiet", "cid"])
+    in_account = Series.of(
+        traffic.withColumn("quiet", -F.col("readings")), ["aid"], ["quiet", "cid"]
+    )
     return (
         in_account.running(account_row_no=total(F.lit(1)))
         .rows.join(ranks("account", "aid"), ["aid", "readings"])
         .join(ranks("fleet"), "readings")
         .select(
-            *COMPONENT, "readings", "account_rank", "account_dense_rank", "account_row_no", "fleet_rank"
+            *COMPONENT,
+            "readings",
+            "account_rank",
+            "account_dense_rank",
+            "account_row_no",
+            "fleet_rank",
         )
     )
 
@@ -167,5 +176,7 @@ def approx_heavy_components(spark: SparkSession, data_dir: str, share: float = 0
     """
     metrics = platform.having(platform.read(spark, data_dir, "metrics"), "cid")
     counts = metrics.groupBy("cid").agg(F.count("*").alias("estimated_readings"))
-    shares = counts.withColumn("total_readings", counts.select(F.sum("estimated_readings")).scalar())
+    shares = counts.withColumn(
+        "total_readings", counts.select(F.sum("estimated_readings")).scalar()
+    )
     return shares.where(F.col("estimated_readings") > share * F.col("total_readings"))

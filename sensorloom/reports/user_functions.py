@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.declarations import DECLARATIONS
 from sensorloom.functions.registry import register_function
-from sensorloom.functions.time_weighted import condense
 from sensorloom.functions.times import utc_date
-from sensorloom.jobs.packaged import DECLARATIONS
+from sensorloom.operators.condense import condense
 from sensorloom.operators.rows import with_required
 from sensorloom.plans.declarations import Declarations
 from sensorloom.sources import platform

@@ -26,7 +26,7 @@ def isolated_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     session = spark.newSession()
     defaults = session.conf.getAll
     for key, value in spark.conf.getAll.items():
-        if defaults.get(key) != value and spark.conf.isModifiable(key):
+        if defaults.get(key) != value:
             session.conf.set(key, value)
     for key, value in settings.items():
         session.conf.set(key, value)

@@ -90,7 +90,9 @@ class Format(ABC):
         """
         rows = self.inspect(records, text, schema, into)
         if self.fail_on_missing_field:
-            rows = rows.where(_or_fail("missing_field IS NULL", "'missing field ' || missing_field"))
+            rows = rows.where(
+                _or_fail("missing_field IS NULL", "'missing field ' || missing_field")
+            )
         flawless = f"{text} IS NULL OR well_formed AND bad_field IS NULL"
         if not self.ignore_parse_errors:
             flaw = f"coalesce('bad field ' || bad_field, 'malformed {text}')"

@@ -18,6 +18,11 @@ from sensorloom.workspace import Folder
 # The zone of the platform's calendar, as a SQL literal.
 HOME_ZONE = "'Europe/Berlin'"
 
+# If set, a stream takes its backlog in batches of about so many bytes of files, oldest first.
+BATCH_BYTES_SETTING = "spark.sensorloom.stream.maxBytesPerBatch"
+
+_PARSE_BYTES = 8 << 20
+
 RECORD_ID = ("log_partition", "log_offset")
 ARRIVAL_ORDER = ("log_time", *RECORD_ID)
 EVENT_ORDER = ("on_ms", *ARRIVAL_ORDER)
@@ -63,16 +68,19 @@ def scan(
     """Read a Parquet file or folder. A stream also gets the files that are added later.
 
     Parsing text costs far more than reading it. So rows ``to_parse`` are dealt out to all cores if
-    their files are too small to give each core a split. Larger input is never shuffled for this.
+    their files are too few and small to do that. Larger input is never shuffled for this.
     """
+    location = Folder(spark, path)
     if streaming:
+        reader = spark.readStream.schema(schema)
+        if limit := spark.conf.get(BATCH_BYTES_SETTING, None):
+            reader = reader.option("maxBytesPerTrigger", limit)
         # The file source takes a single file only through a pattern.
-        pattern = re.sub(r"([^/]+)$", r"{\1}", path) if Folder(spark, path).is_file() else path
-        rows = spark.readStream.schema(schema).parquet(pattern)
+        rows = reader.parquet(re.sub(r"([^/]+)$", r"{\1}", path) if location.is_file() else path)
     else:
         rows = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if to_parse and spark.read.schema(schema).parquet(path).rdd.getNumPartitions() < cores:
+    if to_parse and len(location.names("")) < cores and location.size() < cores * _PARSE_BYTES:
         return rows.repartition(cores, *RECORD_ID)
     return rows
 

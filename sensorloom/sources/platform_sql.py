@@ -46,7 +46,7 @@ def json_member(document: str, name: str) -> str:
 
 
 def property_text(member: str) -> str:
-    value = f"(CASE WHEN json_type({member}) = 'OBJECT' THEN ({member} -> 'value') ELSE {member} END)"
+    value = f"if(json_type({member}) = 'OBJECT', ({member} -> 'value'), {member})"
     element = f"(CASE WHEN json_array_length({value}) = 1 THEN ({value} -> 0) ELSE {value} END)"
     return f"CASE WHEN json_type({element}) NOT IN ('OBJECT', 'ARRAY') THEN {element} ->> '$' END"
 

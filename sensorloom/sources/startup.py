@@ -45,7 +45,9 @@ class Startup:
             entries = options.get("scan.startup.specific-offsets", "").split(";")
             pairs = [_PARTITION_OFFSET.fullmatch(entry) for entry in entries]
             if not all(pairs):
-                raise ValueError("scan.startup.specific-offsets must read 'partition:0,offset:42;…'")
+                raise ValueError(
+                    "scan.startup.specific-offsets must read 'partition:0,offset:42;…'"
+                )
             return cls(mode, offsets={int(pair[1]): int(pair[2]) for pair in pairs})
         if mode == TIMESTAMP and millis is None:
             raise ValueError("scan.startup.timestamp-millis is missing")
@@ -75,6 +77,7 @@ class Startup:
             first = f"max(log_offset) FILTER (WHERE {earlier}) + 1"
         else:
             first = f"coalesce(min(log_offset) FILTER (WHERE NOT {earlier}), max(log_offset) + 1)"
+        # This collects one row per partition of the topic.
         per_partition = records.groupBy("log_partition").agg(F.expr(first).alias("first"))
         return dict(per_partition.dropna().collect())
 

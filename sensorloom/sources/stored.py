@@ -48,7 +48,9 @@ class AppendTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.schema = (
+            StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        ).toNullable()
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
 

@@ -25,6 +25,9 @@ from sensorloom.sources.table import STATIC, Table
 # The order in which the changes of an upsert table apply.
 CHANGE_ORDER = ("_offset", "_partition")
 
+# If set, a stream takes at most so many records from a broker per batch.
+BATCH_RECORDS_SETTING = "spark.sensorloom.stream.maxRecordsPerBatch"
+
 # The low bits of an offset in a file topic count the rows of one task; the rest count commits.
 _ROW_BITS = 33
 
@@ -77,8 +80,11 @@ def read_records(
 ) -> DataFrame:
     """Return a table's records, undecoded, from its start position on."""
     if not table.path:
+        options = kafka_source_options(table)
+        if streaming and (limit := spark.conf.get(BATCH_RECORDS_SETTING, None)):
+            options["maxOffsetsPerTrigger"] = limit
         reader = spark.readStream if streaming else spark.read
-        return kafka_records(reader.format("kafka").options(**kafka_source_options(table)).load())
+        return kafka_records(reader.format("kafka").options(**options).load())
     if offsets is None:
         offsets = start_offsets(spark, table)
     return from_offsets(_files(spark, table, streaming, to_parse), offsets)

@@ -20,7 +20,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     return (
         stream.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min(F.struct("_batch", *order, *others)).alias("_first"), F.max("_batch").alias("_last"))
+        .agg(
+            F.min(F.struct("_batch", *order, *others)).alias("_first"),
+            F.max("_batch").alias("_last"),
+        )
         .where("_first._batch = _last")
         .select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
     )

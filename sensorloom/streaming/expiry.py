@@ -93,7 +93,10 @@ def count_with_expiry(
             judged = current.withColumn("now", now).withColumn(
                 "expired", F.expr(is_idle("last_time", "now"))
             )
-            counts.commit(judged.where("touched OR expired"), token)
+            changed = judged.where("touched OR expired")
+            if changed.isEmpty():
+                return
+            counts.commit(changed, token)
         state.commit(counts.read_commit(token).withColumn(DELETED, F.col("expired")), token)
 
     job.run(stream.select(key, clock) if clock else job.ticking(stream.select(key)), handle)

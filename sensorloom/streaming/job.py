@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensorloom.operators.rows import cached
+from sensorloom.operators.rows import cached, no_rows
 from sensorloom.session import defaults_applied
 from sensorloom.sources.stored import AppendTable, KeyedTable
 from sensorloom.workspace import is_local, new_folder
@@ -124,8 +124,10 @@ class Job:
         if self.options.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.options.interval.total_seconds()} seconds")
-        with defaults_applied(stream.sparkSession, self._stream_defaults()):
+            writer = writer.trigger(
+                processingTime=f"{self.options.interval.total_seconds()} seconds"
+            )
+        with defaults_applied(stream.sparkSession, self._stream_defaults(mode)):
             self.queries.append(writer.start())
         self._batches.append(batches)
         return self.queries[-1]
@@ -169,10 +171,15 @@ class Job:
         self.start("main", stream, handle, mode)
         self.wait()
 
-    def append(self, stream: DataFrame, name: str) -> AppendTable:
-        """Run the job by appending every row of the stream to a table, once."""
-        table = self.table(name, stream.schema)
-        self.run(stream, table.commit)
+    def append(
+        self,
+        stream: DataFrame,
+        name: str,
+        per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> AppendTable:
+        """Run the job by appending the stream, or what ``per_batch`` makes of it, exactly once."""
+        table = self.table(name, per_batch(no_rows(self.spark, stream.schema)).schema)
+        self.run(stream, lambda batch, token: table.commit(per_batch(batch), token))
         return table
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> KeyedTable:
@@ -188,12 +195,16 @@ class Job:
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
 
-    def _stream_defaults(self) -> dict[str, str]:
-        """Streams can't merge small partitions, so one machine gets a state store per core."""
-        if not is_local(self.spark):
-            return STREAM_DEFAULTS
-        cores = self.spark.sparkContext.defaultParallelism
-        return {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+    def _stream_defaults(self, mode: str) -> dict[str, str]:
+        defaults = dict(STREAM_DEFAULTS)
+        if mode == "update":
+            # A batch without input changes no row here; it would only add an empty commit.
+            defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        if is_local(self.spark):
+            # Streams can't merge small partitions, so one machine gets a state store per core.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        return defaults
 
 
 def wait_for_all(jobs: Sequence[Job]) -> None:

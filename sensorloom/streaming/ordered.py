@@ -56,7 +56,12 @@ class EventTimeOrder:
     """
 
     def __init__(
-        self, job: Job, stream: DataFrame, time: str, delay_ms: int, inputs: Sequence[str] = ("true",)
+        self,
+        job: Job,
+        stream: DataFrame,
+        time: str,
+        delay_ms: int,
+        inputs: Sequence[str] = ("true",),
     ):
         self._job = job
         self._stream = stream

@@ -61,7 +61,9 @@ class MaintainedView:
     ):
         for key_columns in (keys, *(source.keys or scope for source in inputs.values())):
             if not set(scope) <= set(key_columns):
-                raise ValueError(f"the scope {list(scope)} isn't part of the key {list(key_columns)}")
+                raise ValueError(
+                    f"the scope {list(scope)} isn't part of the key {list(key_columns)}"
+                )
         self._job = job
         self._inputs = inputs
         self._query = query
@@ -95,5 +97,7 @@ class MaintainedView:
 
     def _table_for(self, source: Input, path: str) -> AppendTable:
         if source.keys:
-            return KeyedTable(self._job.spark, path, source.stream.schema, source.keys, source.order)
+            return KeyedTable(
+                self._job.spark, path, source.stream.schema, source.keys, source.order
+            )
         return AppendTable(self._job.spark, path, source.stream.schema)

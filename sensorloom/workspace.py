@@ -87,8 +87,8 @@ class Folder:
         listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
         return sorted(path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
 
-    def size(self, name: str) -> int:
-        """Return the number of bytes under an entry."""
+    def size(self, name: str = "") -> int:
+        """Return the number of bytes under an entry, or under the whole folder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def rename(self, name: str, new_name: str) -> None:

@@ -29,7 +29,21 @@ MARCH_MS = 1_710_034_200_040
 WRONG_CLOCKS = [None, 0, -1, -HOUR_MS, -HOUR_MS - 1, 4321, MARCH_MS, 1_706_700_000_000, 10**17]
 
 ODD_VALUES = [
-    *(None, "", " ", "NaN", "Infinity", "1e999", "21,5", "71F", "-40 F", "3d", "0x1F", "1_0", "--1"),
+    *(
+        None,
+        "",
+        " ",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "21,5",
+        "71F",
+        "-40 F",
+        "3d",
+        "0x1F",
+        "1_0",
+        "--1",
+    ),
     *("  7.5 ", "+.5", "5.", "1.2E+2", "-0", "0", "1", "2.5", "-2.5", "1.005", "-9999", "20000"),
     *("12\n", "\t3", "１２", "50 %", "21,5°C", " TRUE ", "false", "007", "null", 'a,"b"\\', "é\n😀"),
 ]
@@ -149,14 +163,29 @@ def _json_record(dice: random.Random) -> dict:
     names = ["aid", "cid", "dataType", "on", "systemon", "value"]
     members = dict(zip(names, _reading(dice).values(), strict=True))
     if dice.random() < 0.3:
-        odd = [str(START_MS), "noon", 2**64, 1.5, 12345678.9, 0.0001, 7, True, [1, 2], {"x": 1}, None]
+        odd = [
+            str(START_MS),
+            "noon",
+            2**64,
+            1.5,
+            12345678.9,
+            0.0001,
+            7,
+            True,
+            [1, 2],
+            {"x": 1},
+            None,
+        ]
         members[dice.choice([*names, "systemOn", "fw.rev"])] = dice.choice(odd)
     if dice.random() < 0.1:
         del members[dice.choice(names)]
     shuffled = dict(dice.sample(list(members.items()), len(members)))
     payload = json.dumps(shuffled, separators=(",", ":"), ensure_ascii=dice.random() < 0.5)
     spaced = " " + payload.replace(',"', ',\n "')
-    return {"topic": "metrics", "payload": _sometimes(dice, payload, [None, "{}", spaced, *BROKEN_JSON])}
+    return {
+        "topic": "metrics",
+        "payload": _sometimes(dice, payload, [None, "{}", spaced, *BROKEN_JSON]),
+    }
 
 
 def _line(dice: random.Random, known: Rows) -> dict:
@@ -166,7 +195,16 @@ def _line(dice: random.Random, known: Rows) -> dict:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     line = ",".join(map(field, dice.choice([dice.choice(known), _reading(dice)]).values()))
-    odd = [None, "", ",,,,,", f"{line},more", 'a,b,c,1,2,"open', "a,b,c,1", "a,b,c,on,2,v", "a,b,c, 1,2,v"]
+    odd = [
+        None,
+        "",
+        ",,,,,",
+        f"{line},more",
+        'a,b,c,1,2,"open',
+        "a,b,c,1",
+        "a,b,c,on,2,v",
+        "a,b,c, 1,2,v",
+    ]
     return {"topic": "metric-lines", "payload": _sometimes(dice, line, odd, 0.2)}
 
 
@@ -185,7 +223,9 @@ def _setting(dice: random.Random) -> dict:
     setting = {
         "aid": "ignored",
         "profile": dice.choice(["eco", "boost", "off", "Off", None]),
-        "gain": _sometimes(dice, dice.randrange(1, 9) / 4, ["1.5", "NaN", "auto", True, [1], None], 0.3),
+        "gain": _sometimes(
+            dice, dice.randrange(1, 9) / 4, ["1.5", "NaN", "auto", True, [1], None], 0.3
+        ),
         "bias": dice.choice([0, -0.25, 1e-5]),
     }
     payload = _sometimes(dice, json.dumps(setting), [None] * 9 + ["{}", *BROKEN_JSON], 0.35)
@@ -197,7 +237,9 @@ def _entity_updates(dice: random.Random) -> Rows:
     parents = {n: n - 1 for n in range(36)} | {0: None, 18: 22, 33: 33, 35: 99}
     history = [(dice.choice([0, dice.randrange(36)]), dice.randrange(36)) for _ in range(150)]
     updates = [(n, parent, _sometimes(dice, _moment(dice), [None, 0])) for n, parent in history]
-    updates += [(n, parent, START_MS + 7 * DAY_MS) for n, parent in parents.items()] + [(None, 1, 5)]
+    updates += [
+        (n, parent, START_MS + 7 * DAY_MS) for n, parent in parents.items()
+    ] + [(None, 1, 5)]
 
     def document() -> str | None:
         names = dice.sample(["id", "status", "status", "Status", "firmware", "pm2.5", "energy"], 5)
@@ -249,7 +291,9 @@ def _rule(dice: random.Random, number: int) -> dict:
         "rule_id": number,
         "cid": _sometimes(dice, _owner(dice)[1], [None]),
         "comparison": dice.choice([">", ">=", "<", "<=", "=>", None]),
-        "threshold": _sometimes(dice, dice.choice([5.0, 0.0]), [None, float("nan"), float("inf")], 0.2),
+        "threshold": _sometimes(
+            dice, dice.choice([5.0, 0.0]), [None, float("nan"), float("inf")], 0.2
+        ),
         "hold_seconds": dice.choice([None, 0, 300, 3600, -1, 2**62]),
         "enabled": _sometimes(dice, True, [False, None], 0.2),
     }

@@ -51,7 +51,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not ours.equals(theirs):
             pairs = enumerate(zip(ours.to_pylist(), theirs.to_pylist(), strict=True))
             row = next((n for n, (left, right) in pairs if left != right), None)
-            assert row is None, (actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert row is None, (
+                actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist()
+            )
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from sensorloom import cli
-from sensorloom.jobs.packaged import DECLARATIONS, PLATFORM_TABLES
+from sensorloom.declarations import DECLARATIONS, PLATFORM_TABLES
 
 
 @pytest.fixture(autouse=True)

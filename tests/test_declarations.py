@@ -20,7 +20,11 @@ JOB = {"tables": ["my-table"], "sqlstatements": ["insert into `my-table` select
 
 
 def resource(kind, name, spec):
-    return {"kind": f"PlantSql{kind}", "metadata": {"name": name, "namespace": "plant"}, "spec": spec}
+    return {
+        "kind": f"PlantSql{kind}",
+        "metadata": {"name": name, "namespace": "plant"},
+        "spec": spec,
+    }
 
 
 def statement_set(job=None, table=None, view=None):
@@ -73,7 +77,9 @@ def test_flawed_statement_sets_are_rejected(changes, flaw):
 def test_json_files_hold_resources_too(tmp_path):
     file = tmp_path / "tables.json"
     file.write_text(json.dumps([resource("Table", "my-table", TABLE)]))
-    assert Declarations.load([file], topic="t").table("my-table", "plant") == statement_set().tables[0]
+    assert Declarations.load([file], topic="t").table(
+        "my-table", "plant"
+    ) == statement_set().tables[0]
 
 
 def test_inserts_bind_by_position_list_or_name():

@@ -107,6 +107,14 @@ def test_an_update_that_does_not_fit_the_state_is_refused_and_loses_nothing(site
     assert site.run(KEEP_STATE + doubled) == [("a", 65), ("b", 9)]
 
 
+def test_a_version_that_cannot_start_leaves_the_state_to_the_one_before(site):
+    copy = "INSERT INTO appended SELECT id, n FROM events"
+    copied = site.run(copy, "appended")
+    with pytest.raises(StatementError):
+        site.submit("INSERT INTO appended SELECT id, n FROM newest")
+    assert site.run(copy, "appended") == copied
+
+
 def test_a_running_job_is_replaced_by_its_update(site):
     first = site.submit(TOTALS, interval=timedelta(0))
     first.queries[0].processAllAvailable()
@@ -117,8 +125,9 @@ def test_a_running_job_is_replaced_by_its_update(site):
 
 
 def test_windows_close_by_the_declared_watermark_and_drop_late_rows(site):
-    windows = """INSERT INTO appended SELECT string(window.start), count(*)
-                 FROM events GROUP BY window(ts, '10 seconds')"""
+    windows = """CREATE VIEW timed AS SELECT ts FROM events;
+                 INSERT INTO appended SELECT string(window.start), count(*)
+                 FROM timed GROUP BY window(ts, '10 seconds')"""
     site.publish(("a", 0, 30_000))
     closed = [(str(datetime(1970, 1, 1, 1)), 3)]
     assert site.run(windows, "appended") == closed
@@ -126,7 +135,7 @@ def test_windows_close_by_the_declared_watermark_and_drop_late_rows(site):
     assert site.run(windows, "appended") == closed
 
 
-# Statements whose rows can vanish, with the sink before and after b falls to 2 and c arrives with 4.
+# Statements whose rows can vanish, with the sink before and after b falls to 2 and c reports 4.
 UPDATING = {
     "filter on a versioned view": (
         """SET 'pipeline.refresh-scope.keyed' = 'id';
@@ -160,6 +169,16 @@ UPDATING = {
         [("b", 0)],
         [("c", 0)],
     ),
+    "subquery": (
+        "INSERT INTO keyed SELECT id, n FROM newest WHERE n > (SELECT avg(n) FROM newest)",
+        [("b", 9)],
+        [("a", 4), ("c", 4)],
+    ),
+    "rank": (
+        "INSERT INTO keyed SELECT id, rank() OVER (ORDER BY n DESC) FROM newest",
+        [("a", 2), ("b", 1)],
+        [("a", 1), ("b", 3), ("c", 1)],
+    ),
     "key that is an aggregate": (
         "INSERT INTO keyed SELECT id || min(n), min(n) FROM events GROUP BY id",
         [("a1", 1), ("b9", 9)],

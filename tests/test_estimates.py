@@ -16,7 +16,6 @@ from sensorloom.reports.delays_sql import DELAYS
 from sensorloom.reports.sequences import exponential_smoothing
 from sensorloom.sources import platform
 from sensorloom.sources.platform_sql import EVENT_ORDER, HOUR, NUMERIC, SERIES
-from sensorloom.streaming.job import RunOptions
 from tests.awkward_tables import at, write_tables
 from tests.compare import assert_equals_sql, assert_same_rows, connect, rows_of
 
@@ -71,7 +70,9 @@ def test_delay_quantiles_are_real_delays_near_their_rank(spark, sample_dir):
 
 def test_smoothing_equals_the_plain_recurrence(slicing, awkward_dir):
     exact = truth(awkward_dir, f"FROM {SERIES} ORDER BY {EVENT_ORDER}")
-    exact["plain"] = exact.groupby("cid").dvalue.transform(lambda x: x.ewm(alpha=0.2, adjust=False).mean())
+    exact["plain"] = exact.groupby("cid").dvalue.transform(
+        lambda x: x.ewm(alpha=0.2, adjust=False).mean()
+    )
     paired = exact.merge(exponential_smoothing(slicing, awkward_dir).toPandas(), how="outer")
     np.testing.assert_allclose(paired.smoothed, paired.plain, rtol=1e-9, atol=1e-9, equal_nan=False)
 
@@ -84,7 +85,9 @@ def test_the_forecast_beats_the_average_without_seeing_its_day(spark, sample_dir
     assert len(rows) == 24 * (history["size"] >= 48).sum()
     assert np.isfinite(rows.forecast).all() and (rows.history_hours == rows["size"]).all()
     known = rows.merge(means)
-    assert (known.forecast - known.x).abs().median() < 0.4 * (known["mean"] - known.x).abs().median()
+    assert (known.forecast - known.x).abs().median() < 0.4 * (
+        known["mean"] - known.x
+    ).abs().median()
 
     past = platform.read(spark, sample_dir, "metrics").where(f"on_ms < {trends.FORECAST_FROM_MS}")
     past.write.parquet(f"{tmp_path}/metrics.parquet")
@@ -97,11 +100,14 @@ def test_correlations_do_not_depend_on_tiling(spark, sample_dir):
 
 
 def test_shapes_lie_nearest_to_their_own_cluster(spark, sample_dir, tmp_path):
-    clustered = shapes.daily_shape_clusters(spark, sample_dir, RunOptions(str(tmp_path)))
+    clustered = shapes.daily_shape_clusters(spark, sample_dir, str(tmp_path))
     rows = clustered.toPandas().set_index("cid").sort_index()
-    blocks = f"SELECT cid, hour(epoch_ms(on_ms)) // 6 AS block, avg(dvalue) AS x FROM {SERIES} GROUP BY ALL"
+    blocks = f"""SELECT cid, hour(epoch_ms(on_ms)) // 6 AS block, avg(dvalue) AS x
+                 FROM {SERIES} GROUP BY ALL"""
     means = truth(sample_dir, blocks).pivot(index="cid", columns="block", values="x").dropna().T
-    exact = (1 + (means - means.min()) / (means.max() - means.min())).T[means.max() - means.min() > 1e-6]
+    exact = (1 + (means - means.min()) / (means.max() - means.min())).T[
+        means.max() - means.min() > 1e-6
+    ]
     points = rows[list(shapes.BLOCKS)].to_numpy()
     np.testing.assert_allclose(points, exact)
 
@@ -124,7 +130,7 @@ def test_four_distinct_shapes_use_four_clusters(spark, tmp_path):
 
 
 def test_kinds_are_predicted_for_held_out_components(spark, sample_dir, tmp_path):
-    predicted = kinds.sensor_kind_classifier(spark, sample_dir, RunOptions(str(tmp_path)))
+    predicted = kinds.sensor_kind_classifier(spark, sample_dir, str(tmp_path))
     counted = f"""SELECT cid, count(*) AS numeric_readings, kind
                   FROM {NUMERIC} JOIN components USING (cid) GROUP BY ALL HAVING count(*) >= 10"""
     assert_equals_sql(predicted.drop("predicted_kind"), counted, sample_dir)

@@ -86,7 +86,13 @@ def test_whole_number(spark):
 
 
 def test_two_place_decimal_rounds_the_written_number(spark):
-    expected = {"1.005": "1.01", "-0.005": "-0.01", " 1e2 ": "100", "1e-999999999": "0", "1e16": None}
+    expected = {
+        "1.005": "1.01",
+        "-0.005": "-0.01",
+        " 1e2 ": "100",
+        "1e-999999999": "0",
+        "1e16": None,
+    }
     cases = [(text, float(text), value and Decimal(value)) for text, value in expected.items()]
     assert_cases(spark, numbers.two_place_decimal, cases)
 
@@ -107,8 +113,8 @@ def test_time_weighted_mean_orders_its_group(spark):
     register_declared(spark, "time-weighted-mean")
     means = spark.sql(
         """SELECT k, TIMEWEIGHTEDMEAN(t, v, n)
-           FROM VALUES (1, 40, 99D, 4), (1, 10, 2D, 3), (1, 0, 6D, 1), (1, 10, 50D, 2), (2, 5, 1D, 1)
-                AS points(k, t, v, n)
+           FROM VALUES (1, 40, 99D, 4), (1, 10, 2D, 3), (1, 0, 6D, 1), (1, 10, 50D, 2),
+                       (2, 5, 1D, 1) AS points(k, t, v, n)
            GROUP BY k"""
     )
     assert dict(means.collect()) == {1: (6 * 10 + 2 * 30) / 40, 2: None}

@@ -21,6 +21,7 @@ from sensorloom.operators.smoothing import with_smoothed
 from sensorloom.session import isolated_session
 from tests.compare import assert_same_rows, rows_of
 
+POINT = "key STRING, time BIGINT, id BIGINT, value DOUBLE"
 ORDER = ["time", "id"]
 
 
@@ -35,7 +36,7 @@ def points():
 
 @pytest.fixture(scope="module")
 def frame(slicing, points):
-    return slicing.createDataFrame(points, "key STRING, time BIGINT, id BIGINT, value DOUBLE")
+    return slicing.createDataFrame(points, POINT)
 
 
 def per_key(points):
@@ -45,7 +46,10 @@ def per_key(points):
     return groups.values()
 
 
-def test_sliced_windows_equal_plain_ones(frame):
+def test_sliced_windows_equal_plain_ones(slicing, points):
+    finely = isolated_session(slicing, {"spark.sql.shuffle.partitions": "20"})
+    frame = finely.createDataFrame(points, POINT)
+
     def nearby(window):
         return {"back": F.lag("id", 11).over(window), "ahead": F.lead("id", 11).over(window)}
 
@@ -73,7 +77,9 @@ def test_sliced_windows_equal_plain_ones(frame):
 
 def test_a_key_with_a_stuck_clock_is_spread_over_a_bounded_number_of_slices(spark):
     session = isolated_session(spark, {series.SLICE_ROWS_SETTING: "1000"})
-    rows = session.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key", "0 AS time")
+    rows = session.range(300_000).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 999) AS key", "0 AS time"
+    )
     sliced = Series.of(rows, ["key"], ORDER)
     sizes = sliced.sliced.groupBy(*sliced.slice_key).count()
     assert sizes.agg(F.max("count")).first()[0] < 50_000
@@ -98,7 +104,7 @@ def test_smoothing_carries_over_slices_and_batches(slicing, points, weight):
         for _, _, row_id, value in rows:
             level = expected[row_id] = weight * value + (1 - weight) * level
     session = isolated_session(slicing, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
-    frame = session.createDataFrame(points, "key STRING, time BIGINT, id BIGINT, value DOUBLE")
+    frame = session.createDataFrame(points, POINT)
     result = with_smoothed(frame, ["key"], ORDER, "value", weight)
     assert dict(rows_of(result, "id", "smoothed")) == pytest.approx(expected, rel=1e-12)
 
@@ -158,7 +164,9 @@ def test_sigma_clipping_in_a_row_and_by_passes(spark, small):
             mean, limit = statistics.mean(kept), 3 * statistics.stdev(kept) + 1e-9
             rest = [value for value in kept if abs(value - mean) <= limit]
             kept, passes = rest, passes + (len(rest) < len(kept))
-        moments = (pytest.approx(f(kept), abs=0, rel=1e-9) for f in (statistics.mean, statistics.stdev))
+        moments = (
+            pytest.approx(f(kept), abs=0, rel=1e-9) for f in (statistics.mean, statistics.stdev)
+        )
         expected.append((key, passes, len(kept), len(values) - len(kept), *moments))
     rows = [(key, value) for key, values in groups.items() for value in values] + [("lone", 1.0)]
     bins = histogram(spark.createDataFrame(rows, "k STRING, v DOUBLE"), "k", "v")
@@ -173,8 +181,14 @@ def test_lower_median(frame, points):
 
 
 def test_rows_repeat_across_chunks(spark):
-    counts = spark.createDataFrame([("a", 25), ("b", 10), ("c", 0), (None, 1), ("d", -2)], "k STRING, n LONG")
-    assert Counter(row.k for row in repeat_rows(counts, "n", chunk=10).collect()) == {"a": 25, "b": 10, None: 1}
+    counts = spark.createDataFrame(
+        [("a", 25), ("b", 10), ("c", 0), (None, 1), ("d", -2)], "k STRING, n LONG"
+    )
+    assert Counter(row.k for row in repeat_rows(counts, "n", chunk=10).collect()) == {
+        "a": 25,
+        "b": 10,
+        None: 1,
+    }
 
 
 def test_the_last_row_may_hold_a_map(spark):
@@ -183,7 +197,9 @@ def test_the_last_row_may_hold_a_map(spark):
 
 
 def test_only_differences_become_changes(spark):
-    old = spark.createDataFrame([("same", 1), ("edit", 1), ("gone", 1), (None, 1)], "k STRING, v INT")
+    old = spark.createDataFrame(
+        [("same", 1), ("edit", 1), ("gone", 1), (None, 1)], "k STRING, v INT"
+    )
     new = spark.createDataFrame([("same", 1), ("edit", None), ("new", 1), (None, 1)], old.schema)
     changes = rows_of(changes_between(old, new, ["k"]))
     assert changes == [("edit", None, False), ("gone", 1, True), ("new", 1, False)]

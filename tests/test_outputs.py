@@ -6,8 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from sensorloom.declarations import DECLARATIONS
 from sensorloom.jobs import declared, feed, ingest, rollups, rules, settings
-from sensorloom.jobs.packaged import DECLARATIONS
 from sensorloom.plans.deployment import deploy_files
 from sensorloom.reports.registry import account_local_time
 from sensorloom.sources import platform
@@ -41,22 +41,26 @@ def test_every_record_is_routed_or_set_aside_and_a_channel_reads_alone(spark, aw
 
 
 def test_the_quarantine_holds_the_bad_records_with_their_payloads(spark, awkward_dir, run):
-    verdicts = ingest.bad_record_quarantine(spark, awkward_dir, run).where("verdict != 'ok'")
-    expected = verdicts.join(platform.read(spark, awkward_dir, "metric_records"), list(platform.RECORD_ID))
+    verdicts = ingest.bad_record_quarantine(spark, awkward_dir, run.folder).where("verdict != 'ok'")
+    expected = verdicts.join(
+        platform.read(spark, awkward_dir, "metric_records"), list(platform.RECORD_ID)
+    )
     quarantine = spark.read.parquet(f"{run.folder}/checked/quarantined=true")
     assert rows_of(quarantine, "verdict", "payload") == rows_of(expected, "verdict", "payload")
 
 
 def test_invalid_lines_are_set_aside(spark, awkward_dir, run):
-    valid = ingest.delimited_ingest(spark, awkward_dir, run)
+    valid = ingest.delimited_ingest(spark, awkward_dir, run.folder)
     rejected = rows_of(spark.read.parquet(f"{run.folder}/rejected"), "payload")
     assert valid.count() + len(rejected) == len(awkward_tables()["line_records"])
     assert ('a,b,c,1,2,"open',) in rejected
 
 
 def test_an_exported_key_lies_in_one_partition(spark, awkward_dir, run):
-    ingest.keyed_json_export(spark, awkward_dir, run)
-    places = set(rows_of(spark.read.parquet(f"{run.folder}/records"), "record_key", "topic_partition"))
+    ingest.keyed_json_export(spark, awkward_dir, run.folder)
+    places = set(
+        rows_of(spark.read.parquet(f"{run.folder}/records"), "record_key", "topic_partition")
+    )
     assert len(places) == len({key for key, _ in places})
 
 
@@ -64,7 +68,7 @@ def test_archive_files_are_sorted_and_do_not_overlap(spark, awkward_dir, run):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.files.maxRecordsPerFile", "500")
-    numbered = ingest.sorted_archive(session, awkward_dir, run)
+    numbered = ingest.sorted_archive(session, awkward_dir, run.folder)
     files = sorted(Path(run.folder, "archive").glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     keys = [[(row[name] is None, row[name]) for name in ingest.ARCHIVE_ORDER] for row in rows]
@@ -75,8 +79,8 @@ def test_archive_files_are_sorted_and_do_not_overlap(spark, awkward_dir, run):
 
 
 def test_merging_a_load_again_changes_nothing(spark, awkward_dir, run):
-    once = rollups.rollup_backfill_merge(spark, awkward_dir, run).toArrow()
-    assert_same_rows(rollups.rollup_backfill_merge(spark, awkward_dir, run), once)
+    once = rollups.rollup_backfill_merge(spark, awkward_dir, run.folder).toArrow()
+    assert_same_rows(rollups.rollup_backfill_merge(spark, awkward_dir, run.folder), once)
 
 
 def test_replaying_the_filtered_topic_gives_the_active_settings(spark, awkward_dir, run):
@@ -91,23 +95,36 @@ def test_replaying_the_filtered_topic_gives_the_active_settings(spark, awkward_d
 def test_unusable_rules_are_reported(spark, awkward_dir, run):
     rules.rule_alert_job(spark, awkward_dir, run)
     all_rules = platform.read(spark, awkward_dir, "alert_rules")
-    expected = all_rules.where("enabled").join(rules.active_rules(all_rules), "rule_id", "left_anti")
+    expected = all_rules.where("enabled").join(
+        rules.active_rules(all_rules), "rule_id", "left_anti"
+    )
     reported = spark.read.parquet(f"{run.folder}/unusable_rules")
     assert rows_of(reported, "rule_id") == rows_of(expected, "rule_id") != []
 
 
+def test_the_rule_engine_alerts_like_the_job_with_fixed_rules(spark, awkward_dir, run):
+    alerts = rules.rule_engine_service(spark, awkward_dir, run).drop("rules_version")
+    assert_same_rows(alerts, rules.rule_alert_job(spark, awkward_dir))
+    assert spark.read.parquet(f"{run.folder}/heartbeats").count() == 1
+
+
 def test_unknown_zones_are_reported(spark, awkward_dir, run):
-    account_local_time(spark, awkward_dir, f"{run.folder}/zones")
-    reported = rows_of(spark.read.parquet(f"{run.folder}/zones"), "time_zone")
+    account_local_time(spark, awkward_dir, run.folder)
+    reported = rows_of(spark.read.parquet(f"{run.folder}/unknown_zones"), "time_zone")
     assert reported == [("+02:00",), ("europe/berlin",)]
 
 
 def test_a_declared_function_serves_computed_columns_on_a_stream(spark, awkward_dir, run):
     def table(name, path, fields):
         spec = {"connector": "kafka", "kafka": {"topic": name}, "value": {"format": "parquet"}}
-        return {"kind": "Table", "metadata": {"name": name}, "spec": spec | {"path": path, "fields": fields}}
-
-    insert = "INSERT INTO parsed SELECT celsius, parsereading('1,5 %') FROM raw WHERE raw_value = '-40 F'"
+        return {
+            "kind": "Table",
+            "metadata": {"name": name},
+            "spec": spec | {"path": path, "fields": fields},
+        }
+
+    insert = """INSERT INTO parsed SELECT celsius, parsereading('1,5 %')
+                FROM raw WHERE raw_value = '-40 F'"""
     job = {"functions": ["parse-reading"], "tables": ["raw", "parsed"], "sqlstatements": [insert]}
     raw = {"raw_value": "STRING", "celsius": "AS PARSEREADING(raw_value)"}
     resources = [

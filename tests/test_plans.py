@@ -33,8 +33,12 @@ def crowded(spark):
 def split_dir(spark, sample_dir, tmp_path_factory):
     """The sample tables in several files each, as a partition is split along its map tasks."""
     folder = tmp_path_factory.mktemp("split")
-    for table in ("metrics", "entity_updates", "components", "accounts", "alert_rules", "value_bands"):
-        platform.read(spark, sample_dir, table).repartition(6).write.parquet(f"{folder}/{table}.parquet")
+    for table in (
+        "metrics", "entity_updates", "components", "accounts", "alert_rules", "value_bands"
+    ):
+        platform.read(spark, sample_dir, table).repartition(6).write.parquet(
+            f"{folder}/{table}.parquet"
+        )
     return str(folder)
 
 
@@ -77,7 +81,9 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(ALL["top_readings_per_component"](spark, sample_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(ALL["top_readings_per_component"](spark, sample_dir))
+    )
     assert "TakeOrderedAndProject" in plan_of(ALL["slowest_readings_page"](spark, sample_dir))
 
 

@@ -38,6 +38,7 @@ DELIVERY = {
     "latest_reading_job": anyhow,
     "entity_state_job": anyhow,
     "statement_set_fanout": anyhow,
+    "open_alerts_job": anyhow,
     "channel_feed_job": anyhow,
     "split_to_feed_job": anyhow,
     "metrics_aggregator_job": anyhow,
@@ -78,7 +79,10 @@ def test_three_runs_equal_one(name, spark, tmp_path_factory, side_by_side):
         write_tables(data, {table: tables[table] for table in tables.keys() - topics.keys()})
         for piece in range(3):
             delivery = {
-                table: [row for n, row in enumerate(rows) if DELIVERY[name](n, {"on_ms": 0} | row) == piece]
+                table: [
+                    row
+                    for n, row in enumerate(rows) if DELIVERY[name](n, {"on_ms": 0} | row) == piece
+                ]
                 for table, rows in topics.items()
             }
             write_tables(data, delivery, f"piece-{piece}")

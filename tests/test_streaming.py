@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.jobs import alarms, declared, tracking, windows
 from sensorloom.jobs.rules import RuleEngine
+from sensorloom.session import isolated_session
 from sensorloom.sources import platform
 from sensorloom.sources.stored import AppendTable, KeyedTable
 from sensorloom.streaming.expiry import Retention, count_with_expiry
@@ -25,7 +26,13 @@ class Topic:
         self._offset = 0
 
     def add(self, *readings):
-        usual = {"log_partition": 0, "log_time": at(START_MS), "aid": "a", "cid": "c", "raw_value": "1"}
+        usual = {
+            "log_partition": 0,
+            "log_time": at(START_MS),
+            "aid": "a",
+            "cid": "c",
+            "raw_value": "1",
+        }
         rows = [usual | row | {"log_offset": n} for n, row in enumerate(readings, self._offset)]
         self._offset += len(rows)
         write_tables(self.data, {"metrics": rows}, f"until-{self._offset}")
@@ -54,6 +61,14 @@ def test_late_readings_are_dropped_and_counted_one_by_one(spark, topic):
     assert deliver(2, 2, 9, 10, 41) == ([(-10_000, 1), (0, 2), (10_000, 2)], 3)
 
 
+def test_a_backlog_is_taken_in_batches_of_limited_size(spark, topic):
+    for on_ms in (0, 10_000, 20_000):
+        topic.add({"on_ms": on_ms})
+    limited = isolated_session(spark, {platform.BATCH_BYTES_SETTING: "1"})
+    handled = declared.stream_processing_time(limited, topic.data, topic.run)
+    assert handled.select("proc_time").distinct().count() == 3
+
+
 def test_ordered_jobs_mend_disorder_within_the_delay_and_set_later_rows_aside(spark, topic):
     def deliver(*times):
         topic.add(*({"on_ms": on_ms} for on_ms in times))
@@ -66,7 +81,9 @@ def test_ordered_jobs_mend_disorder_within_the_delay_and_set_later_rows_aside(sp
 
 
 @pytest.mark.parametrize("lost_before", ["summaries", "held"])
-def test_an_ordered_job_survives_being_lost_between_its_tables(spark, topic, monkeypatch, lost_before):
+def test_an_ordered_job_survives_being_lost_between_its_tables(
+    spark, topic, monkeypatch, lost_before
+):
     commit = AppendTable.commit
 
     def failing(table, rows, token):
@@ -85,8 +102,12 @@ def test_an_ordered_job_survives_being_lost_between_its_tables(spark, topic, mon
 
 def test_an_unmatched_alarm_waits_until_no_all_clear_can_come(spark, topic):
     def deliver(*flags):
-        topic.add(*({"data_type": "Boolean", "cid": c, "raw_value": v, "on_ms": t} for c, v, t in flags))
-        return rows_of(alarms.stream_alarm_outer_join(spark, topic.data, topic.run), "cid", "wait_ms")
+        topic.add(
+            *({"data_type": "Boolean", "cid": c, "raw_value": v, "on_ms": t} for c, v, t in flags)
+        )
+        return rows_of(
+            alarms.stream_alarm_outer_join(spark, topic.data, topic.run), "cid", "wait_ms"
+        )
 
     assert deliver(("lone", "true", 0), ("x", "true", 200_000), ("y", "false", 200_000)) == []
     later = deliver(("x", "false", 400_000), ("z", "true", 400_000))
@@ -106,13 +127,21 @@ def test_throughput_is_counted_in_the_window_in_which_it_was_handled(spark, topi
     for readings in ([{}, {}, {"aid": None}], [{"raw_value": "é"}]):
         topic.add(*readings)
         throughput = windows.stream_processing_time_window(spark, topic.data, topic.run, 100)
-    counted = rows_of(throughput, "window_start", "aid", "readings", "value_bytes", "readings_per_second")
-    assert [row[1:] for row in counted] == [(None, 1, 1, 10.0), ("a", 2, 2, 20.0), ("a", 1, 2, 10.0)]
+    counted = rows_of(
+        throughput, "window_start", "aid", "readings", "value_bytes", "readings_per_second"
+    )
+    assert [row[1:] for row in counted] == [
+        (None, 1, 1, 10.0),
+        ("a", 2, 2, 20.0),
+        ("a", 1, 2, 10.0),
+    ]
 
 
 def count(spark, topic, retention, clock=None):
     job = Job(spark, "counts", topic.run)
-    counts = count_with_expiry(job, platform.stream(spark, topic.data, "metrics"), "cid", retention, clock)
+    counts = count_with_expiry(
+        job, platform.stream(spark, topic.data, "metrics"), "cid", retention, clock
+    )
     state = KeyedTable(spark, job.path("state"), "cid STRING", ["cid"]).read()
     return rows_of(counts.read(), "cid", "readings", "expired"), rows_of(state)
 
@@ -143,7 +172,7 @@ def test_batches_must_come_often_enough_to_honour_the_maximum_retention(spark, t
 
 def test_the_rule_engine_takes_up_changes_and_beats_while_idle(spark, topic):
     def rules(*rows):
-        frame = spark.createDataFrame(list(rows), "rule_id BIGINT, threshold DOUBLE, _deleted BOOLEAN")
+        frame = spark.createDataFrame(list(rows), "rule_id BIGINT, threshold DOUBLE")
         return frame.selectExpr("*", "'c' cid", "'>' comparison", "0L hold_seconds", "true enabled")
 
     def checked():
@@ -151,12 +180,12 @@ def test_the_rule_engine_takes_up_changes_and_beats_while_idle(spark, topic):
 
     job = Job(spark, "rules", RunOptions(topic.run.folder, interval=timedelta(milliseconds=500)))
     engine = RuleEngine(job)
-    engine.rules.commit(rules((1, 10.0, False), (2, 10.0, False)), "v1")
+    engine.publish(rules((1, 10.0), (2, 10.0)), "v1")
     topic.add({"raw_value": "20"})
     engine.start(platform.stream(spark, topic.data, "metrics"))
     try:
         wait_until(lambda: checked() == 1)
-        engine.rules.commit(rules((1, None, True), (2, 50.0, False), (3, 0.0, False)), "v2")
+        engine.publish(rules((2, 50.0), (3, 0.0)), "v2")
         topic.add({"raw_value": "20"})
         wait_until(lambda: checked() == 2)
         beats = len(engine.heartbeats.tokens())

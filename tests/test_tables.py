@@ -19,7 +19,9 @@ UPSERT = JSON | {"connector": "upsert-kafka", "key.format": "json"}
 
 def records(spark, payloads, keys=None):
     keyed = zip(keys or [None] * len(payloads), payloads, strict=True)
-    rows = [(n, 0, datetime(2024, 1, 1), "t", key, payload) for n, (key, payload) in enumerate(keyed)]
+    rows = [
+        (n, 0, datetime(2024, 1, 1), "t", key, payload) for n, (key, payload) in enumerate(keyed)
+    ]
     return spark.createDataFrame(rows, RECORD)
 
 
@@ -62,7 +64,15 @@ def test_watermarks():
 
 
 def test_tolerant_json_drops_non_objects_and_nulls_unfit_members(spark):
-    payloads = ['{"on":1,"value":2.5}', '{"on":"12"}', '{"on":"x","value":"y"}', "{}", "{bad", "[]", None]
+    payloads = [
+        '{"on":1,"value":2.5}',
+        '{"on":"12"}',
+        '{"on":"x","value":"y"}',
+        "{}",
+        "{bad",
+        "[]",
+        None,
+    ]
     rows = decoded(spark, payloads, JSON | {"json.ignore-parse-errors": True})
     assert rows == [(1, "2.5"), (12, None), (None, "y"), (None, None)]
 
@@ -83,11 +93,18 @@ def test_strict_json_fails_the_read(spark, payload, options, error):
 
 
 def test_delimited_and_raw_payloads(spark):
-    options = BROKER | {"format": "csv", "csv.field-delimiter": "|", "csv.ignore-parse-errors": True}
+    options = BROKER | {
+        "format": "csv",
+        "csv.field-delimiter": "|",
+        "csv.ignore-parse-errors": True,
+    }
     long_text = 'x"' * 40_000
     lines = ['1|"a|""b"""', "|a,\\", '2|"open', "on|value", "1|2|3", '3|"' + 'x""' * 40_000 + '"']
     assert decoded(spark, lines, options) == [(1, 'a|"b"'), (None, "a,\\"), (3, long_text)]
-    assert decoded(spark, ["{any", ""], BROKER | {"format": "raw"}, FIELDS[1:]) == [("{any",), ("",)]
+    assert decoded(spark, ["{any", ""], BROKER | {"format": "raw"}, FIELDS[1:]) == [
+        ("{any",),
+        ("",),
+    ]
 
 
 def test_only_a_null_payload_deletes_a_key(spark, tmp_path):
@@ -127,7 +144,10 @@ def test_all_types_survive_a_round_trip(spark, tmp_path, format_name, width):
         ({}, {"startingOffsets": "earliest"}),
         ({"mode": "latest-offset"}, {"startingOffsets": "latest"}),
         (
-            {"mode": "specific-offsets", "specific-offsets": "partition:0,offset:4;partition:1,offset:9"},
+            {
+                "mode": "specific-offsets",
+                "specific-offsets": "partition:0,offset:4;partition:1,offset:9",
+            },
             {"startingOffsets": '{"t": {"0": 4, "1": 9}}'},
         ),
         (
