@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.functions.times import MINUTE_MS, SECOND_MS
+from sensorloom.operators.interval import Interval
 from sensorloom.sources import platform
 from sensorloom.sources.platform import RECORD_ID
-from sensorloom.streaming.event_time import interval_join
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
+from sensorloom.streaming.joins import left_outer_join, run_inner_join
 
 __all__ = ["stream_alarm_interval_join", "stream_alarm_outer_join"]
 
@@ -22,25 +23,22 @@ def stream_alarm_interval_join(
     run: RunOptions = ONE_OFF,
     before_ms: int = 2 * MINUTE_MS,
     after_ms: int = 5 * SECOND_MS,
-    salts: int = 4,
 ) -> DataFrame:
     """Pair each alarm with its account's measurements from shortly before to just after it."""
     job = Job(spark, "alarm-context", run)
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "aid", "on_ms")
     alarms = _flags(metrics, "true").select(*RECORD_ID, "aid", "cid", "on_ms")
     measurements = platform.numeric(metrics.where("data_type = 'Number'"))
-    pairs = interval_join(
+    pairs = run_inner_join(
         job,
+        "pairs",
         measurements.select(*RECORD_ID, "aid", "cid", "on_ms", "dvalue"),
         alarms.toDF(*_ALARM_ID, "aid", "alarm_cid", "alarm_ms"),
-        keys=["aid"],
-        times=("on_ms", "alarm_ms"),
-        between_ms=(-after_ms, before_ms),
-        salts=salts,
-    ).selectExpr(
+        Interval(["aid"], "on_ms", "alarm_ms", lower_ms=-after_ms, upper_ms=before_ms),
+    )
+    return pairs.read().selectExpr(
         *_ALARM_ID, *RECORD_ID, "aid", "alarm_cid", "cid", "alarm_ms - on_ms AS lead_ms", "dvalue"
     )
-    return job.append(pairs, "pairs").read()
 
 
 def stream_alarm_outer_join(
@@ -55,14 +53,11 @@ def stream_alarm_outer_join(
     alarms, clears = (
         _flags(metrics, v).select(*RECORD_ID, "cid", "on_ms") for v in ("true", "false")
     )
-    pairs = interval_join(
+    pairs = left_outer_join(
         job,
         alarms.toDF(*_ALARM_ID, "cid", "alarm_ms"),
         clears.toDF(*_CLEAR_ID, "cid", "clear_ms"),
-        keys=["cid"],
-        times=("alarm_ms", "clear_ms"),
-        between_ms=(1, within_ms),
-        how="left",
+        Interval(["cid"], "alarm_ms", "clear_ms", lower_ms=1, upper_ms=within_ms),
     ).selectExpr(*_ALARM_ID, *_CLEAR_ID, "cid", "alarm_ms", "clear_ms - alarm_ms AS wait_ms")
     return job.append(pairs, "pairs").read()
 

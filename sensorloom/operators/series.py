@@ -233,8 +233,8 @@ def _assign_slices(
 ) -> DataFrame:
     """Put each row into its home slice and, with ``overlap``, into those whose margin holds it.
 
-    A slice number is a count of cuts at or before the row. It is found by a binary search that is
-    unrolled into projections, and so stays inside generated code.
+    A slice number is a count of cuts at or before the row. It is found bit by bit, in a binary
+    search that is unrolled into projections, and so stays inside generated code.
     """
     counters = {_HOME: "at", "_first": "late", "_last": "early"} if overlap else {_HOME: "at"}
     located = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumns(
@@ -247,7 +247,7 @@ def _assign_slices(
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         located = located.withColumns(
             {
-                n: F.expr(f"{n} + if(get(_cuts, {n} + {step - 1}).{edge} <= _at, {step}, 0)")
+                n: F.expr(f"{n} | if(get(_cuts, {n} | {step - 1}).{edge} <= _at, {step}, 0)")
                 for n, edge in counters.items()
             }
         )

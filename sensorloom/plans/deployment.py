@@ -29,8 +29,8 @@ from sensorloom.plans.shape import STREAM_REFUSALS, is_row_wise, loses_keys
 from sensorloom.plans.statement_set import SAVEPOINT, StatementSet, names_in
 from sensorloom.sources.table import Table
 from sensorloom.sources.topics import CHANGE_ORDER, write_rows
-from sensorloom.streaming.job import ONE_OFF, BatchHandler, Job, RunOptions
-from sensorloom.streaming.views import MaintainedView, bundle, unbundle
+from sensorloom.streaming.job import ONE_OFF, BatchHandler, Job, RunOptions, bundle, unbundle
+from sensorloom.streaming.views import MaintainedView
 from sensorloom.workspace import Folder, new_folder
 
 # Followed by a sink's name: the key columns by which that sink may be recomputed piecewise.
@@ -136,7 +136,7 @@ class DeployedJob(Job):
             )
             write(last_per_key(rows, sink.primary_key, ["_n"]), token)
 
-        self.start(sink.name, bundle(inputs), upsert)
+        self.start(sink.name, bundle({n: source.stream for n, source in inputs.items()}), upsert)
 
     def _start_recomputing(self, sink: Table, write: BatchHandler) -> None:
         """Keep the inputs as tables, and write the difference that each batch makes."""
@@ -157,7 +157,7 @@ class DeployedJob(Job):
             view.refresh(batch, token)
             write(view.result.read_commit(token), token)
 
-        self.start(sink.name, bundle(inputs), refresh)
+        self.start(sink.name, view.stream, refresh)
 
 
 def deploy(

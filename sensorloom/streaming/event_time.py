@@ -1,4 +1,4 @@
-"""Watermarks, windows and interval joins on epoch milliseconds.
+"""Watermarks and windows on epoch milliseconds.
 
 Spark's watermark begins at 1970-01-01, so it drops readings at or before that instant even from a
 job's first batch. Devices with an unset clock send exactly those. Event time is therefore kept
@@ -7,15 +7,13 @@ job's first batch. Devices with an unset clock send exactly those. Event time is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorloom.functions.times import DAY_MS, LAST_MS, calendar_ms
-from sensorloom.streaming.job import Job
+from sensorloom.functions.times import DAY_MS, calendar_ms
 
 EVENT_TIME = "event_time"
 
@@ -23,12 +21,17 @@ EVENT_TIME = "event_time"
 WATERMARK_DELAY_MS = 5000
 
 _SHIFT_MS = 730_485 * DAY_MS
-_END_OF_TIME_MS = 2 * LAST_MS
+
+
+def with_event_time(stream: DataFrame, ms: str) -> DataFrame:
+    """Add ``event_time`` from an expression in milliseconds. Rows without one are left out."""
+    event_time = F.expr(f"timestamp_millis({calendar_ms.sql(ms)} + {_SHIFT_MS})")
+    return stream.withColumn(EVENT_TIME, event_time).where(f"{EVENT_TIME} IS NOT NULL")
 
 
 def with_watermark(stream: DataFrame, ms: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """Take event time from an expression in milliseconds. Rows without one are left out."""
-    return _timed(stream, ms).withWatermark(EVENT_TIME, _duration(delay_ms))
+    """Add ``event_time``, with a watermark that trails its greatest value."""
+    return with_event_time(stream, ms).withWatermark(EVENT_TIME, _duration(delay_ms))
 
 
 def time_window(length_ms: int, slide_ms: int | None = None) -> Column:
@@ -56,75 +59,5 @@ def watermark_ms(query: StreamingQuery) -> int | None:
     return since_epoch // timedelta(milliseconds=1) - _SHIFT_MS if since_epoch else None
 
 
-def interval_join(
-    job: Job,
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    times: tuple[str, str],
-    between_ms: tuple[int, int],
-    how: str = "inner",
-    salts: int = 1,
-    delay_ms: int = WATERMARK_DELAY_MS,
-) -> DataFrame:
-    """Join two streams where the right time minus the left lies ``between_ms``, ends included.
-
-    Spark compares each row with all stored rows of its join key, in one task. So the key is widened
-    by a block of time, and by a salt that spreads the left rows of one block. A left row has one
-    such key, and a right row is copied to the at most ``2 * salts`` keys where its partners can be.
-    Rows leave the state when the watermark has passed their last possible partner, which is also
-    when a left outer join emits those that found none.
-    """
-    lower, upper = between_ms
-    width = upper - lower + 1
-    end_of_input = _end_of_input(job) if how != "inner" else None
-    left_rows = _join_side(left, times[0], delay_ms, end_of_input).withColumns(
-        {
-            "_block": F.expr(f"unix_millis({EVENT_TIME}) DIV {width}"),
-            "_salt": F.pmod(F.hash(*left.columns), F.lit(salts)),
-        }
-    )
-    first, last = (f"(unix_millis({EVENT_TIME}) - {ms}) DIV {width}" for ms in (upper, lower))
-    renamed = {name: f"_right_{name}" for name in (*keys, "_block", "_salt", EVENT_TIME)}
-    right_rows = (
-        _join_side(right, times[1], delay_ms, end_of_input)
-        .withColumn("_block", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn("_salt", F.explode(F.lit(list(range(salts)))))
-        .withColumnsRenamed(renamed)
-    )
-    condition = [f"{name} = {renamed[name]}" for name in (*keys, "_block", "_salt")] + [
-        f"{renamed[EVENT_TIME]} >= {EVENT_TIME} + INTERVAL {lower} MILLISECONDS",
-        f"{renamed[EVENT_TIME]} <= {EVENT_TIME} + INTERVAL {upper} MILLISECONDS",
-    ]
-    joined = left_rows.join(right_rows, F.expr(" AND ".join(condition)), how)
-    return joined.drop("_block", "_salt", EVENT_TIME, *renamed.values())
-
-
 def _duration(ms: int) -> str:
     return f"{ms} milliseconds"
-
-
-def _timed(stream: DataFrame, ms: str) -> DataFrame:
-    event_time = F.expr(f"timestamp_millis({calendar_ms.sql(ms)} + {_SHIFT_MS})")
-    return stream.withColumn(EVENT_TIME, event_time).where(f"{EVENT_TIME} IS NOT NULL")
-
-
-def _end_of_input(job: Job) -> DataFrame:
-    """Return a stream that gets one row, at the end of time, when the job's input is final."""
-    signal = job.table("end_of_input", f"{EVENT_TIME} TIMESTAMP_LTZ")
-    if job.options.final:
-        end = job.spark.sql(f"SELECT timestamp_millis({_END_OF_TIME_MS}) AS {EVENT_TIME}")
-        signal.commit(end, "end")
-    return signal.stream()
-
-
-def _join_side(
-    stream: DataFrame, ms: str, delay_ms: int, end_of_input: DataFrame | None
-) -> DataFrame:
-    if end_of_input is None:
-        return with_watermark(stream, ms, delay_ms)
-    # The signal moves the watermark and then vanishes, as it has no row to unpack.
-    packed = _timed(stream, ms).select(EVENT_TIME, F.array(F.struct(*stream.columns)).alias("row"))
-    signalled = packed.unionByName(end_of_input, allowMissingColumns=True)
-    watermarked = signalled.withWatermark(EVENT_TIME, _duration(delay_ms))
-    return watermarked.selectExpr(EVENT_TIME, "inline(slice(row, 1, 1))")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensorloom.operators.rows import cached, no_rows
+from sensorloom.functions.sql_function import quoted
+from sensorloom.operators.rows import cached, no_rows, union_all
 from sensorloom.session import defaults_applied
 from sensorloom.sources.stored import AppendTable, KeyedTable
 from sensorloom.workspace import is_local, new_folder
@@ -56,6 +58,15 @@ class RunOptions:
 ONE_OFF = RunOptions(final=True)
 
 
+def bundle(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """Return several streams as one, with a struct column for each, so that they share batches."""
+    return union_all(rows.select(F.struct("*").alias(label)) for label, rows in streams.items())
+
+
+def unbundle(batch: DataFrame, label: str) -> DataFrame:
+    return batch.where(f"{quoted(label)} IS NOT NULL").select(f"{quoted(label)}.*")
+
+
 def caching(handle: BatchHandler) -> BatchHandler:
     """Wrap a handler that reads its batch more than once."""
 

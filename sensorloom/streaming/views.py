@@ -12,14 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.changelog import changes_between
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import union_all
 from sensorloom.sources.stored import AppendTable, KeyedTable
-from sensorloom.streaming.job import Job
+from sensorloom.streaming.job import Job, bundle, unbundle
 
 
 @dataclass(frozen=True)
@@ -34,15 +32,6 @@ class Input:
     order: Sequence[str] = ()
 
 
-def bundle(inputs: Mapping[str, Input]) -> DataFrame:
-    """Return several streams as one, with a struct column for each, so that they share batches."""
-    return union_all(source.stream.select(F.struct("*").alias(n)) for n, source in inputs.items())
-
-
-def unbundle(batch: DataFrame, label: str) -> DataFrame:
-    return batch.where(f"{quoted(label)} IS NOT NULL").select(f"{quoted(label)}.*")
-
-
 class MaintainedView:
     """A keyed table that always equals ``query`` over the current rows of the inputs.
 
@@ -73,15 +62,16 @@ class MaintainedView:
             for label, source in inputs.items()
         }
         schema = query(**{label: table.read() for label, table in self._tables.items()}).schema
+        self.stream = bundle({label: source.stream for label, source in inputs.items()})
         self.result = KeyedTable(job.spark, job.path(name), schema, keys)
 
     def run(self) -> KeyedTable:
         """Run the job with this view as its only query."""
-        self._job.run(bundle(self._inputs), self.refresh)
+        self._job.run(self.stream, self.refresh)
         return self.result
 
     def refresh(self, batch: DataFrame, token: str) -> None:
-        """Apply one batch of the bundled streams to the inputs, and then to the result."""
+        """Apply one batch of ``stream`` to the inputs, and then to the result."""
         for label, source in self._inputs.items():
             rows = unbundle(batch, label)
             newest = last_per_key(rows, source.keys, source.order) if source.keys else rows

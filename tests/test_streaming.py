@@ -100,6 +100,21 @@ def test_an_ordered_job_survives_being_lost_between_its_tables(
     assert rows_of(numbered, "reading_no", "log_offset") == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_the_interval_join_pairs_across_batches_and_releases_old_rows(spark, topic):
+    def deliver(measured_at, alarms_at):
+        topic.add(
+            *({"data_type": "Number", "on_ms": ms} for ms in measured_at),
+            *({"data_type": "Boolean", "raw_value": "true", "on_ms": ms} for ms in alarms_at),
+        )
+        pairs = alarms.stream_alarm_interval_join(spark, topic.data, topic.run)
+        return [lead for (lead,) in rows_of(pairs, "lead_ms")]
+
+    assert deliver([0, 876_000, 1_000_000], [1, 1_000_000]) == [0, 1]
+    kept = spark.read.parquet(f"{topic.run.folder}/recent")
+    assert rows_of(kept, "left.on_ms") == [(None,), (876_000,), (1_000_000,)]
+    assert deliver([1_005_000, 1_005_001], [996_000]) == [-5000, -4000, 0, 1, 120_000]
+
+
 def test_an_unmatched_alarm_waits_until_no_all_clear_can_come(spark, topic):
     def deliver(*flags):
         topic.add(
