@@ -109,9 +109,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="sensorloom")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name all jobs, reports and models").set_defaults(
-        command=_list
-    )
+    listing = commands.add_parser("list", help="name all jobs, reports and models")
+    listing.set_defaults(command=_list)
 
     run = commands.add_parser("run", parents=[shared], help="run a job, report or model")
     run.add_argument("name")

@@ -14,7 +14,7 @@ from sensorloom.functions.times import (
     local_ms,
     period_start,
 )
-from sensorloom.operators.rows import with_required
+from sensorloom.operators.rows import cached, with_required
 from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT, HOME_ZONE
 from sensorloom.sources.stored import KeyedTable
@@ -35,6 +35,8 @@ BACKFILL_FROM = "2024-10-28 00:00:00"
 # A sketch has 2**14 registers, which is at most 16 KB, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_LISTED_HOURS = 5000
+
 
 class HourlyRollup:
     """Count, sum, least and greatest value per component and hour, merged load by load."""
@@ -45,29 +47,36 @@ class HourlyRollup:
         self.table = KeyedTable(spark, path, schema, ["cid", "hour_ms"])
 
     def merge(self, metrics: DataFrame, load: str) -> None:
-        """Add readings under a name for the load. Only their hours are written, and only once."""
-        keys = self.table.keys
-        added = (
+        """Add readings once per name of a load. Only their hours are read and written."""
+        if load in self.table.tokens():
+            return
+        hourly = (
             platform.time_series(metrics)
             .groupBy("cid", period_start("on_ms", HOUR_MS).alias("hour_ms"))
-            .agg(
-                F.expr("struct(count(*) n, sum(dvalue) sum, min(dvalue) min, max(dvalue) max) new")
-            )
+            .agg(F.count("*"), F.sum("dvalue"), F.min("dvalue"), F.max("dvalue"), F.lit(load))
+            .toDF("cid", "hour_ms", "new_count", "new_sum", "new_min", "new_max", "load")
         )
-        merged = (
-            added.join(self.table.read(), keys, "left")
-            .withColumn("last_load", F.lit(load))
-            .selectExpr(
-                *keys,
-                "new.n + coalesce(readings, 0) AS readings",
-                "new.sum + coalesce(value_sum, 0) AS value_sum",
-                "least(new.min, value_min) AS value_min",
-                "greatest(new.max, value_max) AS value_max",
-                "coalesce(first_load, last_load) AS first_load",
-                "last_load",
+        with cached(hourly) as added:
+            merged = added.join(self._stored_for(added), self.table.keys, "left").selectExpr(
+                *self.table.keys,
+                "new_count + coalesce(readings, 0) AS readings",
+                "new_sum + coalesce(value_sum, 0) AS value_sum",
+                "least(new_min, value_min) AS value_min",
+                "greatest(new_max, value_max) AS value_max",
+                "coalesce(first_load, load) AS first_load",
+                "load AS last_load",
             )
-        )
-        self.table.commit(merged, load)
+            self.table.commit(merged.sortWithinPartitions("hour_ms"), load)
+
+    def _stored_for(self, added: DataFrame) -> DataFrame:
+        """Files are sorted by hour, so a list of the load's hours lets the scan skip the rest."""
+        stored = self.table.read()
+        if not self.table.tokens():
+            return stored
+        hours = [row.hour_ms for row in added.select("hour_ms").distinct().take(_LISTED_HOURS + 1)]
+        if not 0 < len(hours) <= _LISTED_HOURS or None in hours:
+            return stored
+        return stored.where(f"hour_ms IN ({', '.join(map(str, hours))})")
 
 
 def metrics_aggregator_job(

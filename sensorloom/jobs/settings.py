@@ -16,7 +16,7 @@ from sensorloom.operators.changelog import DELETED, filter_changes, with_retract
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.sources import platform, topics
 from sensorloom.sources.platform import COMPONENT, EVENT_ORDER, RECORD, RECORD_ID
-from sensorloom.sources.stored import AppendTable, KeyedTable
+from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
 from sensorloom.streaming.ordered import CARRIED, carrying
 from sensorloom.streaming.views import Input, MaintainedView
@@ -86,9 +86,9 @@ def upsert_filter_sink(spark: SparkSession, data_dir: str, run: RunOptions = ONE
     position of its cause, so a key's records stay in order.
     """
     job = Job(spark, "active-settings", run)
-    target = platform_table(data_dir, "settings").with_options(
-        {"path": job.path("active_settings")}
-    )
+    log = job.table("active_settings", RECORD)
+    log.create()
+    target = platform_table(data_dir, "settings").with_options({"path": log.path})
 
     def forward(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         # A record from behind what its key has already forwarded can no longer take effect.
@@ -104,8 +104,6 @@ def upsert_filter_sink(spark: SparkSession, data_dir: str, run: RunOptions = ONE
 
     # As a plain column, the flag lets a delete be carried to later batches like any other change.
     source = setting_changes(spark, data_dir, streaming=True).withColumnRenamed(DELETED, "deleted")
-    log = AppendTable(spark, target.path, RECORD)
-    log.create()
     job.run(source, caching(carrying(job, source.schema, COMPONENT, forward, log)))
     written = topics.read_changes(spark, target)
     return written.select(*RECORD_ID, *COMPONENT, F.col(DELETED).alias("deleted"), *VALUES)
@@ -139,9 +137,8 @@ def stream_upsert_join(spark: SparkSession, data_dir: str, run: RunOptions = ONE
     """
 
     def joined(readings: DataFrame, settings: DataFrame) -> DataFrame:
-        return readings.join(settings, list(COMPONENT)).select(
-            *COMPONENT, "on_ms", "dvalue", *VALUES
-        )
+        both = readings.join(settings, list(COMPONENT))
+        return both.select(*COMPONENT, "on_ms", "dvalue", *VALUES)
 
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), *COMPONENT, "on_ms")
     numeric = platform.numeric(metrics).select(*COMPONENT, *EVENT_ORDER, "dvalue")

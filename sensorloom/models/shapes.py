@@ -19,6 +19,7 @@ BLOCKS = ("night", "morning", "afternoon", "evening")
 
 _FLAT = 1e-6
 _SEED = 7
+_SHAPES_PER_TASK = 100_000
 
 
 def daily_shapes(metrics: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def daily_shape_clusters(
     shapes = materialize(daily_shapes(platform.read(spark, data_dir, "metrics")), "daily-shapes")
     # Rounding hides the last bits, which depend on the order in which a mean was summed.
     point = F.array(*(F.round(block, 9) for block in BLOCKS))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = 1 + shapes.count() // _SHAPES_PER_TASK
     weighted = shapes.groupBy(point.alias("point")).count()
     with cached(weighted.repartition(partitions, "point").sortWithinPartitions("point")) as points:
         centres = F.lit(_centres(points, clusters)).cast("array<array<double>>")

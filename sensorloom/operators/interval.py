@@ -22,13 +22,14 @@ class Interval:
     upper_ms: int
 
     def join(
-        self, left: DataFrame, right: DataFrame, how: str = "inner", also: str = "true"
+        self, left: DataFrame, right: DataFrame, how: str = "inner", bound: str | None = None
     ) -> DataFrame:
         """Join batches or streams, which share no column but the keys.
 
         On its own, Spark would compare all rows of a key with each other, in one task. So the key
         is widened by a block of time as long as the interval. A left row has one block, which keeps
         a left outer join exact, and a right row goes to the one or two where its partners can be.
+        ``bound`` restates the interval on other columns, such as watermarked ones.
         """
         width = self.upper_ms - self.lower_ms + 1
         first, last = (
@@ -38,11 +39,8 @@ class Interval:
         renamed = {name: f"_right_{name}" for name in (*self.keys, "_block")}
         left_rows = left.withColumn("_block", period_start(self.left_time, width))
         right_rows = right.withColumn("_block", F.explode(F.sequence(first, last, F.lit(width))))
-        conditions = [
-            *(f"{name} = {other}" for name, other in renamed.items()),
-            f"{self.right_time} - {self.left_time} BETWEEN {self.lower_ms} AND {self.upper_ms}",
-            f"({also})",
-        ]
-        condition = F.expr(" AND ".join(conditions))
+        gap = f"{self.right_time} - {self.left_time}"
+        bound = bound or f"{gap} BETWEEN {self.lower_ms} AND {self.upper_ms}"
+        condition = F.expr(" AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), bound]))
         joined = left_rows.join(right_rows.withColumnsRenamed(renamed), condition, how)
         return joined.drop("_block", *renamed.values())

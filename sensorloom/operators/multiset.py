@@ -10,9 +10,8 @@ _COPIES_PER_CHUNK = 100_000
 
 def count_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return each distinct row with its number of copies ``in_left`` and ``in_right``."""
-    both = left.withColumn("_left", F.lit(True)).unionByName(
-        right.withColumn("_left", F.lit(False))
-    )
+    marked = left.withColumn("_left", F.lit(True))
+    both = marked.unionByName(right.withColumn("_left", F.lit(False)))
     return both.groupBy(*left.columns).agg(
         F.count_if("_left").alias("in_left"), F.count_if(~F.col("_left")).alias("in_right")
     )

@@ -65,14 +65,11 @@ def sigma_clip(
     sizes = bins.groupBy("key").agg(F.count("*").alias("bins"), F.sum("weight").alias("all"))
     sizes = materialize(sizes.where("`all` >= 2"), "histogram-sizes")
     large = sizes.where(F.col("bins") > small)
-    if large.isEmpty():
-        clipped = _clip_in_row(bins, sigmas, max_passes)
-    else:
-        clipped = _clip_in_row(
-            bins.join(large, "key", "left_anti"), sigmas, max_passes
-        ).unionByName(
-            _clip_by_passes(bins.join(large, "key", "left_semi"), sigmas, max_passes)
-        )
+    parts = []
+    if not large.isEmpty():
+        parts.append(_clip_by_passes(bins.join(large, "key", "left_semi"), sigmas, max_passes))
+        bins = bins.join(large, "key", "left_anti")
+    clipped = union_all([*parts, _clip_in_row(bins, sigmas, max_passes)])
     return clipped.join(sizes, "key").selectExpr(
         "key", "passes", "kept", "`all` - kept AS removed", "mean", "stddev"
     )

@@ -26,9 +26,8 @@ def with_smoothed(
     series = Series.of(rows, keys, order)
     decay = 1 - weight
     opens_key = F.col("_opens_slice") & (F.col(SLICE) == 0)
-    terms = series.sliced.withColumn(
-        "_opens_slice", F.row_number().over(series.window()) == 1
-    ).withColumns(
+    marked = series.sliced.withColumn("_opens_slice", F.row_number().over(series.window()) == 1)
+    terms = marked.withColumns(
         {
             "_factor": F.when(F.col("_opens_slice"), 0.0).otherwise(float(decay)),
             "smoothed": F.when(opens_key, F.col(value)).otherwise(weight * F.col(value)),

@@ -15,7 +15,7 @@ from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.changelog import DELETED, snapshot
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import no_rows, union_all
-from sensorloom.plans.shape import STREAM_REFUSALS, is_updating
+from sensorloom.plans.shape import STREAM_REFUSALS, is_updating, state_outline
 from sensorloom.plans.statement_set import MODE_SETTING, Insert, StatementSet, View
 from sensorloom.session import isolated_session
 from sensorloom.sources import topics
@@ -75,6 +75,7 @@ class BoundStatements:
         self._inputs: dict[str, Input] = {}
         self._live: dict[str, DataFrame] = {}
         self._empty: dict[str, DataFrame] = {}
+        self._streams: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
         for name, definition in statements.functions.items():
@@ -100,7 +101,16 @@ class BoundStatements:
 
     def stream_for(self, sink: Table) -> DataFrame:
         """Return the inserts into a sink as one streaming query."""
-        return self.evaluate(sink, self._live)
+        if sink.name not in self._streams:
+            self._streams[sink.name] = self.evaluate(sink, self._live)
+        return self._streams[sink.name]
+
+    def state_of(self, sink: Table) -> list[str]:
+        """Outline the state behind a sink. An update must keep it in order to resume."""
+        try:
+            return state_outline(self.stream_for(sink))
+        except (StatementError, *STREAM_REFUSALS):
+            return list(self.inputs_of(sink))
 
     def inputs_of(self, sink: Table) -> dict[str, Input]:
         """Return the streamed tables and versioned views that the inserts into a sink read."""

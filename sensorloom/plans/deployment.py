@@ -56,7 +56,7 @@ class _Run:
 
     number: int
     fingerprints: list[str] = field(default_factory=list)
-    sinks: list[str] = field(default_factory=list)
+    states: dict[str, list[str]] = field(default_factory=dict)
     offsets: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
 
 
@@ -131,10 +131,9 @@ class DeployedJob(Job):
 
         def upsert(batch: DataFrame, token: str) -> None:
             parts = {name: unbundle(batch, name).orderBy(*CHANGE_ORDER) for name in inputs}
-            rows = self._bound.evaluate(sink, parts).withColumn(
-                "_n", F.monotonically_increasing_id()
-            )
-            write(last_per_key(rows, sink.primary_key, ["_n"]), token)
+            rows = self._bound.evaluate(sink, parts)
+            numbered = rows.withColumn("_n", F.monotonically_increasing_id())
+            write(last_per_key(numbered, sink.primary_key, ["_n"]), token)
 
         self.start(sink.name, bundle({n: source.stream for n, source in inputs.items()}), upsert)
 
@@ -143,11 +142,10 @@ class DeployedJob(Job):
         scope = names_in(self.statements.settings.get(SCOPE_SETTING + sink.name, ""))
         if not scope:
             _LOG.warning("Every batch recomputes all of %s; see %s*", sink.name, SCOPE_SETTING)
-        inputs = self._bound.inputs_of(sink)
         view = MaintainedView(
             self,
             sink.name,
-            inputs,
+            self._bound.inputs_of(sink),
             lambda **contents: self._bound.evaluate(sink, contents),
             sink.primary_key,
             scope,
@@ -168,23 +166,28 @@ def deploy(
 ) -> DeployedJob:
     """Start a statement set in ``options.folder``, in place of the job that ran or runs there.
 
-    All statements are bound before that job is stopped. Inserts without a stream are written
-    before this returns; for the others, ``wait`` for the job.
+    The statements, and their fit to the state, are checked before that job is stopped. Inserts
+    without a stream are written before this returns; for the others, ``wait`` for the job.
     """
     folder = Folder(spark, options.folder or new_folder(spark, statements.name))
     history = folder.names("deployment-")
     last_run = _Run(**folder.read_note(history[-1])) if history else _Run(0)
-    run = last_run if _resumes(statements, last_run) else _Run(len(history) + 1)
+    keeps_state = statements.update_strategy == SAVEPOINT and last_run.fingerprints
+    resumes = keeps_state or statements.fingerprint in last_run.fingerprints
+    run = last_run if resumes else _Run(len(history) + 1)
 
     saved_offsets = {table: dict(pairs) for table, pairs in run.offsets.items()}
     bound = BoundStatements(spark, statements, saved_offsets)
+    states = {sink.name: bound.state_of(sink) for sink in statements.sinks}
+    if statements.fingerprint not in run.fingerprints:
+        _check_fit(statements.name, run.states, states)
 
     if folder.path in _JOBS_BY_FOLDER:
         _JOBS_BY_FOLDER[folder.path].stop()
     run = replace(
         run,
         fingerprints=sorted({*run.fingerprints, statements.fingerprint}),
-        sinks=[sink.name for sink in statements.sinks],
+        states=states,
         offsets={table: list(offsets.items()) for table, offsets in bound.offsets.items()},
     )
     folder.write_note(f"deployment-{len(history):08d}.json", asdict(run))
@@ -226,11 +229,9 @@ def find_job(job_id: str) -> DeployedJob:
     raise KeyError(f"there is no job {job_id}")
 
 
-def _resumes(statements: StatementSet, last: _Run) -> bool:
-    if statements.fingerprint in last.fingerprints:
-        return True
-    if statements.update_strategy != SAVEPOINT or not last.fingerprints:
-        return False
-    if dropped := set(last.sinks) - {sink.name for sink in statements.sinks}:
-        raise IncompatibleUpdate(f"{statements.name} would lose its saved state for {min(dropped)}")
-    return True
+def _check_fit(job: str, saved: dict[str, list[str]], needed: dict[str, list[str]]) -> None:
+    for sink, state in saved.items():
+        if sink not in needed:
+            raise IncompatibleUpdate(f"{job} would lose its saved state for {sink}")
+        if needed[sink] != state:
+            raise IncompatibleUpdate(f"{job} saved {state} for {sink}, but needs {needed[sink]}")

@@ -1,8 +1,9 @@
 """Submitting a SQL script as one job.
 
-A script holds ``SET``, ``CREATE TABLE``, ``CREATE VIEW`` and ``INSERT INTO`` statements. It is cut
-into the same parts that declaration files have; expressions and queries stay text for Spark. All
-its inserts run together, with or without ``BEGIN STATEMENT SET`` and ``END`` around them.
+A script holds ``SET``, ``CREATE TABLE``, ``CREATE VIEW``, ``CREATE FUNCTION f AS 'module:factory'``
+and ``INSERT INTO`` statements. It is cut into the same parts that declaration files have;
+expressions and queries stay text for Spark. All its inserts run together, with or without
+``BEGIN STATEMENT SET`` and ``END`` around them.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ _TABLE = re.compile(
     _CREATE.format("TABLE") + r"\s* \( (?P<body>.+) \) \s* WITH \s* \( (?P<options>.*) \)", FLAGS
 )
 _VIEW = re.compile(_CREATE.format("VIEW") + r"\s+ AS \b (?P<query>.+)", FLAGS)
+_FUNCTION = re.compile(_CREATE.format("FUNCTION") + r"\s+ AS \s+ '(?P<factory>.+)'", FLAGS)
 _SET = re.compile(r"SET \s+ (.+)", FLAGS)
 _BRACKET = re.compile(r"BEGIN \s+ STATEMENT \s+ SET | END", FLAGS)
 _PRIMARY_KEY = re.compile(
@@ -59,11 +61,13 @@ def read_script(script: str) -> StatementSet:
     statements = _split(_COMMENT.sub(lambda found: found[1] or " ", script), ";")
     if not statements:
         raise DeclarationError("there is no script")
-    settings, tables, views, inserts = [], [], [], []
+    settings, functions, tables, views, inserts = {}, {}, [], [], []
     for statement in statements:
         try:
             if found := _SET.fullmatch(statement):
-                settings.append(_assignment(found[1]))
+                settings.update([_assignment(found[1])])
+            elif found := _FUNCTION.fullmatch(statement):
+                functions[found["name"].strip("`")] = {"factory": found["factory"]}
             elif found := _TABLE.fullmatch(statement):
                 tables.append(_table(found["name"].strip("`"), found["body"], found["options"]))
             elif found := _VIEW.fullmatch(statement):
@@ -72,10 +76,9 @@ def read_script(script: str) -> StatementSet:
                 inserts.append(Insert.parse(statement))
         except DeclarationError as flaw:
             raise StatementError(statement, flaw) from flaw
-    chosen = dict(settings)
-    strategy = chosen.pop(STRATEGY_SETTING, NO_STATE)
+    strategy = settings.pop(STRATEGY_SETTING, NO_STATE)
     return StatementSet(
-        "script", tuple(tables), tuple(inserts), tuple(views), chosen, update_strategy=strategy
+        "script", tuple(tables), tuple(inserts), tuple(views), settings, functions, strategy
     )
 
 

@@ -46,6 +46,15 @@ def loses_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     return is_updating(rows.select(*map(quoted, keys)))
 
 
+def state_outline(rows: DataFrame) -> list[str]:
+    """List the grouping columns and the aggregate functions that a stream keeps state for.
+
+    Spark itself compares only types with saved state, and would take a maximum for a minimum.
+    """
+    plan = re.sub(r"#\d+L?(-T\d+ms)?", "", _plan(rows)) if rows.isStreaming else ""
+    return re.findall(r"(?<=StateStoreSave )\[.*?\]|(?<=\bpartial_)\w+(?=\()", plan)
+
+
 def _plan(rows: DataFrame) -> str:
     """Return what ``rows.explain()`` prints."""
     # Straight from ``spark.sql``, a frame isn't yet known to be a stream.

@@ -53,6 +53,5 @@ def entity_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = ["entity_count", "component_count", "readings"]
     links = current_links(platform.read(spark, data_dir, "entity_updates"))
     own = links.join(on_entity, "node", "left").withColumn("entity_count", F.lit(1).cast("long"))
-    return roll_up(own.fillna(0, sums), sums, ["newest_on_ms"]).withColumnRenamed(
-        "node", "entity_id"
-    )
+    totals = roll_up(own.fillna(0, sums), sums, ["newest_on_ms"])
+    return totals.withColumnRenamed("node", "entity_id")

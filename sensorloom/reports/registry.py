@@ -71,9 +71,8 @@ def registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwatched_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the components that send numbers, but that no enabled rule watches."""
     numeric = platform.numeric(platform.read(spark, data_dir, "metrics")).select("cid").distinct()
-    watched = platform.read(
-        spark, data_dir, "alert_rules"
-    ).where("enabled").select("cid").distinct()
+    rules = platform.read(spark, data_dir, "alert_rules")
+    watched = rules.where("enabled").select("cid").distinct()
     return (
         platform.read(spark, data_dir, "components")
         .join(watched, "cid", "left_anti")

@@ -79,9 +79,8 @@ def moving_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda window: {"last10_avg": F.avg("dvalue").over(window.rowsBetween(-9, 0))},
         reach=9,
     ).rows.drop("log_time")
-    return with_trailing_statistics(
-        recent, ["cid"], "on_ms", RECORD_ID, "dvalue", HOUR_MS
-    ).selectExpr(
+    hourly = with_trailing_statistics(recent, ["cid"], "on_ms", RECORD_ID, "dvalue", HOUR_MS)
+    return hourly.selectExpr(
         *RECORD_ID,
         "cid",
         "last10_avg",

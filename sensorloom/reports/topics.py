@@ -48,25 +48,22 @@ def startup_position_scan(
     and given offsets, for which the middle of each partition is taken.
     """
     table = platform_table(data_dir, "metric-records")
-    extents = read_records(spark, table).groupBy("log_partition")
-    middles = ";".join(
-        f"partition:{partition},offset:{(first + last) // 2}"
-        for partition, first, last in extents.agg(
-            F.min("log_offset"), F.max("log_offset")
-        ).collect()
-    )
+    partitions = read_records(spark, table).groupBy("log_partition")
+    extents = partitions.agg(F.min("log_offset"), F.max("log_offset")).collect()
+    middles = ";".join(f"partition:{n},offset:{(first + last) // 2}" for n, first, last in extents)
     positions = {
         "earliest": {"mode": startup.EARLIEST},
         "timestamp": {"mode": startup.TIMESTAMP, "timestamp-millis": seek_to_ms},
         "latest": {"mode": startup.LATEST, "timestamp-millis": started_at_ms},
         "offsets": {"mode": startup.OFFSETS, "specific-offsets": middles} if middles else {},
     }
-    reads = union_all(
-        read_records(
-            spark, table.with_options({f"scan.startup.{key}": value for key, value in scan.items()})
-        ).withColumn("start_mode", F.lit(mode))
-        for mode, scan in positions.items()
-    )
+
+    def read_from(mode: str) -> DataFrame:
+        options = {f"scan.startup.{key}": value for key, value in positions[mode].items()}
+        records = read_records(spark, table.with_options(options))
+        return records.withColumn("start_mode", F.lit(mode))
+
+    reads = union_all(map(read_from, positions))
     return reads.groupBy("start_mode", "log_partition").agg(
         F.count("*").alias("records"),
         F.min("log_offset").alias("first_offset"),

@@ -86,9 +86,9 @@ def from_offsets(records: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
     """Keep the records, of a batch or a stream, from the given offset of each partition on."""
     if not offsets:
         return records
-    # The first test is coarse, but reaches the scan, which skips the files that lie wholly before.
     known = ", ".join(map(str, offsets))
     firsts = ", ".join(f"{partition}L, {first}L" for partition, first in offsets.items())
-    return records.where(
-        f"log_offset >= {min(offsets.values())} OR log_partition NOT IN ({known})"
-    ).where(f"(log_offset < try_element_at(map({firsts}), log_partition)) IS NOT TRUE")
+    exact = f"(log_offset < try_element_at(map({firsts}), log_partition)) IS NOT TRUE"
+    # This test reaches the scan, which then skips the files that lie wholly before the start.
+    coarse = f"log_offset >= {min(offsets.values())} OR log_partition NOT IN ({known})"
+    return records.where(coarse).where(exact)

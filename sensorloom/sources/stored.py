@@ -48,9 +48,8 @@ class AppendTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = (
-            StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        ).toNullable()
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
 

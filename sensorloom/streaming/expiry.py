@@ -90,9 +90,8 @@ def count_with_expiry(
         )
         with cached(last_per_key(lives, [key], ["life"])) as current:
             now = current.select(F.max("last_time")).scalar() if clock else wall_time
-            judged = current.withColumn("now", now).withColumn(
-                "expired", F.expr(is_idle("last_time", "now"))
-            )
+            expired = F.expr(is_idle("last_time", "now"))
+            judged = current.withColumn("now", now).withColumn("expired", expired)
             changed = judged.where("touched OR expired")
             if changed.isEmpty():
                 return

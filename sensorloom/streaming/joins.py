@@ -99,5 +99,5 @@ def left_outer_join(
         watermarked(left, interval.left_time, "_left_time"),
         watermarked(right, interval.right_time, "_right_time"),
         "left",
-        also=bound,
+        bound,
     ).drop("_left_time", "_right_time")

@@ -36,11 +36,8 @@ def carrying(
 
     def handle(rows: DataFrame, token: str) -> None:
         with cached(summaries.read(before=token, among=rows.select(*keys).distinct())) as past:
-            output, summary = step(
-                rows.withColumn(CARRIED, F.lit(False)).unionByName(
-                    past.withColumn(CARRIED, F.lit(True))
-                )
-            )
+            new = rows.withColumn(CARRIED, F.lit(False))
+            output, summary = step(new.unionByName(past.withColumn(CARRIED, F.lit(True))))
             sink.commit(output, token)
             summaries.commit(summary, token)
 

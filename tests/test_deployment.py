@@ -95,11 +95,23 @@ def test_inserts_share_a_sink_and_leave_the_callers_session_alone(spark, site):
     assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
 
 
+def test_a_script_creates_functions_and_its_casts_tolerate_bad_text(site):
+    script = """CREATE FUNCTION properties AS 'sensorloom.functions.documents:property_table';
+        INSERT INTO appended SELECT member_name, CAST(member_value AS BIGINT)
+        FROM events, LATERAL properties(to_json(struct(id, n))) WHERE id = 'b'"""
+    assert site.run(script, "appended") == [("id", None), ("n", 9)]
+
+
 def test_an_update_that_does_not_fit_the_state_is_refused_and_loses_nothing(site):
     assert site.run(TOTALS) == [("a", 5), ("b", 9)]
     site.publish(("a", 30, 30_000))
-    wider = "INSERT INTO keyed SELECT id, sum(n) + count(*) FROM events GROUP BY id"
-    for unfit in (wider, "INSERT INTO appended SELECT id, n FROM events"):
+    for unfit in (
+        "INSERT INTO keyed SELECT id, sum(n) + count(*) FROM events GROUP BY id",
+        "INSERT INTO keyed SELECT id, max(n) FROM events GROUP BY id",
+        "INSERT INTO keyed SELECT string(ms), sum(n) FROM events GROUP BY 1",
+        "INSERT INTO keyed SELECT id, sum(double(n)) FROM events GROUP BY id",
+        "INSERT INTO appended SELECT id, n FROM events",
+    ):
         with pytest.raises(IncompatibleUpdate):
             site.run(KEEP_STATE + unfit)
     assert site.read("keyed") == [("a", 5), ("b", 9)]
@@ -118,8 +130,10 @@ def test_a_version_that_cannot_start_leaves_the_state_to_the_one_before(site):
 def test_a_running_job_is_replaced_by_its_update(site):
     first = site.submit(TOTALS, interval=timedelta(0))
     first.queries[0].processAllAvailable()
-    assert first.state == "RUNNING"
     counts = "INSERT INTO keyed SELECT id, count(*) FROM events GROUP BY id"
+    with pytest.raises(IncompatibleUpdate):
+        site.submit(KEEP_STATE + counts)
+    assert first.state == "RUNNING"
     assert site.run(counts) == [("a", 2), ("b", 1)]
     assert first.state == "FINISHED"
 
