@@ -25,9 +25,6 @@ ACCEPTED = "OK"
 INVALID = "Invalid Input"
 DENIED = "Invalid Token For Account"
 
-# The number of bucket folders in the tables of channels and deliveries. It is fixed for their life.
-BUCKETS = 16
-
 _SERVICE = r"r'\A[A-Za-z0-9]+\z'"
 _UUID = r"r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
 _MESSAGE = f"{LOG_POSITION}, topic STRING, payload STRING"
@@ -35,13 +32,13 @@ _MESSAGE = f"{LOG_POSITION}, topic STRING, payload STRING"
 
 def channel_table(job: Job) -> BucketedTable:
     """Return the routed records. ``lookup`` reads one channel."""
-    return BucketedTable(job.spark, job.path("channels"), _MESSAGE, "topic", BUCKETS)
+    return BucketedTable(job.spark, job.path("channels"), _MESSAGE, "topic")
 
 
 def delivery_table(job: Job) -> BucketedTable:
     """Return the delivered messages. ``lookup`` reads one request's feed."""
     schema = f"request_id BIGINT, {_MESSAGE}"
-    return BucketedTable(job.spark, job.path("deliveries"), schema, "request_id", BUCKETS)
+    return BucketedTable(job.spark, job.path("deliveries"), schema, "request_id")
 
 
 def with_channel(records: DataFrame, service: str = "metrics") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.operators.rows import cached, join_null_safe, union_all
+from sensorloom.operators.rows import cached, computed_once, join_null_safe, union_all
 
 # Keys with fewer rows than this setting are never cut.
 SLICE_ROWS_SETTING = "spark.sensorloom.series.minSliceRows"
@@ -77,10 +77,12 @@ def latest(value: Column) -> Fold:
 class Series:
     """Rows in ``order`` within their ``keys``. Make one with ``Series.of``.
 
-    Calls can be chained, and then share one shuffle. ``rows`` gives the outcome.
+    Calls can be chained, and then share one shuffle. ``rows`` gives the outcome. ``sliced`` has
+    the same rows with their slice, and ``unshuffled`` is the cheapest plan for summarising those.
     """
 
     sliced: DataFrame
+    unshuffled: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None
@@ -103,17 +105,22 @@ class Series:
         margin = reach if nearby else 0
         cuts, most_cuts = _find_cuts(rows, keys, order, margin)
         if cuts is not None:
-            sliced = _assign_slices(rows, keys, order, cuts, most_cuts, overlap=margin > 0)
+            located = _assign_slices(rows, keys, order, cuts, most_cuts, overlap=margin > 0)
         else:
-            sliced = rows.withColumns({IS_CUT: F.lit(False), _HOME: F.lit(0), SLICE: F.lit(0)})
-        series = cls(sliced, tuple(keys), tuple(order), cuts)
-        if nearby:
-            sliced = sliced.withColumns(dict(nearby(series.window()))).where(f"{SLICE} = {_HOME}")
-        return replace(series, sliced=sliced.drop(_HOME))
+            whole = rows.withColumns({IS_CUT: F.lit(False), _HOME: F.lit(0)})
+            located = computed_once(whole, SLICE, F.lit(0))
+        # The shuffle is explicit. After a join on the keys Spark would skip it, and then neither
+        # split that join's skewed partitions nor move a key's slices apart.
+        sliced = located.repartition(*keys, SLICE)
+        series = cls(sliced, located, tuple(keys), tuple(order), cuts)
+        if not nearby:
+            return series
+        with_nearby = sliced.withColumns(dict(nearby(series.window())))
+        return series._continued(with_nearby.where(f"{SLICE} = {_HOME}"))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE, IS_CUT)
+        return self.sliced.drop(SLICE, IS_CUT, _HOME)
 
     @property
     def slice_key(self) -> tuple[str, ...]:
@@ -145,6 +152,9 @@ class Series:
         complete = {name: replace(fold, merge=F.coalesce) for name, fold in folds.items()}
         return self._fold(complete, self.window().rowsBetween(*ends), self._slices(*ends))
 
+    def _continued(self, rows: DataFrame) -> Series:
+        return replace(self, sliced=rows, unshuffled=rows)
+
     def _slices(self, start: int, end: int) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(start, end)
 
@@ -154,10 +164,10 @@ class Series:
             {name: fold.over_frame(fold.value).over(frame) for name, fold in folds.items()}
         )
         if self.cuts is None:
-            return replace(self, sliced=result)
+            return self._continued(result)
 
         carry = {f"_carry_{name}": fold for name, fold in folds.items()}
-        values = self.sliced.where(IS_CUT).select(
+        values = self.unshuffled.where(IS_CUT).select(
             *self.keys,
             SLICE,
             F.struct(*self.order).alias("_at"),
@@ -177,7 +187,7 @@ class Series:
             name: fold.merge(F.col(f"_carry_{name}"), F.col(name)) for name, fold in folds.items()
         }
         result = join_null_safe(result, F.broadcast(carried), [*self.keys, SLICE], "left")
-        return replace(self, sliced=result.withColumns(merged).drop(*carry))
+        return self._continued(result.withColumns(merged).drop(*carry))
 
 
 def _find_cuts(

@@ -9,6 +9,7 @@ from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sensorloom.functions.registry import register_built_ins, register_function
 from sensorloom.functions.sql_function import quoted
@@ -29,6 +30,7 @@ _JOB_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled":
 # Settings that have another name in Spark. All others are set as they are.
 _SPARK_NAMES = {"parallelism.default": "spark.sql.shuffle.partitions"}
 
+_INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 _LOG = logging.getLogger(__name__)
 
 
@@ -181,14 +183,28 @@ class BoundStatements:
         rows.drop(*topics.CHANGE_ORDER).createOrReplaceTempView(quoted(name))
 
     def _fitted(self, insert: Insert, sink: Table) -> DataFrame:
-        """Bind an insert's columns to the sink's, under SQL's rules for assigning types."""
-        stored = sink.stored_schema.names
+        """Bind an insert's columns to the sink's. Those that it leaves out are null."""
+        stored = {field.name.lower(): field.dataType for field in sink.stored_schema}
         with blaming(insert.text):
             rows = self.session.sql(insert.query)
-            targets = rows.columns if insert.by_name else insert.columns or stored
+            targets = rows.columns if insert.by_name else insert.columns or sink.stored_schema.names
             if len(targets) != len(rows.columns):
                 flaw = f"{len(rows.columns)} columns are inserted into {len(targets)}"
                 raise StatementError(insert.text, flaw)
-            if unknown := {name.lower() for name in targets} - {name.lower() for name in stored}:
-                raise StatementError(insert.text, f"{sink.name} stores no column {min(unknown)}")
+            for name, given in zip(targets, rows.schema, strict=True):
+                wanted = stored.get(name.lower())
+                if wanted is None:
+                    raise StatementError(insert.text, f"{sink.name} stores no column {name}")
+                if not _is_assignable(given.dataType, wanted):
+                    types = (kind.simpleString().upper() for kind in (wanted, given.dataType))
+                    raise StatementError(insert.text, "{} takes {}, not {}".format(name, *types))
             return rows.toDF(*targets).to(sink.stored_schema)
+
+
+def _is_assignable(given: T.DataType, wanted: T.DataType) -> bool:
+    """Rule out what Spark's own check lets pass: anything into text, and numbers that get cut."""
+    if isinstance(given, T.NullType):
+        return True
+    if wanted in _INTEGERS:
+        return given in _INTEGERS[: _INTEGERS.index(wanted) + 1]
+    return isinstance(given, T.StringType) == isinstance(wanted, T.StringType)

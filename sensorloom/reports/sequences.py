@@ -17,6 +17,7 @@ from sensorloom.operators.series import Series, earliest, latest
 from sensorloom.operators.smoothing import with_smoothed
 from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT, EVENT_ORDER, HOME_ZONE, RECORD_ID
+from sensorloom.workspace import materialize
 
 __all__ = [
     "first_reading_per_day",
@@ -72,13 +73,14 @@ def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading the mean of the last ten, and count, mean and maximum of the last hour."""
-    recent = Series.of(
+    series = Series.of(
         _readings(spark, data_dir),
         ["cid"],
         EVENT_ORDER,
         lambda window: {"last10_avg": F.avg("dvalue").over(window.rowsBetween(-9, 0))},
         reach=9,
-    ).rows.drop("log_time")
+    )
+    recent = materialize(series.rows.drop("log_time"), "last-ten")
     hourly = with_trailing_statistics(recent, ["cid"], "on_ms", RECORD_ID, "dvalue", HOUR_MS)
     return hourly.selectExpr(
         *RECORD_ID,

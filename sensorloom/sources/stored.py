@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from sensorloom.workspace import Folder
 COMMIT = "commit_id"
 
 _BASE = "base"
+_BUCKETS_NOTE = "_buckets.json"
 
 
 def _token_of(folder_name: str) -> str:
@@ -127,13 +129,20 @@ class BucketedTable(AppendTable):
     """An append table from which the rows of one key can be read on their own.
 
     A folder per key would mean millions of tiny files. Instead keys are hashed into bucket folders
-    and sorted inside the files, so a lookup opens one bucket and skips by Parquet statistics.
+    and sorted inside the files, so a lookup opens one bucket and skips by Parquet statistics. The
+    number of buckets follows the size of the cluster that first writes the table, and then stays.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
         super().__init__(spark, path, f"{schema}, bucket INT", partition_by=["bucket"])
         self._key = key
-        self._buckets = buckets
+
+    @cached_property
+    def _buckets(self) -> int:
+        if not self._folder.names(_BUCKETS_NOTE):
+            cores = self.spark.sparkContext.defaultParallelism
+            self._folder.write_note(_BUCKETS_NOTE, min(max(cores, 8), 1024))
+        return self._folder.read_note(_BUCKETS_NOTE)
 
     def commit(self, rows: DataFrame, token: str) -> bool:
         bucketed = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(self._buckets)))

@@ -72,7 +72,9 @@ def test_a_missing_script_is_refused(spark, script):
 @pytest.mark.parametrize(
     ("statement", "flaw"),
     [
-        ("INSERT INTO appended SELECT n, id FROM events", "BIGINT"),
+        ("INSERT INTO appended SELECT n, n FROM events", "id takes STRING, not BIGINT"),
+        ("INSERT INTO appended SELECT id, id FROM events", "n takes BIGINT, not STRING"),
+        ("INSERT INTO appended SELECT id, n / 2 FROM events", "n takes BIGINT, not DOUBLE"),
         ("INSERT INTO appended SELECT id FROM events", "1 columns are inserted into 2"),
         ("INSERT INTO appended BY NAME SELECT id, ms FROM events", "stores no column ms"),
         ("INSERT INTO appended SELECT id, n FROM elsewhere", "elsewhere"),
@@ -109,7 +111,7 @@ def test_an_update_that_does_not_fit_the_state_is_refused_and_loses_nothing(site
         "INSERT INTO keyed SELECT id, sum(n) + count(*) FROM events GROUP BY id",
         "INSERT INTO keyed SELECT id, max(n) FROM events GROUP BY id",
         "INSERT INTO keyed SELECT string(ms), sum(n) FROM events GROUP BY 1",
-        "INSERT INTO keyed SELECT id, sum(double(n)) FROM events GROUP BY id",
+        "INSERT INTO keyed SELECT id, bigint(sum(double(n))) FROM events GROUP BY id",
         "INSERT INTO appended SELECT id, n FROM events",
     ):
         with pytest.raises(IncompatibleUpdate):

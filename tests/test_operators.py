@@ -77,13 +77,17 @@ def test_sliced_windows_equal_plain_ones(slicing, points):
 
 def test_a_key_with_a_stuck_clock_is_spread_over_a_bounded_number_of_slices(spark):
     session = isolated_session(spark, {series.SLICE_ROWS_SETTING: "1000"})
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(300_000).selectExpr(
         "id", "if(id % 3 = 0, 0, id % 999) AS key", "0 AS time"
     )
-    sliced = Series.of(rows, ["key"], ORDER)
+    # Rows that are already partitioned by key, as after a join, must be moved apart too.
+    sliced = Series.of(rows.repartition("key"), ["key"], ORDER).running(n=series.total(F.lit(1)))
     sizes = sliced.sliced.groupBy(*sliced.slice_key).count()
     assert sizes.agg(F.max("count")).first()[0] < 50_000
     assert sizes.where(series.IS_CUT).count() <= 12
+    placed = sliced.rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.key == 0].task.nunique() > 1
 
 
 def test_trailing_statistics(frame, points):

@@ -54,7 +54,15 @@ def test_reports_join_on_keys_and_stay_in_the_jvm(name, spark, awkward_dir, side
 
 
 @pytest.mark.parametrize(
-    "name", ["reading_enrich", "account_local_time", "value_band_join", "json_field_lookup"]
+    "name",
+    [
+        "account_local_time",
+        "counter_consumption",
+        "json_field_lookup",
+        "reading_enrich",
+        "sustained_rule_breaches",
+        "value_band_join",
+    ],
 )
 def test_a_busy_key_is_split_when_the_registry_cannot_be_broadcast(name, crowded, split_dir):
     result = ALL[name](crowded, split_dir)

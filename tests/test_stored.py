@@ -55,7 +55,7 @@ def test_a_delete_outlives_compaction_and_an_older_write(spark, tmp_path):
 
 
 def test_one_key_is_read_from_one_bucket(spark, tmp_path, capsys):
-    table = BucketedTable(spark, str(tmp_path), "k BIGINT, id BIGINT", "k", buckets=4)
+    table = BucketedTable(spark, str(tmp_path), "k BIGINT, id BIGINT", "k")
     table.commit(spark.range(40).selectExpr("id % 20 AS k", "id"), "load")
     assert rows_of(table.lookup(7)) == [(7, 7), (7, 27)]
     table.lookup(7).explain("formatted")
