@@ -60,7 +60,7 @@ def entity_state_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_O
 def statement_set_fanout(
     spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
 ) -> DataFrame:
-    """Feed two append sinks and an upsert sink from one job, and return the rows of each."""
+    """Feed two append sinks and an upsert sink from one stream, and return the rows of each."""
     job = PackagedJob(spark, "fanout", data_dir, run)
     job.run("fanout")
     sinks = ("numbers", "review", "latest")

@@ -1,7 +1,8 @@
 """Windowed aggregates on the stream of readings.
 
 The watermark runs five seconds behind the newest event time. A window is appended once, when the
-watermark reaches its end, and is withheld until then.
+watermark reaches its end, and is withheld until then. It comes first in every grouping key, which
+keeps the state of one window together in the store.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def stream_tumbling_window(
     readings = platform.time_series(platform.stream(spark, data_dir, "metrics"))
     windows = (
         with_watermark(readings.select("cid", "on_ms", "dvalue"), local_ms.sql("on_ms", HOME_ZONE))
-        .groupBy("cid", time_window(length_ms))
+        .groupBy(time_window(length_ms), "cid")
         .agg(
             F.count("*").alias("readings"),
             F.min("dvalue").alias("value_min"),
@@ -187,7 +188,7 @@ def count_on_time(job: Job, metrics: DataFrame, length_ms: int) -> tuple[DataFra
     readings = platform.having(metrics, "aid", "on_ms").select("aid", "on_ms")
     counts = (
         with_watermark(readings.observe("late", F.count_if(is_dropped).alias("rows")), "on_ms")
-        .groupBy("aid", time_window(length_ms))
+        .groupBy(time_window(length_ms), "aid")
         .count()
         .selectExpr("aid", f"{event_ms('window.start')} AS start_ms", "count AS readings")
     )
@@ -253,7 +254,7 @@ def stream_processing_time_window(
 
 def _component_counts(metrics: DataFrame, window: Column) -> DataFrame:
     timed = with_watermark(metrics.select(*COMPONENT, "on_ms"), "on_ms")
-    counts = timed.groupBy(*COMPONENT, window).count()
+    counts = timed.groupBy(window, *COMPONENT).count()
     return counts.selectExpr(*COMPONENT, *_bounds("window"), "count")
 
 

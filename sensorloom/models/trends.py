@@ -117,6 +117,7 @@ def hourly_forecast(
     or time, which come from spikes and wrong clocks, are left out of the fit.
     """
     days = F.expr(f"(double(hour_ms) - {from_ms}) / {DAY_MS}")
+    is_typical = _within_fences("mean", "mean_q") & _within_fences("days", "days_q")
     per_component = Window.partitionBy("cid")
     history = (
         hourly_means(platform.read(spark, data_dir, "metrics").where(f"on_ms < {from_ms}"))
@@ -129,7 +130,7 @@ def hourly_forecast(
             }
         )
         .where(F.col("history_hours") >= min_hours)
-        .where(f"{_within_fences('mean', 'mean_q')} AND {_within_fences('days', 'days_q')}")
+        .withColumns({n: F.when(is_typical, F.col(n)) for n in ("hour_ms", "days", "mean")})
     )
     fits = _least_squares(history, ["cid", "history_hours"], _TERMS, "mean")
     effects = (f"w{i} * ({term} - centre{i})" for i, term in enumerate(_TERMS))
@@ -151,9 +152,9 @@ def _denoised(value: Column) -> Column:
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
-def _within_fences(value: str, quartiles: str) -> str:
-    reach = f"3 * ({quartiles}[1] - {quartiles}[0])"
-    return f"{value} BETWEEN {quartiles}[0] - {reach} AND {quartiles}[1] + {reach}"
+def _within_fences(value: str, quartiles: str) -> Column:
+    lower, upper = F.col(quartiles)[0], F.col(quartiles)[1]
+    return F.col(value).between(lower - 3 * (upper - lower), upper + 3 * (upper - lower))
 
 
 def _least_squares(

@@ -26,13 +26,13 @@ from sensorloom.operators.rows import cached, computed_once, join_null_safe, uni
 SLICE_ROWS_SETTING = "spark.sensorloom.series.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# The limit on slices over all keys. It bounds everything that a series broadcasts.
+# The limits on slices over all keys. They bound everything that a series collects or broadcasts.
+SLICES_PER_PARTITION = 12
 MAX_SLICES = 65_536
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _HOME = "_home_slice"
 
@@ -209,7 +209,7 @@ def _find_cuts(
         if sampled <= per_slice:
             return None, 0
         # More rows make larger slices, not more of them: the sample is thinned to a bounded size.
-        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+        slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
         thinning = math.ceil(sampled / (per_slice * slices))
         in_order = Window.partitionBy(*keys).orderBy("at")
         found = (

@@ -7,7 +7,7 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.changelog import DELETED, snapshot
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import no_rows, union_all
-from sensorloom.plans.shape import STREAM_REFUSALS, is_updating, state_outline
+from sensorloom.plans import shape
 from sensorloom.plans.statement_set import MODE_SETTING, Insert, StatementSet, View
 from sensorloom.session import isolated_session
 from sensorloom.sources import topics
@@ -42,6 +42,10 @@ class StatementError(DeclarationError):
         self.statement = statement
 
 
+# What is raised when Spark is asked for a stream that it doesn't support.
+REFUSALS = (StatementError, AnalysisException, IllegalArgumentException)
+
+
 @contextmanager
 def blaming(statement: str) -> Iterator[None]:
     """Report what Spark rejects within the block as a flaw of the given statement."""
@@ -77,7 +81,9 @@ class BoundStatements:
         self._inputs: dict[str, Input] = {}
         self._live: dict[str, DataFrame] = {}
         self._empty: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
         self._streams: dict[str, DataFrame] = {}
+        self._reads: dict[str, list[str]] = {}
         self._lock = threading.RLock()
 
         for name, definition in statements.functions.items():
@@ -107,12 +113,36 @@ class BoundStatements:
             self._streams[sink.name] = self.evaluate(sink, self._live)
         return self._streams[sink.name]
 
+    def is_row_wise(self, sink: Table) -> bool:
+        """Tell whether a sink is streamed, and each of its rows comes from one record alone."""
+        with suppress(*REFUSALS):
+            rows = self.stream_for(sink)
+            return rows.isStreaming and shape.is_row_wise(rows)
+        return False
+
+    def shares_scan(self, sink: Table) -> bool:
+        """Tell whether a sink is fed from the shared query, which keeps no history of records."""
+        if not self._statements.shares_scans:
+            return False
+        inputs = self.inputs_of(sink).values()
+        reads_keyed_tables = bool(inputs) and all(source.keys for source in inputs)
+        return (sink.is_upsert and reads_keyed_tables) or self.is_row_wise(sink)
+
     def state_of(self, sink: Table) -> list[str]:
         """Outline the state behind a sink. An update must keep it in order to resume."""
-        try:
-            return state_outline(self.stream_for(sink))
-        except (StatementError, *STREAM_REFUSALS):
-            return list(self.inputs_of(sink))
+        if self.shares_scan(sink):
+            return ["shared scan", *self.inputs_of(sink)]
+        with suppress(*REFUSALS):
+            return shape.state_outline(self.stream_for(sink))
+        return list(self.inputs_of(sink))
+
+    def table_streams(self) -> dict[str, DataFrame]:
+        return {n: source.stream for n, source in self._inputs.items() if n not in self._versions}
+
+    def with_versions(self, arrived: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Add, to a batch of rows of each streamed table, the versions it gives the views."""
+        with self._showing(arrived):
+            return {**arrived, **{n: self.session.sql(sql) for n, sql in self._versions.items()}}
 
     def inputs_of(self, sink: Table) -> dict[str, Input]:
         """Return the streamed tables and versioned views that the inserts into a sink read."""
@@ -124,7 +154,9 @@ class BoundStatements:
                 # It is read where Spark allows no stream, as in a subquery.
                 return True
 
-        return {name: source for name, source in self._inputs.items() if is_read(name)}
+        if sink.name not in self._reads:
+            self._reads[sink.name] = list(filter(is_read, self._inputs))
+        return {name: self._inputs[name] for name in self._reads[sink.name]}
 
     def _add_table(self, table: Table) -> None:
         if not self._statements.is_streaming or table.connector == STATIC:
@@ -143,15 +175,16 @@ class BoundStatements:
         versioning = view.versioning()
         if versioning and (versions := self._append_stream(versioning.all_versions)) is not None:
             newest = f"{view.name}__newest"
+            self._versions[newest] = versioning.all_versions
             self._add_stream(newest, Input(versions, versioning.keys, versioning.order))
             query = f"SELECT {versioning.columns} FROM {quoted(newest)} {versioning.alias}"
         self.session.sql(f"CREATE TEMPORARY VIEW {quoted(view.name)} AS {query}")
 
     def _append_stream(self, query: str) -> DataFrame | None:
         """Return a query as a stream, if it is one whose rows are never replaced."""
-        with suppress(*STREAM_REFUSALS), self._showing(self._live):
+        with suppress(*REFUSALS), self._showing(self._live):
             rows = self.session.sql(query)
-            if rows.isStreaming and not is_updating(rows):
+            if rows.isStreaming and not shape.is_updating(rows):
                 return rows
         return None
 

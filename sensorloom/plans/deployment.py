@@ -12,34 +12,20 @@ The sinks stay as they are in every case, and so do the checkpoints of earlier r
 
 from __future__ import annotations
 
-import logging
 import re
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from sensorloom.operators.keyed import last_per_key
-from sensorloom.plans.binding import BoundStatements, StatementError, blaming
+from sensorloom.plans.binding import BoundStatements
 from sensorloom.plans.declarations import Declarations
-from sensorloom.plans.shape import STREAM_REFUSALS, is_row_wise, loses_keys
-from sensorloom.plans.statement_set import SAVEPOINT, StatementSet, names_in
-from sensorloom.sources.table import Table
-from sensorloom.sources.topics import CHANGE_ORDER, write_rows
-from sensorloom.streaming.job import ONE_OFF, BatchHandler, Job, RunOptions, bundle, unbundle
-from sensorloom.streaming.views import MaintainedView
+from sensorloom.plans.sinks import StatementJob, WriteListener
+from sensorloom.plans.statement_set import SAVEPOINT, StatementSet
+from sensorloom.streaming.job import ONE_OFF, RunOptions
 from sensorloom.workspace import Folder, new_folder
 
-# Followed by a sink's name: the key columns by which that sink may be recomputed piecewise.
-SCOPE_SETTING = "pipeline.refresh-scope."
-
-# Called with a sink's name after each write to it, before that progress is saved.
-WriteListener = Callable[[str], None]
-
-_LOG = logging.getLogger(__name__)
 _STATE_MISMATCH = re.compile(
     r"SCHEMA_NOT_COMPATIBLE|STREAMING_STATEFUL_OPERATOR_|sources in the checkpoint offsets"
 )
@@ -60,20 +46,8 @@ class _Run:
     offsets: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
 
 
-class DeployedJob(Job):
-    """A statement set that runs as one query per sink."""
-
-    def __init__(
-        self,
-        bound: BoundStatements,
-        statements: StatementSet,
-        options: RunOptions,
-        on_write: WriteListener | None,
-    ):
-        super().__init__(bound.session, statements.name, options)
-        self.statements = statements
-        self._bound = bound
-        self._on_write = on_write
+class DeployedJob(StatementJob):
+    """A job on saved state. A mismatch of types shows only in its first batch with new input."""
 
     @property
     def failure(self) -> Exception | None:
@@ -85,78 +59,6 @@ class DeployedJob(Job):
             f"or this one with the update strategy 'none'. Spark says: {failure}"
         )
 
-    def start_sink(self, sink: Table) -> None:
-        """Run the inserts into a sink in the cheapest way that keeps it exact."""
-
-        def write(batch: DataFrame, token: str) -> bool:
-            written = write_rows(sink, batch, token)
-            if self._on_write:
-                self._on_write(sink.name)
-            return written
-
-        try:
-            started = self._start_directly(sink, write)
-        except (StatementError, *STREAM_REFUSALS) as refusal:
-            if not sink.is_upsert or not self._bound.inputs_of(sink):
-                raise
-            _LOG.debug("Spark can't stream the inserts into %s: %s", sink.name, refusal)
-            started = False
-        if not started:
-            self._start_recomputing(sink, write)
-
-    def _bounded_token(self) -> str:
-        """A batch job inserts whenever it is deployed. A streaming job that resumes doesn't."""
-        if not self.statements.is_streaming:
-            return self.id
-        return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{self.statements.fingerprint}").hex
-
-    def _start_directly(self, sink: Table, write: BatchHandler) -> bool:
-        """Write rows as Spark emits them, unless that would leave vanished keys in the sink."""
-        rows = self._bound.stream_for(sink)
-        if not rows.isStreaming:
-            write(rows, self._bounded_token())
-        elif not sink.is_upsert:
-            self.start(sink.name, rows, write)
-        elif is_row_wise(rows):
-            self._start_in_log_order(sink, write)
-        elif loses_keys(rows, sink.primary_key):
-            return False
-        else:
-            self.start(sink.name, rows, write, mode="update")
-        return True
-
-    def _start_in_log_order(self, sink: Table, write: BatchHandler) -> None:
-        """Upsert, of the rows that a batch has for a key, the one from the last record."""
-        inputs = self._bound.inputs_of(sink)
-
-        def upsert(batch: DataFrame, token: str) -> None:
-            parts = {name: unbundle(batch, name).orderBy(*CHANGE_ORDER) for name in inputs}
-            rows = self._bound.evaluate(sink, parts)
-            numbered = rows.withColumn("_n", F.monotonically_increasing_id())
-            write(last_per_key(numbered, sink.primary_key, ["_n"]), token)
-
-        self.start(sink.name, bundle({n: source.stream for n, source in inputs.items()}), upsert)
-
-    def _start_recomputing(self, sink: Table, write: BatchHandler) -> None:
-        """Keep the inputs as tables, and write the difference that each batch makes."""
-        scope = names_in(self.statements.settings.get(SCOPE_SETTING + sink.name, ""))
-        if not scope:
-            _LOG.warning("Every batch recomputes all of %s; see %s*", sink.name, SCOPE_SETTING)
-        view = MaintainedView(
-            self,
-            sink.name,
-            self._bound.inputs_of(sink),
-            lambda **contents: self._bound.evaluate(sink, contents),
-            sink.primary_key,
-            scope,
-        )
-
-        def refresh(batch: DataFrame, token: str) -> None:
-            view.refresh(batch, token)
-            write(view.result.read_commit(token), token)
-
-        self.start(sink.name, view.stream, refresh)
-
 
 def deploy(
     spark: SparkSession,
@@ -195,9 +97,7 @@ def deploy(
     in_run = replace(options, folder=f"{folder.path}/run-{run.number}")
     job = _JOBS_BY_FOLDER[folder.path] = DeployedJob(bound, statements, in_run, on_write)
     try:
-        for sink in statements.sinks:
-            with blaming("; ".join(insert.text for insert in statements.inserts_into(sink))):
-                job.start_sink(sink)
+        job.start_sinks()
     except Exception:
         job.stop()
         # The version before can then be deployed again, and goes on from its state.

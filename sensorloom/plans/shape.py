@@ -5,14 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
 
 from sensorloom.functions.sql_function import quoted
 
-# What Spark raises when it is asked to plan a stream that it doesn't support.
-STREAM_REFUSALS = (AnalysisException, IllegalArgumentException)
-
 _ROW_WISE = {
     "AdaptiveSparkPlan",
     "ArrowEvalPython",

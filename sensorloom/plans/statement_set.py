@@ -18,6 +18,8 @@ SAVEPOINT = "savepoint"
 
 NAME_SETTING = "pipeline.name"
 MODE_SETTING = "execution.runtime-mode"
+SHARE_SETTING = "pipeline.share-scans"
+SCOPE_SETTING = "pipeline.refresh-scope."
 
 NAME = r"(?:`[^`]+`|\w+)"
 FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE
@@ -165,6 +167,14 @@ class StatementSet:
         content = (self.tables, self.views, self.inserts, self.settings, self.functions)
         return hashlib.sha256(repr(content).encode()).hexdigest()
 
+    @property
+    def shares_scans(self) -> bool:
+        return self.settings.get(SHARE_SETTING, "").lower() == "true"
+
+    def refresh_scope(self, sink: Table) -> tuple[str, ...]:
+        """Return the key columns by which a sink may be recomputed piece by piece."""
+        return names_in(self.settings.get(SCOPE_SETTING + sink.name, ""))
+
     def inserts_into(self, table: Table) -> list[Insert]:
         return [insert for insert in self.inserts if insert.sink.lower() == table.name.lower()]
 

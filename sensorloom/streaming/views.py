@@ -32,6 +32,21 @@ class Input:
     order: Sequence[str] = ()
 
 
+# Handles the rows that one batch brings for each input, under the batch's token.
+ArrivalHandler = Callable[[Mapping[str, DataFrame], str], None]
+
+
+def start_on_inputs(
+    job: Job, part: str, inputs: Mapping[str, Input], handle: ArrivalHandler
+) -> None:
+    """Start one query of a job that reads all the inputs."""
+
+    def on_batch(batch: DataFrame, token: str) -> None:
+        handle({label: unbundle(batch, label) for label in inputs}, token)
+
+    job.start(part, bundle({label: source.stream for label, source in inputs.items()}), on_batch)
+
+
 class MaintainedView:
     """A keyed table that always equals ``query`` over the current rows of the inputs.
 
@@ -62,18 +77,18 @@ class MaintainedView:
             for label, source in inputs.items()
         }
         schema = query(**{label: table.read() for label, table in self._tables.items()}).schema
-        self.stream = bundle({label: source.stream for label, source in inputs.items()})
         self.result = KeyedTable(job.spark, job.path(name), schema, keys)
 
     def run(self) -> KeyedTable:
         """Run the job with this view as its only query."""
-        self._job.run(self.stream, self.refresh)
+        start_on_inputs(self._job, "main", self._inputs, self.refresh)
+        self._job.wait()
         return self.result
 
-    def refresh(self, batch: DataFrame, token: str) -> None:
-        """Apply one batch of ``stream`` to the inputs, and then to the result."""
+    def refresh(self, arrived: Mapping[str, DataFrame], token: str) -> None:
+        """Apply one batch to the inputs, and then to the result."""
         for label, source in self._inputs.items():
-            rows = unbundle(batch, label)
+            rows = arrived[label]
             newest = last_per_key(rows, source.keys, source.order) if source.keys else rows
             self._tables[label].commit(newest, token)
 

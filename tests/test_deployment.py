@@ -97,6 +97,20 @@ def test_inserts_share_a_sink_and_leave_the_callers_session_alone(spark, site):
     assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
 
 
+def test_sinks_can_share_one_scan_and_its_checkpoint(site):
+    inserts = """INSERT INTO appended SELECT id, n FROM events WHERE n > 5;
+                 INSERT INTO keyed SELECT id, n FROM newest"""
+    shared = f"SET 'pipeline.share-scans' = 'true'; {inserts}"
+    job = site.submit(shared)
+    job.wait()
+    assert [query.lastProgress.numInputRows for query in job.queries] == [3]
+    site.publish(("a", 7, 0), ("b", 2, 9000))
+    assert site.run(shared) == [("a", 4), ("b", 2)]
+    assert site.read("appended") == [("a", 7), ("b", 9)]
+    with pytest.raises(IncompatibleUpdate):
+        site.submit(KEEP_STATE + inserts)
+
+
 def test_a_script_creates_functions_and_its_casts_tolerate_bad_text(site):
     script = """CREATE FUNCTION properties AS 'sensorloom.functions.documents:property_table';
         INSERT INTO appended SELECT member_name, CAST(member_value AS BIGINT)

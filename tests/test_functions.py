@@ -1,3 +1,5 @@
+"""Scalar and user functions. All documents and broken values are made up for the tests."""
+
 from datetime import date, datetime
 from decimal import Decimal
 

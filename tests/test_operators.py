@@ -85,7 +85,8 @@ def test_a_key_with_a_stuck_clock_is_spread_over_a_bounded_number_of_slices(spar
     sliced = Series.of(rows.repartition("key"), ["key"], ORDER).running(n=series.total(F.lit(1)))
     sizes = sliced.sliced.groupBy(*sliced.slice_key).count()
     assert sizes.agg(F.max("count")).first()[0] < 50_000
-    assert sizes.where(series.IS_CUT).count() <= 12
+    partitions = int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert sizes.where(series.IS_CUT).count() <= series.SLICES_PER_PARTITION * partitions
     placed = sliced.rows.withColumn("task", F.spark_partition_id()).toPandas()
     assert placed[placed.key == 0].task.nunique() > 1
 
