@@ -34,8 +34,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a frame that the optimizer knows to be empty, and so removes from plans."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ job's first batch. Devices with an unset clock send exactly those. Event time is
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,8 +54,9 @@ def watermark_ms(query: StreamingQuery) -> int | None:
     shown = query.lastProgress and query.lastProgress.eventTime.get("watermark")
     if not shown:
         return None
-    since_epoch = datetime.fromisoformat(shown) - datetime(1970, 1, 1, tzinfo=UTC)
-    return since_epoch // timedelta(milliseconds=1) - _SHIFT_MS if since_epoch else None
+    # Unlike datetime, numpy reads the years past 9999 that a shifted time may have.
+    shifted_ms = int(np.datetime64(shown.removesuffix("Z"), "ms").astype("int64"))
+    return shifted_ms - _SHIFT_MS if shifted_ms else None
 
 
 def _duration(ms: int) -> str:

@@ -59,12 +59,17 @@ ONE_OFF = RunOptions(final=True)
 
 
 def bundle(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """Return several streams as one, with a struct column for each, so that they share batches."""
-    return union_all(rows.select(F.struct("*").alias(label)) for label, rows in streams.items())
+    """Return several streams as one, so that they share batches. Each keeps columns of its own."""
+    return union_all(
+        rows.toDF(*(f"{label}:{name}" for name in rows.columns)).withColumn("stream", F.lit(label))
+        for label, rows in streams.items()
+    )
 
 
 def unbundle(batch: DataFrame, label: str) -> DataFrame:
-    return batch.where(f"{quoted(label)} IS NOT NULL").select(f"{quoted(label)}.*")
+    own = [name for name in batch.columns if name.startswith(f"{label}:")]
+    rows = batch.where(F.col("stream") == label).select(*map(quoted, own))
+    return rows.toDF(*(name.removeprefix(f"{label}:") for name in own))
 
 
 def caching(handle: BatchHandler) -> BatchHandler:

@@ -42,7 +42,7 @@ def run_inner_join(
     recent = job.table("recent", stream.schema)
     empty_sides = (no_rows(job.spark, side.schema) for side in (left, right))
     pairs = job.table(name, interval.join(*empty_sides).schema)
-    left_time, right_time = f"left.{interval.left_time}", f"right.{interval.right_time}"
+    left_time, right_time = f"left:{interval.left_time}", f"right:{interval.right_time}"
 
     def handle(batch: DataFrame, token: str) -> None:
         earlier = recent.read_last_commit(before=token)

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sensorloom.functions.times import LAST_MS
 from sensorloom.jobs import alarms, declared, tracking, windows
 from sensorloom.jobs.rules import RuleEngine
 from sensorloom.session import isolated_session
@@ -59,6 +60,7 @@ def test_late_readings_are_dropped_and_counted_one_by_one(spark, topic):
 
     assert deliver(-1, 1, 4, 15) == ([(-10_000, 1), (0, 2)], 0)
     assert deliver(2, 2, 9, 10, 41) == ([(-10_000, 1), (0, 2), (10_000, 2)], 3)
+    assert deliver(LAST_MS // 1000) == ([(-10_000, 1), (0, 2), (10_000, 2), (40_000, 1)], 0)
 
 
 def test_a_backlog_is_taken_in_batches_of_limited_size(spark, topic):
@@ -111,7 +113,7 @@ def test_the_interval_join_pairs_across_batches_and_releases_old_rows(spark, top
 
     assert deliver([0, 876_000, 1_000_000], [1, 1_000_000]) == [0, 1]
     kept = spark.read.parquet(f"{topic.run.folder}/recent")
-    assert rows_of(kept, "left.on_ms") == [(None,), (876_000,), (1_000_000,)]
+    assert rows_of(kept, "left:on_ms") == [(None,), (876_000,), (1_000_000,)]
     assert deliver([1_005_000, 1_005_001], [996_000]) == [-5000, -4000, 0, 1, 120_000]
 
 
