@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.documents import json_field
-from sensorloom.operators.asof import VERSION, resolve_versions, timeline
+from sensorloom.operators.asof import SIDES, VERSION, resolve_versions, timeline
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.series import Series, total
 from sensorloom.sources import platform
@@ -82,9 +82,8 @@ def stream_entity_asof(
         """log_partition BIGINT, log_offset BIGINT, on_ms BIGINT, entity_id STRING,
            version_ms BIGINT, status STRING""",
     )
-    inputs = [f"{VERSION} IS NULL", f"{VERSION} IS NOT NULL"]
     handler = carrying(job, both.schema, ["entity_id"], join, table)
-    EventTimeOrder(job, both, "on_ms", delay_ms, inputs).run(handler)
+    EventTimeOrder(job, both, "on_ms", delay_ms, SIDES).run(handler)
     return table.read()
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.documents import json_string
+from sensorloom.functions.times import epoch_micros
+from sensorloom.operators.interval import join_spans
 from sensorloom.operators.rows import computed_once, splittable
 from sensorloom.operators.series import Series
 from sensorloom.sources import platform
 from sensorloom.sources.platform import LOG_POSITION, RECORD, RECORD_ID
-from sensorloom.sources.stored import BucketedTable
+from sensorloom.sources.stored import BucketedTable, TimeIndex
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
 from sensorloom.workspace import materialize
 
@@ -28,6 +30,7 @@ DENIED = "Invalid Token For Account"
 _SERVICE = r"r'\A[A-Za-z0-9]+\z'"
 _UUID = r"r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
 _MESSAGE = f"{LOG_POSITION}, topic STRING, payload STRING"
+_MESSAGE_ID = ("topic", *RECORD_ID)
 
 
 def channel_table(job: Job) -> BucketedTable:
@@ -119,23 +122,29 @@ def start_feed(job: Job, messages: DataFrame, data_dir: str) -> BucketedTable:
     the same log time, so only the deliveries from a batch's own span of time are checked for it.
     """
     deliveries = delivery_table(job)
+    index = TimeIndex(deliveries, epoch_micros.sql("log_time"))
+
+    def listening_between(first: int, last: int) -> DataFrame:
+        requests = platform.read(job.spark, data_dir, "feed_requests")
+        grants = platform.read(job.spark, data_dir, "account_grants")
+        spans = subscriptions(requests, grants).select(
+            "request_id",
+            "topic",
+            F.greatest(epoch_micros("subscribed_at"), F.lit(first)).alias("first_micros"),
+            F.least(epoch_micros("ends_at") - 1, F.lit(last)).alias("last_micros"),
+        )
+        return materialize(spans.where("first_micros <= last_micros"), "subscriptions")
 
     def deliver(batch: DataFrame, token: str) -> None:
-        first, last = batch.selectExpr("string(min(log_time))", "string(max(log_time))").first()
+        timed = batch.withColumn("micros", epoch_micros("log_time"))
+        first, last = timed.agg(F.min("micros"), F.max("micros")).first()
         if first is None:
             return
-        first, last = (f"TIMESTAMP_NTZ '{time}'" for time in (first, last))
-        requests = platform.read(job.spark, data_dir, "feed_requests")
-        listening = subscriptions(requests, platform.read(job.spark, data_dir, "account_grants"))
-        listening = listening.where(f"subscribed_at <= {last} AND (ends_at <= {first}) IS NOT TRUE")
-        delivered = deliveries.read(before=token).where(f"log_time BETWEEN {first} AND {last}")
-        deliveries.commit(
-            batch.distinct()
-            .join(delivered, ["topic", *RECORD_ID], "left_anti")
-            .join(materialize(listening, "subscriptions"), "topic")
-            .where("log_time >= subscribed_at AND (ends_at IS NULL OR log_time < ends_at)"),
-            token,
-        )
+        delivered = index.read_between(first, last, before=token).select(*_MESSAGE_ID).distinct()
+        fresh = timed.distinct().join(delivered, list(_MESSAGE_ID), "left_anti")
+        listening = listening_between(first, last)
+        due = join_spans(fresh, listening, ["topic"], "micros", "first_micros", "last_micros")
+        index.commit(due, token, newest=last)
 
     wanted = platform.having(messages, "payload").select("topic", "log_time", *RECORD_ID, "payload")
     job.start("feed", wanted, deliver)

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from sensorloom.declarations import platform_table
 from sensorloom.functions.times import epoch_ms
-from sensorloom.operators.asof import resolve_versions, timeline
+from sensorloom.operators.asof import SIDES, VERSION, resolve_versions, timeline
 from sensorloom.operators.changelog import DELETED, filter_changes, with_retractions
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.sources import platform, topics
 from sensorloom.sources.platform import COMPONENT, EVENT_ORDER, RECORD, RECORD_ID
 from sensorloom.sources.stored import KeyedTable
+from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
-from sensorloom.streaming.ordered import CARRIED, carrying
+from sensorloom.streaming.ordered import CARRIED, EventTimeOrder, carrying
 from sensorloom.streaming.views import Input, MaintainedView
 from sensorloom.workspace import materialize
 
@@ -30,6 +31,7 @@ __all__ = [
     "stream_upsert_aggregate",
     "stream_upsert_join",
     "calibrated_readings_asof",
+    "stream_calibrated_readings",
 ]
 
 VALUES = ("profile", "gain", "bias")
@@ -155,15 +157,54 @@ def calibrated_readings_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A delete ends a setting. Where there is none, or it lacks them, gain is 1 and bias is 0.
     """
-    metrics = platform.having(platform.read(spark, data_dir, "metrics"), "on_ms")
-    readings = platform.numeric(metrics).select(*COMPONENT, "on_ms", *RECORD_ID, "dvalue")
-    # A setting applies from the first whole millisecond that isn't before its log time.
-    valid_from = epoch_ms("log_time + INTERVAL 999 MICROSECONDS")
-    changes = setting_changes(spark, data_dir).withColumn("on_ms", valid_from)
-    settings = materialize(changes, "setting-changes").withColumn(
-        "setting", F.when(~F.col(DELETED), F.struct("log_offset", "gain", "bias"))
+    changes = materialize(setting_changes(spark, data_dir), "setting-changes")
+    return _calibrated(_with_settings(platform.read(spark, data_dir, "metrics"), changes))
+
+
+def stream_calibrated_readings(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunOptions = ONE_OFF,
+    delay_ms: int = WATERMARK_DELAY_MS,
+) -> DataFrame:
+    """Calibrate streamed readings with the settings that were valid at their event time.
+
+    A reading waits until both streams have passed that time, so it gets the same setting as in
+    ``calibrated_readings_asof``. Only each component's last change, which may be a delete, is
+    carried between batches.
+    """
+
+    def calibrate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return _calibrated(rows), last_per_key(platform.having(rows, VERSION), COMPONENT, [VERSION])
+
+    changes = setting_changes(spark, data_dir, streaming=True)
+    both = _with_settings(platform.stream(spark, data_dir, "metrics"), changes)
+    job = Job(spark, "calibrated-readings", run)
+    table = job.table(
+        "readings",
+        """log_partition BIGINT, log_offset BIGINT, dvalue DOUBLE, setting_offset BIGINT,
+           calibrated DOUBLE""",
+    )
+    handler = carrying(job, both.schema, COMPONENT, calibrate, table)
+    EventTimeOrder(job, both, "on_ms", delay_ms, SIDES).run(handler)
+    return table.read()
+
+
+def _with_settings(metrics: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put numeric readings and changes of settings on one timeline."""
+    shared = [*COMPONENT, "on_ms", *RECORD_ID]
+    readings = platform.numeric(platform.having(metrics, "on_ms")).select(*shared, "dvalue")
+    settings = changes.withColumns(
+        {
+            # A setting applies from the first whole millisecond that isn't before its log time.
+            "on_ms": epoch_ms("log_time + INTERVAL 999 MICROSECONDS"),
+            "setting": F.when(~F.col(DELETED), F.struct("log_offset", "gain", "bias")),
+        }
     )
-    rows = timeline(readings, settings, [*COMPONENT, "on_ms", *RECORD_ID], LOG_ORDER, ["setting"])
+    return timeline(readings, settings, shared, LOG_ORDER, ["setting"])
+
+
+def _calibrated(rows: DataFrame) -> DataFrame:
     return resolve_versions(rows, COMPONENT, "on_ms", RECORD_ID).selectExpr(
         *RECORD_ID,
         "dvalue",

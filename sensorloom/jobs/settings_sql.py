@@ -57,3 +57,5 @@ WHERE on_ms IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY r.log_partition, r.log_offset
                            ORDER BY s.log_offset DESC, s.log_partition DESC) = 1
 """
+
+STREAM_CALIBRATED_READINGS = CALIBRATED_READINGS_ASOF

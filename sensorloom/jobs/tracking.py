@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import DAY_MS, HOUR_MS
+from sensorloom.operators.frames import with_trailing_statistics
 from sensorloom.operators.keyed import top_per_key
 from sensorloom.operators.series import Series, greatest, latest, total
 from sensorloom.session import defaults_applied
 from sensorloom.sources import platform
-from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, EVENT_ORDER
+from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, EVENT_ORDER, RECORD_ID
+from sensorloom.sources.stored import TimeIndex
 from sensorloom.streaming.dedup import first_arrivals
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 from sensorloom.streaming.expiry import (
@@ -27,6 +29,7 @@ __all__ = [
     "stream_first_arrival_dedup",
     "stream_top_components",
     "stream_running_window",
+    "stream_trailing_statistics",
     "stream_stoppage_pattern",
     "stream_idle_state_expiry",
     "stream_wall_clock_state_expiry",
@@ -105,6 +108,41 @@ def stream_running_window(
     return table.read()
 
 
+def stream_trailing_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunOptions = ONE_OFF,
+    span_ms: int = HOUR_MS,
+    delay_ms: int = WATERMARK_DELAY_MS,
+) -> DataFrame:
+    """Give each reading the count, mean and maximum of its component's last ``span_ms``.
+
+    Both ends of the span count. The job keeps no other memory than its output: batches ascend in
+    event time, and each reads back the rows of the span before it.
+    """
+    job = Job(spark, "trailing-statistics", run)
+    statistics = "span_count BIGINT, span_avg DOUBLE, span_max DOUBLE"
+    table = job.table("readings", f"{_IDENTITY}, on_ms BIGINT, dvalue DOUBLE, {statistics}")
+    index = TimeIndex(table, "on_ms")
+
+    def measure(new: DataFrame, token: str) -> None:
+        first, last = new.agg(F.min("on_ms"), F.max("on_ms")).first()
+        if first is None:
+            return
+        earlier = index.read_between(first - span_ms, first, before=token)
+        rows = new.unionByName(earlier.select(*new.columns))
+        measured = (
+            with_trailing_statistics(rows, ["cid"], "on_ms", RECORD_ID, "dvalue", span_ms)
+            .where(F.col("on_ms") >= first)
+            .withColumn("span_avg", F.col("span_sum") / F.col("span_count"))
+        )
+        index.commit(measured, token, newest=last)
+
+    readings = platform.time_series(platform.stream(spark, data_dir, "metrics")).drop("log_time")
+    EventTimeOrder(job, readings, "on_ms", delay_ms).run(measure)
+    return table.read()
+
+
 def stream_stoppage_pattern(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,12 @@ SELECT log_partition, log_offset, cid, row_number() OVER w AS reading_no,
 FROM {SERIES} WINDOW w AS (PARTITION BY cid ORDER BY {EVENT_ORDER})
 """
 
+STREAM_TRAILING_STATISTICS = f"""
+SELECT log_partition, log_offset, cid, on_ms, dvalue, count(*) OVER w AS span_count,
+       avg(dvalue) OVER w AS span_avg, max(dvalue) OVER w AS span_max
+FROM {SERIES} WINDOW w AS (PARTITION BY cid ORDER BY on_ms RANGE 3600000 PRECEDING)
+"""
+
 STREAM_STOPPAGE_PATTERN = f"""
 WITH states AS (
     SELECT *, row_number() OVER w AS n, lead(on_ms) OVER w AS down_ms,

@@ -61,7 +61,9 @@ def baseline_anomaly_scoring(
 
     models = stored.read()
     arriving = platform.stream(spark, data_dir, "metrics").where(f"NOT {is_history}")
-    return job.append(score(arriving, models), "scores").read()
+    readings = platform.having(arriving, "cid").select(*RECORD_ID, "cid", "raw_value")
+    # Joining per batch lets adaptive execution split a busy component over many tasks.
+    return job.append(readings, "scores", lambda batch: score(batch, models)).read()
 
 
 def _numbers(metrics: DataFrame) -> DataFrame:

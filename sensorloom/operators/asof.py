@@ -12,6 +12,9 @@ from sensorloom.operators.series import Series, greatest
 
 VERSION = "version"
 
+# The SQL conditions for the probes and for the versions of a timeline.
+SIDES = (f"{VERSION} IS NULL", f"{VERSION} IS NOT NULL")
+
 
 def timeline(
     probes: DataFrame,

@@ -44,3 +44,23 @@ class Interval:
         condition = F.expr(" AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), bound]))
         joined = left_rows.join(right_rows.withColumnsRenamed(renamed), condition, how)
         return joined.drop("_block", *renamed.values())
+
+
+def join_spans(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, first: str, last: str
+) -> DataFrame:
+    """Join each point to the spans of its keys that hold it, from ``first`` through ``last``.
+
+    Times are whole numbers. The key is widened by a block of time, so a point meets only the spans
+    near it, however many its key has had. Blocks are as long as the average span, which puts a span
+    into at most three of them on average. ``spans`` is read twice, so it should be stored.
+    """
+    spans = spans.where(f"{first} <= {last}")
+    width = 1 + int(spans.selectExpr(f"nvl(avg({last} - {first}), 0)").first()[0])
+    blocks = F.sequence(period_start(first, width), period_start(last, width), F.lit(width))
+    return (
+        points.withColumn("_block", period_start(time, width))
+        .join(spans.withColumn("_block", F.explode(blocks)), [*keys, "_block"])
+        .where(f"{time} BETWEEN {first} AND {last}")
+        .drop("_block")
+    )

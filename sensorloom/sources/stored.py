@@ -59,9 +59,9 @@ class AppendTable:
         """Make the table's folder, for readers that come before the first commit."""
         self._folder.create()
 
-    def tokens(self) -> list[str]:
-        """List the tokens of all commits, oldest first."""
-        return [_token_of(name) for name in self._commits()]
+    def tokens(self, before: str | None = None) -> list[str]:
+        """List the tokens of all commits, or of those before a given one, oldest first."""
+        return [_token_of(name) for name in self._commits(before)]
 
     def next_number(self) -> int:
         """Return the number that the next commit will have."""
@@ -89,8 +89,10 @@ class AppendTable:
         """Return the table as it stood after the given token was committed."""
         return self._content(self._commits()[: self.tokens().index(token) + 1])
 
-    def read_commit(self, token: str) -> DataFrame:
-        return self._scan([c for c in self._commits() if _token_of(c) == token]).drop(COMMIT)
+    def read_commit(self, *tokens: str) -> DataFrame:
+        """Return just what was committed under the given tokens."""
+        wanted = set(tokens)
+        return self._scan([c for c in self._commits() if _token_of(c) in wanted]).drop(COMMIT)
 
     def read_last_commit(self, before: str | None = None) -> DataFrame:
         return self._scan(self._commits(before)[-1:]).drop(COMMIT)
@@ -139,7 +141,7 @@ class BucketedTable(AppendTable):
 
     @cached_property
     def _buckets(self) -> int:
-        if not self._folder.names(_BUCKETS_NOTE):
+        if not self._folder.has(_BUCKETS_NOTE):
             cores = self.spark.sparkContext.defaultParallelism
             self._folder.write_note(_BUCKETS_NOTE, min(max(cores, 8), 1024))
         return self._folder.read_note(_BUCKETS_NOTE)
@@ -235,3 +237,33 @@ class KeyedTable(AppendTable):
     def _since_base(commits: Sequence[str]) -> Sequence[str]:
         bases = [n for n, name in enumerate(commits) if _is_base(name)]
         return commits[max(bases, default=0) :]
+
+
+class TimeIndex:
+    """Lets a job look back into an append table at a cost that doesn't grow with the table's age.
+
+    ``time`` is SQL for a row's time as a whole number. All commits must go through the index, which
+    notes the greatest time up to each. The notes ascend even if the rows don't, so a search from
+    the newest commit backwards ends at the first note that is too old.
+    """
+
+    def __init__(self, table: AppendTable, time: str):
+        self._table = table
+        self._time = time
+        self._notes = Folder(table.spark, f"{table.path}/_reached")
+
+    def commit(self, rows: DataFrame, token: str, newest: int) -> bool:
+        """Commit rows of which none is later than ``newest``."""
+        if not self._notes.has(f"{token}.json"):
+            reached_before = map(self._reached, self._table.tokens(before=token)[-1:])
+            self._notes.write_note(f"{token}.json", max([newest, *reached_before]))
+        return self._table.commit(rows, token)
+
+    def read_between(self, first: int, last: int, before: str | None = None) -> DataFrame:
+        """Return the rows from ``first`` through ``last`` that were committed before a token."""
+        newest_first = reversed(self._table.tokens(before))
+        recent = itertools.takewhile(lambda token: self._reached(token) >= first, newest_first)
+        return self._table.read_commit(*recent).where(f"{self._time} BETWEEN {first} AND {last}")
+
+    def _reached(self, token: str) -> int:
+        return self._notes.read_note(f"{token}.json")

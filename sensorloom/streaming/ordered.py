@@ -8,7 +8,6 @@ committed under the batch's token, so a replayed batch gives the same outcome.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -97,12 +96,12 @@ class EventTimeOrder:
         handle(waiting.where(self._passed_by(watermark)), token)
         if late_rows:
             self.late.commit(batch.where(is_late), token)
-        if not self._clocks.names(f"{token}.json"):
+        if not self._clocks.has(f"{token}.json"):
             self._clocks.write_note(f"{token}.json", {"newest": newest, "watermark": watermark})
         self._held.commit(waiting.where(f"NOT {self._passed_by(watermark)}"), token)
 
     def _clock_before(self, token: str) -> dict:
-        earlier = list(itertools.takewhile(token.__ne__, self._held.tokens()))
+        earlier = self._held.tokens(before=token)
         if not earlier:
             return {"newest": [None] * len(self._inputs), "watermark": None}
         return self._clocks.read_note(f"{earlier[-1]}.json")

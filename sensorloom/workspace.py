@@ -77,6 +77,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def names(self, prefix: str) -> list[str]:
         """List, in order, the entries whose names begin with ``prefix``."""
         found = self._files.globStatus(self._child(f"{prefix}*"))

@@ -12,6 +12,7 @@ from sensorloom.operators import series
 from sensorloom.operators.changelog import changes_between
 from sensorloom.operators.frames import with_trailing_statistics
 from sensorloom.operators.hierarchy import find_roots, roll_up
+from sensorloom.operators.interval import join_spans
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.multiset import repeat_rows
 from sensorloom.operators.robust import histogram, lower_median, sigma_clip
@@ -130,6 +131,35 @@ def test_a_sequence_takes_its_conditions_and_time_bound(frame, points):
     assert rows_of(matches, "first_row.id", "last_row.id") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "spans",
+    [
+        [],
+        [("busy", time, time) for time in range(-20, 20, 3)],
+        [
+            ("busy", -100, 100),
+            ("busy", -3, 2),
+            ("busy", -3, 2),
+            ("busy", 5, 4),
+            ("busy", None, 4),
+            ("quiet", -20, 0),
+            (None, -20, 20),
+            *(("busy", time, time + 1) for time in range(-20, 20)),
+        ],
+    ],
+)
+def test_points_meet_the_spans_that_hold_them(frame, points, spans):
+    stored = frame.sparkSession.createDataFrame(spans, "key STRING, low BIGINT, high BIGINT")
+    expected = [
+        (point_id, low, high)
+        for key, time, point_id, _ in points
+        for span_key, low, high in spans
+        if key == span_key and None not in (key, low) and low <= time <= high
+    ]
+    joined = join_spans(frame, stored, ["key"], "time", "low", "high")
+    assert rows_of(joined, "id", "low", "high") == sorted(expected)
+
+
 def test_hierarchies_with_long_chains_and_cycles(spark):
     dice = random.Random(5)
     parents = {n: n - 1 for n in range(200)} | {0: None, 70: 106, 150: 150, 151: 152}

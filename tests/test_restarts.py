@@ -57,6 +57,8 @@ DELIVERY = {
     "stream_running_window": by_event_time,
     "stream_stoppage_pattern": by_event_time,
     "stream_entity_asof": by_event_time,
+    "stream_calibrated_readings": by_event_time,
+    "stream_trailing_statistics": by_event_time,
 }
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from sensorloom import workspace
-from sensorloom.sources.stored import AppendTable, BucketedTable, KeyedTable
+from sensorloom.sources.stored import AppendTable, BucketedTable, KeyedTable, TimeIndex
 from tests.compare import rows_of
 
 CHANGE = "k STRING, n INT, _deleted BOOLEAN"
@@ -62,6 +62,21 @@ def test_one_key_is_read_from_one_bucket(spark, tmp_path, capsys):
     assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
 
 
+def test_looking_back_opens_only_the_commits_that_can_reach_the_time(spark, tmp_path):
+    index = TimeIndex(AppendTable(spark, str(tmp_path), "id BIGINT"), "id")
+    loads = {"oldest": (0, 9), "ahead": (10, 29), "behind": (12, 14), "newest": (25, 30)}
+    for token, (first, last) in loads.items():
+        assert index.commit(spark.range(first, last + 1), token, newest=last)
+    assert not index.commit(spark.range(25, 31), "newest", newest=30)
+
+    recent = index.read_between(28, 30)
+    assert rows_of(recent) == [(28,), (28,), (29,), (29,), (30,)]
+    assert not any("-oldest/" in file for file in recent.inputFiles())
+    assert rows_of(index.read_between(28, 30, before="newest")) == [(28,), (29,)]
+    assert rows_of(index.read_between(9, 10)) == [(9,), (10,)]
+    assert index.read_between(31, 40).inputFiles() == []
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3), "test").inputFiles()
     assert files and all(workspace.shared_root(spark).split(":")[-1] in file for file in files)

@@ -102,6 +102,20 @@ def test_an_ordered_job_survives_being_lost_between_its_tables(
     assert rows_of(numbered, "reading_no", "log_offset") == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_a_trailing_span_reaches_back_over_several_batches(spark, topic):
+    for second, value in [(0, 9), (4, 1), (10, 2), (11, 3), (30, 4), (31, 5)]:
+        topic.add({"on_ms": second * 1000, "raw_value": str(value)})
+    session = isolated_session(spark, {platform.BATCH_BYTES_SETTING: "1"})
+    measured = tracking.stream_trailing_statistics(session, topic.data, topic.run, 10_000, 1)
+    assert rows_of(measured, "on_ms", "span_count", "span_avg", "span_max") == [
+        (0, 1, 9, 9),
+        (4000, 2, 5, 9),
+        (10_000, 3, 4, 9),
+        (11_000, 3, 2, 3),
+        (30_000, 1, 4, 4),
+    ]
+
+
 def test_the_interval_join_pairs_across_batches_and_releases_old_rows(spark, topic):
     def deliver(measured_at, alarms_at):
         topic.add(
