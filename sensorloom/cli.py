@@ -14,7 +14,6 @@ from sensorloom import catalog
 from sensorloom.plans.deployment import IncompatibleUpdate, deploy_files, find_job
 from sensorloom.plans.script import submit_script
 from sensorloom.session import build_session
-from sensorloom.sources.table import DeclarationError
 from sensorloom.streaming.job import Job, RunOptions, wait_for_all
 
 
@@ -25,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("sensorloom").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (DeclarationError, IncompatibleUpdate, FileNotFoundError) as refusal:
+    except (ValueError, IncompatibleUpdate, FileNotFoundError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import DAY_MS, HOUR_MS
 from sensorloom.operators.frames import with_trailing_statistics
 from sensorloom.operators.keyed import top_per_key
+from sensorloom.operators.rows import splittable
 from sensorloom.operators.series import Series, greatest, latest, total
 from sensorloom.session import defaults_applied
 from sensorloom.sources import platform
@@ -120,6 +121,8 @@ def stream_trailing_statistics(
     Both ends of the span count. The job keeps no other memory than its output: batches ascend in
     event time, and each reads back the rows of the span before it.
     """
+    if span_ms <= 0:
+        raise ValueError("the span must be positive")
     job = Job(spark, "trailing-statistics", run)
     statistics = "span_count BIGINT, span_avg DOUBLE, span_max DOUBLE"
     table = job.table("readings", f"{_IDENTITY}, on_ms BIGINT, dvalue DOUBLE, {statistics}")
@@ -130,7 +133,8 @@ def stream_trailing_statistics(
         if first is None:
             return
         earlier = index.read_between(first - span_ms, first, before=token)
-        rows = new.unionByName(earlier.select(*new.columns))
+        reporting = splittable(new.select("cid").distinct())
+        rows = new.unionByName(earlier.select(*new.columns).join(reporting, "cid", "left_semi"))
         measured = (
             with_trailing_statistics(rows, ["cid"], "on_ms", RECORD_ID, "dvalue", span_ms)
             .where(F.col("on_ms") >= first)

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,6 +33,7 @@ _SPARK_NAMES = {"parallelism.default": "spark.sql.shuffle.partitions"}
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 _LOG = logging.getLogger(__name__)
+_SQL_ERROR_LOG = PySparkLogger.getLogger("SQLQueryContextLogger")
 
 
 class StatementError(DeclarationError):
@@ -48,11 +50,22 @@ REFUSALS = (StatementError, AnalysisException, IllegalArgumentException)
 
 @contextmanager
 def blaming(statement: str) -> Iterator[None]:
-    """Report what Spark rejects within the block as a flaw of the given statement."""
+    """Report what Spark rejects within the block as a flaw of the given statement.
+
+    PySpark would also log it as an error, though a refused stream is often just run another way.
+    """
+    thread = threading.get_ident()
+
+    def from_elsewhere(record: logging.LogRecord) -> bool:
+        return record.thread != thread
+
+    _SQL_ERROR_LOG.addFilter(from_elsewhere)
     try:
         yield
     except AnalysisException as flaw:
         raise StatementError(statement, flaw) from flaw
+    finally:
+        _SQL_ERROR_LOG.removeFilter(from_elsewhere)
 
 
 class BoundStatements:
@@ -84,6 +97,7 @@ class BoundStatements:
         self._versions: dict[str, str] = {}
         self._streams: dict[str, DataFrame] = {}
         self._reads: dict[str, list[str]] = {}
+        self._row_wise: dict[str, bool] = {}
         self._lock = threading.RLock()
 
         for name, definition in statements.functions.items():
@@ -115,10 +129,12 @@ class BoundStatements:
 
     def is_row_wise(self, sink: Table) -> bool:
         """Tell whether a sink is streamed, and each of its rows comes from one record alone."""
-        with suppress(*REFUSALS):
-            rows = self.stream_for(sink)
-            return rows.isStreaming and shape.is_row_wise(rows)
-        return False
+        if sink.name not in self._row_wise:
+            self._row_wise[sink.name] = False
+            with suppress(*REFUSALS):
+                rows = self.stream_for(sink)
+                self._row_wise[sink.name] = rows.isStreaming and shape.is_row_wise(rows)
+        return self._row_wise[sink.name]
 
     def shares_scan(self, sink: Table) -> bool:
         """Tell whether a sink is fed from the shared query, which keeps no history of records."""

@@ -13,7 +13,7 @@ import zoneinfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.functions.documents import json_field
+from sensorloom.functions.documents import property_text, typed_members
 from sensorloom.functions.sql_function import literal
 from sensorloom.functions.times import HOUR_MS, local_time, period_start
 from sensorloom.operators.rows import computed_once, splittable
@@ -152,11 +152,13 @@ def json_field_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     components = platform.read(spark, data_dir, "components")
     kinds = components.groupBy("entity_id").agg(F.collect_set("kind").alias("kinds"))
     names = F.expr("explode(array_union(array('id', 'status'), coalesce(kinds, array())))")
+    updates = platform.read(spark, data_dir, "entity_updates", to_parse=True)
+    with_kinds = updates.join(splittable(kinds), "entity_id", "left")
+    value = property_text("try_element_at(members, field_name)")
     return (
-        platform.read(spark, data_dir, "entity_updates", to_parse=True)
-        .join(splittable(kinds), "entity_id", "left")
+        computed_once(with_kinds, "members", typed_members("doc"))
         .withColumn("field_name", names)
-        .select(*RECORD_ID, "field_name", json_field("doc", "field_name").alias("field_value"))
+        .select(*RECORD_ID, "field_name", value.alias("field_value"))
     )
 
 

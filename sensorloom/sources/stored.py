@@ -240,7 +240,7 @@ class KeyedTable(AppendTable):
 
 
 class TimeIndex:
-    """Lets a job look back into an append table at a cost that doesn't grow with the table's age.
+    """Lets a job look back into an append table without opening its older commits.
 
     ``time`` is SQL for a row's time as a whole number. All commits must go through the index, which
     notes the greatest time up to each. The notes ascend even if the rows don't, so a search from

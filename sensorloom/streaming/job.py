@@ -33,6 +33,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A cached batch is short-lived, and compressing it takes longer than reading it again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

@@ -42,3 +42,9 @@ def test_a_flawed_script_is_refused(tmp_path, capsys):
     script.write_text("INSERT INTO nowhere SELECT 1;")
     assert cli.main(["submit", str(script)]) == 1
     assert "nowhere isn't declared" in capsys.readouterr().err
+
+
+def test_an_unfit_parameter_is_refused(awkward_dir, capsys):
+    command = ["run", "stream_trailing_statistics", "--data", awkward_dir, "--set", "span_ms=0"]
+    assert cli.main(command) == 1
+    assert "the span must be positive" in capsys.readouterr().err

@@ -79,6 +79,7 @@ def test_a_busy_component_is_split_when_the_rules_cannot_be_broadcast(crowded, s
 
 def test_a_payload_is_parsed_once(spark, sample_dir):
     assert plan_of(ALL["metrics_table_scan"](spark, sample_dir)).count("from_json(") == 1
+    assert plan_of(ALL["json_field_lookup"](spark, sample_dir)).count("parseJson(") == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
