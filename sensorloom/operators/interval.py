@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import period_start
 
+# Which keys get blocks of time in a span join. The second bounds what it collects and broadcasts.
+_FEW_SPANS = 8
+_CROWDED_KEYS = 50_000
+
 
 @dataclass(frozen=True)
 class Interval:
@@ -51,16 +55,27 @@ def join_spans(
 ) -> DataFrame:
     """Join each point to the spans of its keys that hold it, from ``first`` through ``last``.
 
-    Times are whole numbers. The key is widened by a block of time, so a point meets only the spans
-    near it, however many its key has had. Blocks are as long as the average span, which puts a span
-    into at most three of them on average. ``spans`` is read twice, so it should be stored.
+    Times are whole numbers. Keys with many spans are widened by a block of time, so that a point
+    meets only the spans near it. A key's blocks are as long as its average span, which puts a span
+    into at most three of them on average. All other keys have one block. ``spans`` is read twice,
+    so it should be stored.
     """
     spans = spans.where(f"{first} <= {last}")
-    width = 1 + int(spans.selectExpr(f"nvl(avg({last} - {first}), 0)").first()[0])
-    blocks = F.sequence(period_start(first, width), period_start(last, width), F.lit(width))
-    return (
-        points.withColumn("_block", period_start(time, width))
-        .join(spans.withColumn("_block", F.explode(blocks)), [*keys, "_block"])
-        .where(f"{time} BETWEEN {first} AND {last}")
-        .drop("_block")
+    crowded = (
+        spans.groupBy(*keys)
+        .agg(F.count("*").alias("_spans"), F.expr(f"1 + floor(avg({last} - {first})) AS _width"))
+        .where(F.col("_spans") > _FEW_SPANS)
+        .orderBy(F.desc("_spans"))
+        .limit(_CROWDED_KEYS)
+        .drop("_spans")
     )
+    # Collecting fixes the widths, so both sides agree on them even if a task is retried.
+    widths = F.broadcast(spans.sparkSession.createDataFrame(crowded.toArrow(), crowded.schema))
+
+    def in_blocks(rows: DataFrame, start: str, end: str) -> DataFrame:
+        blocks = f"explode(sequence(nvl({start} DIV _width, 0), nvl({end} DIV _width, 0)))"
+        sized = rows.join(widths, list(keys), "left")
+        return sized.withColumn("_block", F.expr(blocks)).drop("_width")
+
+    near = in_blocks(points, time, time).join(in_blocks(spans, first, last), [*keys, "_block"])
+    return near.where(f"{time} BETWEEN {first} AND {last}").drop("_block")
