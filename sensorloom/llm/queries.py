@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.decontamination import decontaminate
 from sensorloom.llm.exact_dedup import exact_duplicates
+from sensorloom.llm.frames import stage
 from sensorloom.llm.line_templates import drop_template_lines
 from sensorloom.llm.mixing import Mixture, cycling_weights, plan_mix
+from sensorloom.llm.near_dedup import near_duplicates
+from sensorloom.llm.pseudo_likelihood import train_masked_model, with_pseudo_likelihood
 from sensorloom.llm.repeated_spans import remove_repeated_spans
 from sensorloom.llm.sharding import SlotMapStore, shard_documents
 from sensorloom.llm.tables import read
 from sensorloom.llm.text import or_empty, single_spaced
+from sensorloom.llm.toxicity import ToxicityModel, train_on_reviews, with_toxicity
+from sensorloom.llm.warc import read_archives, resolve_revisits, write_archives
 from sensorloom.workspace import new_folder
 
 MIXTURE = Mixture(cycling_weights([5, 2, 1]), budget=1.0, max_epochs=3.0)
 SHARDS = 40
+TOXIC_SCORE = 0.3
+
+
+def is_held_out() -> Column:
+    """Mark the fixed quarter of the documents that is kept for judging classifiers."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the texts and labels that are not held out."""
+    return train_on_reviews(documents.where(~is_held_out()), labels.where(~is_held_out()))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +58,18 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's masked pseudo-likelihood, under a network trained on the whole corpus."""
+    documents = read(spark, data_dir, "documents")
+    scored = with_pseudo_likelihood(documents, train_masked_model(documents))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: 0.8 of their five-word shingles align."""
+    return near_duplicates(read(spark, data_dir, "documents"))
+
+
 def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose templates recur across the corpus."""
     cleaned = drop_template_lines(read(spark, data_dir, "documents"))
@@ -68,6 +96,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether training has held it out."""
+    documents = read(spark, data_dir, "documents")
+    scored = with_toxicity(documents, toxicity_model(documents, read(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the document that stays for it."""
     return exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as segmented WARC archives, and report what reading them back finds."""
+    path = new_folder(spark, "archives")
+    write_archives(read(spark, data_dir, "pages"), path)
+    captures = resolve_revisits(stage(read_archives(spark, path).drop("payload"), "captures"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

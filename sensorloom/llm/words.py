@@ -32,6 +32,7 @@ class Alphabet:
 
 
 VERBATIM = Alphabet(_SPACES)
+CASELESS = Alphabet(_SPACES, fold_case=True)
 ALPHANUMERIC = Alphabet(_ASCII_SIGNS, fold_case=True)
 WORDS_AND_MARKS = Alphabet(_SPACES, marks=_ASCII_SIGNS, fold_case=True)
 
