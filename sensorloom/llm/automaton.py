@@ -14,7 +14,8 @@ class SuffixAutomaton:
     """Recognises all substrings of some items, which are sequences of integer symbols.
 
     Item ``i`` is matched wherever ``limits[i]`` or more consecutive symbols are a substring of it.
-    Memory is linear in the items' total length, and a scan takes constant amortised time per symbol.
+    Memory is linear in the items' total length, and a scan takes constant amortised time per
+    symbol.
     """
 
     def __init__(self, items: Sequence[Sequence[int]], limits: Sequence[int]):

@@ -44,9 +44,10 @@ class Limits:
 def decontaminate(documents: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Remove from ``text`` the spans that match benchmark ``items`` (item_id, text).
 
-    Words are runs of ASCII letters, ASCII digits and all other scripts, with A to Z lower-cased. Adds
-    n_words (before), n_removed, removed_spans (word positions, without their ends), longest_match
-    (in words; 0 unless something is removed) and item_ids (distinct, as sorted strings).
+    Words are runs of ASCII letters, ASCII digits and all other scripts, with A to Z lower-cased.
+    Adds n_words (before), n_removed, removed_spans (word positions, without their ends),
+    longest_match (in words; 0 unless something is removed) and item_ids (distinct, as sorted
+    strings).
 
     Null and empty texts stay as they are. Items without words match nothing. An item without an id
     is removed but not listed, and items that share an id are listed once. Each row is judged alone,

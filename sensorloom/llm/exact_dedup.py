@@ -1,8 +1,8 @@
 """Exact de-duplication, in native Spark.
 
 Texts are equal when they are identical after each run of white space has become one space; null
-counts as empty. Rows are grouped by a 128-bit hash, and bytes are then compared within each group of
-two or more, so a hash collision never merges two texts. Every aggregate combines rows before its
+counts as empty. Rows are grouped by a 128-bit hash, and bytes are then compared within each group
+of two or more, so a hash collision never merges two texts. Every aggregate combines rows before its
 shuffle, so a text that fills a third of the corpus travels once per input partition.
 """
 

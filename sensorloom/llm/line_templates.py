@@ -45,8 +45,8 @@ def drop_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree(
 
     Lines end at line feeds, and those that stay are unchanged. Blank lines always stay. A line of
     nothing but fields is its own template. Repeats within a document, and repeats of a whole row,
-    count as one document. Null and empty texts stay as they are and have no lines. A text that loses
-    all its lines becomes empty. An empty table gives an empty result.
+    count as one document. Null and empty texts stay as they are and have no lines. A text that
+    loses all its lines becomes empty. An empty table gives an empty result.
     """
     dropped = (
         template_lines(documents, tree)
@@ -124,8 +124,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Return line_id, template_id and template for each distinct line.
 
     A token's support is the number of lines in its leaf that have it at that place. A line's
-    backbone is the greatest support that the share ``similarity`` of its tokens reaches. Tokens with
-    at most half of that are variable.
+    backbone is the greatest support that the share ``similarity`` of its tokens reaches. Tokens
+    with at most half of that are variable.
     """
     distinct = stage(lines.groupBy("leaf", "line_id", "line").count(), "distinct-lines")
     tokens = _masked(F.split("line", " "))

@@ -41,9 +41,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Return, per input row: doc_id, class_id, class_size and kept.
 
-    ``class_id`` is the least id in the row's class, and null only if no row of it has an id. ``kept``
-    marks the row with that id, and its repeats; among several, the hash of the text decides. Null,
-    empty and blank texts are one class. An empty table gives an empty result.
+    ``class_id`` is the least id in the row's class, and null only if no row of it has an id.
+    ``kept`` marks the row with that id, and its repeats; among several, the hash of the text
+    decides. Null, empty and blank texts are one class. An empty table gives an empty result.
     """
     return _classes(documents, rule, tile_bytes).drop("row_key")
 
@@ -152,8 +152,8 @@ def _links(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
 def _families(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
     """Return node, size, group, anchor and tiles for the texts that may have a link among these.
 
-    Two texts that share ``needed`` shingles also share one once each has set aside its ``needed - 1``
-    most frequent. A text whose other shingles are all its own has no link.
+    Two texts that share ``needed`` shingles also share one once each has set aside its ``needed -
+    1`` most frequent. A text whose other shingles are all its own has no link.
     """
 
     def shingles_of(piece: pa.RecordBatch) -> Columns:

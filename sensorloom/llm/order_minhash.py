@@ -27,7 +27,8 @@ _TAKEN = ~np.uint64(0)
 class Shingles:
     """The shingles of some texts, in order. Text ``t`` has ``bounds[t]:bounds[t + 1]``, never none.
 
-    ``labelled`` also hashes how often the shingle stood in its text before, so that it is unique there.
+    ``labelled`` also hashes how often the shingle stood in its text before, so that it is unique
+    there.
     """
 
     plain: np.ndarray
@@ -46,14 +47,14 @@ class Shingles:
 class OrderMinHash:
     """What near duplicates are, and how candidates for them are found.
 
-    A text is its sequence of shingles of ``shingle_words`` words: runs between white space, with A to
-    Z lower-cased. A shorter text, even an empty one, is one shingle. The edit similarity of two texts
-    is the share of the longer one's shingles that their best alignment matches.
+    A text is its sequence of shingles of ``shingle_words`` words: runs between white space, with A
+    to Z lower-cased. A shorter text, even an empty one, is one shingle. The edit similarity of two
+    texts is the share of the longer one's shingles that their best alignment matches.
 
     Each of ``sketches`` sketches takes the ``sample`` least labelled shingles under its own
     permutation, in text order. Texts are linked if a sketch agrees and their similarity reaches
-    ``similarity``. Just at the default, a sketch agrees with a chance of (2/3)^3 or more, and so about
-    one pair in 70,000 is missed.
+    ``similarity``. Just at the default, a sketch agrees with a chance of (2/3)^3 or more, and so
+    about one pair in 70,000 is missed.
     """
 
     shingle_words: int = 5

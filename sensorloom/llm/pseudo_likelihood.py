@@ -52,7 +52,8 @@ class Training:
 class MaskedModel:
     """A network with its vocabulary. Tokens are words and runs of ASCII punctuation, lower-cased.
 
-    All rare tokens are one token to the network, whose probability they share by their corpus counts.
+    All rare tokens are one token to the network, whose probability they share by their corpus
+    counts.
     """
 
     def __init__(self, counts: np.ndarray, training: Training):
@@ -95,8 +96,8 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
 def with_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Add n_tokens, log_likelihood (natural) and pseudo_perplexity, low for predictable text.
 
-    A null, empty or blank text has no tokens, the log-likelihood 0 and a null perplexity. Each row is
-    scored alone and whole. An empty table gives an empty result.
+    A null, empty or blank text has no tokens, the log-likelihood 0 and a null perplexity. Each row
+    is scored alone and whole. An empty table gives an empty result.
     """
     scored = with_text_columns(documents, model.score, "n_tokens long, log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -73,12 +73,12 @@ def shard_documents(
 ) -> DataFrame:
     """Balance the stored map for these documents, and add size, virtual_slot, shard and position.
 
-    An edited map is stored as the next version. ``slots`` counts only for the first version. One task
-    sorts a slot, so choose enough of them that each holds a few gigabytes at most.
+    An edited map is stored as the next version. ``slots`` counts only for the first version. One
+    task sorts a slot, so choose enough of them that each holds a few gigabytes at most.
 
     ``position`` numbers a shard's rows from 0 without gaps, in a fixed shuffled order. A null text
-    has no bytes. Repeats of a row share a shard and get positions of their own. An empty table gives
-    an empty result and an even map.
+    has no bytes. Repeats of a row share a shard and get positions of their own. An empty table
+    gives an empty result and an even map.
     """
     earlier = store.latest()
     slots = len(earlier.owners) if earlier else slots

@@ -37,8 +37,8 @@ def link_tiles(texts: DataFrame, rule: OrderMinHash) -> DataFrame:
     """Merge the classes of linked texts, given as tile (a struct), role, root and text.
 
     A text's ``root`` names the class that it is known to be in, and texts of one class are never
-    compared. Returns a ``node`` for each class that is merged into another, and as its ``root`` that
-    of the merged class's first text by role and root.
+    compared. Returns a ``node`` for each class that is merged into another, and as its ``root``
+    that of the merged class's first text by role and root.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

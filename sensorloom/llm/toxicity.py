@@ -31,8 +31,8 @@ class Training:
     """The bounds and the schedule of a fit.
 
     At most ``max_examples`` distinct texts of each kind are sampled, by their hashes. Of their
-    features, at most ``max_features`` are used: those whose share of the toxic texts most exceeds that
-    of the unlabelled ones, by a likelihood ratio statistic of at least ``min_evidence``.
+    features, at most ``max_features`` are used: those whose share of the toxic texts most exceeds
+    that of the unlabelled ones, by a likelihood ratio statistic of at least ``min_evidence``.
     """
 
     max_examples: int = 20_000
@@ -78,7 +78,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of confirmed toxic rows, and of rows of which ``prior`` are toxic.
 
-    Copies of a text count once. Without rows of either kind, every text gets the prior as its score.
+    Copies of a text count once. Without rows of either kind, every text gets the prior as its
+    score.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
@@ -123,8 +124,8 @@ def fit_weights(
     """Minimise the non-negative risk under logistic loss with Adam.
 
     The risk on clean text is clipped at zero apart for the texts that the model flags and for the
-    others, so that an overfit among the first can't hide errors among the second. Feature weights are
-    penalised and never negative: no word is evidence that a text is harmless.
+    others, so that an overfit among the first can't hide errors among the second. Feature weights
+    are penalised and never negative: no word is evidence that a text is harmless.
     """
     weights = np.append(np.zeros(features + 1), _logit(prior))
     mean, square = np.zeros((2, len(weights)))

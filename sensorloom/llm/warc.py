@@ -1,7 +1,8 @@
 """Writing web pages as WARC archives, and reading archives with segmented records back.
 
 Files go through Spark's own writer and reader, so they may lie in any store that the cluster
-reaches, and a retried task leaves nothing behind. A file is read by one task and must fit its memory.
+reaches, and a retried task leaves nothing behind. A file is read by one task and must fit its
+memory.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ class Layout:
 def write_archives(pages: DataFrame, path: str, layout: Layout | None = None) -> None:
     """Write pages (page_id, url, html) into a new folder of ``.warc.gz`` files.
 
-    Each page is a chunked HTTP response whose payload is its html in UTF-8, or empty for null. A long
-    record goes on in continuation records, which may lie in the next file. Of equal payloads with at
-    least ``min_revisit_bytes``, that with the least page_id, null last, is a response, as are repeats of
-    that id; the others are revisits. White space and control characters in a url are percent-encoded.
-    Other columns are ignored, and an empty table gives an archive without records.
+    Each page is a chunked HTTP response whose payload is its html in UTF-8, or empty for null. A
+    long record goes on in continuation records, which may lie in the next file. Of equal payloads
+    with at least ``min_revisit_bytes``, that with the least page_id, null last, is a response, as
+    are repeats of that id; the others are revisits. White space and control characters in a url are
+    percent-encoded. Other columns are ignored, and an empty table gives an archive without records.
     """
     layout = layout or Layout()
     records = _map_rows(
@@ -100,8 +101,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
     Returns file, record_id, record_type, page_id, url, error, stated_digest, payload_bytes,
     payload_digest (SHA-256 in hex) and payload. Only segmented records are shuffled, and a segment
     that is stored twice counts once. A record with a missing or conflicting segment, a wrong total
-    length, broken framing or a wrong digest has an ``error`` and no payload. Nor has a revisit, until
-    `resolve_revisits` gives it one.
+    length, broken framing or a wrong digest has an ``error`` and no payload. Nor has a revisit,
+    until `resolve_revisits` gives it one.
     """
     parts = F.collect_set(F.struct("*")).alias("parts")
     segmented = segments.where("origin_id IS NOT NULL").groupBy("origin_id").agg(parts)
@@ -113,8 +114,9 @@ def reassemble(segments: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the response with its digest, and add refers_to.
 
-    That is the response's page_id, the least if there are several. A revisit without a response gets
-    an ``error``. The captures are read three times, so stage them, without ``payload`` if it isn't needed.
+    That is the response's page_id, the least if there are several. A revisit without a response
+    gets an ``error``. The captures are read three times, so stage them, without ``payload`` if it
+    isn't needed.
     """
     inherited = [name for name in captures.columns if name.startswith("payload")]
     first = F.min_by(F.struct("page_id", *inherited), F.struct(F.isnull("page_id"), "page_id"))
@@ -195,8 +197,8 @@ def _target(url: str | None) -> str:
 def _gzip_line(record: bytes) -> bytes:
     """Compress a record as a gzip member, but for a last zero byte that the text writer adds.
 
-    A member ends with its size, which ends in zero below 16 MiB. A larger one is followed by an empty
-    member.
+    A member ends with its size, which ends in zero below 16 MiB. A larger one is followed by an
+    empty member.
     """
     member = zlib.compress(record, level=1, wbits=31)
     return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
