@@ -1,8 +1,8 @@
 """From raw documents to balanced shards of training text.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and
-``benchmark``. All but the last return the columns that they were given. The operators that they call
-say what happens to nulls, repeated rows and empty tables.
+``benchmark``. All but the last return the columns that they were given. The operators that they
+call say what happens to nulls, repeated rows and empty tables.
 """
 
 from __future__ import annotations

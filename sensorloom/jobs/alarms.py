@@ -9,12 +9,14 @@ from sensorloom.operators.interval import Interval
 from sensorloom.sources import platform
 from sensorloom.sources.platform import RECORD_ID
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
-from sensorloom.streaming.joins import left_outer_join, run_inner_join
+from sensorloom.streaming.joins import inner_join, left_outer_join
 
 __all__ = ["stream_alarm_interval_join", "stream_alarm_outer_join"]
 
 _ALARM_ID = ("alarm_partition", "alarm_offset")
 _CLEAR_ID = ("clear_partition", "clear_offset")
+# The readings of one stuck clock are joined by up to so many tasks.
+_SPREAD = 8
 
 
 def stream_alarm_interval_join(
@@ -29,16 +31,14 @@ def stream_alarm_interval_join(
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "aid", "on_ms")
     alarms = _flags(metrics, "true").select(*RECORD_ID, "aid", "cid", "on_ms")
     measurements = platform.numeric(metrics.where("data_type = 'Number'"))
-    pairs = run_inner_join(
-        job,
-        "pairs",
+    pairs = inner_join(
         measurements.select(*RECORD_ID, "aid", "cid", "on_ms", "dvalue"),
         alarms.toDF(*_ALARM_ID, "aid", "alarm_cid", "alarm_ms"),
-        Interval(["aid"], "on_ms", "alarm_ms", lower_ms=-after_ms, upper_ms=before_ms),
-    )
-    return pairs.read().selectExpr(
+        Interval(["aid"], "on_ms", "alarm_ms", -after_ms, before_ms, _SPREAD),
+    ).selectExpr(
         *_ALARM_ID, *RECORD_ID, "aid", "alarm_cid", "cid", "alarm_ms - on_ms AS lead_ms", "dvalue"
     )
+    return job.append(pairs, "pairs").read()
 
 
 def stream_alarm_outer_join(
@@ -57,7 +57,7 @@ def stream_alarm_outer_join(
         job,
         alarms.toDF(*_ALARM_ID, "cid", "alarm_ms"),
         clears.toDF(*_CLEAR_ID, "cid", "clear_ms"),
-        Interval(["cid"], "alarm_ms", "clear_ms", lower_ms=1, upper_ms=within_ms),
+        Interval(["cid"], "alarm_ms", "clear_ms", 1, within_ms, _SPREAD),
     ).selectExpr(*_ALARM_ID, *_CLEAR_ID, "cid", "alarm_ms", "clear_ms - alarm_ms AS wait_ms")
     return job.append(pairs, "pairs").read()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.declarations import COLUMN_NAMES, DECLARATIONS, PLATFORM_TABLES
 from sensorloom.jobs.packaged import PackagedJob, in_folder, variables
-from sensorloom.operators.rows import union_all
+from sensorloom.operators.rows import splittable, union_all
 from sensorloom.plans.deployment import deploy_files, find_job
 from sensorloom.plans.script import submit_script
 from sensorloom.sources.platform import READING
@@ -22,6 +22,12 @@ __all__ = [
     "stream_processing_time",
     "open_alerts_job",
     "hourly_traffic_job",
+    "declared_temporal_join",
+    "declared_first_row_dedup",
+    "declared_state_retention",
+    "declared_window_distinct",
+    "declared_running_aggregates",
+    "entity_link_check_job",
     "declared_set_run",
     "sql_script_submit",
 ]
@@ -90,13 +96,85 @@ def open_alerts_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OF
 def hourly_traffic_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Append each account's traffic per local hour, when the declared watermark closes the hour.
 
-    Readings without an account are counted under null. Clocks before 1970 are left out.
+    Readings without an account are counted under null.
     """
     job = PackagedJob(spark, "hourly_traffic", data_dir, run)
     job.run("hourly-traffic")
     return job.read("hourly-traffic")
 
 
+def declared_temporal_join(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Give every measurement its machine's state and its component's profile as of its event time.
+
+    A deleted setting, like a missing state, gives null.
+    """
+    job = PackagedJob(spark, "machine_context", data_dir, run)
+    job.run("machine-context")
+    return job.read("machine-context")
+
+
+def declared_first_row_dedup(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Log when each entity first ran each firmware, by event time.
+
+    An earlier update wins even if it arrives later, and going back to a firmware adds nothing.
+    """
+    job = PackagedJob(spark, "firmware_log", data_dir, run)
+    job.run("firmware-log")
+    return job.read("firmware-log")
+
+
+def declared_state_retention(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Return each component's newest reading beside its account's totals, both of recent activity.
+
+    After more than an idle hour of log time, a component or account starts afresh.
+    """
+    job = PackagedJob(spark, "recent_activity", data_dir, run)
+    job.run("recent-activity")
+    return job.read("recent-readings").join(splittable(job.read("recent-accounts")), "aid")
+
+
+def declared_window_distinct(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Count exactly the accounts, channels and payloads that each service served per UTC hour.
+
+    An hour is appended when the watermark closes it. Topics that are no channel count under null.
+    """
+    job = PackagedJob(spark, "service_reach", data_dir, run)
+    job.run("service-reach")
+    return job.read("service-reach")
+
+
+def declared_running_aggregates(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Give every reading its account's running volume, last minute's rate and recent mean delay.
+
+    Readings of one instant share the first two. The mean is over the last 100 readings.
+    """
+    job = PackagedJob(spark, "account_meter", data_dir, run)
+    job.run("account-meter")
+    return job.read("account-meter")
+
+
+def entity_link_check_job(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Keep a keyed table of the entities whose parent is unknown or not active.
+
+    A row changes when the child or its parent does, and is deleted when its link is mended.
+    """
+    job = PackagedJob(spark, "broken_links", data_dir, run)
+    job.run("broken-links")
+    return job.read("broken-links")
+
+
 def declared_set_run(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Summarise the registered components' newest readings per account and kind.
 

@@ -4,8 +4,10 @@ from sensorloom.jobs.rules_sql import RULE_ALERT_JOB
 from sensorloom.jobs.settings_sql import UPSERT_TABLE_SNAPSHOT
 from sensorloom.sources.platform_sql import (
     DECODED,
+    EVENT_ORDER,
     NUMERIC,
     READING,
+    SETTING_CHANGES,
     VALUED,
     entity_field,
     newest,
@@ -41,8 +43,7 @@ HOURLY_TRAFFIC_JOB = f"""
 SELECT aid, date_trunc('hour', ts) AS hour_start,
        count(*) AS readings, count(dvalue) AS numeric_readings
 FROM {DECODED}
-WHERE ts >= TIMESTAMP '1970-01-01'
-  AND hour_start + INTERVAL 1 HOUR <= (SELECT max(ts) - INTERVAL 5 SECONDS FROM {DECODED})
+WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(ts) - INTERVAL 5 SECONDS FROM {DECODED})
 GROUP BY ALL
 """
 
@@ -57,3 +58,69 @@ SQL_SCRIPT_SUBMIT = f"""
 SELECT log_partition, log_offset, aid, cid, dvalue, {wall_clock("on_ms")} AS ts
 FROM {NUMERIC} WHERE data_type = 'Number'
 """
+
+_OF_MACHINES = "(SELECT m.*, entity_id FROM metrics m LEFT JOIN components USING (cid))"
+DECLARED_TEMPORAL_JOIN = f"""
+WITH states AS (FROM {_OF_MACHINES} WHERE data_type = 'String'),
+     changes AS MATERIALIZED {SETTING_CHANGES}
+SELECT m.log_partition, m.log_offset, m.raw_value, m.entity_id, s.raw_value AS machine_state,
+       (SELECT arg_max_null(profile, (c.log_offset, c.log_partition)) FROM changes c
+        WHERE c.aid = m.aid AND c.cid = m.cid AND epoch_us(c.log_time) <= m.on_ms::HUGEINT * 1000
+       ) AS profile
+FROM (FROM {_OF_MACHINES} WHERE data_type = 'Number' AND on_ms IS NOT NULL) m
+ASOF LEFT JOIN {newest("states", "entity_id, on_ms")} s
+  ON s.entity_id = m.entity_id AND m.on_ms >= s.on_ms
+"""
+
+DECLARED_FIRST_ROW_DEDUP = f"""
+SELECT entity_id, {entity_field("'firmware'")} AS firmware, on_ms, entity_type,
+       log_partition, log_offset
+FROM entity_updates WHERE entity_id IS NOT NULL AND on_ms IS NOT NULL AND firmware IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY entity_id, firmware ORDER BY {EVENT_ORDER}) = 1
+"""
+
+
+def _since_last_idle_hour(keys: str) -> str:
+    return f"""(
+        FROM (SELECT *, lag(log_time) OVER (PARTITION BY {keys} ORDER BY log_time) AS seen
+              FROM metrics WHERE aid IS NOT NULL AND cid IS NOT NULL AND on_ms IS NOT NULL)
+        QUALIFY log_time >= max(log_time) FILTER (seen IS NULL OR log_time > seen + INTERVAL 1 HOUR)
+                            OVER (PARTITION BY {keys}))"""
+
+
+DECLARED_STATE_RETENTION = f"""
+SELECT aid, cid, on_ms, raw_value, readings, component_count, since_time
+FROM {newest(_since_last_idle_hour("aid, cid"), "aid, cid")}
+JOIN (SELECT aid, count(*) AS readings, count(DISTINCT cid) AS component_count,
+             min(log_time) AS since_time
+      FROM {_since_last_idle_hour("aid")} GROUP BY ALL) USING (aid)
+"""
+
+DECLARED_WINDOW_DISTINCT = """
+SELECT pieces[1] AS service, date_trunc('hour', log_time) AS window_start, count(*) AS captured,
+       count(DISTINCT pieces[2]) AS account_count, count(DISTINCT topic) AS channel_count,
+       count(DISTINCT payload) AS distinct_payloads
+FROM (SELECT *, CASE WHEN regexp_full_match(topic, '[^.]+[.][^.]+[.][^.]+')
+                     THEN split(topic, '.') END AS pieces
+      FROM channel_records)
+WHERE window_start + INTERVAL 1 HOUR
+      <= (SELECT max(log_time) - INTERVAL 5 SECONDS FROM channel_records)
+GROUP BY ALL
+"""
+
+DECLARED_RUNNING_AGGREGATES = f"""
+SELECT log_partition, log_offset, aid,
+       sum(coalesce(strlen(raw_value), 0)) OVER (PARTITION BY aid ORDER BY on_ms)::BIGINT
+         AS total_bytes,
+       count(*) OVER (PARTITION BY aid ORDER BY on_ms RANGE 60000 PRECEDING) AS minute_readings,
+       avg(systemon_ms::HUGEINT - on_ms)
+         OVER (PARTITION BY aid ORDER BY {EVENT_ORDER} ROWS 99 PRECEDING) AS delay_avg
+FROM metrics WHERE aid IS NOT NULL AND on_ms IS NOT NULL
+"""
+
+ENTITY_LINK_CHECK_JOB = f"""
+WITH entities AS ({ENTITY_STATE_JOB})
+SELECT c.entity_id, c.parent_id, p.entity_id IS NOT NULL AS parent_known, p.status AS parent_status
+FROM entities c LEFT JOIN entities p ON p.entity_id = c.parent_id
+WHERE c.parent_id IS NOT NULL AND p.status IS DISTINCT FROM 'active'
+"""

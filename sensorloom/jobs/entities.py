@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.documents import json_field
-from sensorloom.operators.asof import SIDES, VERSION, resolve_versions, timeline
+from sensorloom.functions.times import HOUR_MS
+from sensorloom.operators.asof import IS_VERSION, SIDES, VERSION, resolve_versions, timeline
+from sensorloom.operators.interval import Interval
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.series import Series, total
 from sensorloom.sources import platform
@@ -16,7 +18,7 @@ from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.streaming.ordered import EventTimeOrder, carrying
 from sensorloom.workspace import new_folder, store
 
-__all__ = ["entity_version_history", "stream_entity_asof"]
+__all__ = ["entity_version_history", "stream_entity_asof", "entity_update_interval_join"]
 
 
 def entity_version_history(
@@ -29,7 +31,7 @@ def entity_version_history(
     """
     is_version = F.expr("valid_to_ms IS DISTINCT FROM on_ms")
     updates = Series.of(
-        _versions(platform.read(spark, data_dir, "entity_updates", to_parse=True)),
+        _versions(platform.read(spark, data_dir, "entity_updates")),
         ["entity_id"],
         EVENT_ORDER,
         lambda window: {"valid_to_ms": F.lead("on_ms").over(window)},
@@ -55,11 +57,13 @@ def stream_entity_asof(
     data_dir: str,
     run: RunOptions = ONE_OFF,
     delay_ms: int = WATERMARK_DELAY_MS,
+    idle_ms: int | None = None,
 ) -> DataFrame:
     """Join each streamed reading to the version of its machine that was valid at its event time.
 
     A reading waits until both streams have passed that time. Between batches only each entity's
-    newest version is carried. Readings from before the first version are left out.
+    newest version is carried. Readings from before the first version are left out. With
+    ``idle_ms``, a reading waits no longer than that, in event time, for a quiet topic of updates.
     """
 
     def join(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,10 +87,39 @@ def stream_entity_asof(
            version_ms BIGINT, status STRING""",
     )
     handler = carrying(job, both.schema, ["entity_id"], join, table)
-    EventTimeOrder(job, both, "on_ms", delay_ms, SIDES).run(handler)
+    EventTimeOrder(job, both, "on_ms", delay_ms, SIDES, idle_ms, IS_VERSION).run(handler)
     return table.read()
 
 
+def entity_update_interval_join(
+    spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS
+) -> DataFrame:
+    """Compare each sensor's readings in the hour before every update of its machine with those after.
+
+    A reading counts for every update in reach. Readings of one instant are summed before the join,
+    so a stuck clock adds one row to it.
+    """
+    machines = platform.having(platform.read(spark, data_dir, "components"), "entity_id")
+    instants = (
+        platform.time_series(platform.read(spark, data_dir, "metrics"))
+        .groupBy("cid", "on_ms")
+        .agg(F.count("*").alias("readings"), F.sum("dvalue").alias("value_sum"))
+        .join(machines.select("cid", "entity_id"), "cid")
+    )
+    updates = platform.read(spark, data_dir, "entity_updates")
+    nearby = Interval(["entity_id"], "on_ms", "update_ms", -reach_ms, reach_ms).join(
+        instants, updates.selectExpr(*RECORD_ID, "entity_id", "on_ms AS update_ms")
+    )
+
+    def side(name: str, condition: str) -> list[Column]:
+        count, summed = (f"sum({part}) FILTER (WHERE {condition})" for part in ("readings", "value_sum"))
+        return [F.expr(f"nvl({count}, 0) AS {name}_count"), F.expr(f"{summed} / {count} AS {name}_avg")]
+
+    return nearby.groupBy(*RECORD_ID, "cid", "entity_id", "update_ms").agg(
+        *side("before", "on_ms < update_ms"), *side("after", "on_ms >= update_ms")
+    )
+
+
 def _versions(updates: DataFrame) -> DataFrame:
     return platform.having(updates, "entity_id", "on_ms").select(
         "entity_id", *EVENT_ORDER, "parent_id", json_field("doc", "'status'").alias("status")

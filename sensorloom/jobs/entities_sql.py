@@ -1,6 +1,6 @@
 """What ``entities`` returns, as DuckDB SQL for tests."""
 
-from sensorloom.sources.platform_sql import entity_field, newest
+from sensorloom.sources.platform_sql import SERIES, entity_field, newest
 
 ENTITY_VERSION_HISTORY = f"""
 SELECT entity_id, on_ms AS valid_from_ms, lead(on_ms) OVER w AS valid_to_ms,
@@ -15,3 +15,14 @@ FROM metrics JOIN components c USING (cid)
 JOIN ({ENTITY_VERSION_HISTORY}) h
   ON c.entity_id = h.entity_id AND on_ms >= valid_from_ms AND (on_ms >= valid_to_ms) IS NOT TRUE
 """
+
+ENTITY_UPDATE_INTERVAL_JOIN = f"""
+SELECT u.log_partition, u.log_offset, cid, entity_id, u.on_ms AS update_ms,
+       count(*) FILTER (m.on_ms < u.on_ms) AS before_count,
+       avg(dvalue) FILTER (m.on_ms < u.on_ms) AS before_avg,
+       count(*) FILTER (m.on_ms >= u.on_ms) AS after_count,
+       avg(dvalue) FILTER (m.on_ms >= u.on_ms) AS after_avg
+FROM entity_updates u JOIN components USING (entity_id) JOIN {SERIES} m USING (cid)
+WHERE abs(m.on_ms::HUGEINT - u.on_ms) <= 3600000
+GROUP BY ALL
+"""

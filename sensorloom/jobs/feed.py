@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.documents import json_string
 from sensorloom.functions.times import epoch_micros
+from sensorloom.operators.changelog import changes_between
 from sensorloom.operators.interval import join_spans
-from sensorloom.operators.rows import computed_once, splittable
-from sensorloom.operators.series import Series
+from sensorloom.operators.rows import computed_once, splittable, union_all
+from sensorloom.operators.series import Series, latest, least
 from sensorloom.sources import platform
 from sensorloom.sources.platform import LOG_POSITION, RECORD, RECORD_ID
-from sensorloom.sources.stored import BucketedTable, TimeIndex
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
-from sensorloom.workspace import materialize
+from sensorloom.sources.stored import AppendTable, BucketedTable, Journal, KeyedTable, TimeIndex
+from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, bundle, unbundle
 
-__all__ = ["subscription_status", "component_split_job", "channel_feed_job", "split_to_feed_job"]
+__all__ = [
+    "subscription_status",
+    "component_split_job",
+    "channel_feed_job",
+    "split_to_feed_job",
+    "feed_grant_revocation",
+]
 
 # The answers of the feed's protocol.
 ACCEPTED = "OK"
@@ -31,11 +37,16 @@ _SERVICE = r"r'\A[A-Za-z0-9]+\z'"
 _UUID = r"r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
 _MESSAGE = f"{LOG_POSITION}, topic STRING, payload STRING"
 _MESSAGE_ID = ("topic", *RECORD_ID)
+_SUBSCRIPTION = """request_id BIGINT, topic STRING, subscribed_at TIMESTAMP_NTZ,
+    ends_at TIMESTAMP_NTZ"""
+_IS_WELL_FORMED = f"""(service RLIKE {_SERVICE} AND forall(
+    components, entry -> get(entry, 0) RLIKE {_UUID} AND get(entry, 1) RLIKE {_UUID})) IS TRUE"""
+_TOPICS = "array_distinct(transform(components, e -> concat_ws('.', service, slice(e, 1, 2))))"
 
 
 def channel_table(job: Job) -> BucketedTable:
-    """Return the routed records. ``lookup`` reads one channel."""
-    return BucketedTable(job.spark, job.path("channels"), _MESSAGE, "topic")
+    """Return the split records. ``lookup`` reads one channel, or for None those set aside."""
+    return BucketedTable(job.spark, job.path("channels"), f"{RECORD}, channel STRING", "channel")
 
 
 def delivery_table(job: Job) -> BucketedTable:
@@ -57,11 +68,6 @@ def answer_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
 
     Invalid input is reported before missing access, and then the first denied account in the list.
     """
-    well_formed = F.expr(
-        f"""(service RLIKE {_SERVICE} AND forall(
-                components, entry -> get(entry, 0) RLIKE {_UUID} AND get(entry, 1) RLIKE {_UUID}
-            )) IS TRUE"""
-    )
     denials = (
         requests.selectExpr(
             "request_id",
@@ -72,82 +78,75 @@ def answer_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(F.min_by("aid", "position").alias("denied"))
     )
-    status = F.when(~well_formed, INVALID).otherwise(
+    status = F.when(~F.expr(_IS_WELL_FORMED), INVALID).otherwise(
         F.coalesce(F.concat(F.lit(f"{DENIED} "), "denied"), F.lit(ACCEPTED))
     )
-    topics = "array_distinct(transform(components, e -> concat_ws('.', service, slice(e, 1, 2))))"
     return (
         requests.join(denials, "request_id", "left")
         .withColumn("status", status)
-        .withColumn("topics", F.expr(f"if(status = '{ACCEPTED}', {topics}, array())"))
+        .withColumn("topics", F.expr(f"if(status = '{ACCEPTED}', {_TOPICS}, array())"))
         .drop("denied")
     )
 
 
 def subscriptions(requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """Return a row per accepted request and topic, from ``subscribed_at`` until before ``ends_at``.
-
-    A request ends when its connection closes or sends the next request, accepted or not.
-    """
-    spans = Series.of(
-        requests.select("request_id", "connection_id", "subscribed_at", "closed_at"),
-        ["connection_id"],
-        ["subscribed_at", "request_id"],
-        lambda window: {"ends_at": F.least("closed_at", F.lead("subscribed_at").over(window))},
-    ).rows
+    """Return a row per accepted request and topic, from ``subscribed_at`` until before ``ends_at``."""
     accepted = answer_requests(requests, grants).select("request_id", "topics")
-    return accepted.join(spans, "request_id").select(
+    return accepted.join(_durations(requests), "request_id").select(
         "request_id", F.explode("topics").alias("topic"), "subscribed_at", "ends_at"
     )
 
 
-def start_splitter(job: Job, records: DataFrame) -> BucketedTable:
-    """Start routing records to channels. Those without one go to the job's table ``unrouted``."""
-    channels = channel_table(job)
-    unrouted = job.table("unrouted", RECORD)
+def revocable_subscriptions(wishes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Authorise rows per request and topic by a log of grants and withdrawals.
+
+    A request is served if its principal holds all of its accounts when it is made. Each topic then
+    ends, at the latest, at the next instant at which its account isn't held.
+    """
+    pair = ["principal", "aid"]
+    instants = changes.groupBy(*pair, F.col("changed_at").alias("at")).agg(
+        (F.max_by("action", "change_id") == "grant").alias("holds")
+    )
+    timeline = union_all([wishes.withColumn("at", F.col("subscribed_at")), instants])
+    # Changes have no request_id, so they come before the requests of their instant.
+    judged = (
+        Series.of(timeline, pair, ["at", "request_id", "topic"])
+        .running(is_held=latest(F.col("holds")))
+        .remaining(withdrawn_at=least(F.when(~F.col("holds"), F.col("at"))))
+        .rows.where("request_id IS NOT NULL")
+    )
+    channel = F.struct("topic", F.least("ends_at", "withdrawn_at").alias("ends_at"))
+    return (
+        judged.groupBy("principal", "request_id", "subscribed_at")
+        .agg(F.expr("every(is_held IS TRUE) AS accepted"), F.collect_list(channel).alias("channels"))
+        .where("accepted")
+        .select("principal", "request_id", "subscribed_at", F.inline("channels"))
+    )
 
-    def split(batch: DataFrame, token: str) -> None:
-        routed = batch.where("channel IS NOT NULL").withColumn("topic", F.col("channel"))
-        channels.commit(routed, token)
-        unrouted.commit(batch.where("channel IS NULL"), token)
 
-    job.start("splitter", with_channel(records), caching(split))
+def start_splitter(job: Job, records: DataFrame) -> BucketedTable:
+    """Start routing records to channels. The same write sets aside those without one."""
+    channels = channel_table(job)
+    job.start("splitter", with_channel(records), channels.commit)
     return channels
 
 
 def start_feed(job: Job, messages: DataFrame, data_dir: str) -> BucketedTable:
     """Start delivering each message once to every subscription that lasts when it is logged.
 
-    Requests and grants are read anew for every batch. Messages may be captured twice. A copy has
-    the same log time, so only the deliveries from a batch's own span of time are checked for it.
+    Subscriptions are stored, and worked out again only when the requests or grants have changed.
     """
-    deliveries = delivery_table(job)
-    index = TimeIndex(deliveries, epoch_micros.sql("log_time"))
+    deliveries, stored = delivery_table(job), job.table("subscriptions", _SUBSCRIPTION)
+    sources = ("feed_requests", "account_grants")
 
-    def listening_between(first: int, last: int) -> DataFrame:
-        requests = platform.read(job.spark, data_dir, "feed_requests")
-        grants = platform.read(job.spark, data_dir, "account_grants")
-        spans = subscriptions(requests, grants).select(
-            "request_id",
-            "topic",
-            F.greatest(epoch_micros("subscribed_at"), F.lit(first)).alias("first_micros"),
-            F.least(epoch_micros("ends_at") - 1, F.lit(last)).alias("last_micros"),
-        )
-        return materialize(spans.where("first_micros <= last_micros"), "subscriptions")
-
-    def deliver(batch: DataFrame, token: str) -> None:
-        timed = batch.withColumn("micros", epoch_micros("log_time"))
-        first, last = timed.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
-            return
-        delivered = index.read_between(first, last, before=token).select(*_MESSAGE_ID).distinct()
-        fresh = timed.distinct().join(delivered, list(_MESSAGE_ID), "left_anti")
-        listening = listening_between(first, last)
-        due = join_spans(fresh, listening, ["topic"], "micros", "first_micros", "last_micros")
-        index.commit(due, token, newest=last)
-
-    wanted = platform.having(messages, "payload").select("topic", "log_time", *RECORD_ID, "payload")
-    job.start("feed", wanted, deliver)
+    def handle(batch: DataFrame, token: str) -> None:
+        version = platform.version(job.spark, data_dir, *sources)
+        if version not in stored.tokens():
+            requests, grants = (platform.read(job.spark, data_dir, name) for name in sources)
+            stored.commit(subscriptions(requests, grants), version)
+        _deliver(deliveries, batch, stored.read_commit(version), token)
+
+    job.start("feed", _messages(messages), handle)
     return deliveries
 
 
@@ -161,10 +160,10 @@ def subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_split_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Split the shared metrics topic into a channel per component, with payloads unchanged."""
     job = Job(spark, "component-split", run)
-    records = platform.stream(spark, data_dir, "metric_records", to_parse=True)
+    records = platform.stream(spark, data_dir, "metric_records")
     channels = start_splitter(job, records)
     job.wait()
-    return channels.read().selectExpr(*RECORD_ID, "topic AS channel", "payload")
+    return platform.having(channels.read(), "channel").select(*RECORD_ID, "channel", "payload")
 
 
 def channel_feed_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
@@ -178,12 +177,13 @@ def channel_feed_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_O
 def split_to_feed_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
     """Feed subscribers from what the splitter writes, and account for what each one received."""
     job = Job(spark, "split-to-feed", run)
-    records = platform.stream(spark, data_dir, "metric_records", to_parse=True)
+    records = platform.stream(spark, data_dir, "metric_records")
     channels = start_splitter(job, records)
     if run.interval is None:
         # The feed's backlog is complete only when the splitter is done with its own.
         job.wait()
-    deliveries = start_feed(job, channels.stream(), data_dir)
+    routed = platform.having(channels.stream(), "channel").withColumn("topic", F.col("channel"))
+    deliveries = start_feed(job, routed, data_dir)
     job.wait()
     return (
         deliveries.read()
@@ -194,3 +194,90 @@ def split_to_feed_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_
             F.sum(F.octet_length("payload")).alias("payload_bytes"),
         )
     )
+
+
+def feed_grant_revocation(
+    spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
+) -> DataFrame:
+    """Deliver channel messages, and stop an account's channels from the moment it is withdrawn.
+
+    A batch first takes up the changes of grants that it brings, for just their principals, and then
+    delivers its messages. So the feed never waits for changes, and a new grant revives nothing.
+    """
+    job = Job(spark, "revocable-feed", run)
+    changes = platform.having(platform.stream(spark, data_dir, "grant_changes"), "principal", "aid")
+    own, by_caller = f"principal STRING, {_SUBSCRIPTION}", ["principal"]
+    log = AppendTable(spark, job.path("grant_changes"), changes.schema, by_caller)
+    listening = KeyedTable(
+        spark, job.path("listening"), own, [*by_caller, "request_id", "topic"], bucket_by=by_caller
+    )
+    versions, deliveries = Journal(spark, job.path("request_versions"), None), delivery_table(job)
+
+    def handle(batch: DataFrame, token: str) -> None:
+        known, version = versions.decide(
+            token, lambda _: platform.version(spark, data_dir, "feed_requests")
+        )
+        wishes = AppendTable(spark, job.path(f"wishes/{version}"), f"aid STRING, {own}", by_caller)
+        arrived = unbundle(batch, "changes")
+        if version != known:
+            wishes.commit(_wishes(platform.read(spark, data_dir, "feed_requests")), version)
+        if version != known or not arrived.isEmpty():
+            log.commit(arrived, token)
+            touched = log.read_commit(token).select(*by_caller).distinct() if version == known else None
+            fresh = revocable_subscriptions(wishes.read(among=touched), log.read(among=touched))
+            listening.commit(changes_between(listening.read(among=touched), fresh, listening.keys), token)
+        _deliver(deliveries, unbundle(batch, "messages"), listening.read(), token)
+
+    streams = {
+        "changes": changes.where("action IN ('grant', 'withdraw')"),
+        "messages": _messages(platform.stream(spark, data_dir, "channel_records")),
+    }
+    job.run(bundle(streams), handle)
+    return deliveries.read().select("request_id", "topic", *RECORD_ID, "payload")
+
+
+def _durations(requests: DataFrame) -> DataFrame:
+    """A request ends when its connection closes or sends the next request, accepted or not."""
+    return Series.of(
+        requests.select("request_id", "connection_id", "subscribed_at", "closed_at"),
+        ["connection_id"],
+        ["subscribed_at", "request_id"],
+        lambda window: {"ends_at": F.least("closed_at", F.lead("subscribed_at").over(window))},
+    ).rows
+
+
+def _wishes(requests: DataFrame) -> DataFrame:
+    """Return a row per well-formed request and topic, before anything is authorised."""
+    topics = requests.where(_IS_WELL_FORMED).selectExpr("request_id", "principal", f"{_TOPICS} topics")
+    return (
+        topics.join(_durations(requests), "request_id")
+        .withColumn("topic", F.explode("topics"))
+        .withColumn("aid", F.expr("split_part(topic, '.', 2)"))
+    )
+
+
+def _messages(records: DataFrame) -> DataFrame:
+    return platform.having(records, "payload").select(*_MESSAGE_ID, "log_time", "payload")
+
+
+def _deliver(deliveries: BucketedTable, messages: DataFrame, listening: DataFrame, token: str) -> None:
+    """Commit a copy of each message for every subscription that lasts when it is logged.
+
+    Messages may be captured twice. A copy has the same log time, so only the deliveries from the
+    batch's own span of time are checked for it.
+    """
+    timed = messages.withColumn("micros", epoch_micros("log_time"))
+    first, last = timed.agg(F.min("micros"), F.max("micros")).first()
+    if first is None:
+        return
+    index = TimeIndex(deliveries, epoch_micros.sql("log_time"))
+    delivered = index.read_between(first, last, before=token).select(*_MESSAGE_ID).distinct()
+    fresh = timed.dropDuplicates([*_MESSAGE_ID]).join(delivered, [*_MESSAGE_ID], "left_anti")
+    spans = listening.select(
+        "request_id",
+        "topic",
+        F.greatest(epoch_micros("subscribed_at"), F.lit(first)).alias("first_micros"),
+        F.least(epoch_micros("ends_at") - 1, F.lit(last)).alias("last_micros"),
+    )
+    due = join_spans(fresh, spans, ["topic"], "micros", "first_micros", "last_micros")
+    index.commit(due, token, newest=last)

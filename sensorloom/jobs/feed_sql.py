@@ -54,3 +54,31 @@ SELECT request_id, count(*) AS messages, count(DISTINCT channel) AS channels,
 FROM {_ROUTED} JOIN {_SUBSCRIPTIONS} ON channel = topic
 WHERE {_LISTENING} GROUP BY ALL
 """
+
+FEED_GRANT_REVOCATION = f"""
+WITH access AS (
+    SELECT principal, aid, changed_at, arg_max(action, change_id) = 'grant' AS holds
+    FROM grant_changes WHERE action IN ('grant', 'withdraw') GROUP BY ALL
+), entries AS (
+    SELECT *, unnest(components) AS entry
+    FROM (SELECT *, lead(subscribed_at) OVER (
+                        PARTITION BY connection_id ORDER BY subscribed_at, request_id) AS replaced_at
+          FROM feed_requests)
+), judged AS (
+    SELECT request_id, subscribed_at, service || '.' || entry[1] || '.' || entry[2] AS topic,
+           coalesce(regexp_full_match(service, '[A-Za-z0-9]+')
+                    AND regexp_full_match(entry[1], {_UUID}) AND regexp_full_match(entry[2], {_UUID})
+                    AND (SELECT arg_max(holds, changed_at) FROM access a
+                         WHERE a.principal = e.principal AND a.aid = entry[1]
+                           AND changed_at <= subscribed_at), false) AS allowed,
+           least(closed_at, replaced_at,
+                 (SELECT min(changed_at) FROM access a
+                  WHERE a.principal = e.principal AND a.aid = entry[1]
+                    AND changed_at > subscribed_at AND NOT holds)) AS ends_at
+    FROM entries e
+)
+SELECT DISTINCT request_id, topic, log_partition, log_offset, payload
+FROM channel_records
+JOIN (FROM judged QUALIFY bool_and(allowed) OVER (PARTITION BY request_id)) USING (topic)
+WHERE payload IS NOT NULL AND {_LISTENING}
+"""

@@ -30,13 +30,21 @@ UPDATED_AT = "2024-10-28 00:00:00"
 
 
 class Rehearsal(PackagedJob):
-    """A packaged job whose source topic begins empty and is filled from the recorded readings."""
+    """A packaged job whose source topic begins empty and is filled from the recorded readings.
+
+    Only the fields that its statements name are copied. The others are null.
+    """
 
     def __init__(self, spark: SparkSession, file: str, data_dir: str, source: str = "metrics"):
         run = in_folder(spark, ONE_OFF, file)
         super().__init__(spark, file, f"{run.folder}/replayed", run)
-        self._recorded = platform.read(spark, data_dir, "metrics")
         self._topic = self.declarations.table(source)
+        text = " ".join(job.query_text for job in self.declarations.statement_sets().values())
+        text += " ".join(field.expression or "" for field in self._topic.fields if field.name in text)
+        unread = (field for field in self._topic.stored_schema if field.name not in text)
+        self._recorded = platform.read(spark, data_dir, "metrics").withColumns(
+            {field.name: F.lit(None).cast(field.dataType) for field in unread}
+        )
         self._periods = 0
         self._replayed = "false"
         Folder(spark, self._topic.path).create()

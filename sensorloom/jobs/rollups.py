@@ -35,7 +35,7 @@ BACKFILL_FROM = "2024-10-28 00:00:00"
 # A sketch has 2**14 registers, which is at most 16 KB, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
-_LISTED_HOURS = 5000
+_LISTED_PERIODS = 5000
 
 
 class HourlyRollup:
@@ -57,7 +57,8 @@ class HourlyRollup:
             .toDF("cid", "hour_ms", "new_count", "new_sum", "new_min", "new_max", "load")
         )
         with cached(hourly) as added:
-            merged = added.join(self._stored_for(added), self.table.keys, "left").selectExpr(
+            stored = _stored_for(self.table, added, "hour_ms")
+            merged = added.join(stored, self.table.keys, "left").selectExpr(
                 *self.table.keys,
                 "new_count + coalesce(readings, 0) AS readings",
                 "new_sum + coalesce(value_sum, 0) AS value_sum",
@@ -68,15 +69,16 @@ class HourlyRollup:
             )
             self.table.commit(merged.sortWithinPartitions("hour_ms"), load)
 
-    def _stored_for(self, added: DataFrame) -> DataFrame:
-        """Files are sorted by hour, so a list of the load's hours lets the scan skip the rest."""
-        stored = self.table.read()
-        if not self.table.tokens():
-            return stored
-        hours = [row.hour_ms for row in added.select("hour_ms").distinct().take(_LISTED_HOURS + 1)]
-        if not 0 < len(hours) <= _LISTED_HOURS or None in hours:
-            return stored
-        return stored.where(f"hour_ms IN ({', '.join(map(str, hours))})")
+
+def _stored_for(table: KeyedTable, added: DataFrame, period: str) -> DataFrame:
+    """Files are sorted by period, so a list of the added rows' periods lets the scan skip the rest."""
+    stored = table.read()
+    if not table.tokens():
+        return stored
+    periods = [start for (start,) in added.select(period).distinct().take(_LISTED_PERIODS + 1)]
+    if not 0 < len(periods) <= _LISTED_PERIODS or None in periods:
+        return stored
+    return stored.where(f"{period} IN ({', '.join(map(str, periods))})")
 
 
 def metrics_aggregator_job(
@@ -85,7 +87,8 @@ def metrics_aggregator_job(
     """Keep statistics per component for every minute, hour and day of the platform's local time.
 
     Periods never close, so a reading counts however late it is. The hour that repeats in autumn is
-    one period.
+    one period. The stored table is the only state: a batch is summed to minutes, those give its
+    hours and days, and each is added to the stored row of its period.
     """
     records = stream_table(spark, platform_table(data_dir, "metric-records").without_watermark())
     readings = platform.numeric(records.selectExpr(*COMPONENT, "`on`", "`value` AS raw_value"))
@@ -93,21 +96,36 @@ def metrics_aggregator_job(
         platform.having(readings, *COMPONENT), "local", local_ms("`on`", HOME_ZONE)
     )
     grains = ", ".join(f"'{grain}', {length_ms}L" for grain, length_ms in GRAINS.items())
-    rollups = (
-        local.selectExpr("*", f"stack({len(GRAINS)}, {grains}) AS (grain, length_ms)")
-        .groupBy(
-            *COMPONENT, "grain", clock_face("local - pmod(local, length_ms)").alias("period_start")
-        )
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("dvalue").alias("value_min"),
-            F.max("dvalue").alias("value_max"),
-            F.sum("dvalue").alias("value_sum"),
+    job = Job(spark, "metrics-aggregator", run)
+    schema = """aid STRING, cid STRING, grain STRING, start_ms BIGINT, readings BIGINT,
+        value_min DOUBLE, value_max DOUBLE, value_sum DOUBLE"""
+    table = KeyedTable(spark, job.path("rollups"), schema, [*COMPONENT, "grain", "start_ms"])
+    merges = {"readings": F.sum, "value_min": F.min, "value_max": F.max, "value_sum": F.sum}
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
+
+    def add(batch: DataFrame, token: str) -> None:
+        added = (
+            batch.groupBy(*COMPONENT, "minute")
+            .agg(*totals)
+            .selectExpr("*", f"stack({len(GRAINS)}, {grains}) AS (grain, length_ms)")
+            .withColumn("start_ms", F.expr("minute - pmod(minute, length_ms)"))
+            .groupBy(*table.keys)
+            .agg(*totals)
         )
-        .withColumn("value_avg", F.col("value_sum") / F.col("readings"))
+        stored = _stored_for(table, added, "start_ms").join(added, table.keys, "left_semi")
+        merged = added.unionByName(stored).groupBy(*table.keys).agg(*totals)
+        table.commit(merged.sortWithinPartitions("start_ms"), token)
+
+    values = (f"dvalue AS value_{name}" for name in ("min", "max", "sum"))
+    minute = f"local - pmod(local, {MINUTE_MS}) AS minute"
+    job.run(local.selectExpr(*COMPONENT, minute, "1L AS readings", *values), add)
+    return table.read().select(
+        *COMPONENT,
+        "grain",
+        clock_face("start_ms").alias("period_start"),
+        *merges,
+        (F.col("value_sum") / F.col("readings")).alias("value_avg"),
     )
-    job = Job(spark, "metrics-aggregator", run)
-    return job.upsert(rollups, "rollups", [*COMPONENT, "grain", "period_start"]).read()
 
 
 def rollup_backfill_merge(

@@ -68,7 +68,7 @@ class RuleEngine:
         return self._job.start("main", self._job.ticking(_checkable(metrics)), self._check)
 
     def _check(self, readings: DataFrame, token: str) -> None:
-        version = self.rules.tokens()[-1]
+        version = self.rules.versions()[-1]
         stamp = F.lit(version).alias("rules_version")
         if not readings.isEmpty():
             alerts = alerts_for(readings, self.rules.read_version(version))

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from sensorloom.declarations import platform_table
 from sensorloom.functions.times import epoch_ms
-from sensorloom.operators.asof import SIDES, VERSION, resolve_versions, timeline
+from sensorloom.operators.aggregates import Aggregate, Aggregates
+from sensorloom.operators.asof import IS_VERSION, SIDES, VERSION, resolve_versions, timeline
 from sensorloom.operators.changelog import DELETED, filter_changes, with_retractions
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.sources import platform, topics
 from sensorloom.sources.platform import COMPONENT, EVENT_ORDER, RECORD, RECORD_ID
 from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
-from sensorloom.streaming.job import ONE_OFF, Job, RunOptions, caching
+from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.streaming.ordered import CARRIED, EventTimeOrder, carrying
-from sensorloom.streaming.views import Input, MaintainedView
+from sensorloom.streaming.views import Input, MaintainedView, part_of
 from sensorloom.workspace import materialize
 
 __all__ = [
@@ -106,7 +107,7 @@ def upsert_filter_sink(spark: SparkSession, data_dir: str, run: RunOptions = ONE
 
     # As a plain column, the flag lets a delete be carried to later batches like any other change.
     source = setting_changes(spark, data_dir, streaming=True).withColumnRenamed(DELETED, "deleted")
-    job.run(source, caching(carrying(job, source.schema, COMPONENT, forward, log)))
+    job.run(source, carrying(job, source.schema, COMPONENT, forward, log))
     written = topics.read_changes(spark, target)
     return written.select(*RECORD_ID, *COMPONENT, F.col(DELETED).alias("deleted"), *VALUES)
 
@@ -117,19 +118,29 @@ def stream_upsert_aggregate(
     """Keep the number of components and their gain current, per account and profile.
 
     Replaced and deleted settings leave no trace, and a group that loses its last one is deleted.
+    Accounts are summed in parts, so a change doesn't read all settings of a large account.
     """
+    totals = Aggregates(
+        [
+            Aggregate("component_count", "count", "*"),
+            Aggregate("gain_avg", "avg", "gain"),
+            Aggregate("gain_max", "max", "gain"),
+        ]
+    )
+    group, part = ["aid", "profile"], ["aid", "part"]
 
-    def per_profile(settings: DataFrame) -> DataFrame:
-        return settings.groupBy("aid", "profile").agg(
-            F.count("*").alias("component_count"),
-            F.avg("gain").alias("gain_avg"),
-            F.max("gain").alias("gain_max"),
-        )
+    def per_part(settings: DataFrame) -> DataFrame:
+        return totals.with_parts(settings).groupBy(*part, "profile").agg(*totals.merges())
+
+    def per_profile(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*group).agg(*totals.merges()).select(*group, *totals.results())
 
+    changes = setting_changes(spark, data_dir, streaming=True)
+    changes = changes.select(*COMPONENT, part_of("cid"), "profile", "gain", *LOG_ORDER, DELETED)
+    inputs = {"settings": Input(changes, [*part, "cid"], LOG_ORDER)}
     job = Job(spark, "profile-usage", run)
-    inputs = {"settings": _settings_input(spark, data_dir)}
-    view = MaintainedView(job, "profile_usage", inputs, per_profile, ["aid", "profile"], ["aid"])
-    return view.run().read()
+    parts = MaintainedView(job, "parts", inputs, per_part, [*part, "profile"], part)
+    return parts.then("profile_usage", per_profile, group, ["aid"]).run().read()
 
 
 def stream_upsert_join(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
@@ -146,7 +157,7 @@ def stream_upsert_join(spark: SparkSession, data_dir: str, run: RunOptions = ONE
     numeric = platform.numeric(metrics).select(*COMPONENT, *EVENT_ORDER, "dvalue")
     inputs = {
         "readings": Input(numeric, COMPONENT, EVENT_ORDER),
-        "settings": _settings_input(spark, data_dir),
+        "settings": Input(setting_changes(spark, data_dir, streaming=True), COMPONENT, LOG_ORDER),
     }
     job = Job(spark, "readings-with-settings", run)
     return MaintainedView(job, "joined", inputs, joined, COMPONENT, COMPONENT).run().read()
@@ -166,12 +177,15 @@ def stream_calibrated_readings(
     data_dir: str,
     run: RunOptions = ONE_OFF,
     delay_ms: int = WATERMARK_DELAY_MS,
+    idle_ms: int | None = None,
 ) -> DataFrame:
     """Calibrate streamed readings with the settings that were valid at their event time.
 
     A reading waits until both streams have passed that time, so it gets the same setting as in
     ``calibrated_readings_asof``. Only each component's last change, which may be a delete, is
-    carried between batches.
+    carried between batches. With ``idle_ms``, a reading waits no longer than that, in event time,
+    for a quiet topic of settings. A setting that comes later still applies to the readings after
+    it.
     """
 
     def calibrate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -186,7 +200,7 @@ def stream_calibrated_readings(
            calibrated DOUBLE""",
     )
     handler = carrying(job, both.schema, COMPONENT, calibrate, table)
-    EventTimeOrder(job, both, "on_ms", delay_ms, SIDES).run(handler)
+    EventTimeOrder(job, both, "on_ms", delay_ms, SIDES, idle_ms, IS_VERSION).run(handler)
     return table.read()
 
 
@@ -211,7 +225,3 @@ def _calibrated(rows: DataFrame) -> DataFrame:
         "version.setting.log_offset AS setting_offset",
         "dvalue * nvl(version.setting.gain, 1) + nvl(version.setting.bias, 0) AS calibrated",
     )
-
-
-def _settings_input(spark: SparkSession, data_dir: str) -> Input:
-    return Input(setting_changes(spark, data_dir, streaming=True), COMPONENT, LOG_ORDER)

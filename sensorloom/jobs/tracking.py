@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from sensorloom.session import defaults_applied
 from sensorloom.sources import platform
 from sensorloom.sources.platform import ARRIVAL_ORDER, COMPONENT, EVENT_ORDER, RECORD_ID
 from sensorloom.sources.stored import TimeIndex
-from sensorloom.streaming.dedup import first_arrivals
+from sensorloom.streaming.dedup import run_first_arrivals
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS
 from sensorloom.streaming.expiry import (
     MAX_RETENTION_SETTING,
@@ -24,7 +27,7 @@ from sensorloom.streaming.expiry import (
 )
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
 from sensorloom.streaming.ordered import CARRIED, EventTimeOrder, carrying
-from sensorloom.streaming.views import Input, MaintainedView
+from sensorloom.streaming.views import Input, MaintainedView, part_of
 
 __all__ = [
     "stream_first_arrival_dedup",
@@ -47,9 +50,8 @@ def stream_first_arrival_dedup(
     key = [*COMPONENT, "on_ms"]
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), *key)
     readings = metrics.select(*key, "raw_value", "systemon_ms", *ARRIVAL_ORDER)
-    firsts = first_arrivals(readings, key, ARRIVAL_ORDER).drop("log_time")
-    table = job.table("readings", firsts.schema)
-    job.run(firsts, table.commit, mode="update")
+    table = job.table("readings", readings.drop("log_time").schema)
+    run_first_arrivals(job, readings, key, ARRIVAL_ORDER, table.commit)
     return table.read()
 
 
@@ -58,18 +60,21 @@ def stream_top_components(
 ) -> DataFrame:
     """Keep a leaderboard per account of the components with the highest newest value.
 
-    Every component's newest value is kept, so the next best moves up when a leader falls.
+    Every component's newest value is kept, so the next best moves up when a leader falls. Accounts
+    are ranked in parts first, so a reading doesn't rank all components of a large account again.
     """
+    part = ["aid", "part"]
 
-    def leaders(newest: DataFrame) -> DataFrame:
-        ranked = top_per_key(newest, ["aid"], [F.desc("dvalue"), "cid"], places)
-        return ranked.select("aid", "place", "cid", "dvalue", "on_ms")
+    def leaders(rows: DataFrame, group: Sequence[str] = ("aid",)) -> DataFrame:
+        ranked = top_per_key(rows, group, [F.desc("dvalue"), "cid"], places)
+        return ranked.select(*group, "place", "cid", "dvalue", "on_ms")
 
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), *COMPONENT, "on_ms")
-    numeric = platform.numeric(metrics).select(*COMPONENT, *EVENT_ORDER, "dvalue")
-    inputs = {"newest": Input(numeric, COMPONENT, EVENT_ORDER)}
+    numeric = platform.numeric(metrics).select(*COMPONENT, part_of("cid"), *EVENT_ORDER, "dvalue")
+    inputs = {"rows": Input(numeric, [*part, "cid"], EVENT_ORDER)}
     job = Job(spark, "leaderboard", run)
-    return MaintainedView(job, "leaders", inputs, leaders, ["aid", "place"], ["aid"]).run().read()
+    parts = MaintainedView(job, "parts", inputs, partial(leaders, group=part), [*part, "place"], part)
+    return parts.then("leaders", leaders, ["aid", "place"], ["aid"]).run().read()
 
 
 def stream_running_window(

@@ -179,7 +179,6 @@ def count_on_time(job: Job, metrics: DataFrame, length_ms: int) -> tuple[DataFra
     Returns all closed windows, and the number of readings that this delivery dropped. Spark's own
     metric counts partial aggregates, so the readings are counted on their way in, against the
     watermark of the delivery before. Both figures are kept in the job's folder ``deliveries``.
-    The number is exact if a delivery is one batch, as it is without a limit on batch size.
     """
     reports = Folder(job.spark, job.path("deliveries"))
     earlier = reports.names("delivery-")

@@ -13,7 +13,8 @@ from sensorloom.operators.series import Series, greatest
 VERSION = "version"
 
 # The SQL conditions for the probes and for the versions of a timeline.
-SIDES = (f"{VERSION} IS NULL", f"{VERSION} IS NOT NULL")
+IS_VERSION = f"{VERSION} IS NOT NULL"
+SIDES = (f"{VERSION} IS NULL", IS_VERSION)
 
 
 def timeline(
@@ -34,13 +35,15 @@ def timeline(
 
 
 def resolve_versions(
-    rows: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], time: str | Sequence[str], tiebreak: Sequence[str]
 ) -> DataFrame:
     """Give each probe of a timeline the winning version at or before its time, or null.
 
-    One sorted pass does it, so the cost doesn't depend on how many versions a key has.
+    One sorted pass does it, so the cost doesn't depend on how many versions a key has. The time
+    may have several columns, from coarse to fine.
     """
     marked = rows.withColumn("_is_probe", F.col(VERSION).isNull())
-    series = Series.of(marked, keys, [time, "_is_probe", *tiebreak])
+    times = [time] if isinstance(time, str) else time
+    series = Series.of(marked, keys, [*times, "_is_probe", *tiebreak])
     resolved = series.running(**{VERSION: greatest(F.col(VERSION))}).rows
     return resolved.where("_is_probe").drop("_is_probe")

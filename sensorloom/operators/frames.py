@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,26 @@ def with_trailing_statistics(
     value: str,
     span: int,
 ) -> DataFrame:
-    """Add ``span_count``, ``span_sum`` and ``span_max`` of ``value`` over ``[time - span, time]``.
+    """Add ``span_count``, ``span_sum`` and ``span_max`` of ``value`` over ``[time - span, time]``."""
+    column = F.col(value)
+    folds = {
+        "span_count": total(column.isNotNull().cast("long")),
+        "span_sum": total(column),
+        "span_max": greatest(column),
+    }
+    return with_trailing_folds(rows, keys, time, tiebreak, [value], span, folds)
+
+
+def with_trailing_folds(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tiebreak: Sequence[str],
+    values: Sequence[str],
+    span: int,
+    folds: Mapping[str, Fold],
+) -> DataFrame:
+    """Add sums and extremes, which read the columns ``values``, over ``[time - span, time]``.
 
     Spark's range frames aggregate every frame anew, which is quadratic for a dense key. Here time
     is divided into blocks as long as the span. A frame is then the head of the row's own block and
@@ -28,7 +48,7 @@ def with_trailing_statistics(
     part of its own block's head, as the probe that reads the totals, and as part of the tail that
     the next block looks back on. Rows of equal time thus share their frame even across slices.
     """
-    others = [name for name in rows.columns if name not in (*keys, time, *tiebreak, value)]
+    others = [name for name in rows.columns if name not in (*keys, time, *tiebreak, *values)]
     laid_out = rows.withColumn("_role", F.explode(F.lit([_HEAD, _PROBE, _TAIL]))).withColumns(
         {
             "_block": F.expr(
@@ -39,23 +59,19 @@ def with_trailing_statistics(
         }
     )
 
-    def statistics(part: str, role: int) -> dict[str, Fold]:
-        counted = F.when(F.col("_role") == role, F.col(value))
+    def folds_of(part: str, role: int) -> dict[str, Fold]:
         return {
-            f"_{part}_count": total(counted.isNotNull().cast("long")),
-            f"_{part}_sum": total(counted),
-            f"_{part}_max": greatest(counted),
+            f"_{part}_{name}": replace(fold, value=F.when(F.col("_role") == role, fold.value))
+            for name, fold in folds.items()
         }
 
     return (
         Series.of(laid_out, [*keys, "_block"], ["_phase", "_role", *tiebreak])
-        .running(**statistics("head", _HEAD))
-        .remaining(**statistics("tail", _TAIL))
+        .running(**folds_of("head", _HEAD))
+        .remaining(**folds_of("tail", _TAIL))
         .rows.where(F.col("_role") == _PROBE)
         .select(
-            *rows.columns,
-            F.expr("_head_count + _tail_count AS span_count"),
-            F.expr("coalesce(_head_sum + _tail_sum, _head_sum, _tail_sum) AS span_sum"),
-            F.expr("greatest(_head_max, _tail_max) AS span_max"),
+            *(name for name in rows.columns if name not in folds),
+            *(f.merge(F.col(f"_head_{n}"), F.col(f"_tail_{n}")).alias(n) for n, f in folds.items()),
         )
     )

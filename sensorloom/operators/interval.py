@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import period_start
+from sensorloom.operators.rows import splittable
 
-# Which keys get blocks of time in a span join. The second bounds what it collects and broadcasts.
+# A key with no more spans than this gets no blocks of time.
 _FEW_SPANS = 8
-_CROWDED_KEYS = 50_000
 
 
 @dataclass(frozen=True)
 class Interval:
-    """Matches rows where ``right_time - left_time`` lies from ``lower_ms`` to ``upper_ms``."""
+    """Matches rows where ``right_time - left_time`` lies from ``lower_ms`` to ``upper_ms``.
+
+    Rows of one key with a stuck clock share a block of time. Adaptive execution splits such a block
+    in a batch, but not on a stream. There, give a ``spread``: left rows are dealt over so many
+    tasks, and right rows, which should be the rarer ones, go to each.
+    """
 
     keys: Sequence[str]
     left_time: str
     right_time: str
     lower_ms: int
     upper_ms: int
+    spread: int = 1
 
     def join(
         self, left: DataFrame, right: DataFrame, how: str = "inner", bound: str | None = None
@@ -40,9 +46,11 @@ class Interval:
             period_start(f"try_subtract({self.right_time}, {ms})", width)
             for ms in (self.upper_ms, self.lower_ms)
         )
-        renamed = {name: f"_right_{name}" for name in (*self.keys, "_block")}
-        left_rows = left.withColumn("_block", period_start(self.left_time, width))
+        renamed = {name: f"_right_{name}" for name in (*self.keys, "_block", "_salt")}
+        salt = F.pmod(F.hash(*left.columns), F.lit(self.spread))
+        left_rows = left.withColumns({"_block": period_start(self.left_time, width), "_salt": salt})
         right_rows = right.withColumn("_block", F.explode(F.sequence(first, last, F.lit(width))))
+        right_rows = right_rows.withColumn("_salt", F.explode(F.lit(list(range(self.spread)))))
         gap = f"{self.right_time} - {self.left_time}"
         bound = bound or f"{gap} BETWEEN {self.lower_ms} AND {self.upper_ms}"
         condition = F.expr(" AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), bound]))
@@ -57,20 +65,18 @@ def join_spans(
 
     Times are whole numbers. Keys with many spans are widened by a block of time, so that a point
     meets only the spans near it. A key's blocks are as long as its average span, which puts a span
-    into at most three of them on average. All other keys have one block. ``spans`` is read twice,
-    so it should be stored.
+    into at most three of them on average. All other keys have one block. ``spans`` is read three
+    times, so it should be stored.
     """
     spans = spans.where(f"{first} <= {last}")
-    crowded = (
+    # A decimal mean is exact, so both sides get the same widths even if a task is retried.
+    mean_length = F.avg((F.col(last) - F.col(first)).cast("decimal(20)"))
+    widths = splittable(
         spans.groupBy(*keys)
-        .agg(F.count("*").alias("_spans"), F.expr(f"1 + floor(avg({last} - {first})) AS _width"))
+        .agg(F.count("*").alias("_spans"), (mean_length.cast("long") + 1).alias("_width"))
         .where(F.col("_spans") > _FEW_SPANS)
-        .orderBy(F.desc("_spans"))
-        .limit(_CROWDED_KEYS)
         .drop("_spans")
     )
-    # Collecting fixes the widths, so both sides agree on them even if a task is retried.
-    widths = F.broadcast(spans.sparkSession.createDataFrame(crowded.toArrow(), crowded.schema))
 
     def in_blocks(rows: DataFrame, start: str, end: str) -> DataFrame:
         blocks = f"explode(sequence(nvl({start} DIV _width, 0), nvl({end} DIV _width, 0)))"

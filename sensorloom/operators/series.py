@@ -55,6 +55,10 @@ def greatest(value: Column) -> Fold:
     return Fold(value, F.max, lambda v, _: F.max(v), F.greatest)
 
 
+def least(value: Column) -> Fold:
+    return Fold(value, F.min, lambda v, _: F.min(v), F.least)
+
+
 def earliest(value: Column) -> Fold:
     return Fold(
         value,
@@ -137,7 +141,7 @@ class Series:
         return self._fold(folds, frame, self._slices(Window.unboundedPreceding, -1))
 
     def remaining(self, **folds: Fold) -> Series:
-        """Add ``total`` or ``greatest`` over the key's rows from the current one to its last.
+        """Add ``total``, ``greatest`` or ``least`` over the key's rows from this one to its last.
 
         The rows are sorted backwards, as Spark needs quadratic time for a frame that shrinks.
         """

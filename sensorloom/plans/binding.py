@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom.functions.registry import register_built_ins, register_function
@@ -18,11 +19,20 @@ from sensorloom.operators.changelog import DELETED, snapshot
 from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import no_rows, union_all
 from sensorloom.plans import shape
-from sensorloom.plans.statement_set import MODE_SETTING, Insert, StatementSet, View
+from sensorloom.plans.lineage import Lineage
+from sensorloom.plans.operator_views import OperatorView, ViewContext, operator_view
+from sensorloom.plans.statement_set import (
+    MODE_SETTING,
+    RETENTION_SETTINGS,
+    Insert,
+    StatementSet,
+    View,
+)
 from sensorloom.session import isolated_session
 from sensorloom.sources import topics
 from sensorloom.sources.table import STATIC, DeclarationError, Table
-from sensorloom.streaming.views import Input
+from sensorloom.streaming.scope import check_scope
+from sensorloom.streaming.views import Input, check_keys
 from sensorloom.workspace import Folder
 
 # Timestamps keep their clock face in UTC, and one unfit reading shouldn't fail a job's casts.
@@ -31,6 +41,7 @@ _JOB_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled":
 # Settings that have another name in Spark. All others are set as they are.
 _SPARK_NAMES = {"parallelism.default": "spark.sql.shuffle.partitions"}
 
+_DELAY_KEY = "spark.watermarkDelayMs"
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 _LOG = logging.getLogger(__name__)
 _SQL_ERROR_LOG = PySparkLogger.getLogger("SQLQueryContextLogger")
@@ -50,7 +61,7 @@ REFUSALS = (StatementError, AnalysisException, IllegalArgumentException)
 
 @contextmanager
 def blaming(statement: str) -> Iterator[None]:
-    """Report what Spark rejects within the block as a flaw of the given statement.
+    """Report what is rejected within the block as a flaw of the given statement.
 
     PySpark would also log it as an error, though a refused stream is often just run another way.
     """
@@ -62,7 +73,9 @@ def blaming(statement: str) -> Iterator[None]:
     _SQL_ERROR_LOG.addFilter(from_elsewhere)
     try:
         yield
-    except AnalysisException as flaw:
+    except StatementError:
+        raise
+    except (AnalysisException, ValueError) as flaw:
         raise StatementError(statement, flaw) from flaw
     finally:
         _SQL_ERROR_LOG.removeFilter(from_elsewhere)
@@ -86,15 +99,17 @@ class BoundStatements:
     ):
         settings = {_SPARK_NAMES.get(key, key): value for key, value in statements.settings.items()}
         for key in settings:
-            if not key.startswith(("spark.", "pipeline.", MODE_SETTING)):
+            if not key.startswith(("spark.", "pipeline.", MODE_SETTING, *RETENTION_SETTINGS)):
                 _LOG.warning("The setting %s has no effect on %s", key, statements.name)
         self.session = isolated_session(spark, _JOB_DEFAULTS | settings)
         self.offsets = dict(offsets)
+        self.operators: dict[str, OperatorView] = {}
         self._statements = statements
         self._inputs: dict[str, Input] = {}
         self._live: dict[str, DataFrame] = {}
         self._empty: dict[str, DataFrame] = {}
-        self._versions: dict[str, str] = {}
+        self._unwatermarked: dict[str, DataFrame] = {}
+        self._outlines: dict[str, list[str]] = {}
         self._streams: dict[str, DataFrame] = {}
         self._reads: dict[str, list[str]] = {}
         self._row_wise: dict[str, bool] = {}
@@ -115,6 +130,11 @@ class BoundStatements:
                 self._add_view(view)
         for sink in statements.sinks:
             self.evaluate(sink, {})
+            with self.blaming_inserts(sink):
+                self._check(sink)
+
+    def blaming_inserts(self, sink: Table) -> AbstractContextManager[None]:
+        return blaming("; ".join(insert.text for insert in self._statements.inserts_into(sink)))
 
     def evaluate(self, sink: Table, contents: Mapping[str, DataFrame]) -> DataFrame:
         """Return what all inserts into a sink write if the named streams hold the given rows."""
@@ -136,29 +156,26 @@ class BoundStatements:
                 self._row_wise[sink.name] = rows.isStreaming and shape.is_row_wise(rows)
         return self._row_wise[sink.name]
 
-    def shares_scan(self, sink: Table) -> bool:
-        """Tell whether a sink is fed from the shared query, which keeps no history of records."""
-        if not self._statements.shares_scans:
-            return False
-        inputs = self.inputs_of(sink).values()
-        reads_keyed_tables = bool(inputs) and all(source.keys for source in inputs)
-        return (sink.is_upsert and reads_keyed_tables) or self.is_row_wise(sink)
+    def operator_of(self, sink: Table) -> str | None:
+        """Name the operator whose output the inserts into a sink read, if any."""
+        reads = self.inputs_of(sink) if self.operators else ()
+        return next((name for name in reads if name in self.operators), None)
 
     def state_of(self, sink: Table) -> list[str]:
         """Outline the state behind a sink. An update must keep it in order to resume."""
-        if self.shares_scan(sink):
-            return ["shared scan", *self.inputs_of(sink)]
+        if operator := self.operator_of(sink):
+            return self._outlines[operator]
+        layout = [*self._statements.refresh_scope(sink), *self._statements.refresh_link(sink)]
         with suppress(*REFUSALS):
-            return shape.state_outline(self.stream_for(sink))
-        return list(self.inputs_of(sink))
-
-    def table_streams(self) -> dict[str, DataFrame]:
-        return {n: source.stream for n, source in self._inputs.items() if n not in self._versions}
+            return layout + self._lineage(self.stream_for(sink)).state()
+        for name, source in self.inputs_of(sink).items():
+            layout += [name, *source.keys, *source.order, *source.stream.columns]
+        return layout
 
-    def with_versions(self, arrived: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Add, to a batch of rows of each streamed table, the versions it gives the views."""
-        with self._showing(arrived):
-            return {**arrived, **{n: self.session.sql(sql) for n, sql in self._versions.items()}}
+    def before_1970(self, table: Table) -> DataFrame:
+        """Stream the rows of a watermarked table that lie behind Spark's first watermark."""
+        rows = self._unwatermarked[table.name]
+        return rows.where(f"{quoted(table.watermark.column)} <= TIMESTAMP_NTZ '1970-01-01'")
 
     def inputs_of(self, sink: Table) -> dict[str, Input]:
         """Return the streamed tables and versioned views that the inserts into a sink read."""
@@ -183,27 +200,106 @@ class BoundStatements:
         else:
             if table.name not in self.offsets:
                 self.offsets[table.name] = topics.start_offsets(self.session, table)
-            rows = topics.stream_table(self.session, table, self.offsets[table.name], ordered=True)
-            self._add_stream(table.name, Input(rows))
+            plain = table.without_watermark()
+            rows = topics.stream_table(self.session, plain, self.offsets[table.name], ordered=True)
+            self._unwatermarked[table.name] = rows
+            self._add_stream(table.name, Input(topics.watermarked(table, rows)))
 
     def _add_view(self, view: View) -> None:
-        query = view.query
-        versioning = view.versioning()
-        if versioning and (versions := self._append_stream(versioning.all_versions)) is not None:
-            newest = f"{view.name}__newest"
-            self._versions[newest] = versioning.all_versions
-            self._add_stream(newest, Input(versions, versioning.keys, versioning.order))
-            query = f"SELECT {versioning.columns} FROM {quoted(newest)} {versioning.alias}"
+        query, numbering, name = view.query, view.numbering(), f"{view.name}__rows"
+        if view.operator:
+            self._add_operator(name, view, view.query)
+            query = f"SELECT * FROM {quoted(name)}"
+        elif numbering and (rows := self._append_stream(numbering.all_rows)) is not None:
+            if numbering.ascends:
+                if not all(sink.is_upsert for sink in self._statements.sinks_reading(view)):
+                    self._add_operator(name, view, numbering.all_rows)
+            elif self._statements.retention.min_ms:
+                self._add_operator(name, view, numbering.all_rows)
+            else:
+                self._add_stream(name, Input(rows, numbering.keys, numbering.order))
+            if name in self._inputs:
+                query = f"SELECT {numbering.columns} FROM {quoted(name)} {numbering.alias}"
         self.session.sql(f"CREATE TEMPORARY VIEW {quoted(view.name)} AS {query}")
 
-    def _append_stream(self, query: str) -> DataFrame | None:
-        """Return a query as a stream, if it is one whose rows are never replaced."""
-        with suppress(*REFUSALS), self._showing(self._live):
+    def _add_operator(self, name: str, view: View, query: str) -> None:
+        rows = self._operator_input(query)
+        fields = self.session.sql(query).schema
+        delays = {f.name: f.metadata[_DELAY_KEY] for f in fields if _DELAY_KEY in f.metadata}
+        built = operator_view(view, ViewContext(self._statements, rows, delays, self._versions_of))
+        numbering = view.numbering()
+        definition = view.operator or (numbering.keys, numbering.order, numbering.ascends)
+        self._outlines[name] = [name, repr(definition), *rows.columns, *self._lineage(rows).output()]
+        # This stream only lets Spark plan the inserts that read the operator. It is never started.
+        ticks = self.session.readStream.format("rate").load()
+        output = F.from_json(F.col("value").cast("string"), built.operator.schema).alias("row")
+        self._add_stream(name, Input(ticks.select(output).select("row.*"), built.keys))
+        self.operators[name] = built
+
+    def _operator_input(self, query: str) -> DataFrame:
+        """Return a query as a stream without Spark's watermarks, as operators keep their own."""
+        with self._showing(self._live | self._unwatermarked):
             rows = self.session.sql(query)
-            if rows.isStreaming and not shape.is_updating(rows):
-                return rows
+        if self._append_stream(query) is None:
+            raise ValueError("an operator needs a stream of appended rows that no other operator makes")
+        return rows
+
+    def _versions_of(self, name: str) -> tuple[Input, str]:
+        """Return all versions of a versioned view or an upsert table, and their time attribute."""
+        for view in self._statements.views:
+            if view.name == name and (found := view.numbering()) and not found.ascends:
+                rows = self._operator_input(found.all_rows)
+                return Input(rows, found.keys, found.order), found.order[0]
+        table = self._statements.table(name)
+        if not table.is_upsert or not table.time_attribute:
+            raise ValueError(f"{name} is no versioned view, nor an upsert table with a time attribute")
+        changes = topics.read_changes(self.session, table, streaming=True)
+        return Input(changes, table.primary_key, topics.CHANGE_ORDER), table.time_attribute
+
+    def _append_stream(self, query: str) -> DataFrame | None:
+        """Return a query as a stream, if it reads only tables and its rows are never replaced."""
+        with suppress(*REFUSALS):
+            with self._showing({name: self._live[name] for name in self.operators}):
+                if self.operators and self.session.sql(query).isStreaming:
+                    return None
+            with self._showing(self._live):
+                rows = self.session.sql(query)
+                if rows.isStreaming and not shape.is_updating(rows):
+                    return rows
         return None
 
+    def _check(self, sink: Table) -> None:
+        """Refuse what would silently give a sink wrong rows, or keep state that should expire."""
+        statements = self._statements
+        if name := self.operator_of(sink):
+            source = self._inputs[name]
+            rows = self.evaluate(sink, {name: source.stream})
+            if len(self.inputs_of(sink)) > 1 or not shape.is_row_wise(rows):
+                raise ValueError("inserts may only filter and project the rows of an operator view")
+            if sink.is_upsert != bool(source.keys):
+                raise ValueError(f"this view needs an {'upsert' if source.keys else 'append'} sink")
+            if source.keys and shape.loses_keys(self.stream_for(sink), sink.primary_key):
+                raise ValueError("a condition on this view's values would have to delete rows")
+        elif statements.retention.min_ms and self._keeps_state_for_ever(sink):
+            raise ValueError("only newest-row and aggregate views can forget idle keys")
+        elif (scope := statements.refresh_scope(sink)) and (inputs := self.inputs_of(sink)):
+            check_keys(scope, sink.primary_key, inputs)
+            empty, link = {name: self._empty[name] for name in inputs}, statements.refresh_link(sink)
+            check_scope(lambda **rows: self.evaluate(sink, rows), empty, scope, link)
+
+    def _keeps_state_for_ever(self, sink: Table) -> bool:
+        with suppress(*REFUSALS):
+            rows = self.stream_for(sink)
+            return rows.isStreaming and shape.is_stateful(rows) and not shape.drops_late_rows(rows)
+        return True
+
+    def _lineage(self, rows: DataFrame) -> Lineage:
+        tables = {
+            table.name: {f.name: f"{table.name}.{f.expression or f.name}" for f in table.fields}
+            for table in self._statements.tables
+        }
+        return Lineage(rows, tables)
+
     def _add_stream(self, name: str, source: Input) -> None:
         """Statements never see raw changes, always the current rows."""
         live = source.stream

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
 
-from sensorloom.plans.statement_set import NO_STATE, Insert, StatementSet, View
+from sensorloom.plans.statement_set import NO_STATE, OPERATORS, Insert, StatementSet, View
 from sensorloom.sources.table import DeclarationError, Table, option_text
 
 try:
@@ -53,6 +53,7 @@ class Declarations:
         options = {
             "connector": spec.get("connector"),
             "path": spec.get("path"),
+            "time-attribute": spec.get("timeAttribute"),
             **topic,
             **{f"properties.{key}": value for key, value in properties.items()},
             **{f"value.{key}": value for key, value in (spec.get("value") or {}).items()},
@@ -64,7 +65,16 @@ class Declarations:
 
     def view(self, name: str, namespace: str = DEFAULT_NAMESPACE) -> View:
         spec = self._spec("View", namespace, name)
-        return View(spec.get("name"), spec.get("sqlstatement"))
+        operators = [(kind, spec[kind]) for kind in OPERATORS if kind in spec]
+        if len(operators) > 1:
+            raise DeclarationError(f"view {name} may have only one of {', '.join(OPERATORS)}")
+        return View(
+            spec.get("name"),
+            spec.get("sqlstatement"),
+            next(iter(operators), None),
+            tuple(spec.get("primaryKey") or ()),
+            spec.get("timeAttribute"),
+        )
 
     def functions(
         self, names: Iterable[str], namespace: str = DEFAULT_NAMESPACE

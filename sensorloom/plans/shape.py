@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from sensorloom.functions.sql_function import quoted
 
+_STATEFUL = "StateStoreSave|SymmetricHashJoin|StreamingDeduplicate"
 _ROW_WISE = {
     "AdaptiveSparkPlan",
     "ArrowEvalPython",
     "BatchEvalPython",
     "EventTimeWatermark",
-    "Exchange",
     "Filter",
     "Generate",
     "Project",
@@ -42,13 +42,13 @@ def loses_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     return is_updating(rows.select(*map(quoted, keys)))
 
 
-def state_outline(rows: DataFrame) -> list[str]:
-    """List the grouping columns and the aggregate functions that a stream keeps state for.
+def is_stateful(rows: DataFrame) -> bool:
+    return bool(re.search(_STATEFUL, _plan(rows)))
 
-    Spark itself compares only types with saved state, and would take a maximum for a minimum.
-    """
-    plan = re.sub(r"#\d+L?(-T\d+ms)?", "", _plan(rows)) if rows.isStreaming else ""
-    return re.findall(r"(?<=StateStoreSave )\[.*?\]|(?<=\bpartial_)\w+(?=\()", plan)
+
+def drops_late_rows(rows: DataFrame) -> bool:
+    """Tell whether state is keyed by a watermarked column, which Spark marks with its delay."""
+    return bool(re.search(rf"({_STATEFUL}).*-T\d+ms", _plan(rows)))
 
 
 def _plan(rows: DataFrame) -> str:

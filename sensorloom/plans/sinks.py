@@ -3,15 +3,14 @@
 * Where Spark can stream a sink's inserts and no key can vanish, they run as a query of their own.
 * Inserts that turn each record into an upsert are evaluated per batch, in log order.
 * Other inserts into an upsert sink are recomputed, and the sink gets the difference.
-
-With ``pipeline.share-scans``, all sinks that need no aggregate or window of their own are fed from
-one query. It reads and decodes each record once, and they advance together.
+* Inserts that read an operator view are evaluated on each batch of its output.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -19,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.operators.keyed import last_per_key
-from sensorloom.plans.binding import REFUSALS, BoundStatements, blaming
-from sensorloom.plans.shape import loses_keys
+from sensorloom.plans.binding import REFUSALS, BoundStatements
+from sensorloom.plans.shape import drops_late_rows, loses_keys
 from sensorloom.plans.statement_set import SCOPE_SETTING, StatementSet
 from sensorloom.sources.table import Table
 from sensorloom.sources.topics import CHANGE_ORDER, write_rows
-from sensorloom.streaming.job import Job, RunOptions, bundle, caching, unbundle
+from sensorloom.streaming.job import Job, RunOptions
 from sensorloom.streaming.views import ArrivalHandler, MaintainedView, start_on_inputs
 
 # Called with a sink's name after each write to it, before that progress is saved.
@@ -47,18 +46,26 @@ class StatementJob(Job):
         self.statements = statements
         self._bound = bound
         self._on_write = on_write
+        self._windowed_tables: set[str] = set()
 
     def start_sinks(self) -> None:
-        shared = []
+        readers = defaultdict(list)
         for sink in self.statements.sinks:
-            with blaming("; ".join(insert.text for insert in self.statements.inserts_into(sink))):
-                if self._bound.shares_scan(sink):
-                    shared.append(self._per_batch(sink))
+            with self._bound.blaming_inserts(sink):
+                if operator := self._bound.operator_of(sink):
+                    readers[operator].append(sink)
                 elif not self._start_directly(sink):
                     inputs = self._bound.inputs_of(sink)
                     start_on_inputs(self, sink.name, inputs, self._per_batch(sink))
-        if shared:
-            self._start_shared(shared)
+        for name, sinks in readers.items():
+            operator = self._bound.operators[name].operator
+            operator.start(self.within(name), partial(self._write_output, name, sinks))
+        for name in sorted(self._windowed_tables):
+            self._set_aside_before_1970(self.statements.table(name))
+
+    def _write_output(self, name: str, sinks: Sequence[Table], rows: DataFrame, token: str) -> bool:
+        written = [self._write(s, self._bound.evaluate(s, {name: rows}), token) for s in sinks]
+        return any(written)
 
     def _write(self, sink: Table, rows: DataFrame, token: str) -> bool:
         written = write_rows(sink, rows, token)
@@ -83,6 +90,10 @@ class StatementJob(Job):
                 raise
             _LOG.debug("Spark can't stream the inserts into %s: %s", sink.name, refusal)
             return False
+        watermarked = {table.name for table in self.statements.sources if table.watermark}
+        if watermarked and rows.isStreaming and drops_late_rows(rows):
+            appended = (name for name, rows in self._bound.inputs_of(sink).items() if not rows.keys)
+            self._windowed_tables |= watermarked.intersection(appended)
         return True
 
     def _bounded_token(self) -> str:
@@ -91,15 +102,16 @@ class StatementJob(Job):
             return self.id
         return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{self.statements.fingerprint}").hex
 
-    def _start_shared(self, handlers: Sequence[ArrivalHandler]) -> None:
-        tables = self._bound.table_streams()
+    def _set_aside_before_1970(self, table: Table) -> None:
+        """Spark's watermark starts at 1970, so windows and joins in SQL drop earlier rows as late."""
+        rows, part = self._bound.before_1970(table), f"{table.name}-before-1970"
+        aside = self.table(part, rows.schema)
 
-        def handle(batch: DataFrame, token: str) -> None:
-            arrived = self._bound.with_versions({name: unbundle(batch, name) for name in tables})
-            for handler in handlers:
-                handler(arrived, token)
+        def report(batch: DataFrame, token: str) -> None:
+            if aside.commit(batch, token) and (count := aside.read_commit(token).count()):
+                _LOG.warning("%d rows are too old for a watermark; see %s", count, aside.path)
 
-        self.start("shared-scan", bundle(tables), caching(handle))
+        self.start(part, rows, report)
 
     def _per_batch(self, sink: Table) -> ArrivalHandler:
         return self._row_wise(sink) if self._bound.is_row_wise(sink) else self._recomputing(sink)
@@ -130,6 +142,7 @@ class StatementJob(Job):
             lambda **contents: self._bound.evaluate(sink, contents),
             sink.primary_key,
             scope,
+            self.statements.refresh_link(sink),
         )
 
         def refresh(arrived: Mapping[str, DataFrame], token: str) -> None:

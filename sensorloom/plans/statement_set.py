@@ -12,14 +12,20 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from sensorloom.sources.table import DeclarationError, Table
+from sensorloom.streaming.expiry import Retention
 
 NO_STATE = "none"
 SAVEPOINT = "savepoint"
 
 NAME_SETTING = "pipeline.name"
 MODE_SETTING = "execution.runtime-mode"
-SHARE_SETTING = "pipeline.share-scans"
 SCOPE_SETTING = "pipeline.refresh-scope."
+LINK_SETTING = "pipeline.refresh-link."
+RETENTION_SETTINGS = ("execution.min-idle-state-retention", "execution.max-idle-state-retention")
+CLOCK_SETTING = "pipeline.retention-clock"
+
+# The fields of a view that apply a stream operator to the rows of its statement.
+OPERATORS = ("aggregate", "over", "temporalJoin")
 
 NAME = r"(?:`[^`]+`|\w+)"
 FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE
@@ -30,11 +36,13 @@ _INSERT = re.compile(
          (?P<query>.+)""",
     FLAGS,
 )
-_NEWEST_ROW = re.compile(
+_ROW_ONE = re.compile(
     rf"""SELECT \s (?P<columns>.+?) \s FROM \s* \(
              \s* SELECT \s (?P<inner_columns>.+?) , \s* ROW_NUMBER \s* \(\s*\) \s* OVER \s* \(
                  \s* PARTITION \s+ BY \s+ (?P<keys>{NAME} (?:\s*,\s*{NAME})*)
-                 \s+ ORDER \s+ BY \s+ (?P<order>{NAME} \s+ DESC (?:\s*,\s*{NAME} \s+ DESC)*) \s*
+                 \s+ ORDER \s+ BY \s+ (?:
+                     (?P<down>{NAME} \s+ DESC (?:\s*,\s*{NAME} \s+ DESC)*)
+                     | (?P<up>{NAME} (?:\s+ ASC)? (?:\s*,\s*{NAME} (?:\s+ ASC)?)*)) \s*
              \) \s* (?:AS\s+)? `?(?P<number>\w+)`? \s+ FROM \s (?P<source>.+)
          \) \s* (?P<alias>(?:AS\s+)?{NAME}\s+)? WHERE \s+ `?(?P=number)`? \s* <?= \s* 1""",
     FLAGS,
@@ -72,44 +80,58 @@ class Insert:
 
 
 @dataclass(frozen=True)
-class Versioning:
-    """The parts of a view that keeps the newest row per key."""
+class Numbering:
+    """The parts of a view that keeps the first or the newest row per key."""
 
-    all_versions: str
+    all_rows: str
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    ascends: bool
     columns: str
     alias: str
 
 
 @dataclass(frozen=True)
 class View:
+    """A named statement, to whose rows one of ``OPERATORS`` may be applied with its fields.
+
+    A versioned view may state its key and time attribute, which its statement must then have.
+    """
+
     name: str
     statement: str
+    operator: tuple[str, Mapping[str, Any]] | None = None
+    primary_key: tuple[str, ...] = ()
+    time_attribute: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name:
             raise DeclarationError("a view needs a name")
         if not self.statement or not _bare(self.statement):
             raise DeclarationError(f"view {self.name} needs a statement")
+        found = self.numbering()
+        keys, time = (found.keys, found.order[0]) if found else ((), None)
+        if self.primary_key not in ((), keys) or self.time_attribute not in (None, time):
+            raise DeclarationError(f"view {self.name} doesn't number its rows by that key and time")
 
     @property
     def query(self) -> str:
         return _bare(self.statement)
 
-    def versioning(self) -> Versioning | None:
-        """Recognise ``ROW_NUMBER() OVER (PARTITION BY key ORDER BY time DESC) = 1``.
+    def numbering(self) -> Numbering | None:
+        """Recognise ``ROW_NUMBER() OVER (PARTITION BY key ORDER BY time DESC) = 1``, or ``ASC``.
 
-        That is the usual way to write a versioned table. Spark can't number the rows of a stream,
-        but it can keep the greatest row per key.
+        That is the usual way to write a versioned table, or de-duplication. Spark can't number the
+        rows of a stream, but one row per key can be kept.
         """
-        found = _NEWEST_ROW.fullmatch(self.query)
+        found = _ROW_ONE.fullmatch(self.query)
         if not found:
             return None
-        return Versioning(
+        return Numbering(
             f"SELECT {found['inner_columns']}, 1 AS {found['number']} FROM {found['source']}",
             names_in(found["keys"]),
-            names_in(found["order"]),
+            names_in(found["down"] or found["up"]),
+            bool(found["up"]),
             found["columns"],
             found["alias"] or "",
         )
@@ -168,13 +190,32 @@ class StatementSet:
         return hashlib.sha256(repr(content).encode()).hexdigest()
 
     @property
-    def shares_scans(self) -> bool:
-        return self.settings.get(SHARE_SETTING, "").lower() == "true"
+    def retention(self) -> Retention:
+        try:
+            return Retention(*(int(self.settings.get(key, 0)) for key in RETENTION_SETTINGS))
+        except ValueError as flaw:
+            raise DeclarationError(f"{self.name}: {flaw}") from None
+
+    def sinks_reading(self, view: View) -> list[Table]:
+        """Return the sinks whose inserts name a view, or a view that is built on it."""
+        names = [view.name]
+
+        def reads(item: View | Insert) -> bool:
+            return any(re.search(rf"\b{re.escape(n)}\b", item.query, re.IGNORECASE) for n in names)
+
+        for later in self.views[self.views.index(view) + 1 :]:
+            if reads(later):
+                names.append(later.name)
+        return [sink for sink in self.sinks if any(map(reads, self.inserts_into(sink)))]
 
     def refresh_scope(self, sink: Table) -> tuple[str, ...]:
         """Return the key columns by which a sink may be recomputed piece by piece."""
         return names_in(self.settings.get(SCOPE_SETTING + sink.name, ""))
 
+    def refresh_link(self, sink: Table) -> tuple[str, ...]:
+        """Return the input columns that name a further scope on which a sink's rows depend."""
+        return names_in(self.settings.get(LINK_SETTING + sink.name, ""))
+
     def inserts_into(self, table: Table) -> list[Insert]:
         return [insert for insert in self.inserts if insert.sink.lower() == table.name.lower()]
 

@@ -152,7 +152,7 @@ def json_field_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     components = platform.read(spark, data_dir, "components")
     kinds = components.groupBy("entity_id").agg(F.collect_set("kind").alias("kinds"))
     names = F.expr("explode(array_union(array('id', 'status'), coalesce(kinds, array())))")
-    updates = platform.read(spark, data_dir, "entity_updates", to_parse=True)
+    updates = platform.read(spark, data_dir, "entity_updates")
     with_kinds = updates.join(splittable(kinds), "entity_id", "left")
     value = property_text("try_element_at(members, field_name)")
     return (

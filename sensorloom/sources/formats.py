@@ -23,6 +23,10 @@ from sensorloom.operators.rows import computed_once
 
 _PARSED = "_parsed"
 _DOUBLE_DIGITS = 15
+# Patterns on JSON, as SQL: a member whose number has more digits or a wider exponent than a double,
+# and the text up to the next number outside a string.
+_BEYOND_DOUBLE = r"r':\s*+-?(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})'"
+_NEXT_NUMBER = r"""r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'"""
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -128,7 +132,12 @@ class JsonFormat(Format):
         if not isinstance(field.dataType, T.StringType):
             return member
         respelled = rf"contains({member}, 'E') AND {member} RLIKE r'\A-?\d\.\d++E-?\d++\z'"
-        return f"coalesce(CASE WHEN {respelled} THEN {exact} END, {member})"
+        # A number that no double holds is taken as it is written, by parsing it in quotes.
+        is_double = f"(contains({member}, '.') OR contains({member}, 'Infinity'))"
+        in_quotes = f"""regexp_replace({text}, {_NEXT_NUMBER}, '$1"$2"')"""
+        written = f"{text_members.sql(in_quotes)}[{literal(field.name)}]"
+        return f"""coalesce(CASE WHEN {is_double} AND {text} RLIKE {_BEYOND_DOUBLE} THEN {written}
+                                 WHEN {respelled} THEN {exact} END, {member})"""
 
     def _lacks(self, field: T.StructField) -> str:
         return f"NOT map_contains_key({_PARSED}, {literal(field.name)})"

@@ -6,6 +6,7 @@ capture a topic begin with the position of each record in the log.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,6 @@ from sensorloom.workspace import Folder
 # The zone of the platform's calendar, as a SQL literal.
 HOME_ZONE = "'Europe/Berlin'"
 
-# If set, a stream takes its backlog in batches of about so many bytes of files, oldest first.
-BATCH_BYTES_SETTING = "spark.sensorloom.stream.maxBytesPerBatch"
-
-_PARSE_BYTES = 8 << 20
-
 RECORD_ID = ("log_partition", "log_offset")
 ARRIVAL_ORDER = ("log_time", *RECORD_ID)
 EVENT_ORDER = ("on_ms", *ARRIVAL_ORDER)
@@ -51,38 +47,38 @@ SCHEMAS = {
         hold_seconds BIGINT, enabled BOOLEAN""",
     "value_bands": """band_id BIGINT, kind STRING, band_name STRING, low_bound DOUBLE,
         high_bound DOUBLE""",
+    "rule_changes": """change_id BIGINT, changed_at TIMESTAMP_NTZ, rule_id BIGINT, action STRING,
+        cid STRING, comparison STRING, threshold DOUBLE, hold_seconds BIGINT, enabled BOOLEAN""",
+    "grant_changes": """change_id BIGINT, changed_at TIMESTAMP_NTZ, principal STRING, aid STRING,
+        action STRING""",
 }
 
 
-def read(spark: SparkSession, data_dir: str, table: str, to_parse: bool = False) -> DataFrame:
-    return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], False, to_parse)
+def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], streaming=False)
+
+
+def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], streaming=True)
 
 
-def stream(spark: SparkSession, data_dir: str, table: str, to_parse: bool = False) -> DataFrame:
-    return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], True, to_parse)
+def version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Return a digest that changes when a file of these tables is added, removed or rewritten."""
+    listings = (Folder(spark, f"{data_dir}/{table}.parquet").listing() for table in tables)
+    return hashlib.sha256("".join(listings).encode()).hexdigest()[:32]
 
 
-def scan(
-    spark: SparkSession, path: str, schema: StructType | str, streaming: bool, to_parse: bool
-) -> DataFrame:
+def scan(spark: SparkSession, path: str, schema: StructType | str, streaming: bool) -> DataFrame:
     """Read a Parquet file or folder. A stream also gets the files that are added later.
 
-    Parsing text costs far more than reading it. So rows ``to_parse`` are dealt out to all cores if
-    their files are too few and small to do that. Larger input is never shuffled for this.
+    A batch takes all files that are there. Files have no order in time, so a limit on its size
+    would move the watermark in the middle of a backlog, and make the rest of it late.
     """
-    location = Folder(spark, path)
-    if streaming:
-        reader = spark.readStream.schema(schema)
-        if limit := spark.conf.get(BATCH_BYTES_SETTING, None):
-            reader = reader.option("maxBytesPerTrigger", limit)
-        # The file source takes a single file only through a pattern.
-        rows = reader.parquet(re.sub(r"([^/]+)$", r"{\1}", path) if location.is_file() else path)
-    else:
-        rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if to_parse and len(location.names("")) < cores and location.size() < cores * _PARSE_BYTES:
-        return rows.repartition(cores, *RECORD_ID)
-    return rows
+    if not streaming:
+        return spark.read.schema(schema).parquet(path)
+    # The file source takes a single file only through a pattern.
+    pattern = re.sub(r"([^/]+)$", r"{\1}", path) if Folder(spark, path).is_file() else path
+    return spark.readStream.schema(schema).parquet(pattern)
 
 
 def with_dvalue(metrics: DataFrame) -> DataFrame:

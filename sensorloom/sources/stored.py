@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
 from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.changelog import DELETED
@@ -27,6 +28,9 @@ from sensorloom.workspace import Folder
 COMMIT = "commit_id"
 
 _BASE = "base"
+_BUCKET = "key_bucket"
+# Bounds the folders per commit, and the list of buckets that a read collects.
+_MAX_BUCKETS = 1024
 _BUCKETS_NOTE = "_buckets.json"
 
 
@@ -38,21 +42,31 @@ def _is_base(folder_name: str) -> bool:
     return _token_of(folder_name).startswith(f"{_BASE}-")
 
 
+def _number_after(commits: Sequence[str]) -> int:
+    return int(commits[-1].removeprefix(f"{COMMIT}=").split("-")[0]) + 1 if commits else 0
+
+
 class AppendTable:
-    """A table that grows by commits."""
+    """A table that grows by commits.
+
+    With ``bucket_by``, the rows of a few keys can be read without the rest. A folder per key would
+    mean millions of tiny files, so keys are hashed into bucket folders and sorted inside the files.
+    The number of buckets follows the size of the cluster that first writes the table, and then
+    stays.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
-        self._partition_by = list(partition_by)
+        self._bucket_by = [quoted(name) for name in bucket_by]
         self._folder = Folder(spark, path)
 
     def create(self) -> None:
@@ -65,23 +79,17 @@ class AppendTable:
 
     def next_number(self) -> int:
         """Return the number that the next commit will have."""
-        commits = self._commits()
-        return int(commits[-1].removeprefix(f"{COMMIT}=").split("-")[0]) + 1 if commits else 0
+        return _number_after(self._commits())
 
     def commit(self, rows: DataFrame, token: str) -> bool:
         """Add the rows unless the token has been committed. Tell whether they were added."""
-        if token in self.tokens():
-            return False
-        draft = f"_draft-{uuid.uuid4().hex}"
-        writer = rows.select(*map(quoted, self.schema.names)).write
-        writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{draft}")
-        self._folder.rename(draft, f"{COMMIT}={self.next_number():010d}-{token}")
-        return True
+        return self._write(rows, token, self._commits()) is not None
 
     def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """Return the table as it stands, or as it stood before the given token was committed.
 
-        ``among`` limits the rows to its combinations of some key columns.
+        ``among`` limits the rows to its combinations of some key columns. Only their buckets are
+        opened.
         """
         return self._content(self._commits(before), among)
 
@@ -94,8 +102,9 @@ class AppendTable:
         wanted = set(tokens)
         return self._scan([c for c in self._commits() if _token_of(c) in wanted]).drop(COMMIT)
 
-    def read_last_commit(self, before: str | None = None) -> DataFrame:
-        return self._scan(self._commits(before)[-1:]).drop(COMMIT)
+    def read_none(self) -> DataFrame:
+        """Return the columns that `read` gives, without rows."""
+        return self._content([])
 
     def stream(self) -> DataFrame:
         """Return the rows of all present and future commits as a stream."""
@@ -107,55 +116,73 @@ class AppendTable:
         names = self._folder.names(f"{COMMIT}=")
         return list(itertools.takewhile(lambda name: _token_of(name) != before, names))
 
+    def _write(self, rows: DataFrame, token: str, commits: Sequence[str]) -> str | None:
+        """Add a commit after the given ones, and return its folder's name, if its token is new."""
+        if token in map(_token_of, commits):
+            return None
+        rows = rows.select(*map(quoted, self.schema.names))
+        writer = rows.write
+        if self._bucket_by:
+            # Rebalancing gathers small buckets and splits large ones over several tasks.
+            dealt = rows.withColumn(_BUCKET, self._bucket(*self._bucket_by)).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, *self._bucket_by).write.partitionBy(_BUCKET)
+        draft, name = f"_draft-{uuid.uuid4().hex}", f"{COMMIT}={_number_after(commits):010d}-{token}"
+        writer.parquet(f"{self.path}/{draft}")
+        self._folder.rename(draft, name)
+        return name
+
+    @cached_property
+    def _buckets(self) -> int:
+        if not self._folder.has(_BUCKETS_NOTE):
+            cores = self.spark.sparkContext.defaultParallelism
+            self._folder.write_note(_BUCKETS_NOTE, min(max(cores, 8), _MAX_BUCKETS))
+        return self._folder.read_note(_BUCKETS_NOTE)
+
+    def _bucket(self, *key: Column | str) -> Column:
+        return F.pmod(F.hash(*key), F.lit(self._buckets))
+
     def _layout(self) -> StructType:
         """Return the schema as Spark finds it in the folder, with the partition columns last."""
-        layout = StructType([f for f in self.schema if f.name not in self._partition_by])
-        layout.add(COMMIT, StringType())
-        return StructType([*layout, *(self.schema[name] for name in self._partition_by)])
+        layout = StructType(list(self.schema)).add(COMMIT, StringType())
+        return layout.add(_BUCKET, IntegerType()) if self._bucket_by else layout
 
     def _content(self, commits: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         return self._scan(commits, among).drop(COMMIT)
 
     def _scan(self, commits: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        if commits:
-            reader = self.spark.read.schema(self._layout()).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/{name}" for name in commits))
-        else:
-            rows = no_rows(self.spark, self._layout())
-        if among is not None:
-            rows = join_null_safe(rows, among, among.columns, "left_semi")
+        if among is None or not commits:
+            return self._open(commits)
+        buckets = None
+        if self._bucket_by:
+            touched = among.select(self._bucket(*self._bucket_by)).distinct()
+            buckets = [bucket for (bucket,) in touched.collect()]
+        return join_null_safe(self._open(commits, buckets), among, among.columns, "left_semi")
+
+    def _open(self, commits: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name in commits]
+        if buckets is not None and len(buckets) < self._buckets:
+            wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+            present = ((path, Folder(self.spark, path).names(_BUCKET)) for path in folders)
+            folders = [f"{path}/{name}" for path, names in present for name in names if name in wanted]
+        if not folders:
+            return no_rows(self.spark, self._layout()).drop(_BUCKET)
+        rows = self.spark.read.schema(self._layout()).option("basePath", self.path).parquet(*folders)
         return rows.select(*map(quoted, self.schema.names), COMMIT)
 
 
 class BucketedTable(AppendTable):
-    """An append table from which the rows of one key can be read on their own.
-
-    A folder per key would mean millions of tiny files. Instead keys are hashed into bucket folders
-    and sorted inside the files, so a lookup opens one bucket and skips by Parquet statistics. The
-    number of buckets follows the size of the cluster that first writes the table, and then stays.
-    """
+    """An append table in which one value of a key, even null, can be looked up."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        super().__init__(spark, path, f"{schema}, bucket INT", partition_by=["bucket"])
+        super().__init__(spark, path, schema, bucket_by=[key])
         self._key = key
 
-    @cached_property
-    def _buckets(self) -> int:
-        if not self._folder.has(_BUCKETS_NOTE):
-            cores = self.spark.sparkContext.defaultParallelism
-            self._folder.write_note(_BUCKETS_NOTE, min(max(cores, 8), 1024))
-        return self._folder.read_note(_BUCKETS_NOTE)
-
-    def commit(self, rows: DataFrame, token: str) -> bool:
-        bucketed = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(self._buckets)))
-        # Rebalancing gathers small buckets and splits large ones over several tasks.
-        arranged = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._key)
-        return super().commit(arranged, token)
-
-    def lookup(self, value: str | int) -> DataFrame:
+    def lookup(self, value: str | int | None) -> DataFrame:
+        """Open the value's bucket, and skip within it by Parquet statistics."""
         wanted = F.lit(value).cast(self.schema[self._key].dataType)
-        in_bucket = F.col("bucket") == F.pmod(F.hash(wanted), F.lit(self._buckets))
-        return self.read().where(in_bucket & (F.col(self._key) == wanted)).drop("bucket")
+        bucket = self.spark.range(1).select(self._bucket(wanted)).first()[0]
+        rows = self._open(self._commits(), [bucket])
+        return rows.where(F.col(self._key).eqNullSafe(wanted)).drop(COMMIT)
 
 
 class KeyedTable(AppendTable):
@@ -175,8 +202,9 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         order: Sequence[str] = (),
         compact_after: int = 32,
+        bucket_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by)
         if DELETED not in self.schema.names:
             self.schema.add(DELETED, BooleanType())
         self.keys = list(keys)
@@ -185,16 +213,25 @@ class KeyedTable(AppendTable):
 
     def commit(self, rows: DataFrame, token: str) -> bool:
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        if not super().commit(changes, token):
+        earlier = self._commits()
+        if not (added := self._write(changes, token, earlier)):
             return False
-        commits = self._since_base(self._commits())
+        commits = self._since_base([*earlier, added])
         if self._has_outgrown_base(commits):
             winners = self._winners(commits)
             # With an order of its own, a delete must outlive older writes that are still to come.
             base = winners if self.order else winners.where(~F.col(DELETED))
-            super().commit(base, f"{_BASE}-{token}")
+            self._write(base, f"{_BASE}-{token}", commits)
         return True
 
+    def versions(self) -> list[str]:
+        """List the tokens that changes were committed under, without those of compactions."""
+        return [_token_of(name) for name in self._commits() if not _is_base(name)]
+
+    def read_changes(self, before: str | None = None) -> DataFrame:
+        """Return the stored rows, superseded ones too. Any filter on them reaches the files."""
+        return self._scan(self._since_base(self._commits(before))).drop(COMMIT)
+
     def history(self) -> DataFrame:
         """Return the table as it stood after each commit, whose token is the column ``version``.
 
@@ -267,3 +304,27 @@ class TimeIndex:
 
     def _reached(self, token: str) -> int:
         return self._notes.read_note(f"{token}.json")
+
+
+class Journal:
+    """What a job decided for each batch, such as its watermark, so that a replay decides alike."""
+
+    def __init__(self, spark: SparkSession, path: str, initial: Any):
+        self._folder = Folder(spark, path)
+        names = self._folder.names("batch-")
+        self._count = len(names)
+        self._last = self._folder.read_note(names[-1]) if names else {"token": None, "after": initial}
+
+    @property
+    def last(self) -> tuple[str | None, Any]:
+        """The newest token, and what was decided under it."""
+        return self._last["token"], self._last["after"]
+
+    def decide(self, token: str, advance: Callable[[Any], Any]) -> tuple[Any, Any]:
+        """Return the JSON value before a batch and after it. ``advance`` runs once per token."""
+        if self._last["token"] != token:
+            before = self._last["after"]
+            entry = {"token": token, "before": before, "after": advance(before)}
+            self._folder.write_note(f"batch-{self._count:010d}.json", entry)
+            self._last, self._count = entry, self._count + 1
+        return self._last["before"], self._last["after"]

@@ -98,7 +98,8 @@ class Table:
 
     ``options`` holds ``connector``, ``topic``, either ``properties.bootstrap.servers`` or the
     ``path`` of a topic that is kept in files, ``value.format`` and ``key.format`` with their own
-    options, and ``scan.startup.*``.
+    options, ``scan.startup.*``, and the ``time-attribute`` from which an upsert table's versions
+    apply.
     """
 
     name: str
@@ -142,6 +143,10 @@ class Table:
     def path(self) -> str | None:
         return self.options.get("path")
 
+    @property
+    def time_attribute(self) -> str | None:
+        return self.options.get("time-attribute", self.watermark and self.watermark.column)
+
     @cached_property
     def stored_schema(self) -> StructType:
         """The columns that are written and decoded, in declared order."""
@@ -207,6 +212,8 @@ class Table:
             raise ValueError(f"the key column {unknown[0]} is no stored field")
         if self.watermark and self.watermark.column not in names:
             raise ValueError(f"the watermark column {self.watermark.column} is no field")
+        if self.time_attribute and self.time_attribute not in names:
+            raise ValueError(f"the time attribute {self.time_attribute} is no field")
         for part, columns in (("value", stored), ("key", self.primary_key)):
             if self.options.get(f"{part}.format") == "raw" and len(columns) != 1:
                 raise ValueError(f"a raw {part} holds exactly one field")

@@ -25,9 +25,6 @@ from sensorloom.sources.table import STATIC, Table
 # The order in which the changes of an upsert table apply.
 CHANGE_ORDER = ("_offset", "_partition")
 
-# If set, a stream takes at most so many records from a broker per batch.
-BATCH_RECORDS_SETTING = "spark.sensorloom.stream.maxRecordsPerBatch"
-
 # The low bits of an offset in a file topic count the rows of one task; the rest count commits.
 _ROW_BITS = 33
 
@@ -37,7 +34,7 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     if table.is_upsert:
         changes = read_changes(spark, table)
         return snapshot(changes, table.primary_key, CHANGE_ORDER).drop(*CHANGE_ORDER)
-    return decode_records(table, read_records(spark, table, to_parse=True))
+    return decode_records(table, read_records(spark, table))
 
 
 def stream_table(
@@ -46,15 +43,19 @@ def stream_table(
     offsets: Mapping[int, int] | None = None,
     ordered: bool = False,
 ) -> DataFrame:
-    """Stream an append table from its start position, or from ``offsets`` in a file topic.
+    """Stream an append table from its start position, or from ``offsets`` in a file topic."""
+    if table.is_upsert:
+        raise ValueError(f"{table.name} is an upsert table; stream it with read_changes")
+    records = read_records(spark, table, streaming=True, offsets=offsets)
+    return watermarked(table, decode_records(table, records, ordered))
+
+
+def watermarked(table: Table, rows: DataFrame) -> DataFrame:
+    """Set the table's watermark on a stream of its rows.
 
     Spark sets watermarks only on timestamps with a zone, so the event-time column is cast to one.
     That keeps its clock face in a UTC session.
     """
-    if table.is_upsert:
-        raise ValueError(f"{table.name} is an upsert table; stream it with read_changes")
-    records = read_records(spark, table, streaming=True, offsets=offsets, to_parse=True)
-    rows = decode_records(table, records, ordered)
     if not table.watermark:
         return rows
     name = table.watermark.column
@@ -68,7 +69,7 @@ def read_changes(spark: SparkSession, table: Table, streaming: bool = False) ->
     The key comes from the record's key alone, and records without a whole key are skipped. Only a
     null payload deletes, so a corrupt one can't.
     """
-    return decode_records(table, read_records(spark, table, streaming, to_parse=True), ordered=True)
+    return decode_records(table, read_records(spark, table, streaming), ordered=True)
 
 
 def read_records(
@@ -76,18 +77,15 @@ def read_records(
     table: Table,
     streaming: bool = False,
     offsets: Mapping[int, int] | None = None,
-    to_parse: bool = False,
 ) -> DataFrame:
     """Return a table's records, undecoded, from its start position on."""
     if not table.path:
         options = kafka_source_options(table)
-        if streaming and (limit := spark.conf.get(BATCH_RECORDS_SETTING, None)):
-            options["maxOffsetsPerTrigger"] = limit
         reader = spark.readStream if streaming else spark.read
         return kafka_records(reader.format("kafka").options(**options).load())
     if offsets is None:
         offsets = start_offsets(spark, table)
-    return from_offsets(_files(spark, table, streaming, to_parse), offsets)
+    return from_offsets(_files(spark, table, streaming), offsets)
 
 
 def start_offsets(spark: SparkSession, table: Table) -> dict[int, int]:
@@ -211,8 +209,5 @@ def _file_schema(table: Table) -> StructType:
     return schema.add(DELETED, BooleanType()) if table.is_upsert else schema
 
 
-def _files(
-    spark: SparkSession, table: Table, streaming: bool = False, to_parse: bool = False
-) -> DataFrame:
-    to_parse = to_parse and table.value_format() is not None
-    return scan(spark, table.path, _file_schema(table), streaming, to_parse)
+def _files(spark: SparkSession, table: Table, streaming: bool = False) -> DataFrame:
+    return scan(spark, table.path, _file_schema(table), streaming)

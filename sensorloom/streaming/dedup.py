@@ -7,23 +7,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.keyed import first_per_key
+from sensorloom.operators.rows import join_null_safe, union_all
+from sensorloom.sources.stored import AppendTable
+from sensorloom.streaming.event_time import TIME, Clock
+from sensorloom.streaming.job import BatchHandler, Job
+from sensorloom.streaming.ordered import EventTimeOrder
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def run_first_arrivals(
+    job: Job, stream: DataFrame, keys: Sequence[str], order: Sequence[str], emit: BatchHandler
+) -> None:
     """Emit each key once, in the first batch that has it, with its least row in ``order``.
 
-    Run it in update mode. ``dropDuplicates`` would keep an arbitrary row of that batch, and shuffle
-    every copy to the key's task. An aggregate does neither. It is emitted whenever a batch touches
-    the key, so only those are kept whose first and last batch are the same. Batches are told apart
-    by their timestamp, which Spark keeps when it replays one.
+    ``dropDuplicates`` would keep an arbitrary row of that batch, and shuffle every copy to the
+    key's task. Here the state is an aggregate of only the key and the timestamps of its first and
+    last batch, which Spark keeps when it replays one. A key is new while the two are equal. The
+    rows themselves pass by the state store, and meet that verdict within their batch.
     """
     others = [name for name in stream.columns if name not in keys and name not in order]
-    return (
+    new_keys = (
         stream.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
-        .agg(
-            F.min(F.struct("_batch", *order, *others)).alias("_first"),
-            F.max("_batch").alias("_last"),
-        )
-        .where("_first._batch = _last")
-        .select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
     )
+
+    def emit_firsts(batch: DataFrame, token: str) -> bool | None:
+        judged = batch.groupBy(*keys).agg(F.min("_row").alias("_row"), F.max("_is_new").alias("_new"))
+        columns = (name if name in keys else f"_row.{name}" for name in stream.columns)
+        return emit(judged.where("_new").select(*columns), token)
+
+    rows = stream.select(*keys, F.struct(*order, *others).alias("_row"))
+    job.run(union_all([new_keys, rows]), emit_firsts, mode="update")
+
+
+class FirstRows:
+    """Emits each key's least row in ``order`` once, when the watermark has passed its event time.
+
+    The order must begin with that time. Only the keys that were emitted are remembered.
+    """
+
+    def __init__(self, stream: DataFrame, keys: Sequence[str], clock: Clock, order: Sequence[str]):
+        self.schema = stream.schema
+        self._stream = clock.timed(stream)
+        self._keys = list(keys)
+        self._delay_ms = clock.delay_ms
+        self._order = order
+
+    def start(self, job: Job, emit: BatchHandler) -> None:
+        keys = self._keys
+        seen = AppendTable(job.spark, job.path("seen"), self._stream.select(*keys).schema, keys)
+
+        def handle(rows: DataFrame, token: str) -> None:
+            earlier = seen.read(before=token, among=rows.select(*keys).distinct())
+            firsts = join_null_safe(first_per_key(rows, keys, self._order), earlier, keys, "left_anti")
+            emit(firsts.drop(TIME), token)
+            seen.commit(firsts, token)
+
+        EventTimeOrder(job, self._stream, TIME, self._delay_ms).start(handle)

@@ -7,14 +7,20 @@ job's first batch. Devices with an unset clock send exactly those. Event time is
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType, TimestampType
 
-from sensorloom.functions.times import DAY_MS, calendar_ms
+from sensorloom.functions.numbers import floor_to
+from sensorloom.functions.sql_function import quoted
+from sensorloom.functions.times import DAY_MS, calendar_ms, epoch_micros
 
 EVENT_TIME = "event_time"
+TIME = "_time_ms"
 
 # How far behind the newest event time the platform's readings may arrive.
 WATERMARK_DELAY_MS = 5000
@@ -22,6 +28,38 @@ WATERMARK_DELAY_MS = 5000
 _SHIFT_MS = 730_485 * DAY_MS
 
 
+@dataclass(frozen=True)
+class Clock:
+    """A column of timestamps or epoch milliseconds, and how far behind its newest rows may arrive."""
+
+    column: str
+    delay_ms: int = WATERMARK_DELAY_MS
+
+    def ms(self, rows: DataFrame) -> str:
+        """Return SQL for the time in whole epoch milliseconds."""
+        if self._is_in_ms(rows):
+            return f"bigint({quoted(self.column)})"
+        return f"{floor_to.sql(self.micros(rows), '1000')} DIV 1000"
+
+    def odd_micros(self, rows: DataFrame) -> str:
+        """Return SQL for the microseconds past the whole millisecond."""
+        return "0L" if self._is_in_ms(rows) else f"pmod({self.micros(rows)}, 1000)"
+
+    def micros(self, rows: DataFrame) -> str:
+        column = quoted(self.column)
+        if self._is_in_ms(rows):
+            return f"try_multiply({column}, 1000L)"
+        has_zone = isinstance(rows.select(column).schema[0].dataType, TimestampType)
+        return f"unix_micros({column})" if has_zone else epoch_micros.sql(column)
+
+    def timed(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``TIME``. Rows without a time are left out."""
+        return rows.withColumn(TIME, F.expr(self.ms(rows))).where(F.col(TIME).isNotNull())
+
+    def _is_in_ms(self, rows: DataFrame) -> bool:
+        return isinstance(rows.select(quoted(self.column)).schema[0].dataType, IntegralType)
+
+
 def with_event_time(stream: DataFrame, ms: str) -> DataFrame:
     """Add ``event_time`` from an expression in milliseconds. Rows without one are left out."""
     event_time = F.expr(f"timestamp_millis({calendar_ms.sql(ms)} + {_SHIFT_MS})")

@@ -1,26 +1,31 @@
-"""Running counts whose state is forgotten when a key stays idle."""
+"""Running aggregates whose state is forgotten when a key stays idle."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.numbers import floor_to
-from sensorloom.functions.times import clock_face, epoch_micros
-from sensorloom.operators.changelog import DELETED
+from sensorloom.functions.sql_function import quoted
+from sensorloom.operators.aggregates import Aggregate, Aggregates
+from sensorloom.operators.changelog import DELETED, changes_between
 from sensorloom.operators.keyed import last_per_key
-from sensorloom.operators.rows import cached, union_all
-from sensorloom.sources.stored import KeyedTable
-from sensorloom.streaming.job import Job
+from sensorloom.operators.rows import join_null_safe, no_rows, splittable, union_all
+from sensorloom.sources.stored import Journal, KeyedTable
+from sensorloom.streaming.event_time import Clock
+from sensorloom.streaming.job import BatchHandler, Job
 
 MIN_RETENTION_SETTING = "spark.sensorloom.state.minIdleRetentionMs"
 MAX_RETENTION_SETTING = "spark.sensorloom.state.maxIdleRetentionMs"
 
-_COUNTS = "readings BIGINT, since_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
+# Epoch microseconds: of a row, and of the first and last row since its key started afresh.
+_AT, _SINCE, _LAST = "_at", "_since", "_last"
+_ARRIVED = "_arrived"
 
 
 @dataclass(frozen=True)
@@ -40,63 +45,165 @@ class Retention:
         return cls(*(int(spark.conf.get(setting, "0")) for setting in settings))
 
 
+class ExpiringAggregate:
+    """Aggregates each key's rows since its state last started afresh, and emits the changed keys.
+
+    ``clock`` is a time column in whose order rows arrive; without one the wall clock counts. The
+    job's tables ``state`` and ``values`` hold only keys that haven't expired. A batch reads the
+    state of its own keys, and of those that a filter on the stored times finds due to expire.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        keys: Sequence[str],
+        aggregates: Aggregates,
+        retention: Retention,
+        clock: str | None = None,
+    ):
+        self._keys = list(keys)
+        self._aggregates = aggregates
+        self._retention = retention
+        self._by_wall_clock = clock is None
+        at = F.expr(Clock(clock).micros(stream)) if clock else F.lit(0).cast("long")
+        self._stream = stream.withColumn(_AT, at).where(F.col(_AT).isNotNull())
+        self._empty = no_rows(stream.sparkSession, self._stream.schema)
+        counts = {name: F.lit(0).cast("long") for name in aggregates.values}
+        self._no_state = self._periods(self._empty).withColumns(counts)
+        self.schema = self._output(self._no_state).schema
+
+    def start(self, job: Job, emit: BatchHandler) -> None:
+        self.start_state(job, lambda state, token: emit(self._output(state.where(_ARRIVED)), token))
+
+    def start_state(self, job: Job, emit: BatchHandler) -> None:
+        """Start a query that emits the changed rows of state. Expired ones are flagged as deleted."""
+        interval, retention, keys = job.options.interval, self._retention, self._keys
+        if self._by_wall_clock and retention.max_ms and interval:
+            # Every batch releases what is past the minimum, so batches must come often enough.
+            if interval > timedelta(milliseconds=retention.max_ms - retention.min_ms):
+                raise ValueError("the job's interval must fit between minimum and maximum retention")
+        state = KeyedTable(job.spark, job.path("state"), self._no_state.schema, keys, bucket_by=keys)
+        seen, value_keys = self._last_seen(self._empty).schema, [*keys, *self._aggregates.values]
+        values = KeyedTable(job.spark, job.path("values"), seen, value_keys, bucket_by=keys)
+        clocks = Journal(job.spark, job.path("clocks"), None)
+
+        def handle(batch: DataFrame, token: str) -> None:
+            before, now = clocks.decide(token, lambda before: self._now(batch, before))
+            if self._by_wall_clock:
+                batch = batch.withColumn(_AT, F.lit(now))
+            touched = batch.select(*keys)
+            if before is not None:
+                is_due = self._is_idle(F.col(_LAST), now) & ~self._is_idle(F.col(_LAST), before)
+                touched = touched.union(state.read_changes(before=token).where(is_due).select(*keys))
+            if touched.isEmpty():
+                return
+            touched = touched.distinct()
+            current = self._last_lives(batch, state.read(before=token, among=touched))
+            current = current.withColumn(DELETED, self._is_idle(F.col(_LAST), now))
+            if self._aggregates.values:
+                current = self._with_value_counts(current, batch, values, touched, token)
+            state.commit(current.where(f"{_ARRIVED} OR {DELETED}").to(state.schema), token)
+            emit(state.read_commit(token), token)
+
+        job.start("main", job.ticking(self._stream) if self._by_wall_clock else self._stream, handle)
+
+    def _output(self, state: DataFrame) -> DataFrame:
+        return state.select(*self._keys, *self._aggregates.results())
+
+    def _now(self, batch: DataFrame, before: int | None) -> int | None:
+        now = time.time_ns() // 1000 if self._by_wall_clock else batch.agg(F.max(_AT)).first()[0]
+        return max((at for at in (before, now) if at is not None), default=None)
+
+    def _is_idle(self, since: Column, until: Column | int) -> Column:
+        limit = self._retention.min_ms * 1000
+        return since < until - limit if limit else F.lit(False)
+
+    def _periods(self, batch: DataFrame) -> DataFrame:
+        """No state can expire within a period as long as the retention, so periods pre-aggregate."""
+        limit = self._retention.min_ms * 1000
+        period = floor_to(_AT, f"{limit}L") if limit else F.lit(0)
+        ends = F.min(_AT).alias(_SINCE), F.max(_AT).alias(_LAST)
+        return (
+            self._aggregates.with_parts(batch)
+            .groupBy(*self._keys, period.alias("_period"))
+            .agg(*self._aggregates.merges(), *ends, F.lit(True).alias(_ARRIVED))
+            .drop("_period")
+        )
+
+    def _last_lives(self, batch: DataFrame, past: DataFrame) -> DataFrame:
+        """Merge each key's periods since its last idle gap."""
+        in_time = Window.partitionBy(*self._keys).orderBy(_SINCE, _LAST)
+        seen = F.max(_LAST).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        ends = F.min(_SINCE).alias(_SINCE), F.max(_LAST).alias(_LAST)
+        lives = (
+            union_all([self._periods(batch), past.withColumn(_ARRIVED, F.lit(False))])
+            .withColumn("_after_gap", self._is_idle(seen, F.col(_SINCE)))
+            .withColumn("_life", F.count_if("_after_gap").over(in_time))
+            .groupBy(*self._keys, "_life")
+            .agg(*self._aggregates.merges(), *ends, F.max(_ARRIVED).alias(_ARRIVED))
+        )
+        return last_per_key(lives, self._keys, ["_life"])
+
+    def _last_seen(self, batch: DataFrame) -> DataFrame:
+        laid_out = self._aggregates.with_values(batch, [*self._keys, _AT])
+        return laid_out.groupBy(*self._keys, *self._aggregates.values).agg(F.max(_AT).alias(_AT))
+
+    def _with_value_counts(
+        self, current: DataFrame, batch: DataFrame, table: KeyedTable, touched: DataFrame, token: str
+    ) -> DataFrame:
+        """Count the distinct values seen in each key's current life, and release all others."""
+        old = table.read(before=token, among=touched)
+        lives = splittable(current.select(*self._keys, _SINCE, DELETED))
+        alive = (
+            join_null_safe(self._last_seen(batch).unionByName(old), lives, self._keys, "inner")
+            .where(F.col(_AT) >= F.col(_SINCE))
+            .groupBy(*table.keys, DELETED)
+            .agg(F.min(_AT).alias(_AT))
+        )
+        table.commit(changes_between(old, alive.where(~F.col(DELETED)).drop(DELETED), table.keys), token)
+        counts = alive.groupBy(*self._keys).agg(*self._aggregates.value_counts())
+        return join_null_safe(current, counts, self._keys, "inner")
+
+
+class ExpiringNewestRows(ExpiringAggregate):
+    """Keeps each key's greatest row in ``order`` since its state last started afresh."""
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        retention: Retention,
+        clock: str | None = None,
+    ):
+        fields = (quoted(name) for name in dict.fromkeys([*order, *stream.columns]) if name not in keys)
+        newest = Aggregate("row", "max", f"struct({', '.join(fields)})")
+        super().__init__(stream, keys, Aggregates([newest]), retention, clock)
+
+    def _output(self, state: DataFrame) -> DataFrame:
+        return super()._output(state).select(*self._keys, "row.*")
+
+
 def count_with_expiry(
     job: Job, stream: DataFrame, key: str, retention: Retention, clock: str | None = None
 ) -> KeyedTable:
     """Run a job that counts each key's rows since its state last started afresh.
 
-    ``clock`` is a timestamp column in whose order rows arrive; without one the wall clock counts.
     The table ``counts`` gets ``readings``, ``since_time``, ``last_time`` and ``expired``, and keeps
-    a row for every key. The table ``state`` holds only the keys that haven't expired.
+    a row for every key. See `ExpiringAggregate` for the clock.
     """
-    interval = job.options.interval
-    if clock is None and retention.max_ms and interval:
-        # Every batch releases what is past the minimum, so batches must come often enough.
-        if interval > timedelta(milliseconds=retention.max_ms - retention.min_ms):
-            raise ValueError("the job's interval must fit between minimum and maximum retention")
-    columns = f"{key} {stream.schema[key].dataType.simpleString()}, {_COUNTS}"
-    state = KeyedTable(job.spark, job.path("state"), columns, [key])
-    counts = KeyedTable(job.spark, job.path("counts"), f"{columns}, expired BOOLEAN", [key])
-
-    def is_idle(since: str, until: str) -> str:
-        limit = f"INTERVAL {retention.min_ms} MILLISECONDS"
-        return f"{until} - {since} > {limit}" if retention.min_ms else "false"
-
-    def handle(batch: DataFrame, token: str) -> None:
-        # No state can expire within a period as long as the retention, so periods pre-aggregate.
-        period = "0L"
-        if retention.min_ms:
-            period = floor_to.sql(epoch_micros.sql("time"), f"{retention.min_ms * 1000}L")
-        wall_time = clock_face(f"{time.time_ns() // 1_000_000}L")
-        timed = batch.withColumn("time", F.col(clock) if clock else wall_time)
-        arrived = timed.groupBy(key, F.expr(period).alias("period")).agg(
-            F.count("*").alias("readings"),
-            F.min("time").alias("since_time"),
-            F.max("time").alias("last_time"),
-        )
-        in_time = Window.partitionBy(key).orderBy("since_time", "last_time")
-        before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-        lives = (
-            union_all([arrived, state.read(before=token)])
-            .withColumn("seen", F.max("last_time").over(before))
-            .withColumn("life", F.count_if(F.expr(is_idle("seen", "since_time"))).over(in_time))
-            .groupBy(key, "life")
-            .agg(
-                F.sum("readings").alias("readings"),
-                F.min("since_time").alias("since_time"),
-                F.max("last_time").alias("last_time"),
-                (F.count("period") > 0).alias("touched"),
-            )
-        )
-        with cached(last_per_key(lives, [key], ["life"])) as current:
-            now = current.select(F.max("last_time")).scalar() if clock else wall_time
-            expired = F.expr(is_idle("last_time", "now"))
-            judged = current.withColumn("now", now).withColumn("expired", expired)
-            changed = judged.where("touched OR expired")
-            if changed.isEmpty():
-                return
-            counts.commit(changed, token)
-        state.commit(counts.read_commit(token).withColumn(DELETED, F.col("expired")), token)
-
-    job.run(stream.select(key, clock) if clock else job.ticking(stream.select(key)), handle)
+    rows = stream.select(key, clock) if clock else stream.select(key)
+    readings = Aggregates([Aggregate("readings", "count", "*")])
+    schema = f"""{key} {stream.schema[key].dataType.simpleString()}, readings BIGINT,
+        since_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, expired BOOLEAN"""
+    counts = KeyedTable(job.spark, job.path("counts"), schema, [key])
+    times = (
+        F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')").alias(name)
+        for name, micros in (("since_time", _SINCE), ("last_time", _LAST))
+    )
+    columns = [key, *readings.results(), *times, F.col(DELETED).alias("expired")]
+    ExpiringAggregate(rows, [key], readings, retention, clock).start_state(
+        job, lambda state, token: counts.commit(state.select(*columns), token)
+    )
+    job.wait()
     return counts

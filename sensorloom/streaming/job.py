@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -16,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensorloom.functions.sql_function import quoted
-from sensorloom.operators.rows import cached, no_rows, union_all
+from sensorloom.operators.rows import no_rows, union_all
 from sensorloom.session import defaults_applied
 from sensorloom.sources.stored import AppendTable, KeyedTable
-from sensorloom.workspace import is_local, new_folder
+from sensorloom.workspace import Folder, is_local, new_folder
 
 # Handles one micro-batch under a token that stays the same when the batch is replayed. It returns
 # False if it found its work done and didn't read the batch.
@@ -33,8 +34,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A cached batch is short-lived, and compressing it takes longer than reading it again.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -74,16 +73,6 @@ def unbundle(batch: DataFrame, label: str) -> DataFrame:
     return rows.toDF(*(name.removeprefix(f"{label}:") for name in own))
 
 
-def caching(handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler that reads its batch more than once."""
-
-    def on_cached(batch: DataFrame, token: str) -> bool | None:
-        with cached(batch):
-            return handle(batch, token)
-
-    return on_cached
-
-
 class _Batches:
     """Hands a query's micro-batches to its handler, until it is closed."""
 
@@ -120,6 +109,17 @@ class Job:
         self.folder = options.folder or new_folder(spark, name)
         self.queries: list[StreamingQuery] = []
         self._batches: list[_Batches] = []
+        self._last_steps: list[Callable[[], None]] = []
+
+    def within(self, name: str) -> Job:
+        """Return a part of this job with a subfolder of its own. Its queries belong to this job."""
+        part = copy.copy(self)
+        part.name, part.folder = f"{self.name}: {name}", self.path(name)
+        return part
+
+    def on_finish(self, step: Callable[[], None]) -> None:
+        """Have ``wait`` run a step once all queries have handled their backlog."""
+        self._last_steps.append(step)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -128,6 +128,10 @@ class Job:
         """Return an append table in the job's folder."""
         return AppendTable(self.spark, self.path(name), schema)
 
+    def is_new(self, part: str) -> bool:
+        """Tell whether a query has never begun a batch, so that it has none to replay."""
+        return not Folder(self.spark, self.path(f"checkpoints/{part}/offsets")).names("[0-9]")
+
     def start(
         self, part: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
@@ -175,10 +179,13 @@ class Job:
         ended = not any(query.isActive for query in self.queries)
         if failure := self.failure:
             raise failure
+        while ended and self._last_steps:
+            self._last_steps.pop(0)()
         return ended
 
     def stop(self) -> None:
         """Stop all queries, each after the batch that it is writing."""
+        self._last_steps.clear()
         for query, batches in zip(self.queries, self._batches, strict=True):
             batches.close()
             if query.isActive:

@@ -9,61 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import LAST_MS, calendar_ms
+from sensorloom.functions.times import LAST_MS
 from sensorloom.operators.interval import Interval
-from sensorloom.operators.rows import no_rows, union_all
-from sensorloom.sources.stored import AppendTable
-from sensorloom.streaming.event_time import EVENT_TIME, WATERMARK_DELAY_MS, with_event_time
-from sensorloom.streaming.job import Job, bundle, caching, unbundle
+from sensorloom.operators.rows import union_all
+from sensorloom.streaming.event_time import (
+    EVENT_TIME,
+    WATERMARK_DELAY_MS,
+    with_event_time,
+    with_watermark,
+)
+from sensorloom.streaming.job import Job
 
 _END_OF_TIME_MS = 2 * LAST_MS
 
 
-def run_inner_join(
-    job: Job,
-    name: str,
-    left: DataFrame,
-    right: DataFrame,
-    interval: Interval,
-    delay_ms: int = WATERMARK_DELAY_MS,
-) -> AppendTable:
-    """Run a job that appends every matching pair to a table, as soon as both rows have arrived.
-
-    Spark's own stream join writes every row to the state store and deletes it again, which is most
-    of the cost when one stream is dense. Here a micro-batch is joined as a batch, together with the
-    table ``recent``, and only the rows that can still match are written back to that.
-    """
-    stream = bundle(
-        {
-            "left": left.where(calendar_ms(interval.left_time).isNotNull()),
-            "right": right.where(calendar_ms(interval.right_time).isNotNull()),
-        }
+def inner_join(
+    left: DataFrame, right: DataFrame, interval: Interval, delay_ms: int = WATERMARK_DELAY_MS
+) -> DataFrame:
+    """Return Spark's stream join, in which a pair comes out as soon as both rows have arrived."""
+    return _joined(
+        with_watermark(left, interval.left_time, delay_ms),
+        with_watermark(right, interval.right_time, delay_ms),
+        interval,
+        "inner",
     )
-    recent = job.table("recent", stream.schema)
-    empty_sides = (no_rows(job.spark, side.schema) for side in (left, right))
-    pairs = job.table(name, interval.join(*empty_sides).schema)
-    left_time, right_time = f"left:{interval.left_time}", f"right:{interval.right_time}"
-
-    def handle(batch: DataFrame, token: str) -> None:
-        earlier = recent.read_last_commit(before=token)
-        rows = batch.unionByName(earlier)
-        found = [
-            interval.join(unbundle(batch, "left"), unbundle(rows, "right")),
-            interval.join(unbundle(earlier, "left"), unbundle(batch, "right")),
-        ]
-        pairs.commit(union_all(found), token)
-
-        newest = rows.agg(F.max(left_time), F.max(right_time)).first()
-        if None not in tuple(newest):
-            watermark = min(newest) - delay_ms
-            rows = rows.where(
-                (F.col(left_time) >= watermark - max(interval.upper_ms, 0))
-                | (F.col(right_time) >= watermark + min(interval.lower_ms, 0))
-            )
-        recent.commit(rows, token)
-
-    job.run(stream, caching(handle))
-    return pairs
 
 
 def left_outer_join(
@@ -83,21 +52,23 @@ def left_outer_join(
         signal.commit(end, "end")
     end_of_input = signal.stream()
 
-    def watermarked(side: DataFrame, time: str, event_time: str) -> DataFrame:
+    def watermarked(side: DataFrame, time: str) -> DataFrame:
         row = F.array(F.struct(*side.columns)).alias("row")
         # The signal moves the watermark and then vanishes, as it has no row to unpack.
         return (
             union_all([with_event_time(side, time).select(EVENT_TIME, row), end_of_input])
             .withWatermark(EVENT_TIME, f"{delay_ms} milliseconds")
-            .selectExpr(f"{EVENT_TIME} AS {event_time}", "inline(slice(row, 1, 1))")
+            .selectExpr(EVENT_TIME, "inline(slice(row, 1, 1))")
         )
 
+    left, right = watermarked(left, interval.left_time), watermarked(right, interval.right_time)
+    return _joined(left, right, interval, "left")
+
+
+def _joined(left: DataFrame, right: DataFrame, interval: Interval, how: str) -> DataFrame:
     # Spark works out when to release a row from this bound on the watermarked columns.
     bound = f"""_right_time >= _left_time + INTERVAL {interval.lower_ms} MILLISECONDS
             AND _right_time <= _left_time + INTERVAL {interval.upper_ms} MILLISECONDS"""
-    return interval.join(
-        watermarked(left, interval.left_time, "_left_time"),
-        watermarked(right, interval.right_time, "_right_time"),
-        "left",
-        bound,
-    ).drop("_left_time", "_right_time")
+    left = left.withColumnRenamed(EVENT_TIME, "_left_time")
+    right = right.withColumnRenamed(EVENT_TIME, "_right_time")
+    return interval.join(left, right, how, bound).drop("_left_time", "_right_time")

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorloom.operators.rows import cached, no_rows
-from sensorloom.sources.stored import AppendTable, KeyedTable
-from sensorloom.streaming.job import BatchHandler, Job, caching
-from sensorloom.workspace import Folder
+from sensorloom.operators.rows import no_rows
+from sensorloom.sources.stored import AppendTable, Journal, KeyedTable
+from sensorloom.streaming.job import BatchHandler, Job
 
 CARRIED = "_carried"
 
@@ -31,14 +30,14 @@ def carrying(
     job: Job, schema: StructType, keys: Sequence[str], step: Step, sink: AppendTable
 ) -> BatchHandler:
     """Return a handler that applies ``step`` to each batch and appends the output to ``sink``."""
-    summaries = KeyedTable(job.spark, job.path("summaries"), schema, keys)
+    summaries = KeyedTable(job.spark, job.path("summaries"), schema, keys, bucket_by=keys)
 
     def handle(rows: DataFrame, token: str) -> None:
-        with cached(summaries.read(before=token, among=rows.select(*keys).distinct())) as past:
-            new = rows.withColumn(CARRIED, F.lit(False))
-            output, summary = step(new.unionByName(past.withColumn(CARRIED, F.lit(True))))
-            sink.commit(output, token)
-            summaries.commit(summary, token)
+        past = summaries.read(before=token, among=rows.select(*keys).distinct())
+        new = rows.withColumn(CARRIED, F.lit(False))
+        output, summary = step(new.unionByName(past.withColumn(CARRIED, F.lit(True))))
+        sink.commit(output, token)
+        summaries.commit(summary, token)
 
     return handle
 
@@ -47,8 +46,11 @@ class EventTimeOrder:
     """Holds rows back until the watermark has passed them, so that batches ascend in event time.
 
     The watermark trails the greatest ``time`` by ``delay_ms``. For a union of streams, ``inputs``
-    has a SQL condition for the rows of each, and the slowest one counts. Rows that arrive at or
-    behind the watermark are set aside in the job's table ``late``.
+    has a SQL condition for the rows of each, and the slowest one counts. With ``idle_ms``, a quiet
+    input holds the watermark back by no more than that. Rows that arrive at or behind the watermark
+    are set aside in the job's table ``late``, unless they meet ``never_late``.
+
+    A waiting row is written once, and read again only when the watermark reaches its commit.
     """
 
     def __init__(
@@ -58,53 +60,71 @@ class EventTimeOrder:
         time: str,
         delay_ms: int,
         inputs: Sequence[str] = ("true",),
+        idle_ms: int | None = None,
+        never_late: str = "false",
     ):
         self._job = job
         self._stream = stream
         self._time = time
         self._delay_ms = delay_ms
         self._inputs = inputs
+        self._idle_ms = idle_ms
+        self._never_late = never_late
         self._held = job.table("held", stream.schema)
-        self._clocks = Folder(job.spark, job.path("watermarks"))
+        start = {"newest": [None] * len(inputs), "watermark": None, "late_rows": 0, "waiting": {}}
+        self._clocks = Journal(job.spark, job.path("watermarks"), start)
         self.late = job.table("late", stream.schema)
 
+    def start(self, handle: BatchHandler) -> None:
+        """Start the query. If the job's input is final, it ends by releasing whatever is held."""
+        final = self._job.options.final
+        is_only_batch = final and self._job.is_new("main")
+        self._job.start("main", self._stream, partial(self._release, handle, is_only_batch))
+        if final:
+            self._job.on_finish(partial(self._release_rest, handle))
+
     def run(self, handle: BatchHandler) -> None:
-        """Run the job. If its input is final, end by releasing whatever is still held."""
-        self._job.run(self._stream, caching(partial(self._release, handle)))
-        tokens = self._held.tokens()
-        if self._job.options.final and tokens and not tokens[-1].endswith("-end"):
+        self.start(handle)
+        self._job.wait()
+
+    def _release_rest(self, handle: BatchHandler) -> None:
+        token, clock = self._clocks.last
+        if token and (clock["waiting"] or token.endswith("-end")):
             nothing_new = no_rows(self._job.spark, self._held.schema)
-            self._release(handle, nothing_new, f"{tokens[-1]}-end", everything=True)
-
-    def _release(
-        self, handle: BatchHandler, batch: DataFrame, token: str, everything: bool = False
-    ) -> None:
-        before = self._clock_before(token)
-        is_late = self._passed_by(before["watermark"])
-        late_rows, *in_batch = batch.selectExpr(
-            f"count_if({is_late})",
+            self._release(handle, True, nothing_new, f"{token.removesuffix('-end')}-end")
+
+    def _release(self, handle: BatchHandler, everything: bool, batch: DataFrame, token: str) -> None:
+        before, now = self._clocks.decide(token, partial(self._advanced, everything, batch, token))
+        was_due, is_due = self._passed_by(before["watermark"]), self._passed_by(now["watermark"])
+        is_late = self._is_late(before)
+        if now["late_rows"]:
+            self.late.commit(batch.where(is_late), token)
+        if now["watermark"] is not None:
+            reached = (t for t, (first, _) in before["waiting"].items() if first <= now["watermark"])
+            held = self._held.read_commit(*reached).where(f"NOT {was_due}")
+            handle(batch.where(f"NOT {is_late}").unionByName(held).where(is_due), token)
+        if token in now["waiting"]:
+            self._held.commit(batch.where(f"NOT {is_due}").sortWithinPartitions(self._time), token)
+
+    def _advanced(self, everything: bool, batch: DataFrame, token: str, before: dict) -> dict:
+        """Move the clocks. ``waiting`` has the span of times of each commit that still holds rows."""
+        late_rows, oldest, *in_batch = batch.selectExpr(
+            f"count_if({self._is_late(before)})",
+            f"min({self._time})",
             *(f"max({self._time}) FILTER (WHERE {rows})" for rows in self._inputs),
         ).first()
         newest = [_greatest(pair) for pair in zip(before["newest"], in_batch, strict=True)]
-        if everything:
-            reached = _greatest(newest)
-        else:
-            reached = None if None in newest else min(newest) - self._delay_ms
-        watermark = _greatest([before["watermark"], reached])
-
-        waiting = batch.where(f"NOT {is_late}").unionByName(self._held.read_last_commit(token))
-        handle(waiting.where(self._passed_by(watermark)), token)
-        if late_rows:
-            self.late.commit(batch.where(is_late), token)
-        if not self._clocks.has(f"{token}.json"):
-            self._clocks.write_note(f"{token}.json", {"newest": newest, "watermark": watermark})
-        self._held.commit(waiting.where(f"NOT {self._passed_by(watermark)}"), token)
-
-    def _clock_before(self, token: str) -> dict:
-        earlier = self._held.tokens(before=token)
-        if not earlier:
-            return {"newest": [None] * len(self._inputs), "watermark": None}
-        return self._clocks.read_note(f"{earlier[-1]}.json")
+        fastest, slowest = _greatest(newest), None if None in newest else min(newest)
+        if self._idle_ms is not None and fastest is not None:
+            slowest = _greatest([slowest, fastest - self._idle_ms])
+        trailing = None if slowest is None else slowest - self._delay_ms
+        watermark = _greatest([before["watermark"], fastest if everything else trailing])
+        spans = before["waiting"] | ({} if oldest is None else {token: [oldest, _greatest(in_batch)]})
+        waiting = {t: span for t, span in spans.items() if watermark is None or span[1] > watermark}
+        return {"newest": newest, "watermark": watermark, "late_rows": late_rows, "waiting": waiting}
+
+    def _is_late(self, clock: dict) -> str:
+        return f"({self._passed_by(clock['watermark'])} AND NOT ({self._never_late}))"
 
     def _passed_by(self, watermark: int | None) -> str:
         return "false" if watermark is None else f"({self._time} <= {watermark})"

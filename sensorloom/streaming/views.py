@@ -8,16 +8,19 @@ the stored result as upserts and deletes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sensorloom.operators.changelog import changes_between
 from sensorloom.operators.keyed import last_per_key
-from sensorloom.operators.rows import union_all
+from sensorloom.operators.rows import join_null_safe, union_all
 from sensorloom.sources.stored import AppendTable, KeyedTable
 from sensorloom.streaming.job import Job, bundle, unbundle
+from sensorloom.streaming.scope import check_scope
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,9 @@ class MaintainedView:
     """A keyed table that always equals ``query`` over the current rows of the inputs.
 
     ``scope`` names key columns that the result and all inputs share, such that result rows depend
-    only on input rows with the same values there. Without it, every batch evaluates everything.
+    only on input rows with the same values there. With ``link``, they may also depend on the scopes
+    that those rows name in these columns. A scope for which that can't be proven is refused. All
+    tables are bucketed by the scope. Without one, every batch evaluates everything.
     """
 
     def __init__(
@@ -62,22 +67,35 @@ class MaintainedView:
         query: Callable[..., DataFrame],
         keys: Sequence[str],
         scope: Sequence[str] = (),
+        link: Sequence[str] = (),
     ):
-        for key_columns in (keys, *(source.keys or scope for source in inputs.values())):
-            if not set(scope) <= set(key_columns):
-                raise ValueError(
-                    f"the scope {list(scope)} isn't part of the key {list(key_columns)}"
-                )
+        check_keys(scope, keys, inputs)
         self._job = job
         self._inputs = inputs
-        self._query = query
-        self._scope = scope
         self._tables = {
-            label: self._table_for(source, job.path(f"{name}-inputs/{label}"))
+            label: _table_for(job, f"{name}-inputs/{label}", source, scope)
             for label, source in inputs.items()
         }
-        schema = query(**{label: table.read() for label, table in self._tables.items()}).schema
-        self.result = KeyedTable(job.spark, job.path(name), schema, keys)
+        self._steps = [_Step(job, name, self._tables, query, keys, scope, link)]
+
+    @property
+    def result(self) -> KeyedTable:
+        return self._steps[-1].result
+
+    def then(
+        self,
+        name: str,
+        query: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        scope: Sequence[str],
+    ) -> MaintainedView:
+        """Keep a query over the result so far current, with a wider scope.
+
+        That way a busy scope is first summarised in parts, and only the touched parts are read.
+        """
+        parts = {"parts": self._steps[-1].read_by(scope)}
+        self._steps.append(_Step(self._job, name, parts, lambda parts: query(parts), keys, scope))
+        return self
 
     def run(self) -> KeyedTable:
         """Run the job with this view as its only query."""
@@ -91,18 +109,84 @@ class MaintainedView:
             rows = arrived[label]
             newest = last_per_key(rows, source.keys, source.order) if source.keys else rows
             self._tables[label].commit(newest, token)
+        for step in self._steps:
+            step.refresh(token)
+
+
+def check_keys(scope: Sequence[str], keys: Sequence[str], inputs: Mapping[str, Input]) -> None:
+    """Raise if a row of the result or of an input could move from one scope to another."""
+    for key_columns in (keys, *(source.keys or scope for source in inputs.values())):
+        if not set(scope) <= set(key_columns):
+            raise ValueError(f"the scope {list(scope)} isn't part of the key {list(key_columns)}")
+
+
+def part_of(key: str, parts: int = 256) -> Column:
+    """Deal keys into a fixed number of parts, as the column ``part`` for a finer scope."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).alias("part")
+
+
+class _Step:
+    """One query over stored tables, and its stored result."""
 
-        touched = None
-        if self._scope and self.result.tokens():
-            arrivals = (table.read_commit(token) for table in self._tables.values())
-            touched = union_all(rows.select(*self._scope) for rows in arrivals).distinct()
-        fresh = self._query(**{n: table.read(among=touched) for n, table in self._tables.items()})
+    def __init__(
+        self,
+        job: Job,
+        name: str,
+        tables: Mapping[str, AppendTable],
+        query: Callable[..., DataFrame],
+        keys: Sequence[str],
+        scope: Sequence[str],
+        link: Sequence[str] = (),
+    ):
+        contents = {label: table.read_none() for label, table in tables.items()}
+        check_scope(query, contents, scope, link)
+        self._tables = tables
+        self._query = query
+        self._scope = list(scope)
+        self._link = list(link)
+        self._result_by = partial(KeyedTable, job.spark, job.path(name), query(**contents).schema, keys)
+        self.result = self._result_by(bucket_by=scope)
+        if link:
+            self._named = [f"_named_{column}" for column in scope]
+            schema = self._references(contents.values()).schema
+            self._referrers = AppendTable(job.spark, job.path(f"{name}-links"), schema, self._named)
+
+    def read_by(self, scope: Sequence[str]) -> KeyedTable:
+        """Bucket the result by a part of this step's scope, for a step that reads it by that."""
+        if not set(scope) <= set(self._scope):
+            raise ValueError(f"the scope {list(scope)} isn't part of the scope {self._scope}")
+        self.result = self._result_by(bucket_by=scope)
+        return self.result
+
+    def refresh(self, token: str) -> None:
+        is_partial = self._scope and self.result.tokens()
+        arrivals = [t.read_commit(token) for t in self._tables.values() if is_partial or self._link]
+        if self._link:
+            self._referrers.commit(self._references(arrivals), token)
+        touched = needed = self._scopes(arrivals, self._scope) if is_partial else None
+        if is_partial and self._link:
+            referrers = self._referrers.read(among=touched.toDF(*self._named))
+            touched = self._scopes([touched, referrers], self._scope)
+            own = (table.read(among=touched) for table in self._tables.values())
+            needed = touched.union(self._scopes(own, self._link))
+        fresh = self._query(**{n: table.read(among=needed) for n, table in self._tables.items()})
+        if needed is not touched:
+            fresh = join_null_safe(fresh, touched, self._scope, "left_semi")
         stale = self.result.read(among=touched)
         self.result.commit(changes_between(stale, fresh, self.result.keys), token)
 
-    def _table_for(self, source: Input, path: str) -> AppendTable:
-        if source.keys:
-            return KeyedTable(
-                self._job.spark, path, source.stream.schema, source.keys, source.order
-            )
-        return AppendTable(self._job.spark, path, source.stream.schema)
+    def _scopes(self, tables: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+        return union_all(rows.select(*columns).toDF(*self._scope) for rows in tables).distinct()
+
+    def _references(self, tables: Iterable[DataFrame]) -> DataFrame:
+        """Return which scope names which. A reference that is out of date only costs a refresh."""
+        names = [*self._named, *self._scope]
+        pairs = union_all(rows.select(*self._link, *self._scope).toDF(*names) for rows in tables)
+        return pairs.dropna(subset=self._named).distinct()
+
+
+def _table_for(job: Job, name: str, source: Input, scope: Sequence[str]) -> AppendTable:
+    place = job.spark, job.path(name), source.stream.schema
+    if source.keys:
+        return KeyedTable(*place, source.keys, source.order, bucket_by=scope)
+    return AppendTable(*place, bucket_by=scope)

@@ -85,10 +85,13 @@ class Folder:
         found = self._files.globStatus(self._child(f"{prefix}*"))
         if found is None:
             return []
-        # Joining in the JVM takes one call, however many entries there are.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-        return sorted(path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
+        return sorted(path.rpartition("/")[2] for path in self._lines(paths))
+
+    def listing(self) -> str:
+        """Describe the entries, or this one file, by path, length and time of modification."""
+        entries = "\n".join(sorted(self._lines(self._files.listStatus(self._root))))
+        return re.sub(r"access_time=\d+", "", entries)
 
     def size(self, name: str = "") -> int:
         """Return the number of bytes under an entry, or under the whole folder."""
@@ -115,5 +118,10 @@ class Folder:
         finally:
             source.close()
 
+    def _lines(self, array) -> list[str]:
+        """Spell a Java array's elements in one call, however many there are."""
+        wrapped = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+        return wrapped.mkString("\n").splitlines()
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -112,6 +112,8 @@ def awkward_tables() -> dict[str, Rows]:
                 ]
             )
         ],
+        "rule_changes": [_rule_change(dice, n) for n in range(150)],
+        "grant_changes": [_grant_change(dice, n) for n in range(400)],
     }
 
 
@@ -297,3 +299,21 @@ def _rule(dice: random.Random, number: int) -> dict:
         "hold_seconds": dice.choice([None, 0, 300, 3600, -1, 2**62]),
         "enabled": _sometimes(dice, True, [False, None], 0.2),
     }
+
+
+def _rule_change(dice: random.Random, number: int) -> dict:
+    return _rule(dice, dice.choice([0, dice.randrange(70)])) | {
+        "change_id": number,
+        "changed_at": at(_moment(dice)),
+        "action": dice.choice(["upsert"] * 4 + ["delete", "Upsert", None]),
+    }
+
+
+def _grant_change(dice: random.Random, number: int) -> dict:
+    return {
+        "change_id": number,
+        "changed_at": at(_sometimes(dice, _moment(dice), [0, START_MS + DAY_MS], 0.2)),
+        "principal": dice.choice(["wide", "wide", "narrow", None]),
+        "aid": _sometimes(dice, _owner(dice)[0], [None, ACCOUNTS[0].upper()]),
+        "action": dice.choice(["grant"] * 6 + ["withdraw", "Withdraw", None]),
+    }

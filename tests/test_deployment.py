@@ -1,10 +1,11 @@
 """Running, updating and resuming declared jobs."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from sensorloom.plans.binding import StatementError
+from sensorloom.plans.binding import BoundStatements, StatementError
 from sensorloom.plans.deployment import IncompatibleUpdate, find_job
 from sensorloom.plans.script import read_script, submit_script
 from sensorloom.sources import topics
@@ -97,18 +98,15 @@ def test_inserts_share_a_sink_and_leave_the_callers_session_alone(spark, site):
     assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
 
 
-def test_sinks_can_share_one_scan_and_its_checkpoint(site):
+def test_each_sink_is_written_once_per_batch_and_resumes(site):
     inserts = """INSERT INTO appended SELECT id, n FROM events WHERE n > 5;
                  INSERT INTO keyed SELECT id, n FROM newest"""
-    shared = f"SET 'pipeline.share-scans' = 'true'; {inserts}"
-    job = site.submit(shared)
-    job.wait()
-    assert [query.lastProgress.numInputRows for query in job.queries] == [3]
+    site.run(inserts)
     site.publish(("a", 7, 0), ("b", 2, 9000))
-    assert site.run(shared) == [("a", 4), ("b", 2)]
+    assert site.run(inserts) == [("a", 4), ("b", 2)]
     assert site.read("appended") == [("a", 7), ("b", 9)]
-    with pytest.raises(IncompatibleUpdate):
-        site.submit(KEEP_STATE + inserts)
+    assert len(list(Path(site.table("keyed").path).glob("commit_id=*"))) == 2
+    assert not list(Path(site.job_folder).glob("**/*.parquet"))
 
 
 def test_a_script_creates_functions_and_its_casts_tolerate_bad_text(site):
@@ -154,6 +152,83 @@ def test_a_running_job_is_replaced_by_its_update(site):
     assert first.state == "FINISHED"
 
 
+def test_other_windows_or_columns_are_refused_while_the_job_runs_on(site):
+    def peaks(value="n", window="'10 minutes'", condition="true"):
+        return f"""{KEEP_STATE} CREATE VIEW chosen AS SELECT ts, {value} AS v FROM events
+                   WHERE {condition};
+                   INSERT INTO keyed SELECT string(window.end), max(v) FROM chosen
+                   GROUP BY window(ts, {window})"""
+
+    running = site.submit(peaks(), interval=timedelta(0))
+    running.queries[0].processAllAvailable()
+    for unfit in (peaks("ms"), peaks(window="'1 hour'"), peaks(window="'10 minutes', '5 minutes'")):
+        with pytest.raises(IncompatibleUpdate):
+            site.submit(unfit)
+    assert running.state == "RUNNING"
+    site.run(peaks(condition="n < 20"))
+    site.publish(("a", 50, 5000), ("a", 2, 5000))
+    assert site.run(peaks(condition="n < 20")) == [("1970-01-01 01:10:00", 9)]
+
+
+@pytest.mark.parametrize(
+    ("window", "other"),
+    [
+        ("window(ts, '10 minutes', '5 minutes')", "window(ts, '20 minutes', '10 minutes')"),
+        ("session_window(ts, '1 minute')", "session_window(ts, '2 minutes')"),
+    ],
+)
+def test_the_slide_and_the_gap_are_part_of_the_state(spark, site, window, other):
+    def state(grouping):
+        script = f"{site.ddl} INSERT INTO appended SELECT id, count(*) FROM events GROUP BY id, {grouping}"
+        return BoundStatements(spark, read_script(script), {}).state_of(site.table("appended"))
+
+    assert state(window) == state(window) != state(other)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT id, rank() OVER (PARTITION BY n % 2 ORDER BY n) FROM newest",
+        "SELECT id, n FROM newest WHERE n > (SELECT avg(n) FROM newest)",
+        "SELECT id, n FROM newest ORDER BY n LIMIT 1",
+        "SELECT upper(id), sum(n) FROM newest GROUP BY 1",
+        "SELECT a.id, count(*) FROM newest a JOIN newest b USING (n) GROUP BY 1",
+    ],
+)
+def test_a_scope_that_rows_reach_out_of_is_refused(site, query):
+    with pytest.raises(StatementError, match="outside"):
+        site.submit(f"SET 'pipeline.refresh-scope.keyed' = 'id'; INSERT INTO keyed {query}")
+    assert not Path(site.job_folder).exists()
+
+
+def test_retention_is_never_silently_ignored(site):
+    retention = "SET 'execution.min-idle-state-retention' = '1';"
+    with pytest.raises(StatementError, match="forget"):
+        site.submit(retention + TOTALS)
+    newest = f"{retention} INSERT INTO keyed SELECT * FROM newest"
+    assert site.run(newest) == [("a", 4), ("b", 9)]
+    site.publish(("a", 7, 0))
+    assert site.run(newest) == [("a", 7), ("b", 9)]
+
+
+def test_a_script_appends_first_rows_by_the_declared_watermark(site):
+    site.publish(("c", 0, 6500))
+    first = """CREATE VIEW oldest AS SELECT id, n FROM (
+                   SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY ts ASC) AS r FROM events
+               ) WHERE r = 1; INSERT INTO appended """
+    with pytest.raises(StatementError, match="filter and project"):
+        site.submit(first + "SELECT id, sum(n) FROM oldest GROUP BY id")
+    assert site.run(first + "SELECT * FROM oldest", "appended") == [("a", 1)]
+
+
+def test_rows_that_a_window_in_sql_cannot_take_are_set_aside(spark, site):
+    site.publish(("old", 0, -7_200_000))
+    hourly = "SELECT id, count(*) FROM events GROUP BY id, window(ts, '1 hour')"
+    assert site.run(f"INSERT INTO appended {hourly}", "appended") == []
+    aside = spark.read.parquet(f"{site.job_folder}/run-1/events-before-1970")
+    assert rows_of(aside, "id") == [("old",)]
+
+
 def test_windows_close_by_the_declared_watermark_and_drop_late_rows(site):
     windows = """CREATE VIEW timed AS SELECT ts FROM events;
                  INSERT INTO appended SELECT string(window.start), count(*)

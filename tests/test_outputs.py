@@ -33,10 +33,11 @@ def test_the_copy_holds_whole_json_objects_and_copies_to_itself(spark, awkward_d
 
 def test_every_record_is_routed_or_set_aside_and_a_channel_reads_alone(spark, awkward_dir, run):
     routed = feed.component_split_job(spark, awkward_dir, run)
-    unrouted = spark.read.parquet(f"{run.folder}/unrouted")
+    channels = feed.channel_table(Job(spark, "reader", run))
+    unrouted = channels.lookup(None)
     assert routed.count() + unrouted.count() == len(awkward_tables()["metric_records"])
     channel = routed.first().channel
-    alone = feed.channel_table(Job(spark, "reader", run)).lookup(channel)
+    alone = channels.lookup(channel)
     assert rows_of(alone, "payload") == rows_of(routed.where(routed.channel == channel), "payload")
 
 

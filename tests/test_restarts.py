@@ -1,5 +1,6 @@
 """A job that gets its input in pieces, and is stopped or lost between them, ends up the same."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -25,11 +26,11 @@ def by_event_time(position: int, row: dict) -> int:
 
 
 def by_log_time(position: int, row: dict) -> int:
-    return sum(at(cut) <= row["log_time"] for cut in CUTS_MS)
+    return sum(at(cut) <= (row.get("log_time") or row["changed_at"]) for cut in CUTS_MS)
 
 
 def by_offset(position: int, row: dict) -> int:
-    return sum(2**32 + cut <= row["log_offset"] for cut in (60, 120))
+    return sum(2**32 + cut <= row.get("log_offset", 0) for cut in (60, 120))
 
 
 # How each job's input may be cut into deliveries without making a row late.
@@ -59,7 +60,20 @@ DELIVERY = {
     "stream_entity_asof": by_event_time,
     "stream_calibrated_readings": by_event_time,
     "stream_trailing_statistics": by_event_time,
+    "stream_tumbling_window": by_event_time,
+    "stream_session_window": by_event_time,
+    "entity_link_check_job": anyhow,
+    "feed_grant_revocation": by_log_time,
+    "declared_state_retention": by_log_time,
+    "declared_window_distinct": by_log_time,
+    "declared_temporal_join": by_event_time,
+    "declared_first_row_dedup": by_event_time,
+    "declared_running_aggregates": by_event_time,
 }
+DEPEND_ON_ORDER = [
+    *(name for name, delivery in DELIVERY.items() if delivery is not anyhow),
+    *("stream_cumulating_window", "stream_window_leaders", "hourly_traffic_job"),
+]
 
 
 def forget_last_progress(job_folder: Path) -> None:
@@ -77,7 +91,7 @@ def test_three_runs_equal_one(name, spark, tmp_path_factory, side_by_side):
     def run_in_pieces(name):
         data, job = base / f"{name}-data", base / f"{name}-job"
         tables = awkward_tables()
-        topics = {table: rows for table, rows in tables.items() if "log_offset" in rows[0]}
+        topics = {t: rows for t, rows in tables.items() if {"log_offset", "change_id"} & {*rows[0]}}
         write_tables(data, {table: tables[table] for table in tables.keys() - topics.keys()})
         for piece in range(3):
             delivery = {
@@ -95,3 +109,19 @@ def test_three_runs_equal_one(name, spark, tmp_path_factory, side_by_side):
 
     result, data = side_by_side(run_in_pieces)
     assert_equals_sql(result, statement_for(ALL[name]), data)
+
+
+@pytest.fixture(scope="module")
+def shuffled_dir(spark, tmp_path_factory):
+    """The awkward tables, each dealt at random into four files."""
+    folder = tmp_path_factory.mktemp("shuffled")
+    tables = {t: random.Random(4).sample(rows, len(rows)) for t, rows in awkward_tables().items()}
+    for part in range(4):
+        write_tables(folder, {table: rows[part::4] for table, rows in tables.items()}, f"{part}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", DEPEND_ON_ORDER)
+def test_a_backlog_of_shuffled_files_makes_no_row_late(name, spark, shuffled_dir, side_by_side):
+    result = side_by_side(lambda name: ALL[name](spark, shuffled_dir).toArrow())
+    assert_equals_sql(result, statement_for(ALL[name]), shuffled_dir)

@@ -7,6 +7,10 @@ from tests.compare import rows_of
 CHANGE = "k STRING, n INT, _deleted BOOLEAN"
 
 
+def buckets_of(rows):
+    return {file.split("/")[-2] for file in rows.inputFiles()}
+
+
 def test_a_token_is_committed_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id BIGINT")
     assert rows_of(table.read()) == []
@@ -51,15 +55,32 @@ def test_a_delete_outlives_compaction_and_an_older_write(spark, tmp_path):
     for n, deleted in [(1, False), (9, True), (2, False), (5, False)]:
         table.commit(spark.createDataFrame([("a", n, deleted)], CHANGE), f"n{n}")
     assert "base-n2" in table.tokens()
+    assert table.versions() == ["n1", "n9", "n2", "n5"]
     assert rows_of(table.read()) == []
 
 
-def test_one_key_is_read_from_one_bucket(spark, tmp_path, capsys):
+def test_one_key_is_read_from_one_bucket(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), "k BIGINT, id BIGINT", "k")
     table.commit(spark.range(40).selectExpr("id % 20 AS k", "id"), "load")
     assert rows_of(table.lookup(7)) == [(7, 7), (7, 27)]
-    table.lookup(7).explain("formatted")
-    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+    assert len(buckets_of(table.lookup(7))) == 1 < len(buckets_of(table.read()))
+
+
+def test_the_rows_of_one_changed_key_are_read_from_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k BIGINT, n INT", ["k"], bucket_by=["k"])
+    for n in (1, 2):
+        table.commit(spark.range(100 // n).selectExpr("id AS k", f"{n} AS n"), f"load-{n}")
+    for key, n in [(7, 2), (70, 1)]:
+        found = table.read(among=spark.range(key, key + 1).toDF("k"))
+        assert rows_of(found) == [(key, n)]
+        assert len(buckets_of(found)) == 1
+
+
+def test_a_replayed_batch_finds_its_first_decision(spark, tmp_path):
+    assert Journal(spark, str(tmp_path), 0).decide("a", lambda n: n + 1) == (0, 1)
+    reopened = Journal(spark, str(tmp_path), 0)
+    assert reopened.decide("a", lambda n: n + 50) == (0, 1)
+    assert reopened.decide("b", lambda n: n + 2) == (1, 3)
 
 
 def test_looking_back_opens_only_the_commits_that_can_reach_the_time(spark, tmp_path):

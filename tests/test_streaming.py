@@ -1,5 +1,6 @@
 """Streaming behaviour that a final table doesn't show: lateness, expiry, clocks and reloads."""
 
+import json
 import time
 from datetime import UTC, datetime, timedelta
 
@@ -7,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import LAST_MS
-from sensorloom.jobs import alarms, declared, tracking, windows
+from sensorloom.jobs import alarms, declared, lifecycle, settings, tracking, windows
 from sensorloom.jobs.rules import RuleEngine
+from sensorloom.operators.interval import Interval
 from sensorloom.session import isolated_session
 from sensorloom.sources import platform
 from sensorloom.sources.stored import AppendTable, KeyedTable
-from sensorloom.streaming.expiry import Retention, count_with_expiry
+from sensorloom.streaming.expiry import MIN_RETENTION_SETTING, Retention, count_with_expiry
 from sensorloom.streaming.job import Job, RunOptions
+from sensorloom.streaming.joins import inner_join
 from tests.awkward_tables import START_MS, at, write_tables
 from tests.compare import assert_equals_sql, rows_of
 
@@ -63,14 +66,6 @@ def test_late_readings_are_dropped_and_counted_one_by_one(spark, topic):
     assert deliver(LAST_MS // 1000) == ([(-10_000, 1), (0, 2), (10_000, 2), (40_000, 1)], 0)
 
 
-def test_a_backlog_is_taken_in_batches_of_limited_size(spark, topic):
-    for on_ms in (0, 10_000, 20_000):
-        topic.add({"on_ms": on_ms})
-    limited = isolated_session(spark, {platform.BATCH_BYTES_SETTING: "1"})
-    handled = declared.stream_processing_time(limited, topic.data, topic.run)
-    assert handled.select("proc_time").distinct().count() == 3
-
-
 def test_ordered_jobs_mend_disorder_within_the_delay_and_set_later_rows_aside(spark, topic):
     def deliver(*times):
         topic.add(*({"on_ms": on_ms} for on_ms in times))
@@ -105,8 +100,7 @@ def test_an_ordered_job_survives_being_lost_between_its_tables(
 def test_a_trailing_span_reaches_back_over_several_batches(spark, topic):
     for second, value in [(0, 9), (4, 1), (10, 2), (11, 3), (30, 4), (31, 5)]:
         topic.add({"on_ms": second * 1000, "raw_value": str(value)})
-    session = isolated_session(spark, {platform.BATCH_BYTES_SETTING: "1"})
-    measured = tracking.stream_trailing_statistics(session, topic.data, topic.run, 10_000, 1)
+        measured = tracking.stream_trailing_statistics(spark, topic.data, topic.run, 10_000, 1)
     assert rows_of(measured, "on_ms", "span_count", "span_avg", "span_max") == [
         (0, 1, 9, 9),
         (4000, 2, 5, 9),
@@ -116,7 +110,7 @@ def test_a_trailing_span_reaches_back_over_several_batches(spark, topic):
     ]
 
 
-def test_the_interval_join_pairs_across_batches_and_releases_old_rows(spark, topic):
+def test_the_interval_join_pairs_across_batches(spark, topic):
     def deliver(measured_at, alarms_at):
         topic.add(
             *({"data_type": "Number", "on_ms": ms} for ms in measured_at),
@@ -126,11 +120,109 @@ def test_the_interval_join_pairs_across_batches_and_releases_old_rows(spark, top
         return [lead for (lead,) in rows_of(pairs, "lead_ms")]
 
     assert deliver([0, 876_000, 1_000_000], [1, 1_000_000]) == [0, 1]
-    kept = spark.read.parquet(f"{topic.run.folder}/recent")
-    assert rows_of(kept, "left:on_ms") == [(None,), (876_000,), (1_000_000,)]
     assert deliver([1_005_000, 1_005_001], [996_000]) == [-5000, -4000, 0, 1, 120_000]
 
 
+def test_the_interval_join_has_two_watermarks_and_its_state_shrinks(spark, topic):
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    session = isolated_session(spark, counting)
+    topic.add(*({"on_ms": 0} for _ in range(40)), {"on_ms": 1_000_000})
+    readings = platform.stream(session, topic.data, "metrics").select("aid", "log_offset", "on_ms")
+    interval = Interval(["aid"], "on_ms", "other_ms", 0, 0, spread=8)
+    job = Job(session, "pairs", topic.run)
+    pairs = inner_join(readings, readings.toDF("aid", "other", "other_ms"), interval)
+    tasks = job.append(pairs.select(F.spark_partition_id().alias("task")), "pairs").read()
+
+    assert tasks.count() == 40 * 40 + 1
+    assert max(count for _, count in rows_of(tasks.groupBy("task").count())) < 40 * 30
+    plan = job.queries[0]._jsq.explainInternal(False)
+    assert plan.count("EventTimeWatermark") == 2 and "StreamingSymmetricHashJoin" in plan
+    held = [batch.stateOperators[0].numRowsTotal for batch in job.queries[0].recentProgress]
+    assert held == [41 * 9, 9]
+
+
+def add_setting(topic, offset, at_ms, **setting):
+    record = {
+        "log_partition": 0,
+        "log_offset": offset,
+        "log_time": at(at_ms),
+        "record_key": '{"aid": "a", "cid": "c"}',
+        "payload": json.dumps(setting) if setting else None,
+    }
+    write_tables(topic.data, {"setting_records": [record]}, f"at-{offset}")
+
+
+def test_readings_are_written_once_while_they_wait_for_a_quiet_input(spark, topic):
+    add_setting(topic, 0, 0, gain=2)
+    for hour in (1, 2, 3):
+        topic.add(*({"on_ms": hour * 3_600_000 + n} for n in range(10)))
+        assert settings.stream_calibrated_readings(spark, topic.data, topic.run).isEmpty()
+    held = spark.read.parquet(f"{topic.run.folder}/held").groupBy("commit_id").count()
+    assert [count for _, count in rows_of(held)] == [11, 10, 10]
+    add_setting(topic, 1, 7_300_000, gain=3)
+    calibrated = settings.stream_calibrated_readings(spark, topic.data, topic.run)
+    assert rows_of(calibrated, "calibrated") == [(2,)] * 20
+
+
+def test_an_idle_input_holds_readings_back_only_so_long(spark, topic):
+    def deliver(*times):
+        topic.add(*({"on_ms": on_ms} for on_ms in times))
+        calibrated = settings.stream_calibrated_readings(spark, topic.data, topic.run, 0, 60_000)
+        return rows_of(calibrated, "log_offset", "calibrated")
+
+    add_setting(topic, 0, 0, gain=2)
+    assert deliver(100_000, 160_000) == [(0, 2)]
+    add_setting(topic, 1, 50_000, gain=3)
+    assert deliver(300_000) == [(0, 2), (1, 3)]
+
+
+def test_a_declared_temporal_join_honours_a_delete_across_a_restart(spark, topic):
+    def deliver(run, *readings):
+        topic.add(*({"data_type": t, "on_ms": ms, "raw_value": v} for t, ms, v in readings))
+        joined = declared.declared_temporal_join(spark, topic.data, run)
+        return rows_of(joined, "raw_value", "machine_state", "profile")
+
+    write_tables(topic.data, {"components": [{"cid": "c", "entity_id": "press"}]})
+    add_setting(topic, 0, 1000, profile="eco")
+    add_setting(topic, 1, 30_000)
+    first = [("Number", 999, "1"), ("Number", 1000, "2"), ("Number", 29_999, "3")]
+    early = deliver(topic.run, *first, ("String", 1000, "running"), ("String", 40_000, "idle"))
+    assert early == [("1", None, None), ("2", "running", "eco")]
+    final = RunOptions(topic.run.folder, final=True)
+    later = deliver(final, ("Number", 30_000, "4"), ("Number", 40_000, "5"))
+    assert later == [*early, ("3", "running", "eco"), ("4", "running", None), ("5", "idle", None)]
+
+
+def test_a_declared_first_row_is_the_earliest_event_and_is_written_once(spark, topic):
+    def deliver(*updates):
+        usual = {"log_partition": 0, "log_time": at(0), "entity_id": "e"}
+        rows = [
+            usual | {"log_offset": ms, "on_ms": ms, "doc": json.dumps({"firmware": firmware})}
+            for firmware, ms in updates
+        ]
+        write_tables(topic.data, {"entity_updates": rows}, f"at-{updates[0][1]}")
+        log = declared.declared_first_row_dedup(spark, topic.data, topic.run)
+        return rows_of(log, "firmware", "on_ms")
+
+    assert deliver(("v1", 2000), ("v1", 1000), ("v2", 10_000)) == [("v1", 1000)]
+    assert deliver(("v2", 9000), ("v1", 20_000), ("v3", 30_000)) == [("v1", 1000), ("v2", 9000)]
+
+
+def test_hourly_traffic_has_the_hours_of_1969(spark, topic):
+    usual = {"log_partition": 0, "log_time": at(0)}
+    payloads = (json.dumps({"aid": "a", "on": ms}) for ms in (-3_600_001, START_MS))
+    records = [usual | {"log_offset": n, "payload": text} for n, text in enumerate(payloads)]
+    traffic = declared.hourly_traffic_job(spark, write_tables(topic.data, {"metric_records": records}))
+    assert rows_of(traffic, "hour_start", "readings") == [(datetime(1969, 12, 31, 23), 1)]
+
+
+@pytest.mark.parametrize("sink", ["reading_archive", "reading_counts"])
+def test_a_job_recovers_whichever_sink_it_was_lost_at(spark, topic, sink):
+    topic.add({}, {}, {"cid": "d"}, {"cid": None})
+    recovered = lifecycle.lost_job_recovery(spark, topic.data, lost_at=sink)
+    assert rows_of(recovered) == [("c", 2, 2, 2), ("d", 1, 1, 1)]
+
+
 def test_an_unmatched_alarm_waits_until_no_all_clear_can_come(spark, topic):
     def deliver(*flags):
         topic.add(
@@ -173,7 +265,7 @@ def count(spark, topic, retention, clock=None):
     counts = count_with_expiry(
         job, platform.stream(spark, topic.data, "metrics"), "cid", retention, clock
     )
-    state = KeyedTable(spark, job.path("state"), "cid STRING", ["cid"]).read()
+    state = KeyedTable(spark, job.path("state"), "cid STRING", ["cid"], bucket_by=["cid"]).read()
     return rows_of(counts.read(), "cid", "readings", "expired"), rows_of(state)
 
 
@@ -194,6 +286,35 @@ def test_state_expires_by_the_wall_clock_and_the_sink_keeps_its_rows(spark, topi
     assert (counts, state) == ([("c", 1, False), ("idle", 1, True)], [("c",)])
 
 
+def test_the_wall_clock_job_takes_its_retention_from_the_session(spark, topic):
+    def deliver(session, *readings):
+        topic.add(*readings)
+        counts = tracking.stream_wall_clock_state_expiry(session, topic.data, topic.run)
+        return rows_of(counts, "cid", "readings", "expired")
+
+    assert deliver(spark, {}, {}, {"cid": "idle"}) == [("c", 2, False), ("idle", 1, False)]
+    hasty = isolated_session(spark, {MIN_RETENTION_SETTING: "1"})
+    assert deliver(hasty, {}) == [("c", 1, False), ("idle", 1, True)]
+
+
+def test_a_declared_aggregate_releases_an_idle_key_and_its_distinct_values(spark, topic):
+    def deliver(*readings):
+        topic.add(*({"aid": a, "cid": c, "on_ms": 1, "log_time": at(ms)} for a, c, ms in readings))
+        result = declared.declared_state_retention(spark, topic.data, topic.run)
+        return rows_of(result.select("aid", "readings", "component_count").distinct())
+
+    def stored(table, *keys):
+        path, schema = f"{topic.run.folder}/run-1/{table}", ", ".join(f"{k} STRING" for k in keys)
+        return rows_of(KeyedTable(spark, path, schema, keys, bucket_by=["aid"]).read().dropna())
+
+    assert deliver(("a", "c", 0), ("a", "d", 1), ("b", "e", 0)) == [("a", 2, 2), ("b", 1, 1)]
+    assert deliver(("a", "d", 3_600_001)) == [("a", 3, 2), ("b", 1, 1)]
+    assert stored("newest_metrics__rows/state", "aid", "cid") == [("a", "d")]
+    assert stored("account_activity__rows/state", "aid") == [("a",)]
+    assert deliver(("a", "f", 7_200_002)) == [("a", 1, 1), ("b", 1, 1)]
+    assert stored("account_activity__rows/values", "aid", "_value_component_count") == [("a", "f")]
+
+
 def test_batches_must_come_often_enough_to_honour_the_maximum_retention(spark, topic):
     topic.add({})
     topic.run = RunOptions(topic.run.folder, interval=timedelta(seconds=2))
@@ -226,3 +347,17 @@ def test_the_rule_engine_takes_up_changes_and_beats_while_idle(spark, topic):
     alerts = rows_of(engine.alerts.read(), "log_offset", "rule_id", "rules_version")
     assert alerts == [(0, 1, "v1"), (0, 2, "v1"), (1, 3, "v2")]
     assert job.state == "FINISHED"
+
+
+def test_alerts_keep_the_rules_version_after_a_compaction(spark, topic):
+    job = Job(spark, "rules", topic.run)
+    engine = RuleEngine(job)
+    engine.rules = KeyedTable(spark, engine.rules.path, engine.rules.schema, ["rule_id"], (), 1)
+    for count in (1, 9):
+        rule = ("'c' cid", "'>' comparison", "0D threshold", "0L hold_seconds", "true enabled")
+        engine.publish(spark.range(count).selectExpr("id AS rule_id", *rule), f"v{count}")
+    topic.add({})
+    engine.start(platform.stream(spark, topic.data, "metrics"))
+    job.wait()
+    assert engine.rules.tokens()[-1] == "base-v9"
+    assert rows_of(engine.alerts.read(), "rules_version") == [("v9",)] * 9

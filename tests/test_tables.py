@@ -172,3 +172,11 @@ def test_rows_shaped_like_the_kafka_source_decode_with_their_metadata(spark):
     table = Table.declare("t", [*FIELDS, *metadata, ("both", "AS `on` + `offset`")], JSON)
     rows = rows_of(topics.decode_records(table, topics.kafka_records(source)))
     assert rows == [(7, None, 5, datetime(1970, 1, 1, 0, 0, 0, 1000), 12)]
+
+
+def test_unquoted_numbers_keep_all_their_digits(spark):
+    tokens = ["1234567.123456789012", "1e400", "-1E-400", "0.10000000000000000001", "12345678.9"]
+    payloads = [f'{{"note": "say \\"7\\"", "in": {{"value": -1}}, "value": {t}}}' for t in tokens]
+    table = Table.declare("t", [("value", "STRING"), ("note", "STRING")], JSON)
+    decoded = topics.decode_records(table, records(spark, payloads))
+    assert rows_of(decoded) == [(token, 'say "7"') for token in sorted(tokens)]
