@@ -55,7 +55,7 @@ def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace some edges by one from each of their nodes to the least node that they connect it to."""
+    """Replace some edges by one from each of their nodes to the least node that it reaches."""
     nodes, ends = np.unique(np.stack([edges["node"], edges["root"]]), return_inverse=True)
     roots = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -84,7 +84,7 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture, epoch: str | None = "epoch") -> DataFrame:
-    """Return each row as often as `plan_mix` says, numbered from 0 in a column ``epoch``, if any."""
+    """Return each row as often as `plan_mix` says, numbered from 0 in ``epoch``, if named."""
     source, plan, copy = (free_name(documents, stem) for stem in ("source", "plan", "copy"))
     plans = _source_plans(_sized(documents, mixture), mixture).toDF(source, plan)
     copies = _copies(F.col(plan), _draw(mixture)).cast("int")
@@ -133,12 +133,15 @@ def _sized(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _source_plans(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Return source and plan. They are staged, so that Spark broadcasts them only if they are few."""
+    """Return source and plan. They are staged, so Spark broadcasts them only if they are few."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = stage(mixture.weighting(sources), "sources")
     whole_epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = water_fill(weighted, mixture.budget, mixture.max_epochs).withColumns(
-        {"whole_epochs": whole_epochs, "rest": F.col("target") - whole_epochs * F.col("source_size")}
+        {
+            "whole_epochs": whole_epochs,
+            "rest": F.col("target") - whole_epochs * F.col("source_size"),
+        }
     )
     ends = _sample_ends(sized, targets.where("rest > 0").select("source", "rest"))
     last_draw = F.coalesce("last_draw", F.lit(-1)).alias("last_draw")

@@ -53,7 +53,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one unchanged row of each class: the one that `near_duplicates` marks."""
     classes = _classes(documents, rule, tile_bytes)
-    verdicts = stage(classes.where("class_size > 1").select("doc_id", "row_key", "kept"), "verdicts")
+    verdicts = stage(
+        classes.where("class_size > 1").select("doc_id", "row_key", "kept"), "verdicts"
+    )
     keys, identity = verdicts.select("row_key"), ["doc_id", "row_key"]
     suspects = sieve(documents, row_key(), keys).select(
         "doc_id", row_key().alias("row_key"), F.struct("*").alias("row")
@@ -145,7 +147,9 @@ def _links(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
         return links
     dealt = crowd.select("node", "text").join(known.join(unsettled, "group"), "node")
     listed = _tiled(dealt, LISTED, own_tile, _each_of(F.col("rounds")))
-    probes = _tiled(dealt.where(is_stray), PROBE, _each_of(F.col("tiles")), _one_of(F.col("rounds")))
+    probes = _tiled(
+        dealt.where(is_stray), PROBE, _each_of(F.col("tiles")), _one_of(F.col("rounds"))
+    )
     return connected_components(links.union(link_tiles(listed.union(probes), rule)))
 
 
@@ -164,7 +168,9 @@ def _families(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFram
             "key": shingles.labelled.view(np.int64),
         }
 
-    shingles = map_texts(texts.select("node", "text"), shingles_of, "node long, needed int, key long")
+    shingles = map_texts(
+        texts.select("node", "text"), shingles_of, "node long, needed int, key long"
+    )
     shared = stage(shingles.groupBy("key").count().where("count > 1"), "shared-shingles")
     by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "key")
     rarest = stage(

@@ -100,7 +100,9 @@ def with_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFram
     is scored alone and whole. An empty table gives an empty result.
     """
     scored = with_text_columns(documents, model.score, "n_tokens long, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    return scored.withColumn(
+        "pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    )
 
 
 def _symbols(words: Words) -> np.ndarray:

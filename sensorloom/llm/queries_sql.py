@@ -21,13 +21,15 @@ windows AS (
   SELECT *, CASE WHEN place + 34 <= n_words THEN string_agg(word, ' ') OVER (
     PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) END AS wording
   FROM words),
-counted AS (SELECT n, place, word, count(wording) OVER (PARTITION BY wording) AS places FROM windows),
+counted AS (
+  SELECT n, place, word, count(wording) OVER (PARTITION BY wording) AS places FROM windows),
 judged AS (
   SELECT *, max(places) OVER (PARTITION BY n ORDER BY place ROWS 34 PRECEDING) > 1 AS removed
   FROM counted)
 SELECT any_value(doc_id) AS doc_id, count(word) AS n_words,
        count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+         AS kept_sha256
 FROM texts LEFT JOIN judged USING (n) GROUP BY n
 """
 
@@ -37,7 +39,8 @@ WITH texts AS MATERIALIZED (
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
   FROM (SELECT false AS is_item, doc_id, text FROM documents
-        UNION ALL BY NAME SELECT true AS is_item, item_id::VARCHAR AS item_id, text FROM benchmark)),
+        UNION ALL BY NAME
+        SELECT true AS is_item, item_id::VARCHAR AS item_id, text FROM benchmark)),
 words AS (
   SELECT n, is_item, item_id, len(words) AS n_words,
          unnest(words) AS word, generate_subscripts(words, 1) AS place

@@ -172,7 +172,9 @@ def _unitigs(edges: DataFrame) -> DataFrame:
     """
     only_successor = (F.min("successor") == F.max("successor")) & (F.min("successor") != 0)
     counted = edges.groupBy("edge").agg(
-        F.count("*").alias("count"), F.min("coordinate").alias("at"), only_successor.alias("goes_on")
+        F.count("*").alias("count"),
+        F.min("coordinate").alias("at"),
+        only_successor.alias("goes_on"),
     )
     repeated = stage(counted.where("count > 1"), "repeated-edges")
     # A joint lies between two edges. An edge that forks gets a count which no other has.

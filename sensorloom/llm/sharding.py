@@ -86,7 +86,8 @@ def shard_documents(
         raise ValueError(f"need 0 < shards <= slots <= {MAX_SLOTS}")
     sizes, rows = _slot_loads(documents, slots)
     owners = np.array(earlier.owners) if earlier else np.arange(slots) % shards
-    slot_map = SlotMap(earlier.version + 1 if earlier else 1, shards, balance(owners, sizes, shards))
+    version = earlier.version + 1 if earlier else 1
+    slot_map = SlotMap(version, shards, balance(owners, sizes, shards))
     if not earlier or (earlier.shards, earlier.owners) != (shards, slot_map.owners):
         store.save(slot_map)
     return _placed(documents, slot_map, rows)

@@ -48,7 +48,9 @@ def link_tiles(texts: DataFrame, rule: OrderMinHash) -> DataFrame:
             yield pa.record_batch(list(np.array(some).T), ["node", "root"])
 
     dealt = texts.select("tile", "role", "root", "text").repartition("tile")
-    return dealt.sortWithinPartitions("tile", "role", "root").mapInArrow(run, "node long, root long")
+    return dealt.sortWithinPartitions("tile", "role", "root").mapInArrow(
+        run, "node long, root long"
+    )
 
 
 def _sketched(batches: Iterable[pa.RecordBatch], rule: OrderMinHash) -> Iterator[_Text]:
@@ -85,7 +87,7 @@ class _Tile:
         return {(node, root) for node, root in pairs if node != root}
 
     def _link(self, index: int, listed: int, classes: np.ndarray) -> None:
-        """Align a text with its candidates, likeliest first, until none of another class is left."""
+        """Align a text with its candidates, likeliest first, skipping those of its own class."""
         text = self._texts[index]
         agreeing = np.count_nonzero(self._sketches[:listed] == text.sketches, axis=1)
         needed = np.maximum(self._needed[:listed], text.needed)
@@ -103,7 +105,7 @@ class _Tile:
                 others, screened = others[self._overlaps(index, others) >= needed[others]], True
 
     def _overlaps(self, index: int, others: np.ndarray) -> np.ndarray:
-        """Count the shingles that a text shares with each of the others, which bounds the matches."""
+        """Bound the matches of a text with each of the others, by the shingles they share."""
         if self._numbers is None:
             labelled = np.concatenate([text.labelled for text in self._texts])
             self._numbers = np.unique(labelled, return_inverse=True)[1]

@@ -76,7 +76,7 @@ class ToxicityModel:
 def train_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Fit a model to the ``text`` of confirmed toxic rows, and of rows of which ``prior`` are toxic.
+    """Fit a model to the ``text`` of toxic rows, and of rows of which ``prior`` are toxic.
 
     Copies of a text count once. Without rows of either kind, every text gets the prior as its
     score.

@@ -44,7 +44,9 @@ _SEGMENTS = (
     f"{_HEAD}, stated_digest string, content_type string,"
     " origin_id string, number long, total_length long, block binary"
 )
-_CAPTURES = f"{_HEAD}, stated_digest string, payload_bytes long, payload_digest string, payload binary"
+_CAPTURES = (
+    f"{_HEAD}, stated_digest string, payload_bytes long, payload_digest string, payload binary"
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Return the physical records. A damaged file gives those before the damage, and an error row."""
+    """Return the physical records. A damaged file gives those before the damage, then an error."""
     files = spark.read.format("binaryFile").load(path)
     return _map_rows(files.select("path", "content"), _segments_of, _SEGMENTS)
 

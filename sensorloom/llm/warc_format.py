@@ -25,7 +25,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def records_in(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Yield the fields, by lower-case name, and the block of each record of a plain or gzip file."""
+    """Yield each record's fields, by lower-case name, and block, from a plain or gzip file."""
     source: BinaryIO = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
         source = io.BufferedReader(gzip.GzipFile(fileobj=source))

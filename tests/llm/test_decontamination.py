@@ -34,10 +34,14 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, text):
     automaton = SuffixAutomaton([item for item, _ in items], [limit for _, limit in items])
     found = list(automaton.scan(text))
     assert {(start, end, n) for start, end, _, numbers in found for n in numbers} == {
-        (at, at + size, n) for n, (item, size) in enumerate(items) for at in places(text, item, size)
+        (at, at + size, n)
+        for n, (item, size) in enumerate(items)
+        for at in places(text, item, size)
     }
     for _, end, longest, _ in found:
-        sizes = (n for item, _ in items for n in range(1, end + 1) if end - n in places(text, item, n))
+        sizes = (
+            n for item, _ in items for n in range(1, end + 1) if end - n in places(text, item, n)
+        )
         assert longest == max(sizes)
 
 
@@ -61,13 +65,17 @@ def test_equal_to_trying_every_item_everywhere(spark, limits):
         return len(words), len(hit), sorted(map(str, ids - {None})), left
 
     result = decontaminate(documents(spark, rows), benchmark(spark, items), limits)
-    found = [(r.doc_id, r.n_words, r.n_removed, r.item_ids, tokens(r.text)) for r in result.collect()]
+    found = [
+        (r.doc_id, r.n_words, r.n_removed, r.item_ids, tokens(r.text)) for r in result.collect()
+    ]
     assert in_order(found) == in_order((doc_id, *expected(text)) for doc_id, text in rows)
     assert_extras_kept(result)
 
 
 def test_a_span_is_cut_out_of_the_original_text(spark):
-    rows = [(1, "Intro:\nWhat is 2+2, really? Outro."), (2, "What is"), (3, "2 2 really"), (4, None)]
+    rows = [
+        (1, "Intro:\nWhat is 2+2, really? Outro."), (2, "What is"), (3, "2 2 really"), (4, None)
+    ]
     items = benchmark(spark, [(7, "so what is 2 2 really")])
     result = decontaminate(documents(spark, rows), items, Limits(min_words=4))
     assert rows_of(result, "doc_id", "text", "longest_match") == [

@@ -61,7 +61,9 @@ def test_equal_to_the_rules_applied_line_by_line(spark):
         for _ in range(150)
     ]
     texts += [*ODD_TEXTS, "only here\n" * 20_000, " ".join(prose(rng, 30_000))]
-    rows = [*enumerate(texts), *[(900, "a repeated row")] * 4, (None, "a\nkept"), (0, "kept too\na")]
+    rows = [
+        *enumerate(texts), *[(900, "a repeated row")] * 4, (None, "a\nkept"), (0, "kept too\na")
+    ]
     tree = TemplateTree(depth=2, similarity=0.6, min_documents=3)
     expected = in_order(without_templates(rows, tree))
     assert rows_of(drop_template_lines(documents(spark, rows), tree), "doc_id", "text") == expected

@@ -32,7 +32,8 @@ def classes_by_all_pairs(texts):
     ]
     classes = list(range(len(texts)))
     for (a, left), (b, right) in combinations(enumerate(shingles), 2):
-        if set(left) & set(right) and 5 * common_length(left, right) >= 4 * max(map(len, (left, right))):
+        longer = max(len(left), len(right))
+        if set(left) & set(right) and 5 * common_length(left, right) >= 4 * longer:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
     return classes
@@ -61,7 +62,9 @@ def test_sketches_see_order_and_repeats_but_not_their_batch():
 def test_pairs_just_at_the_threshold_are_candidates():
     rng = random.Random(10)
     originals = [prose(rng, 104) for _ in range(500)]
-    texts = [" ".join(text[:84] + tail) for text in originals for tail in (text[84:], prose(rng, 20))]
+    texts = [
+        " ".join(text[:84] + tail) for text in originals for tail in (text[84:], prose(rng, 20))
+    ]
     rule = OrderMinHash()
     sketches = rule.sketch(rule.shingles(pa.array(texts)))
     assert (sketches[::2] == sketches[1::2]).any(axis=1).all()

@@ -52,10 +52,14 @@ def test_held_out_text_beats_its_shuffled_and_its_garbled_form(spark):
     texts += [spelled(walk(rng, 200_000)), *ODD_TEXTS, texts[0]]
     scored = with_pseudo_likelihood(documents(spark, enumerate(texts)), model)
     fluent, shuffled, garbled, long, *odd, again = scored.orderBy("doc_id").collect()
-    assert fluent.pseudo_perplexity < 4 < 30 < shuffled.pseudo_perplexity < garbled.pseudo_perplexity
+    assert (
+        fluent.pseudo_perplexity < 4 < 30 < shuffled.pseudo_perplexity < garbled.pseudo_perplexity
+    )
     assert again.log_likelihood == pytest.approx(fluent.log_likelihood)
     assert long.n_tokens == 200_000 and long.pseudo_perplexity < 4
-    assert [(r.n_tokens, r.log_likelihood, r.pseudo_perplexity) for r in odd[:3]] == [(0, 0, None)] * 3
+    assert [
+        (r.n_tokens, r.log_likelihood, r.pseudo_perplexity) for r in odd[:3]
+    ] == [(0, 0, None)] * 3
     assert all(math.isfinite(row.log_likelihood) for row in odd)
     assert_extras_kept(scored)
 

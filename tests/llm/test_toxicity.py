@@ -32,7 +32,9 @@ def test_held_out_accuracy_without_a_single_clean_label(spark):
     found = scores(spark, model, [text(rng, n % 2, rng.randint(10, 200)) for n in range(400)])
     assert sum((score >= 0.3) == n % 2 for n, score in enumerate(found)) >= 392
     long = text(rng, False, 100_000)
-    clean, toxic_end, *odd = scores(spark, model, [long, f"{long} {' '.join(STEMS * 9)}", *ODD_TEXTS])
+    clean, toxic_end, *odd = scores(
+        spark, model, [long, f"{long} {' '.join(STEMS * 9)}", *ODD_TEXTS]
+    )
     assert max(clean, *odd) < 0.3 < toxic_end
     assert_extras_kept(with_toxicity(toxic, model), "score")
 

@@ -9,7 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sensorloom.llm import warc_format
-from sensorloom.llm.warc import Layout, read_archives, read_segments, resolve_revisits, write_archives
+from sensorloom.llm.warc import (
+    Layout,
+    read_archives,
+    read_segments,
+    resolve_revisits,
+    write_archives,
+)
 from sensorloom.llm.warc_format import WarcError
 from tests.compare import rows_of
 from tests.llm.corpora import frame, in_order, with_clashes
@@ -61,7 +67,8 @@ def test_pages_round_trip_through_segments_in_several_files(spark, tmp_path):
     assert spread.count() > spread.select("origin_id").distinct().count()
     captures = resolve_revisits(read_archives(spark, path))
     assert rows_of(captures, "page_id", "url", "payload", "refers_to", "error") == in_order(
-        (page_id, url, (html or "").encode(), original, None) for page_id, url, html, original in rows
+        (page_id, url, (html or "").encode(), original, None)
+        for page_id, url, html, original in rows
     )
     files = list((tmp_path / "out").glob("*.warc.gz"))
     members = [zlib.decompressobj(31).decompress(file.read_bytes()) for file in files]
@@ -71,7 +78,8 @@ def test_pages_round_trip_through_segments_in_several_files(spark, tmp_path):
 def test_a_huge_record_and_a_url_that_tries_to_add_a_field(spark, tmp_path):
     rows = [(1, "http://a.example/x y\r\nPage-ID: 2", "long " * 3_500_000)]
     write_archives(pages(spark, rows), str(tmp_path / "out"), Layout(segment_bytes=1 << 30))
-    assert rows_of(read_archives(spark, str(tmp_path / "out")), "page_id", "url", "payload_bytes") == [
+    captures = read_archives(spark, str(tmp_path / "out"))
+    assert rows_of(captures, "page_id", "url", "payload_bytes") == [
         (1, "http://a.example/x%20y%0D%0APage-ID:%202", 17_500_000)
     ]
 
