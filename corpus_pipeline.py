@@ -7,6 +7,8 @@ call say what happens to nulls, repeated rows and empty tables.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from sensorloom.llm.frames import stage
 from sensorloom.llm.mixing import mix_sources
 from sensorloom.llm.near_dedup import drop_near_duplicates
 from sensorloom.llm.queries import MIXTURE, SHARDS, TOXIC_SCORE, toxicity_model
-from sensorloom.llm.sharding import SlotMapStore, shard_documents
+from sensorloom.llm.sharding import SlotMapStore, shard_documents, write_shards
 from sensorloom.llm.tables import read
 from sensorloom.llm.toxicity import with_toxicity
+from sensorloom.session import build_session
 from sensorloom.workspace import new_folder
 
 
@@ -69,6 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), args.data), args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Keep each whole row in a struct, where an operator's result columns can't replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
