@@ -94,7 +94,7 @@ def stream_entity_asof(
 def entity_update_interval_join(
     spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS
 ) -> DataFrame:
-    """Compare each sensor's readings in the hour before every update of its machine with those after.
+    """Compare each sensor's readings in the hours before and after every update of its machine.
 
     A reading counts for every update in reach. Readings of one instant are summed before the join,
     so a stuck clock adds one row to it.
@@ -112,8 +112,9 @@ def entity_update_interval_join(
     )
 
     def side(name: str, condition: str) -> list[Column]:
-        count, summed = (f"sum({part}) FILTER (WHERE {condition})" for part in ("readings", "value_sum"))
-        return [F.expr(f"nvl({count}, 0) AS {name}_count"), F.expr(f"{summed} / {count} AS {name}_avg")]
+        count = f"sum(readings) FILTER (WHERE {condition})"
+        mean = f"sum(value_sum) FILTER (WHERE {condition}) / {count}"
+        return [F.expr(f"nvl({count}, 0) AS {name}_count"), F.expr(f"{mean} AS {name}_avg")]
 
     return nearby.groupBy(*RECORD_ID, "cid", "entity_id", "update_ms").agg(
         *side("before", "on_ms < update_ms"), *side("after", "on_ms >= update_ms")

@@ -90,7 +90,7 @@ def answer_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def subscriptions(requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """Return a row per accepted request and topic, from ``subscribed_at`` until before ``ends_at``."""
+    """Return the accepted requests' topics, from ``subscribed_at`` until before ``ends_at``."""
     accepted = answer_requests(requests, grants).select("request_id", "topics")
     return accepted.join(_durations(requests), "request_id").select(
         "request_id", F.explode("topics").alias("topic"), "subscribed_at", "ends_at"
@@ -118,8 +118,8 @@ def revocable_subscriptions(wishes: DataFrame, changes: DataFrame) -> DataFrame:
     channel = F.struct("topic", F.least("ends_at", "withdrawn_at").alias("ends_at"))
     return (
         judged.groupBy("principal", "request_id", "subscribed_at")
-        .agg(F.expr("every(is_held IS TRUE) AS accepted"), F.collect_list(channel).alias("channels"))
-        .where("accepted")
+        .agg(F.expr("every(is_held IS TRUE) AS is_held"), F.collect_list(channel).alias("channels"))
+        .where("is_held")
         .select("principal", "request_id", "subscribed_at", F.inline("channels"))
     )
 
@@ -223,9 +223,11 @@ def feed_grant_revocation(
             wishes.commit(_wishes(platform.read(spark, data_dir, "feed_requests")), version)
         if version != known or not arrived.isEmpty():
             log.commit(arrived, token)
-            touched = log.read_commit(token).select(*by_caller).distinct() if version == known else None
+            callers = log.read_commit(token).select(*by_caller).distinct()
+            touched = callers if version == known else None
             fresh = revocable_subscriptions(wishes.read(among=touched), log.read(among=touched))
-            listening.commit(changes_between(listening.read(among=touched), fresh, listening.keys), token)
+            stale = listening.read(among=touched)
+            listening.commit(changes_between(stale, fresh, listening.keys), token)
         _deliver(deliveries, unbundle(batch, "messages"), listening.read(), token)
 
     streams = {
@@ -248,7 +250,9 @@ def _durations(requests: DataFrame) -> DataFrame:
 
 def _wishes(requests: DataFrame) -> DataFrame:
     """Return a row per well-formed request and topic, before anything is authorised."""
-    topics = requests.where(_IS_WELL_FORMED).selectExpr("request_id", "principal", f"{_TOPICS} topics")
+    topics = requests.where(_IS_WELL_FORMED).selectExpr(
+        "request_id", "principal", f"{_TOPICS} topics"
+    )
     return (
         topics.join(_durations(requests), "request_id")
         .withColumn("topic", F.explode("topics"))
@@ -260,7 +264,9 @@ def _messages(records: DataFrame) -> DataFrame:
     return platform.having(records, "payload").select(*_MESSAGE_ID, "log_time", "payload")
 
 
-def _deliver(deliveries: BucketedTable, messages: DataFrame, listening: DataFrame, token: str) -> None:
+def _deliver(
+    deliveries: BucketedTable, messages: DataFrame, listening: DataFrame, token: str
+) -> None:
     """Commit a copy of each message for every subscription that lasts when it is logged.
 
     Messages may be captured twice. A copy has the same log time, so only the deliveries from the

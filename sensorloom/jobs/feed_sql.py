@@ -62,12 +62,13 @@ WITH access AS (
 ), entries AS (
     SELECT *, unnest(components) AS entry
     FROM (SELECT *, lead(subscribed_at) OVER (
-                        PARTITION BY connection_id ORDER BY subscribed_at, request_id) AS replaced_at
+                      PARTITION BY connection_id ORDER BY subscribed_at, request_id) AS replaced_at
           FROM feed_requests)
 ), judged AS (
     SELECT request_id, subscribed_at, service || '.' || entry[1] || '.' || entry[2] AS topic,
            coalesce(regexp_full_match(service, '[A-Za-z0-9]+')
-                    AND regexp_full_match(entry[1], {_UUID}) AND regexp_full_match(entry[2], {_UUID})
+                    AND regexp_full_match(entry[1], {_UUID})
+                    AND regexp_full_match(entry[2], {_UUID})
                     AND (SELECT arg_max(holds, changed_at) FROM access a
                          WHERE a.principal = e.principal AND a.aid = entry[1]
                            AND changed_at <= subscribed_at), false) AS allowed,

@@ -40,7 +40,9 @@ class Rehearsal(PackagedJob):
         super().__init__(spark, file, f"{run.folder}/replayed", run)
         self._topic = self.declarations.table(source)
         text = " ".join(job.query_text for job in self.declarations.statement_sets().values())
-        text += " ".join(field.expression or "" for field in self._topic.fields if field.name in text)
+        text += " ".join(
+            field.expression or "" for field in self._topic.fields if field.name in text
+        )
         unread = (field for field in self._topic.stored_schema if field.name not in text)
         self._recorded = platform.read(spark, data_dir, "metrics").withColumns(
             {field.name: F.lit(None).cast(field.dataType) for field in unread}

@@ -71,7 +71,7 @@ class HourlyRollup:
 
 
 def _stored_for(table: KeyedTable, added: DataFrame, period: str) -> DataFrame:
-    """Files are sorted by period, so a list of the added rows' periods lets the scan skip the rest."""
+    """Files are sorted by period, so a list of the added periods lets the scan skip the rest."""
     stored = table.read()
     if not table.tokens():
         return stored

@@ -73,7 +73,9 @@ def stream_top_components(
     numeric = platform.numeric(metrics).select(*COMPONENT, part_of("cid"), *EVENT_ORDER, "dvalue")
     inputs = {"rows": Input(numeric, [*part, "cid"], EVENT_ORDER)}
     job = Job(spark, "leaderboard", run)
-    parts = MaintainedView(job, "parts", inputs, partial(leaders, group=part), [*part, "place"], part)
+    parts = MaintainedView(
+        job, "parts", inputs, partial(leaders, group=part), [*part, "place"], part
+    )
     return parts.then("leaders", leaders, ["aid", "place"], ["aid"]).run().read()
 
 

@@ -43,7 +43,9 @@ class Aggregates:
             for kind in _PARTS.get(one.function, [one.function])
         }
         self._values = {
-            f"_value_{one.name}": one.argument for one in self._all if one.function == COUNT_DISTINCT
+            f"_value_{one.name}": one.argument
+            for one in self._all
+            if one.function == COUNT_DISTINCT
         }
 
     def __iter__(self) -> Iterator[Aggregate]:
@@ -68,7 +70,7 @@ class Aggregates:
         return rows.withColumns({name: part(*what) for name, what in self._parts.items()})
 
     def with_values(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        """Lay each row out once with its parts, and once with each value that is counted distinctly.
+        """Lay each row out once with its parts, and once with each distinctly counted value.
 
         Grouping by all those values then spreads a busy group over many tasks.
         """
@@ -95,7 +97,5 @@ class Aggregates:
     def results(self) -> list[Column]:
         """Compute the aggregates from merged parts and counted values."""
         formulas = {"avg": "try_divide(_sum_{0}, _count_{0})", COUNT_DISTINCT: "_value_{0}"}
-        return [
-            F.expr(formulas.get(one.function, "_{1}_{0}").format(one.name, one.function)).alias(one.name)
-            for one in self._all
-        ]
+        chosen = {one.name: formulas.get(one.function, f"_{one.function}_{{0}}") for one in self}
+        return [F.expr(formula.format(name)).alias(name) for name, formula in chosen.items()]

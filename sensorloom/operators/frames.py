@@ -21,7 +21,7 @@ def with_trailing_statistics(
     value: str,
     span: int,
 ) -> DataFrame:
-    """Add ``span_count``, ``span_sum`` and ``span_max`` of ``value`` over ``[time - span, time]``."""
+    """Add span_count, span_sum and span_max of ``value`` over ``[time - span, time]``."""
     column = F.col(value)
     folds = {
         "span_count": total(column.isNotNull().cast("long")),

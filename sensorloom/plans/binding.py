@@ -229,7 +229,7 @@ class BoundStatements:
         built = operator_view(view, ViewContext(self._statements, rows, delays, self._versions_of))
         numbering = view.numbering()
         definition = view.operator or (numbering.keys, numbering.order, numbering.ascends)
-        self._outlines[name] = [name, repr(definition), *rows.columns, *self._lineage(rows).output()]
+        self._outlines[name] = [repr(definition), *rows.columns, *self._lineage(rows).output()]
         # This stream only lets Spark plan the inserts that read the operator. It is never started.
         ticks = self.session.readStream.format("rate").load()
         output = F.from_json(F.col("value").cast("string"), built.operator.schema).alias("row")
@@ -241,7 +241,7 @@ class BoundStatements:
         with self._showing(self._live | self._unwatermarked):
             rows = self.session.sql(query)
         if self._append_stream(query) is None:
-            raise ValueError("an operator needs a stream of appended rows that no other operator makes")
+            raise ValueError("an operator needs appended rows that no other operator makes")
         return rows
 
     def _versions_of(self, name: str) -> tuple[Input, str]:
@@ -252,7 +252,7 @@ class BoundStatements:
                 return Input(rows, found.keys, found.order), found.order[0]
         table = self._statements.table(name)
         if not table.is_upsert or not table.time_attribute:
-            raise ValueError(f"{name} is no versioned view, nor an upsert table with a time attribute")
+            raise ValueError(f"{name} is no versioned view or upsert table with a time attribute")
         changes = topics.read_changes(self.session, table, streaming=True)
         return Input(changes, table.primary_key, topics.CHANGE_ORDER), table.time_attribute
 
@@ -284,7 +284,8 @@ class BoundStatements:
             raise ValueError("only newest-row and aggregate views can forget idle keys")
         elif (scope := statements.refresh_scope(sink)) and (inputs := self.inputs_of(sink)):
             check_keys(scope, sink.primary_key, inputs)
-            empty, link = {name: self._empty[name] for name in inputs}, statements.refresh_link(sink)
+            empty = {name: self._empty[name] for name in inputs}
+            link = statements.refresh_link(sink)
             check_scope(lambda **rows: self.evaluate(sink, rows), empty, scope, link)
 
     def _keeps_state_for_ever(self, sink: Table) -> bool:

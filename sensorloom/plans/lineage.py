@@ -19,7 +19,7 @@ Nodes = list[dict[str, Any]]
 
 
 class Lineage:
-    """The origins of a query's columns. ``tables`` has each declared column's definition by table."""
+    """The origins of a query's columns. ``tables`` has the declared columns' definitions."""
 
     def __init__(self, rows: DataFrame, tables: Mapping[str, Mapping[str, str]]):
         self._plan: Nodes = json.loads(rows.select("*")._jdf.queryExecution().analyzed().toJSON())
@@ -27,12 +27,13 @@ class Lineage:
         self._declared: dict[int, str] = {}
         for at, step in enumerate(self._plan):
             self._definitions |= dict(_defined_by(step))
-            if _kind(step) == "View" and (fields := tables.get(step["desc"]["identifier"]["table"])):
+            name = step["desc"]["identifier"]["table"] if _kind(step) == "View" else None
+            if fields := tables.get(name):
                 shown = (column[0] for column in self._next_projection(at))
                 self._declared |= {_id(column): fields[column["name"]] for column in shown}
 
     def state(self) -> list[str]:
-        """Outline each grouping expression exactly, and each aggregate by the columns that it reads."""
+        """Outline grouping expressions exactly, and aggregates by the columns that they read."""
         outline = []
         for at, step in enumerate(self._plan):
             if _kind(step) == "Distinct":
@@ -48,27 +49,31 @@ class Lineage:
         return [self._described(column) for column in self._next_projection(0)]
 
     def _next_projection(self, at: int) -> list[Nodes]:
-        lists = (step.get("projectList") or step.get("aggregateExpressions") for step in self._plan[at:])
+        lists = (
+            step.get("projectList") or step.get("aggregateExpressions") for step in self._plan[at:]
+        )
         return next(filter(None, lists))
 
     def _described(self, expression: Nodes) -> str:
         terms = [term for term, _ in self._traced(expression)]
         digest = hashlib.sha256(repr(terms).encode()).hexdigest()[:12]
-        return terms[0] if len(terms) == 1 else f"expression {digest} of {self._columns(expression)}"
+        return terms[0] if len(terms) == 1 else f"{digest} of {self._columns(expression)}"
 
     def _columns(self, expression: Nodes) -> str:
-        return ", ".join(dict.fromkeys(term for term, is_column in self._traced(expression) if is_column))
+        columns = (term for term, is_column in self._traced(expression) if is_column)
+        return ", ".join(dict.fromkeys(columns))
 
     def _traced(self, expression: Nodes) -> Iterator[tuple[str, bool]]:
         """Spell an expression out down to declared columns, and tell which terms are those."""
         for node, following in zip(expression, [*expression[1:], {}], strict=True):
             kind = _kind(node)
+            is_idle_cast = kind == "Cast" and node["dataType"] == following.get("dataType")
             if kind == "AttributeReference":
                 if _id(node) in self._declared or _id(node) not in self._definitions:
                     yield self._declared.get(_id(node), node["name"]), True
                 else:
                     yield from self._traced(self._definitions[_id(node)])
-            elif kind != "Alias" and (kind, node.get("dataType")) != ("Cast", following.get("dataType")):
+            elif kind != "Alias" and not is_idle_cast:
                 yield f"{kind} {node.get('value', '')} {node.get('dataType', '')}", False
 
 

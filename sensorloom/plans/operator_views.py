@@ -37,7 +37,7 @@ class StreamOperator(Protocol):
 
 @dataclass(frozen=True)
 class OperatorView:
-    """An operator, and the key by which its output replaces earlier rows. Without one it appends."""
+    """An operator, and the key by which its output replaces earlier rows, if it does."""
 
     operator: StreamOperator
     keys: Sequence[str] = ()
@@ -64,13 +64,16 @@ def operator_view(view: View, context: ViewContext) -> OperatorView:
     """Build a view's operator. A flaw in its fields raises a ValueError."""
     if view.operator:
         kind, spec = view.operator
-        return {"aggregate": _grouped, "over": _running, "temporalJoin": _joined}[kind](spec, context)
+        builders = {"aggregate": _grouped, "over": _running, "temporalJoin": _joined}
+        return builders[kind](spec, context)
     numbering, statements = view.numbering(), context.statements
     keys, order = numbering.keys, numbering.order
     if numbering.ascends:
         return OperatorView(FirstRows(context.rows, keys, context.clock(order[0], {}), order))
     clock = statements.settings.get(CLOCK_SETTING)
-    return OperatorView(ExpiringNewestRows(context.rows, keys, order, statements.retention, clock), keys)
+    return OperatorView(
+        ExpiringNewestRows(context.rows, keys, order, statements.retention, clock), keys
+    )
 
 
 def _grouped(spec: Spec, context: ViewContext) -> OperatorView:
@@ -78,7 +81,8 @@ def _grouped(spec: Spec, context: ViewContext) -> OperatorView:
     keys, aggregates, statements = spec.get("groupBy", ()), _aggregates(spec), context.statements
     if window := spec.get("window"):
         _check_fields(window, ["time", "lengthMs"], ["slideMs", "delayMs"])
-        clock, sizes = context.clock(window["time"], window), (window["lengthMs"], window.get("slideMs"))
+        clock = context.clock(window["time"], window)
+        sizes = window["lengthMs"], window.get("slideMs")
         return OperatorView(WindowedAggregate(context.rows, keys, aggregates, clock, *sizes))
     if not keys:
         raise ValueError("an aggregate needs groupBy or a window")
@@ -90,7 +94,9 @@ def _running(spec: Spec, context: ViewContext) -> OperatorView:
     _check_fields(spec, ["partitionBy", "orderBy", "columns"], ["delayMs"])
     time, *tiebreak = spec["orderBy"]
     aggregates, clock = _aggregates(spec, ["rows", "rangeMs"]), context.clock(time, spec)
-    return OperatorView(RunningAggregates(context.rows, spec["partitionBy"], aggregates, clock, tiebreak))
+    return OperatorView(
+        RunningAggregates(context.rows, spec["partitionBy"], aggregates, clock, tiebreak)
+    )
 
 
 def _joined(spec: Spec, context: ViewContext) -> OperatorView:
@@ -100,8 +106,10 @@ def _joined(spec: Spec, context: ViewContext) -> OperatorView:
         _check_fields(join, ["table", "using", "columns"], ["outer"])
         versions, time = context.versions_of(join["table"])
         if len(join["using"]) != len(versions.keys):
-            raise ValueError(f"{join['table']} must be joined on its whole key {list(versions.keys)}")
-        lookups.append(Lookup(versions, time, join["using"], join["columns"], bool(join.get("outer"))))
+            raise ValueError(f"{join['table']} must be joined on its key {list(versions.keys)}")
+        lookups.append(
+            Lookup(versions, time, join["using"], join["columns"], bool(join.get("outer")))
+        )
     clock = context.clock(spec["time"], spec)
     return OperatorView(TemporalJoin(context.rows, clock, lookups, spec.get("idleMs")))
 

@@ -103,7 +103,7 @@ class StatementJob(Job):
         return uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{self.statements.fingerprint}").hex
 
     def _set_aside_before_1970(self, table: Table) -> None:
-        """Spark's watermark starts at 1970, so windows and joins in SQL drop earlier rows as late."""
+        """Spark's watermark starts at 1970, so windows and joins in SQL drop earlier rows."""
         rows, part = self._bound.before_1970(table), f"{table.name}-before-1970"
         aside = self.table(part, rows.schema)
 

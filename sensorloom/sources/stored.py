@@ -124,9 +124,11 @@ class AppendTable:
         writer = rows.write
         if self._bucket_by:
             # Rebalancing gathers small buckets and splits large ones over several tasks.
-            dealt = rows.withColumn(_BUCKET, self._bucket(*self._bucket_by)).hint("rebalance", _BUCKET)
-            writer = dealt.sortWithinPartitions(_BUCKET, *self._bucket_by).write.partitionBy(_BUCKET)
-        draft, name = f"_draft-{uuid.uuid4().hex}", f"{COMMIT}={_number_after(commits):010d}-{token}"
+            dealt = rows.withColumn(_BUCKET, self._bucket(*self._bucket_by))
+            dealt = dealt.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self._bucket_by)
+            writer = dealt.write.partitionBy(_BUCKET)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        name = f"{COMMIT}={_number_after(commits):010d}-{token}"
         writer.parquet(f"{self.path}/{draft}")
         self._folder.rename(draft, name)
         return name
@@ -163,11 +165,13 @@ class AppendTable:
         if buckets is not None and len(buckets) < self._buckets:
             wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
             present = ((path, Folder(self.spark, path).names(_BUCKET)) for path in folders)
-            folders = [f"{path}/{name}" for path, names in present for name in names if name in wanted]
+            folders = [
+                f"{path}/{name}" for path, names in present for name in names if name in wanted
+            ]
         if not folders:
             return no_rows(self.spark, self._layout()).drop(_BUCKET)
-        rows = self.spark.read.schema(self._layout()).option("basePath", self.path).parquet(*folders)
-        return rows.select(*map(quoted, self.schema.names), COMMIT)
+        reader = self.spark.read.schema(self._layout()).option("basePath", self.path)
+        return reader.parquet(*folders).select(*map(quoted, self.schema.names), COMMIT)
 
 
 class BucketedTable(AppendTable):
@@ -313,7 +317,9 @@ class Journal:
         self._folder = Folder(spark, path)
         names = self._folder.names("batch-")
         self._count = len(names)
-        self._last = self._folder.read_note(names[-1]) if names else {"token": None, "after": initial}
+        self._last = (
+            self._folder.read_note(names[-1]) if names else {"token": None, "after": initial}
+        )
 
     @property
     def last(self) -> tuple[str | None, Any]:

@@ -34,7 +34,9 @@ def run_first_arrivals(
     )
 
     def emit_firsts(batch: DataFrame, token: str) -> bool | None:
-        judged = batch.groupBy(*keys).agg(F.min("_row").alias("_row"), F.max("_is_new").alias("_new"))
+        judged = batch.groupBy(*keys).agg(
+            F.min("_row").alias("_row"), F.max("_is_new").alias("_new")
+        )
         columns = (name if name in keys else f"_row.{name}" for name in stream.columns)
         return emit(judged.where("_new").select(*columns), token)
 
@@ -61,7 +63,9 @@ class FirstRows:
 
         def handle(rows: DataFrame, token: str) -> None:
             earlier = seen.read(before=token, among=rows.select(*keys).distinct())
-            firsts = join_null_safe(first_per_key(rows, keys, self._order), earlier, keys, "left_anti")
+            firsts = join_null_safe(
+                first_per_key(rows, keys, self._order), earlier, keys, "left_anti"
+            )
             emit(firsts.drop(TIME), token)
             seen.commit(firsts, token)
 

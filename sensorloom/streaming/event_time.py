@@ -30,7 +30,7 @@ _SHIFT_MS = 730_485 * DAY_MS
 
 @dataclass(frozen=True)
 class Clock:
-    """A column of timestamps or epoch milliseconds, and how far behind its newest rows may arrive."""
+    """A column of timestamps or epoch milliseconds, and how late its rows may arrive."""
 
     column: str
     delay_ms: int = WATERMARK_DELAY_MS

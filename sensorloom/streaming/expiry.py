@@ -76,13 +76,17 @@ class ExpiringAggregate:
         self.start_state(job, lambda state, token: emit(self._output(state.where(_ARRIVED)), token))
 
     def start_state(self, job: Job, emit: BatchHandler) -> None:
-        """Start a query that emits the changed rows of state. Expired ones are flagged as deleted."""
+        """Start a query that emits the changed rows of state, with expired ones as deleted."""
         interval, retention, keys = job.options.interval, self._retention, self._keys
         if self._by_wall_clock and retention.max_ms and interval:
             # Every batch releases what is past the minimum, so batches must come often enough.
             if interval > timedelta(milliseconds=retention.max_ms - retention.min_ms):
-                raise ValueError("the job's interval must fit between minimum and maximum retention")
-        state = KeyedTable(job.spark, job.path("state"), self._no_state.schema, keys, bucket_by=keys)
+                raise ValueError(
+                    "the job's interval must fit between minimum and maximum retention"
+                )
+        state = KeyedTable(
+            job.spark, job.path("state"), self._no_state.schema, keys, bucket_by=keys
+        )
         seen, value_keys = self._last_seen(self._empty).schema, [*keys, *self._aggregates.values]
         values = KeyedTable(job.spark, job.path("values"), seen, value_keys, bucket_by=keys)
         clocks = Journal(job.spark, job.path("clocks"), None)
@@ -94,7 +98,9 @@ class ExpiringAggregate:
             touched = batch.select(*keys)
             if before is not None:
                 is_due = self._is_idle(F.col(_LAST), now) & ~self._is_idle(F.col(_LAST), before)
-                touched = touched.union(state.read_changes(before=token).where(is_due).select(*keys))
+                touched = touched.union(
+                    state.read_changes(before=token).where(is_due).select(*keys)
+                )
             if touched.isEmpty():
                 return
             touched = touched.distinct()
@@ -105,7 +111,9 @@ class ExpiringAggregate:
             state.commit(current.where(f"{_ARRIVED} OR {DELETED}").to(state.schema), token)
             emit(state.read_commit(token), token)
 
-        job.start("main", job.ticking(self._stream) if self._by_wall_clock else self._stream, handle)
+        job.start(
+            "main", job.ticking(self._stream) if self._by_wall_clock else self._stream, handle
+        )
 
     def _output(self, state: DataFrame) -> DataFrame:
         return state.select(*self._keys, *self._aggregates.results())
@@ -119,7 +127,7 @@ class ExpiringAggregate:
         return since < until - limit if limit else F.lit(False)
 
     def _periods(self, batch: DataFrame) -> DataFrame:
-        """No state can expire within a period as long as the retention, so periods pre-aggregate."""
+        """Pre-aggregate by periods as long as the retention, within which no state can expire."""
         limit = self._retention.min_ms * 1000
         period = floor_to(_AT, f"{limit}L") if limit else F.lit(0)
         ends = F.min(_AT).alias(_SINCE), F.max(_AT).alias(_LAST)
@@ -149,7 +157,12 @@ class ExpiringAggregate:
         return laid_out.groupBy(*self._keys, *self._aggregates.values).agg(F.max(_AT).alias(_AT))
 
     def _with_value_counts(
-        self, current: DataFrame, batch: DataFrame, table: KeyedTable, touched: DataFrame, token: str
+        self,
+        current: DataFrame,
+        batch: DataFrame,
+        table: KeyedTable,
+        touched: DataFrame,
+        token: str,
     ) -> DataFrame:
         """Count the distinct values seen in each key's current life, and release all others."""
         old = table.read(before=token, among=touched)
@@ -160,7 +173,9 @@ class ExpiringAggregate:
             .groupBy(*table.keys, DELETED)
             .agg(F.min(_AT).alias(_AT))
         )
-        table.commit(changes_between(old, alive.where(~F.col(DELETED)).drop(DELETED), table.keys), token)
+        table.commit(
+            changes_between(old, alive.where(~F.col(DELETED)).drop(DELETED), table.keys), token
+        )
         counts = alive.groupBy(*self._keys).agg(*self._aggregates.value_counts())
         return join_null_safe(current, counts, self._keys, "inner")
 
@@ -176,7 +191,9 @@ class ExpiringNewestRows(ExpiringAggregate):
         retention: Retention,
         clock: str | None = None,
     ):
-        fields = (quoted(name) for name in dict.fromkeys([*order, *stream.columns]) if name not in keys)
+        fields = (
+            quoted(name) for name in dict.fromkeys([*order, *stream.columns]) if name not in keys
+        )
         newest = Aggregate("row", "max", f"struct({', '.join(fields)})")
         super().__init__(stream, keys, Aggregates([newest]), retention, clock)
 

@@ -93,21 +93,25 @@ class EventTimeOrder:
             nothing_new = no_rows(self._job.spark, self._held.schema)
             self._release(handle, True, nothing_new, f"{token.removesuffix('-end')}-end")
 
-    def _release(self, handle: BatchHandler, everything: bool, batch: DataFrame, token: str) -> None:
+    def _release(
+        self, handle: BatchHandler, everything: bool, batch: DataFrame, token: str
+    ) -> None:
         before, now = self._clocks.decide(token, partial(self._advanced, everything, batch, token))
         was_due, is_due = self._passed_by(before["watermark"]), self._passed_by(now["watermark"])
         is_late = self._is_late(before)
         if now["late_rows"]:
             self.late.commit(batch.where(is_late), token)
         if now["watermark"] is not None:
-            reached = (t for t, (first, _) in before["waiting"].items() if first <= now["watermark"])
+            reached = (
+                t for t, (first, _) in before["waiting"].items() if first <= now["watermark"]
+            )
             held = self._held.read_commit(*reached).where(f"NOT {was_due}")
             handle(batch.where(f"NOT {is_late}").unionByName(held).where(is_due), token)
         if token in now["waiting"]:
             self._held.commit(batch.where(f"NOT {is_due}").sortWithinPartitions(self._time), token)
 
     def _advanced(self, everything: bool, batch: DataFrame, token: str, before: dict) -> dict:
-        """Move the clocks. ``waiting`` has the span of times of each commit that still holds rows."""
+        """Move the clocks. ``waiting`` has the time span of each commit that still holds rows."""
         late_rows, oldest, *in_batch = batch.selectExpr(
             f"count_if({self._is_late(before)})",
             f"min({self._time})",
@@ -119,9 +123,12 @@ class EventTimeOrder:
             slowest = _greatest([slowest, fastest - self._idle_ms])
         trailing = None if slowest is None else slowest - self._delay_ms
         watermark = _greatest([before["watermark"], fastest if everything else trailing])
-        spans = before["waiting"] | ({} if oldest is None else {token: [oldest, _greatest(in_batch)]})
+        arrived = {} if oldest is None else {token: [oldest, _greatest(in_batch)]}
+        spans = before["waiting"] | arrived
         waiting = {t: span for t, span in spans.items() if watermark is None or span[1] > watermark}
-        return {"newest": newest, "watermark": watermark, "late_rows": late_rows, "waiting": waiting}
+        return {
+            "newest": newest, "watermark": watermark, "late_rows": late_rows, "waiting": waiting
+        }
 
     def _is_late(self, clock: dict) -> str:
         return f"({self._passed_by(clock['watermark'])} AND NOT ({self._never_late}))"

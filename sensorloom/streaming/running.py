@@ -45,7 +45,9 @@ class RunningAggregates:
         self._columns = stream.columns
         self._stream = aggregates.with_parts(clock.timed(stream))
         self._empty = no_rows(stream.sparkSession, self._stream.schema)
-        merged = self._empty.agg(*aggregates.merges(), F.first(F.struct(*self._columns)).alias("row"))
+        merged = self._empty.agg(
+            *aggregates.merges(), F.first(F.struct(*self._columns)).alias("row")
+        )
         self.schema = merged.select("row.*", *aggregates.results()).schema
 
     def start(self, job: Job, emit: BatchHandler) -> None:
@@ -78,7 +80,9 @@ class RunningAggregates:
         def frame(rows: DataFrame, token: str) -> DataFrame:
             past = totals.read(before=token, among=rows.select(*self._keys).distinct())
             instants = self._instants(rows, aggregates).unionByName(past)
-            summary = instants.groupBy(*self._keys).agg(F.max(TIME).alias(TIME), *aggregates.merges())
+            summary = instants.groupBy(*self._keys).agg(
+                F.max(TIME).alias(TIME), *aggregates.merges()
+            )
             totals.commit(summary.to(past.schema), token)
             return Series.of(instants, self._keys, [TIME]).running(**aggregates.folds()).rows
 

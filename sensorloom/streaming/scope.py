@@ -19,7 +19,7 @@ def check_scope(
     scope: Sequence[str],
     link: Sequence[str] = (),
 ) -> None:
-    """Raise unless a scope's result rows need only its own input rows, and those that ``link`` names.
+    """Raise unless a scope's results need only its own input rows, and those ``link`` names.
 
     Catalyst gives the proof. Each input stands as the rows of one scope united with all the others,
     and the result is filtered to that scope. The others vanish from the optimized plan only if the
@@ -45,7 +45,9 @@ def _stand_in(rows: DataFrame, scope: Sequence[str], link: Sequence[str]) -> Dat
     spark, schema = rows.sparkSession, rows.schema.toNullable()
     unknown = spark.range(1).select(F.from_json(F.col("id").cast("string"), schema).alias("row"))
     own, named = _values(rows, scope, 1), _values(rows, scope, 0)
-    inside = unknown.select("row.*").withColumns(own | dict(zip(link, named.values(), strict=False)))
+    inside = unknown.select("row.*").withColumns(
+        own | dict(zip(link, named.values(), strict=False))
+    )
     outside = spark.createDataFrame([], schema).where(~_is_in(own))
     if link:
         inside = inside.union(unknown.select("row.*").withColumns(named))

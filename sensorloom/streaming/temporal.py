@@ -74,12 +74,10 @@ class TemporalJoin:
         self.schema = StructType(fields).toNullable()
 
     def start(self, job: Job, emit: BatchHandler) -> None:
-        winners = {
-            label: KeyedTable(
-                job.spark, job.path(label), self._streams[label].schema, using, [VERSION], bucket_by=using
-            )
-            for label, using in ((label, lookup.using) for label, lookup in self._lookups.items())
-        }
+        winners = {}
+        for label, lookup in self._lookups.items():
+            place, keys = (job.spark, job.path(label), self._streams[label].schema), lookup.using
+            winners[label] = KeyedTable(*place, keys, [VERSION], bucket_by=keys)
 
         def handle(batch: DataFrame, token: str) -> None:
             joined = probes = unbundle(batch, _PROBES)
@@ -109,4 +107,6 @@ def _placed(rows: DataFrame, clock: Clock) -> DataFrame:
 
 
 def _hashable(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return [
+        f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind
+    ]

@@ -144,7 +144,9 @@ class _Step:
         self._query = query
         self._scope = list(scope)
         self._link = list(link)
-        self._result_by = partial(KeyedTable, job.spark, job.path(name), query(**contents).schema, keys)
+        self._result_by = partial(
+            KeyedTable, job.spark, job.path(name), query(**contents).schema, keys
+        )
         self.result = self._result_by(bucket_by=scope)
         if link:
             self._named = [f"_named_{column}" for column in scope]

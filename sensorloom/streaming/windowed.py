@@ -15,7 +15,7 @@ from sensorloom.streaming.job import BatchHandler, Job
 
 
 class WindowedAggregate:
-    """Emits keys, window_start, window_end and the aggregates once, as the watermark closes a window.
+    """Emits keys, window_start, window_end and the aggregates once, when a window closes.
 
     Spark's state store holds a row per window, keys and distinct value, and releases them together.
     The batch in which they come out adds them up.

@@ -179,7 +179,8 @@ def test_other_windows_or_columns_are_refused_while_the_job_runs_on(site):
 )
 def test_the_slide_and_the_gap_are_part_of_the_state(spark, site, window, other):
     def state(grouping):
-        script = f"{site.ddl} INSERT INTO appended SELECT id, count(*) FROM events GROUP BY id, {grouping}"
+        counts = f"SELECT id, count(*) FROM events GROUP BY id, {grouping}"
+        script = f"{site.ddl} INSERT INTO appended {counts}"
         return BoundStatements(spark, read_script(script), {}).state_of(site.table("appended"))
 
     assert state(window) == state(window) != state(other)

@@ -212,7 +212,9 @@ def test_hourly_traffic_has_the_hours_of_1969(spark, topic):
     usual = {"log_partition": 0, "log_time": at(0)}
     payloads = (json.dumps({"aid": "a", "on": ms}) for ms in (-3_600_001, START_MS))
     records = [usual | {"log_offset": n, "payload": text} for n, text in enumerate(payloads)]
-    traffic = declared.hourly_traffic_job(spark, write_tables(topic.data, {"metric_records": records}))
+    traffic = declared.hourly_traffic_job(
+        spark, write_tables(topic.data, {"metric_records": records})
+    )
     assert rows_of(traffic, "hour_start", "readings") == [(datetime(1969, 12, 31, 23), 1)]
 
 
