@@ -26,6 +26,7 @@ __all__ = [
     "channel_feed_job",
     "split_to_feed_job",
     "feed_grant_revocation",
+    "access_periods",
 ]
 
 # The answers of the feed's protocol.
@@ -37,6 +38,7 @@ _SERVICE = r"r'\A[A-Za-z0-9]+\z'"
 _UUID = r"r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
 _MESSAGE = f"{LOG_POSITION}, topic STRING, payload STRING"
 _MESSAGE_ID = ("topic", *RECORD_ID)
+_PAIR = ("principal", "aid")
 _SUBSCRIPTION = """request_id BIGINT, topic STRING, subscribed_at TIMESTAMP_NTZ,
     ends_at TIMESTAMP_NTZ"""
 _IS_WELL_FORMED = f"""(service RLIKE {_SERVICE} AND forall(
@@ -103,14 +105,10 @@ def revocable_subscriptions(wishes: DataFrame, changes: DataFrame) -> DataFrame:
     A request is served if its principal holds all of its accounts when it is made. Each topic then
     ends, at the latest, at the next instant at which its account isn't held.
     """
-    pair = ["principal", "aid"]
-    instants = changes.groupBy(*pair, F.col("changed_at").alias("at")).agg(
-        (F.max_by("action", "change_id") == "grant").alias("holds")
-    )
-    timeline = union_all([wishes.withColumn("at", F.col("subscribed_at")), instants])
+    timeline = union_all([wishes.withColumn("at", F.col("subscribed_at")), _access(changes)])
     # Changes have no request_id, so they come before the requests of their instant.
     judged = (
-        Series.of(timeline, pair, ["at", "request_id", "topic"])
+        Series.of(timeline, _PAIR, ["at", "request_id", "topic"])
         .running(is_held=latest(F.col("holds")))
         .remaining(withdrawn_at=least(F.when(~F.col("holds"), F.col("at"))))
         .rows.where("request_id IS NOT NULL")
@@ -205,7 +203,7 @@ def feed_grant_revocation(
     delivers its messages. So the feed never waits for changes, and a new grant revives nothing.
     """
     job = Job(spark, "revocable-feed", run)
-    changes = platform.having(platform.stream(spark, data_dir, "grant_changes"), "principal", "aid")
+    changes = _known_changes(platform.stream(spark, data_dir, "grant_changes"))
     own, by_caller = f"principal STRING, {_SUBSCRIPTION}", ["principal"]
     log = AppendTable(spark, job.path("grant_changes"), changes.schema, by_caller)
     listening = KeyedTable(
@@ -230,14 +228,36 @@ def feed_grant_revocation(
             listening.commit(changes_between(stale, fresh, listening.keys), token)
         _deliver(deliveries, unbundle(batch, "messages"), listening.read(), token)
 
-    streams = {
-        "changes": changes.where("action IN ('grant', 'withdraw')"),
-        "messages": _messages(platform.stream(spark, data_dir, "channel_records")),
-    }
-    job.run(bundle(streams), handle)
+    messages = _messages(platform.stream(spark, data_dir, "channel_records"))
+    job.run(bundle({"changes": changes, "messages": messages}), handle)
     return deliveries.read().select("request_id", "topic", *RECORD_ID, "payload")
 
 
+def access_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who could read which account, from ``granted_at`` until before ``withdrawn_at``.
+
+    Repeated grants, and a withdrawal that is undone in the same instant, don't break a period. One
+    that still lasts has no end.
+    """
+    instants = _access(_known_changes(platform.read(spark, data_dir, "grant_changes")))
+    return (
+        Series.of(instants, _PAIR, ["at"], lambda w: {"held": F.lag("holds", 1, False).over(w)})
+        .remaining(withdrawn_at=least(F.when(~F.col("holds"), F.col("at"))))
+        .rows.where("holds AND NOT held")
+        .selectExpr(*_PAIR, "at AS granted_at", "withdrawn_at")
+    )
+
+
+def _known_changes(changes: DataFrame) -> DataFrame:
+    return platform.having(changes, *_PAIR).where("action IN ('grant', 'withdraw')")
+
+
+def _access(changes: DataFrame) -> DataFrame:
+    """Tell whether a principal ``holds`` an account after all its changes ``at`` one instant."""
+    holds = F.max_by("action", "change_id") == "grant"
+    return changes.groupBy(*_PAIR, F.col("changed_at").alias("at")).agg(holds.alias("holds"))
+
+
 def _durations(requests: DataFrame) -> DataFrame:
     """A request ends when its connection closes or sends the next request, accepted or not."""
     return Series.of(

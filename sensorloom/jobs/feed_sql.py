@@ -55,11 +55,20 @@ FROM {_ROUTED} JOIN {_SUBSCRIPTIONS} ON channel = topic
 WHERE {_LISTENING} GROUP BY ALL
 """
 
-FEED_GRANT_REVOCATION = f"""
-WITH access AS (
+_ACCESS = """(
     SELECT principal, aid, changed_at, arg_max(action, change_id) = 'grant' AS holds
-    FROM grant_changes WHERE action IN ('grant', 'withdraw') GROUP BY ALL
-), entries AS (
+    FROM grant_changes WHERE action IN ('grant', 'withdraw') GROUP BY ALL)"""
+
+ACCESS_PERIODS = f"""
+SELECT principal, aid, min(g.changed_at) AS granted_at, w.changed_at AS withdrawn_at
+FROM (FROM {_ACCESS} WHERE holds AND principal IS NOT NULL AND aid IS NOT NULL) g
+ASOF LEFT JOIN (SELECT principal AS p, aid AS a, changed_at FROM {_ACCESS} WHERE NOT holds) w
+  ON p = principal AND a = aid AND g.changed_at < w.changed_at
+GROUP BY ALL
+"""
+
+FEED_GRANT_REVOCATION = f"""
+WITH access AS {_ACCESS}, entries AS (
     SELECT *, unnest(components) AS entry
     FROM (SELECT *, lead(subscribed_at) OVER (
                       PARTITION BY connection_id ORDER BY subscribed_at, request_id) AS replaced_at

@@ -112,9 +112,13 @@ def metrics_aggregator_job(
             .groupBy(*table.keys)
             .agg(*totals)
         )
-        stored = _stored_for(table, added, "start_ms").join(added, table.keys, "left_semi")
-        merged = added.unionByName(stored).groupBy(*table.keys).agg(*totals)
-        table.commit(merged.sortWithinPartitions("start_ms"), token)
+        if not table.tokens():
+            table.commit(added.sortWithinPartitions("start_ms"), token)
+            return
+        with cached(added):
+            stored = _stored_for(table, added, "start_ms").join(added, table.keys, "left_semi")
+            merged = added.unionByName(stored).groupBy(*table.keys).agg(*totals)
+            table.commit(merged.sortWithinPartitions("start_ms"), token)
 
     values = (f"dvalue AS value_{name}" for name in ("min", "max", "sum"))
     minute = f"local - pmod(local, {MINUTE_MS}) AS minute"

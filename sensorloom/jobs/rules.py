@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.numbers import finite
+from sensorloom.functions.times import epoch_micros
 from sensorloom.operators.changelog import changes_between
+from sensorloom.operators.interval import join_spans
+from sensorloom.operators.rows import union_all
 from sensorloom.operators.series import Series, total
 from sensorloom.sources import platform
 from sensorloom.sources.platform import EVENT_ORDER, RECORD_ID
 from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.job import ONE_OFF, Job, RunOptions
+from sensorloom.workspace import materialize
 
-__all__ = ["rule_alert_job", "rule_engine_service", "sustained_rule_breaches"]
+__all__ = [
+    "rule_alert_job",
+    "rule_engine_service",
+    "rule_history_alerts",
+    "sustained_rule_breaches",
+]
 
 COMPARISONS = (">", ">=", "<", "<=")
 
@@ -23,6 +32,7 @@ _FLAW = f"""CASE WHEN (comparison IN {COMPARISONS}) IS NOT TRUE THEN 'unknown co
 _BREACHED = " OR ".join(
     f"comparison = '{sign}' AND dvalue {sign} threshold" for sign in COMPARISONS
 )
+_ALERT_COLUMNS = ("rule_id", *RECORD_ID, "cid", "on_ms", "dvalue", "threshold")
 _ALERT = """rule_id BIGINT, log_partition BIGINT, log_offset BIGINT, cid STRING, on_ms BIGINT,
     dvalue DOUBLE, threshold DOUBLE"""
 
@@ -39,7 +49,7 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
 def alerts_for(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Return a row per numeric reading and active rule of its component that it breaches."""
     breaches = readings.join(active_rules(rules), "cid").where(_BREACHED)
-    return breaches.select("rule_id", *RECORD_ID, "cid", "on_ms", "dvalue", "threshold")
+    return breaches.select(*_ALERT_COLUMNS)
 
 
 class RuleEngine:
@@ -105,6 +115,30 @@ def rule_engine_service(spark: SparkSession, data_dir: str, run: RunOptions = ON
     return engine.alerts.read()
 
 
+def rule_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the alerts that were due under the rules as they stood at each reading's log time.
+
+    This is the audit of a running engine. ``alert_rules`` holds the rules before any change. A
+    change replaces or deletes its rule from its instant on, and the greatest change_id wins a tie.
+    """
+    metrics = platform.read(spark, data_dir, "metrics").withColumn("at", epoch_micros("log_time"))
+    first, last = (F.lit(end).cast("long") for end in metrics.agg(F.min("at"), F.max("at")).first())
+    changes = platform.read(spark, data_dir, "rule_changes").where("action IN ('upsert', 'delete')")
+    history = union_all([platform.read(spark, data_dir, "alert_rules"), changes])
+    # The first rules have no time, so they sort before all changes.
+    versions = Series.of(
+        history.withColumn("since", epoch_micros("changed_at")),
+        ["rule_id"],
+        ["since", "change_id"],
+        lambda window: {"last": F.least(F.lead("since").over(window) - 1, last)},
+    ).rows.withColumn("first", F.greatest("since", first))
+    in_force = active_rules(versions.where("action IS DISTINCT FROM 'delete'"))
+    spans = in_force.select("rule_id", "cid", "comparison", "threshold", "first", "last")
+    readings = platform.numeric(platform.having(metrics, "cid"))
+    checked = join_spans(readings, materialize(spans, "rule-spans"), ["cid"], "at", "first", "last")
+    return checked.where(_BREACHED).select(*_ALERT_COLUMNS)
+
+
 def sustained_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the longest runs of consecutive readings that breach a rule for at least its hold time.
 

@@ -2,8 +2,8 @@
 
 from sensorloom.sources.platform_sql import EVENT_ORDER, NUMERIC, SERIES
 
-_ACTIVE = """(SELECT * FROM alert_rules
-              WHERE enabled AND isfinite(threshold) AND comparison IN ('>', '>=', '<', '<='))"""
+_IS_ACTIVE = "enabled AND isfinite(threshold) AND comparison IN ('>', '>=', '<', '<=')"
+_ACTIVE = f"(SELECT * FROM alert_rules WHERE {_IS_ACTIVE})"
 _BREACHED = """CASE comparison WHEN '>' THEN dvalue > threshold WHEN '>=' THEN dvalue >= threshold
                                WHEN '<' THEN dvalue < threshold ELSE dvalue <= threshold END"""
 
@@ -27,3 +27,18 @@ FROM numbered WHERE breached
 GROUP BY rule_id, hold_seconds, n - m
 HAVING end_ms::HUGEINT - start_ms >= coalesce(hold_seconds, 0)::HUGEINT * 1000
 """
+
+RULE_HISTORY_ALERTS = f"""
+WITH history AS (
+    SELECT *, 'upsert' AS action, '-infinity'::TIMESTAMP AS changed_at FROM alert_rules
+    UNION ALL BY NAME FROM rule_changes WHERE action IN ('upsert', 'delete')
+), versions AS (
+    SELECT *, lead(changed_at, 1, 'infinity') OVER (
+                  PARTITION BY rule_id ORDER BY changed_at, change_id) AS replaced_at
+    FROM history
+)
+SELECT rule_id, log_partition, log_offset, cid, on_ms, dvalue, threshold
+FROM {NUMERIC} JOIN versions USING (cid)
+WHERE log_time >= changed_at AND log_time < replaced_at
+  AND action = 'upsert' AND {_IS_ACTIVE} AND {_BREACHED}
+"""

@@ -66,7 +66,7 @@ class AppendTable:
         self.path = path.rstrip("/")
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
-        self._bucket_by = [quoted(name) for name in bucket_by]
+        self._bucket_by = {quoted(name): self.schema[name].dataType for name in bucket_by}
         self._folder = Folder(spark, path)
 
     def create(self) -> None:
@@ -124,7 +124,7 @@ class AppendTable:
         writer = rows.write
         if self._bucket_by:
             # Rebalancing gathers small buckets and splits large ones over several tasks.
-            dealt = rows.withColumn(_BUCKET, self._bucket(*self._bucket_by))
+            dealt = rows.withColumn(_BUCKET, self._bucket())
             dealt = dealt.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self._bucket_by)
             writer = dealt.write.partitionBy(_BUCKET)
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -140,7 +140,9 @@ class AppendTable:
             self._folder.write_note(_BUCKETS_NOTE, min(max(cores, 8), _MAX_BUCKETS))
         return self._folder.read_note(_BUCKETS_NOTE)
 
-    def _bucket(self, *key: Column | str) -> Column:
+    def _bucket(self) -> Column:
+        """A hash depends on the type, so keys are first given the types that the table stores."""
+        key = (F.col(name).try_cast(stored) for name, stored in self._bucket_by.items())
         return F.pmod(F.hash(*key), F.lit(self._buckets))
 
     def _layout(self) -> StructType:
@@ -156,7 +158,7 @@ class AppendTable:
             return self._open(commits)
         buckets = None
         if self._bucket_by:
-            touched = among.select(self._bucket(*self._bucket_by)).distinct()
+            touched = among.select(self._bucket()).distinct()
             buckets = [bucket for (bucket,) in touched.collect()]
         return join_null_safe(self._open(commits, buckets), among, among.columns, "left_semi")
 
@@ -184,7 +186,7 @@ class BucketedTable(AppendTable):
     def lookup(self, value: str | int | None) -> DataFrame:
         """Open the value's bucket, and skip within it by Parquet statistics."""
         wanted = F.lit(value).cast(self.schema[self._key].dataType)
-        bucket = self.spark.range(1).select(self._bucket(wanted)).first()[0]
+        (bucket,) = self.spark.range(1).withColumn(self._key, wanted).select(self._bucket()).first()
         rows = self._open(self._commits(), [bucket])
         return rows.where(F.col(self._key).eqNullSafe(wanted)).drop(COMMIT)
 

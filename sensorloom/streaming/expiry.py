@@ -6,6 +6,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ MAX_RETENTION_SETTING = "spark.sensorloom.state.maxIdleRetentionMs"
 # Epoch microseconds: of a row, and of the first and last row since its key started afresh.
 _AT, _SINCE, _LAST = "_at", "_since", "_last"
 _ARRIVED = "_arrived"
+_BEGINNING_OF_TIME = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -89,23 +91,24 @@ class ExpiringAggregate:
         )
         seen, value_keys = self._last_seen(self._empty).schema, [*keys, *self._aggregates.values]
         values = KeyedTable(job.spark, job.path("values"), seen, value_keys, bucket_by=keys)
-        clocks = Journal(job.spark, job.path("clocks"), None)
+        clocks = Journal(job.spark, job.path("clocks"), {"now": None})
 
         def handle(batch: DataFrame, token: str) -> None:
-            before, now = clocks.decide(token, lambda before: self._now(batch, before))
+            before, after = clocks.decide(token, partial(self._advanced, batch))
+            if (now := after["now"]) is None:
+                return
             if self._by_wall_clock:
                 batch = batch.withColumn(_AT, F.lit(now))
-            touched = batch.select(*keys)
-            if before is not None:
-                is_due = self._is_idle(F.col(_LAST), now) & ~self._is_idle(F.col(_LAST), before)
-                touched = touched.union(
-                    state.read_changes(before=token).where(is_due).select(*keys)
-                )
+            touched, is_expired = batch.select(*keys), F.col(_LAST) < after["kept_from"]
+            if before["now"] is not None:
+                is_due = is_expired & (F.col(_LAST) >= before["kept_from"])
+                due = state.read_changes(before=token).where(is_due)
+                touched = touched.union(due.select(*keys))
             if touched.isEmpty():
                 return
             touched = touched.distinct()
             current = self._last_lives(batch, state.read(before=token, among=touched))
-            current = current.withColumn(DELETED, self._is_idle(F.col(_LAST), now))
+            current = current.withColumn(DELETED, is_expired)
             if self._aggregates.values:
                 current = self._with_value_counts(current, batch, values, touched, token)
             state.commit(current.where(f"{_ARRIVED} OR {DELETED}").to(state.schema), token)
@@ -118,11 +121,16 @@ class ExpiringAggregate:
     def _output(self, state: DataFrame) -> DataFrame:
         return state.select(*self._keys, *self._aggregates.results())
 
-    def _now(self, batch: DataFrame, before: int | None) -> int | None:
+    def _advanced(self, batch: DataFrame, before: dict) -> dict:
+        """Move the clock, and with it the time of the oldest state that is kept."""
         now = time.time_ns() // 1000 if self._by_wall_clock else batch.agg(F.max(_AT)).first()[0]
-        return max((at for at in (before, now) if at is not None), default=None)
+        if now is None:
+            return before
+        now = now if before["now"] is None else max(now, before["now"])
+        limit = self._retention.min_ms * 1000
+        return {"now": now, "kept_from": now - limit if limit else _BEGINNING_OF_TIME}
 
-    def _is_idle(self, since: Column, until: Column | int) -> Column:
+    def _is_idle(self, since: Column, until: Column) -> Column:
         limit = self._retention.min_ms * 1000
         return since < until - limit if limit else F.lit(False)
 

@@ -81,16 +81,16 @@ def test_ordered_jobs_mend_disorder_within_the_delay_and_set_later_rows_aside(sp
 def test_an_ordered_job_survives_being_lost_between_its_tables(
     spark, topic, monkeypatch, lost_before
 ):
-    commit = AppendTable.commit
+    write = AppendTable._write
 
-    def failing(table, rows, token):
+    def failing(table, *arguments):
         if table.path.endswith(lost_before):
             raise OSError("lost on purpose")
-        return commit(table, rows, token)
+        return write(table, *arguments)
 
     topic.add({"on_ms": 0}, {"on_ms": 1}, {"on_ms": 10_000})
     with monkeypatch.context() as patched, pytest.raises(Exception, match="lost on purpose"):
-        patched.setattr(AppendTable, "commit", failing)
+        patched.setattr(AppendTable, "_write", failing)
         tracking.stream_running_window(spark, topic.data, topic.run)
     final = RunOptions(topic.run.folder, final=True)
     numbered = tracking.stream_running_window(spark, topic.data, final)
@@ -355,11 +355,11 @@ def test_alerts_keep_the_rules_version_after_a_compaction(spark, topic):
     job = Job(spark, "rules", topic.run)
     engine = RuleEngine(job)
     engine.rules = KeyedTable(spark, engine.rules.path, engine.rules.schema, ["rule_id"], (), 1)
-    for count in (1, 9):
+    for count in (1, 900):
         rule = ("'c' cid", "'>' comparison", "0D threshold", "0L hold_seconds", "true enabled")
         engine.publish(spark.range(count).selectExpr("id AS rule_id", *rule), f"v{count}")
     topic.add({})
     engine.start(platform.stream(spark, topic.data, "metrics"))
     job.wait()
-    assert engine.rules.tokens()[-1] == "base-v9"
-    assert rows_of(engine.alerts.read(), "rules_version") == [("v9",)] * 9
+    assert engine.rules.tokens()[-1] == "base-v900"
+    assert rows_of(engine.alerts.read(), "rules_version") == [("v900",)] * 900
