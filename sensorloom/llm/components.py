@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,25 +13,33 @@ from pyspark.sql import functions as F
 from sensorloom.llm.frames import stage
 from sensorloom.operators.rows import splittable
 
-_EDGES_AT_ONCE = 1 << 20
+# What one task contracts at a time, in about 100 MB.
+EDGES_AT_ONCE = 1 << 20
 
+_EDGE = "node long, root long"
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Return node and root, the least node of its component, for all ends of the edges.
 
     The edges are two columns of longs, and loops are ignored. In a round, tasks contract the edges
     they hold into stars. Then each node hooks onto its least neighbour and jumps to that one's
-    parent, which halves paths (Liu and Tarjan, SOSA 2019). Every round is staged.
+    parent, which halves paths (Liu and Tarjan, SOSA 2019). Every round is staged. Rounds go on
+    until only stars are left, or so few edges that one contraction takes them all.
     """
-    edges = edges.toDF("node", "root")
-    while True:
-        stars = edges.hint("rebalance", "node").mapInArrow(_contracted, "node long, root long")
-        edges = stage(stars, "component-edges")
+
+    def contracted(rows: DataFrame, with_roots: bool = False) -> DataFrame:
+        stars = rows.mapInArrow(partial(_contract, edges_at_once), _EDGE)
+        return stage(stars if with_roots else stars.where("node != root"), "component-edges")
+
+    edges = contracted(edges.toDF("node", "root"))
+    while edges.count() > edges_at_once:
         ends = edges.select(F.inline(F.expr("array((node, 1 AS up), (root AS node, 0 AS up))")))
         roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("degree"))
         if not roles.where("up > 0 AND degree > 1").count():
             return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
-        edges = _hooked(edges)
+        edges = contracted(_hooked(edges).distinct().hint("rebalance", "node"))
+    return contracted(edges.coalesce(1), with_roots=True)
 
 
 def _hooked(edges: DataFrame) -> DataFrame:
@@ -43,11 +52,11 @@ def _hooked(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _EDGES_AT_ONCE:
+        if sum(map(len, held)) >= limit:
             yield _stars(pa.concat_batches(held))
             held = []
     if held:
@@ -63,5 +72,4 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
         ends = roots[ends]
-    leaves = nodes != nodes[roots]
-    return pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

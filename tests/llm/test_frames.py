@@ -33,8 +33,10 @@ def test_ranks_run_through_all_partitions(scattered):
     assert rows_of(ranked) == [(value, 99 - value) for value in range(100)]
 
 
-def test_components_of_a_long_path_and_a_hub(scattered):
+@pytest.mark.parametrize("at_once", [100, 10_000])
+def test_components_of_a_long_path_and_a_hub(scattered, at_once):
     path = random.Random(1).sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 999)), (400, 400)]
-    found = connected_components(frame(scattered, {"a": pa.int64(), "b": pa.int64()}, edges * 2))
+    graph = frame(scattered, {"a": pa.int64(), "b": pa.int64()}, sorted(edges) * 2)
+    found = connected_components(graph, at_once)
     assert rows_of(found) == [(n, 0) for n in range(300)] + [(n, 500) for n in range(500, 1000)]
