@@ -17,7 +17,6 @@ from sensorloom.llm.words import (
     running_total,
     scramble,
     window_hashes,
-    with_positions,
 )
 
 _TAKEN = ~np.uint64(0)
@@ -90,8 +89,12 @@ class OrderMinHash:
         picks = np.empty((self.sample, len(shingles.counts), self.sketches), np.int64)
         # A text with too few shingles picks the place after the last, whose value is 0.
         values = np.append(shingles.labelled, np.uint64(0))
+        # An odd multiplier permutes the high 32 bits. The low ones say where a minimum lies.
+        high, places = values & ~LOW_32, np.arange(len(values), dtype=np.uint64)
+        ranks = np.empty_like(values)
         for number, multiplier in enumerate(multipliers):
-            ranks = with_positions(values * multiplier)
+            np.multiply(high, multiplier, out=ranks)
+            ranks |= places
             for pick in picks[:, :, number]:
                 least = np.minimum.reduceat(ranks, shingles.bounds)[:-1]
                 pick[:] = np.minimum(least & LOW_32, len(values) - 1)
