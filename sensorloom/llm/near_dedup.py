@@ -67,19 +67,15 @@ def drop_near_duplicates(
 
 def _classes(documents: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
     rows = stage(_sketched(documents, rule), "sketches")
-    nodes = stage(rows.groupBy("fingerprint").agg(F.min("row").alias("node")), "nodes")
-    distinct = rows.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-    neighbourhoods = _connected_by(distinct.select("node", F.explode("sketches").alias("key")))
-    members = stage(
-        distinct.select("node", "doc_id", "row_key", "size").join(neighbourhoods, "node"), "members"
-    )
-    found = sieve(documents, row_key(), members.select("row_key"))
-    texts = found.select("doc_id", row_key().alias("row_key"), "text")
-    texts = join_null_safe(texts, members, ["doc_id", "row_key"], "inner")
-    links = _links(stage(texts.select("node", "group", "size", "text"), "texts"), rule, tile_bytes)
+    first = F.min_by(F.struct(*rows.drop("fingerprint").columns), "node").alias("first")
+    nodes = stage(rows.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"), "nodes")
+    neighbourhoods = _connected_by(nodes.select("node", F.explode("sketches").alias("key")))
+    members = stage(nodes.drop("fingerprint", "sketches").join(neighbourhoods, "node"), "members")
+    links = _links(stage(_with_texts(members, documents), "texts"), rule, tile_bytes)
 
     rooted = stage(
-        rows.join(nodes, "fingerprint")
+        rows.drop("node")
+        .join(nodes.select("fingerprint", "node"), "fingerprint")
         .join(links, "node", "left")
         .select("doc_id", "row_key", F.coalesce("root", "node").alias("root")),
         "classes",
@@ -110,7 +106,20 @@ def _sketched(documents: DataFrame, rule: OrderMinHash) -> DataFrame:
     size = F.greatest(F.octet_length(or_empty("text")), F.lit(_LEAST_BYTES))
     keyed = documents.select("doc_id", row_key().alias("row_key"), size.alias("size"), "text")
     sketched = with_text_columns(keyed, sketch, "fingerprint binary, sketches array<long>")
-    return sketched.drop("text").withColumn("row", F.monotonically_increasing_id())
+    return sketched.drop("text").withColumn("node", F.monotonically_increasing_id())
+
+
+def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Fetch each member's text. Grouping, unlike a join, takes it once from repeated rows."""
+    found = sieve(documents, row_key(), members.select("row_key"))
+    columns = ["node", "group", "size", "text"]
+    return (
+        union_all([members, found.select("doc_id", row_key().alias("row_key"), "text")])
+        .groupBy("doc_id", "row_key")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in columns))
+        .where("node IS NOT NULL")
+        .select(*columns)
+    )
 
 
 def _connected_by(keys: DataFrame) -> DataFrame:
