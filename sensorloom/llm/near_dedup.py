@@ -29,6 +29,7 @@ from sensorloom.llm.frames import row_key, sieve, stage
 from sensorloom.llm.order_minhash import OrderMinHash
 from sensorloom.llm.text import or_empty
 from sensorloom.llm.tiles import LISTED, MEMBER, PROBE, link_tiles
+from sensorloom.llm.words import is_new
 from sensorloom.operators.rows import join_null_safe, splittable, union_all
 
 TILE_BYTES = 2 << 20
@@ -165,34 +166,39 @@ def _links(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
 def _families(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
     """Return node, size, group, anchor and tiles for the texts that may have a link among these.
 
-    Two texts that share ``needed`` shingles also share one once each has set aside its ``needed -
-    1`` most frequent. A text whose other shingles are all its own has no link.
+    Two texts that share ``needed`` shingles also share one once each has set aside its most
+    frequent ones, ``needed - 1`` of them. A text whose other shingles are all its own has no link.
     """
 
-    def shingles_of(piece: pa.RecordBatch) -> Columns:
+    def postings_of(piece: pa.RecordBatch) -> Columns:
+        """List each shingle once with its texts, so that a common one is few rows in a shuffle."""
         shingles = rule.shingles(piece["text"])
-        return {
-            "node": np.repeat(piece["node"], shingles.counts),
-            "needed": np.repeat(rule.needed_matches(shingles.counts), shingles.counts),
-            "key": shingles.labelled.view(np.int64),
-        }
-
-    shingles = map_texts(
-        texts.select("node", "text"), shingles_of, "node long, needed int, key long"
-    )
-    shared = stage(shingles.groupBy("key").count().where("count > 1"), "shared-shingles")
+        order = np.argsort(shingles.labelled)
+        keys = shingles.labelled[order].view(np.int64)
+        firsts = np.flatnonzero(is_new(keys))
+        columns = [piece["node"], rule.needed_matches(shingles.counts)]
+        owners = np.repeat(np.arange(len(piece)), shingles.counts)[order]
+        users = pa.StructArray.from_arrays(columns, ["node", "needed"]).take(owners)
+        offsets = np.append(firsts, len(keys))
+        return {"key": keys[firsts], "users": pa.ListArray.from_arrays(offsets, users)}
+
+    schema = "key long, users array<struct<node long, needed long>>"
+    postings = map_texts(texts.select("node", "text"), postings_of, schema)
+    counted = postings.groupBy("key").agg(F.sum(F.size("users")).alias("count"))
+    shared = stage(counted.where("count > 1"), "shared-shingles")
     by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "key")
     rarest = stage(
-        sieve(shingles, F.col("key"), shared.select("key"))
+        sieve(postings, F.col("key"), shared.select("key"))
         .join(shared, "key")
-        .withColumn("rank", F.dense_rank().over(by_frequency))
+        .select("key", "count", F.inline("users"))
+        .withColumn("rank", F.row_number().over(by_frequency))
         .where("rank >= needed")
         .select("node", "key", "count"),
         "rarest-shingles",
     )
     typicality = rarest.groupBy("node").agg(F.sum("count").alias("typicality"))
     nodes = _connected_by(rarest).join(typicality, "node")
-    nodes = nodes.join(texts.select("node", "size").distinct(), "node")
+    nodes = stage(nodes.join(texts.select("node", "size"), "node"), "family-members")
     families = nodes.groupBy("group").agg(
         F.max_by("node", F.struct("typicality", "node")).alias("anchor"),
         F.ceil(F.sum("size") / tile_bytes).alias("tiles"),
