@@ -99,13 +99,15 @@ def train_on_reviews(
     """Fit a model where some documents were reviewed, given as doc_id and ``toxic`` (0, 1 or null).
 
     All documents are the unlabelled text. Verdicts of 0 serve only to estimate the prior, so the
-    reviewed documents should be a random sample. Without any verdict, the prior is 0.
+    reviewed documents should be a random sample. As in training, copies of a text count once, and
+    one verdict of 1 confirms them. Without any verdict, the prior is 0.
     """
-    is_toxic = F.col("toxic") == 1
-    prior = reviews.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    id_type = documents.select("doc_id").schema[0].dataType
-    confirmed = reviews.where(is_toxic).select(F.col("doc_id").cast(id_type))
-    toxic = sieve(documents, F.col("doc_id"), confirmed).join(confirmed, "doc_id", "left_semi")
+    hashed = documents.select("doc_id", "text", F.xxhash64(or_empty("text")).alias("hash"))
+    verdicts = hashed.join(reviews.select("doc_id", "toxic").dropna(), "doc_id")
+    by_text = stage(verdicts.groupBy("hash").agg(F.max("toxic").alias("toxic")), "verdicts")
+    prior = by_text.agg(F.avg("toxic")).first()[0] or 0.0
+    confirmed = by_text.where("toxic = 1").select("hash")
+    toxic = sieve(hashed, F.col("hash"), confirmed).join(confirmed, "hash", "left_semi")
     return train_toxicity(stage(toxic.select("text"), "toxic-texts"), documents, prior, training)
 
 

@@ -8,6 +8,7 @@ from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, frame, p
 
 # Made-up stems that stand in for insults.
 STEMS = ["grawl", "snirk", "zlorb"]
+REVIEWS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 
 
 def text(rng, toxic, length=60):
@@ -39,12 +40,15 @@ def test_held_out_accuracy_without_a_single_clean_label(spark):
     assert_extras_kept(with_toxicity(toxic, model), "score")
 
 
-@pytest.mark.parametrize(
-    ("rows", "reviews", "score"),
-    [([], [], 0), ([(1, "a")], [(1, 0), (2, None)], 0), ([(1, "a")], [(1, 0), (None, 1)], 0.5)],
-)
-def test_without_toxic_examples_every_score_is_the_prior(spark, rows, reviews, score):
-    table = frame(spark, {"doc_id": pa.int64(), "toxic": pa.int32()}, reviews)
-    model = train_on_reviews(documents(spark, rows), table)
-    assert scores(spark, model, ["a", None]) == pytest.approx([score] * 2, abs=1e-5)
+@pytest.mark.parametrize(("rows", "reviews"), [([], []), ([(1, "a")], [(1, None), (None, 1)])])
+def test_without_verdicts_nothing_is_toxic(spark, rows, reviews):
+    model = train_on_reviews(documents(spark, rows), frame(spark, REVIEWS, reviews))
+    assert scores(spark, model, ["a", None]) == pytest.approx([0, 0], abs=1e-5)
     assert scores(spark, model, []) == []
+
+
+def test_a_hot_text_counts_once_in_the_prior(spark):
+    rows = [(0, STEMS[0]), *((n, "one hot text") for n in range(1, 100))]
+    reviews = frame(spark, REVIEWS, [(n, int(n == 0)) for n in range(100)])
+    model = train_on_reviews(documents(spark, rows), reviews, Training(steps=0))
+    assert scores(spark, model, ["anything"]) == pytest.approx([0.5])
