@@ -167,7 +167,9 @@ class BoundStatements:
             return self._outlines[operator]
         layout = [*self._statements.refresh_scope(sink), *self._statements.refresh_link(sink)]
         with suppress(*REFUSALS):
-            return layout + self._lineage(self.stream_for(sink)).state()
+            lineage = self._lineage(rows := self.stream_for(sink))
+            keeps_join_state = lineage.joins() and shape.joins_streams(rows)
+            return layout + lineage.state() + (lineage.joins() if keeps_join_state else [])
         for name, source in self.inputs_of(sink).items():
             layout += [name, *source.keys, *source.order, *source.stream.columns]
         return layout

@@ -44,6 +44,11 @@ class Lineage:
                 outline += (f"{_kind(call[0]).lower()}({self._columns(call)})" for call in calls)
         return outline
 
+    def joins(self) -> list[str]:
+        """Outline each join by the columns of its condition."""
+        conditions = (step.get("condition") for step in self._plan if _kind(step) == "Join")
+        return [f"join({self._columns(condition)})" for condition in conditions if condition]
+
     def output(self) -> list[str]:
         """Outline each column of the result exactly."""
         return [self._described(column) for column in self._next_projection(0)]

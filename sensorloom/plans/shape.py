@@ -46,6 +46,10 @@ def is_stateful(rows: DataFrame) -> bool:
     return bool(re.search(_STATEFUL, _plan(rows)))
 
 
+def joins_streams(rows: DataFrame) -> bool:
+    return "SymmetricHashJoin" in _plan(rows)
+
+
 def drops_late_rows(rows: DataFrame) -> bool:
     """Tell whether state is keyed by a watermarked column, which Spark marks with its delay."""
     return bool(re.search(rf"({_STATEFUL}).*-T\d+ms", _plan(rows)))

@@ -126,7 +126,7 @@ class JsonFormat(Format):
         member = f"{_PARSED}[{literal(field.name)}]"
         # The parser passes unquoted fractions through a double. That rounds long decimals and
         # respells 12345678.9 as 1.23456789E7, so in those two cases the member is read again.
-        exact = f"CAST({typed_members.sql(text)}[{literal(field.name)}] AS STRING)"
+        exact = self._reread(text, field)
         if isinstance(field.dataType, T.DecimalType) and field.dataType.precision > _DOUBLE_DIGITS:
             return f"coalesce({exact}, {member})"
         if not isinstance(field.dataType, T.StringType):
@@ -135,10 +135,14 @@ class JsonFormat(Format):
         # A number that no double holds is taken as it is written, by parsing it in quotes.
         is_double = f"(contains({member}, '.') OR contains({member}, 'Infinity'))"
         in_quotes = f"""regexp_replace({text}, {_NEXT_NUMBER}, '$1"$2"')"""
-        written = f"{text_members.sql(in_quotes)}[{literal(field.name)}]"
+        written = self._reread(in_quotes, field)
         return f"""coalesce(CASE WHEN {is_double} AND {text} RLIKE {_BEYOND_DOUBLE} THEN {written}
                                  WHEN {respelled} THEN {exact} END, {member})"""
 
+    @staticmethod
+    def _reread(text: str, field: T.StructField) -> str:
+        return f"CAST({typed_members.sql(text)}[{literal(field.name)}] AS STRING)"
+
     def _lacks(self, field: T.StructField) -> str:
         return f"NOT map_contains_key({_PARSED}, {literal(field.name)})"
 

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -14,11 +13,8 @@ from sensorloom.operators.series import SLICE_ROWS_SETTING
 from sensorloom.session import isolated_session
 from tests.awkward_tables import awkward_tables, write_tables
 
-# Tiny jobs end before the optimising compiler pays off, and start a process for many file writes.
-QUICK_START = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
-)
+# Thousands of tiny jobs generate more classes than the default code cache holds.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +23,7 @@ def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")

@@ -89,13 +89,17 @@ def test_inserts_bind_by_position_list_or_name():
     assert Insert.parse("INSERT INTO t (SELECT a FROM s)").columns == ()
 
 
-def test_only_the_newest_row_pattern_is_a_versioned_view():
+def test_only_views_of_the_newest_or_the_first_row_are_recognised():
     pattern = """SELECT a FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY `a`, b ORDER BY {}) AS n
                  FROM t) WHERE n {};"""
-    versioning = View("v", pattern.format("`ts` DESC", "= 1")).versioning()
-    assert (versioning.keys, versioning.order) == (("a", "b"), ("ts",))
-    assert View("v", pattern.format("ts ASC", "= 1")).versioning() is None
-    assert View("v", pattern.format("ts DESC", "<= 10")).versioning() is None
+    newest = View("v", pattern.format("`ts` DESC", "= 1")).numbering()
+    assert (newest.keys, newest.order, newest.ascends) == (("a", "b"), ("ts",), False)
+    first = View("v", pattern.format("ts ASC, c", "= 1")).numbering()
+    assert (first.order, first.ascends) == (("ts", "c"), True)
+    assert View("v", pattern.format("ts DESC, c", "= 1")).numbering() is None
+    assert View("v", pattern.format("ts DESC", "<= 10")).numbering() is None
+    with pytest.raises(DeclarationError, match="key and time"):
+        View("v", pattern.format("ts DESC", "= 1"), primary_key=("a",))
 
 
 def test_a_script_is_cut_only_outside_quotes_comments_and_brackets():

@@ -1,13 +1,15 @@
 """Running, updating and resuming declared jobs."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from sensorloom.plans.binding import BoundStatements, StatementError
-from sensorloom.plans.deployment import IncompatibleUpdate, find_job
+from sensorloom.plans.deployment import IncompatibleUpdate, deploy, find_job
 from sensorloom.plans.script import read_script, submit_script
+from sensorloom.plans.statement_set import View
 from sensorloom.sources import topics
 from sensorloom.sources.table import DeclarationError
 from sensorloom.streaming.job import RunOptions
@@ -186,6 +188,15 @@ def test_the_slide_and_the_gap_are_part_of_the_state(spark, site, window, other)
     assert state(window) == state(window) != state(other)
 
 
+def test_the_keys_of_a_stream_join_are_part_of_the_state(spark, site):
+    def state(key):
+        pairs = f"SELECT a.id, b.n FROM events a JOIN events b ON a.{key} = b.{key}"
+        script = f"{site.ddl} INSERT INTO appended {pairs}"
+        return BoundStatements(spark, read_script(script), {}).state_of(site.table("appended"))
+
+    assert state("n") == state("n") != state("ms")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -222,6 +233,42 @@ def test_a_script_appends_first_rows_by_the_declared_watermark(site):
     assert site.run(first + "SELECT * FROM oldest", "appended") == [("a", 1)]
 
 
+def deploy_view(site, kind, fields, query):
+    statements = read_script(f"{site.ddl} INSERT INTO appended {query}")
+    view = View("result", "SELECT id, n, ts FROM events", (kind, fields))
+    statements = replace(statements, views=(*statements.views, view))
+    deploy(site.spark, statements, RunOptions(site.job_folder, final=True)).wait()
+    return site.read("appended")
+
+
+def test_declared_windows_hop(site):
+    site.publish(("a", 4, 4500), ("c", 0, 60_000))
+    window = {"time": "ts", "lengthMs": 4000, "slideMs": 2000}
+    fields = {"window": window, "columns": {"kinds": {"countDistinct": "n"}, "mean": {"avg": "n"}}}
+    query = "SELECT second(window_end) || ' ' || mean, kinds FROM result"
+    expected = [("2 1.0", 1), ("4 5.0", 2), (f"6 {17 / 3}", 2), ("8 4.0", 1)]
+    assert deploy_view(site, "aggregate", fields, query) == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "fields", "flaw"),
+    [
+        ("aggregate", {"groupby": ["id"]}, "unknown field groupby"),
+        ("aggregate", {"groupBy": ["id"], "columns": {"n": {"median": "n"}}}, "unknown field"),
+        ("aggregate", {"groupBy": ["id"], "columns": {"n": {"sum": "n"}}}, "needs an upsert sink"),
+        ("over", {"partitionBy": ["id"], "columns": {"s": {"sum": "n"}}}, "orderBy is missing"),
+        (
+            "temporalJoin",
+            {"time": "ts", "joins": [{"table": "events", "using": ["id"], "columns": {"m": "n"}}]},
+            "no versioned view",
+        ),
+    ],
+)
+def test_a_flawed_operator_view_is_refused(site, kind, fields, flaw):
+    with pytest.raises(StatementError, match=flaw):
+        deploy_view(site, kind, fields, "SELECT id, n FROM result")
+
+
 def test_rows_that_a_window_in_sql_cannot_take_are_set_aside(spark, site):
     site.publish(("old", 0, -7_200_000))
     hourly = "SELECT id, count(*) FROM events GROUP BY id, window(ts, '1 hour')"
