@@ -32,16 +32,23 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         stars = rows.mapInArrow(partial(_contract, edges_at_once), _EDGE)
         return stage(stars if with_roots else stars.where("node != root"), "component-edges")
 
-    edges = contracted(edges.toDF("node", "root"))
+    ends = edges.columns
+    edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    edges = stage(edges.where("node != root").distinct(), "component-edges")
     while edges.count() > edges_at_once:
-        ends = edges.select(F.inline(F.expr("array((node, 1 AS up), (root AS node, 0 AS up))")))
-        roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("degree"))
-        if not roles.where("up > 0 AND degree > 1").count():
+        if _are_stars(edges):
             return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
-        edges = contracted(_hooked(edges).distinct().hint("rebalance", "node"))
+        edges = contracted(_hooked(edges).hint("rebalance", "node"))
     return contracted(edges.coalesce(1), with_roots=True)
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether every node that has a lesser neighbour has no other edge."""
+    ends = edges.select(F.inline(F.expr("array((node, 1 AS up), (root AS node, 0 AS up))")))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("degree"))
+    return not roles.where("up > 0 AND degree > 1").count()
+
+
 def _hooked(edges: DataFrame) -> DataFrame:
     parents = splittable(edges.groupBy("node").agg(F.min("root").alias("parent")))
     moved = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
