@@ -180,20 +180,20 @@ def _families(texts: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFram
         owners = np.repeat(np.arange(len(piece)), shingles.counts)[order]
         users = pa.StructArray.from_arrays(columns, ["node", "needed"]).take(owners)
         offsets = np.append(firsts, len(keys))
-        return {"key": keys[firsts], "users": pa.ListArray.from_arrays(offsets, users)}
+        return {"shingle": keys[firsts], "users": pa.ListArray.from_arrays(offsets, users)}
 
-    schema = "key long, users array<struct<node long, needed long>>"
+    schema = "shingle long, users array<struct<node long, needed long>>"
     postings = map_texts(texts.select("node", "text"), postings_of, schema)
-    counted = postings.groupBy("key").agg(F.sum(F.size("users")).alias("count"))
+    counted = postings.groupBy("shingle").agg(F.sum(F.size("users")).alias("count"))
     shared = stage(counted.where("count > 1"), "shared-shingles")
-    by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "key")
+    by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     rarest = stage(
-        sieve(postings, F.col("key"), shared.select("key"))
-        .join(shared, "key")
-        .select("key", "count", F.inline("users"))
+        sieve(postings, F.col("shingle"), shared.select("shingle"))
+        .join(shared, "shingle")
+        .select("shingle", "count", F.inline("users"))
         .withColumn("rank", F.row_number().over(by_frequency))
         .where("rank >= needed")
-        .select("node", "key", "count"),
+        .select("node", F.col("shingle").alias("key"), "count"),
         "rarest-shingles",
     )
     typicality = rarest.groupBy("node").agg(F.sum("count").alias("typicality"))
