@@ -11,7 +11,8 @@ is capped, yet pairs are never listed:
 5. A family that is still too large is dealt over tiles that all hold its most typical text. What is
    linked to that anchor is one class. Only the strays are then compared with all tiles.
 
-So the work for a family of near copies, or for a common passage, is linear in its size.
+So the work for a family of near copies, or for a common passage, is linear in its size. Only
+the strays of a large family cost more: their number times its size, spread over tiles.
 """
 
 from __future__ import annotations
