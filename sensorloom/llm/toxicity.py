@@ -189,7 +189,7 @@ def _telling_features(
 
 
 def _collected(sample: DataFrame, features: np.ndarray) -> Examples:
-    """Bring a sample's cells to the driver, which are at most its texts times the features."""
+    """Collect a sample's cells, which are at most its texts times the features."""
 
     def cells(texts: pa.Array) -> Columns:
         examples = _examples(texts, features)

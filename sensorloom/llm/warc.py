@@ -172,12 +172,12 @@ def _records_of(page: Row, layout: Layout) -> Iterator[bytes]:
         "Page-ID": page["page_id"],
     }
     if (original := page["original"]) and original["page_id"] != page["page_id"]:
-        reference = {
+        pointer = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-        yield warc_format.record_bytes(head("revisit", 1) | about | reference, _HTTP_HEAD)
+        yield warc_format.record_bytes(head("revisit", 1) | about | pointer, _HTTP_HEAD)
         return
     block = _HTTP_HEAD + warc_format.chunked(page["payload"], layout.chunk_bytes)
     size = layout.segment_bytes
