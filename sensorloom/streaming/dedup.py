@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.keyed import first_per_key
 from sensorloom.operators.rows import join_null_safe, union_all
-from sensorloom.sources.stored import AppendTable
+from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.event_time import TIME, Clock
 from sensorloom.streaming.job import BatchHandler, Job
 from sensorloom.streaming.ordered import EventTimeOrder
@@ -59,7 +59,8 @@ class FirstRows:
 
     def start(self, job: Job, emit: BatchHandler) -> None:
         keys = self._keys
-        seen = AppendTable(job.spark, job.path("seen"), self._stream.select(*keys).schema, keys)
+        schema = self._stream.select(*keys).schema
+        seen = KeyedTable(job.spark, job.path("seen"), schema, keys, bucket_by=keys)
 
         def handle(rows: DataFrame, token: str) -> None:
             earlier = seen.read(before=token, among=rows.select(*keys).distinct())
