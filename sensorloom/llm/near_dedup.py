@@ -31,7 +31,7 @@ from sensorloom.llm.order_minhash import OrderMinHash
 from sensorloom.llm.text import or_empty
 from sensorloom.llm.tiles import LISTED, MEMBER, PROBE, link_tiles
 from sensorloom.llm.words import is_new
-from sensorloom.operators.rows import join_null_safe, splittable, union_all
+from sensorloom.operators.rows import splittable, union_all
 
 TILE_BYTES = 2 << 20
 # A text counts as at least so many bytes, which bounds the number of texts in a tile.
@@ -58,13 +58,17 @@ def drop_near_duplicates(
     verdicts = stage(
         classes.where("class_size > 1").select("doc_id", "row_key", "kept"), "verdicts"
     )
-    keys, identity = verdicts.select("row_key"), ["doc_id", "row_key"]
+    keys = verdicts.select("row_key")
     suspects = sieve(documents, row_key(), keys).select(
         "doc_id", row_key().alias("row_key"), F.struct("*").alias("row")
     )
-    winners = join_null_safe(suspects, verdicts.where("NOT kept"), identity, "left_anti")
-    unrepeated = winners.dropDuplicates(identity).select("row.*")
-    return sieve(documents, row_key(), keys, passing=False).union(unrepeated)
+    winners = (
+        union_all([suspects, verdicts])
+        .groupBy("doc_id", "row_key")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.min("kept").alias("kept"))
+        .where("kept IS NOT FALSE")
+    )
+    return sieve(documents, row_key(), keys, passing=False).union(winners.select("row.*"))
 
 
 def _classes(documents: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
