@@ -18,6 +18,7 @@ the strays of a large family cost more: their number times its size, spread over
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,14 @@ TILE_BYTES = 2 << 20
 _LEAST_BYTES = 1024
 
 
+class _Graph(NamedTuple):
+    """All sketched rows, the first row of each distinct text as its node, and the nodes' roots."""
+
+    rows: DataFrame
+    nodes: DataFrame
+    links: DataFrame
+
+
 def near_duplicates(
     documents: DataFrame, rule: OrderMinHash = OrderMinHash(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
@@ -47,17 +56,28 @@ def near_duplicates(
     ``kept`` marks the row with that id, and its repeats; among several, the hash of the text
     decides. Null, empty and blank texts are one class. An empty table gives an empty result.
     """
-    return _classes(documents, rule, tile_bytes).drop("row_key")
+    rows, nodes, links = _graph(documents, rule, tile_bytes)
+    rooted = stage(
+        rows.drop("node")
+        .join(nodes.select("fingerprint", "node"), "fingerprint")
+        .join(links, "node", "left")
+        .select("doc_id", "row_key", F.coalesce("root", "node").alias("root")),
+        "classes",
+    )
+    firsts = rooted.groupBy("root").agg(F.min(_order()).alias("first"), F.count("*").alias("size"))
+    return rooted.join(splittable(firsts), "root").select(
+        "doc_id",
+        F.col("first.doc_id").alias("class_id"),
+        F.col("size").alias("class_size"),
+        (_order() == F.col("first")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(
     documents: DataFrame, rule: OrderMinHash = OrderMinHash(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Keep exactly one unchanged row of each class: the one that `near_duplicates` marks."""
-    classes = _classes(documents, rule, tile_bytes)
-    verdicts = stage(
-        classes.where("class_size > 1").select("doc_id", "row_key", "kept"), "verdicts"
-    )
+    verdicts = stage(_verdicts(_graph(documents, rule, tile_bytes)), "verdicts")
     keys = verdicts.select("row_key")
     suspects = sieve(documents, row_key(), keys).select(
         "doc_id", row_key().alias("row_key"), F.struct("*").alias("row")
@@ -71,29 +91,39 @@ def drop_near_duplicates(
     return sieve(documents, row_key(), keys, passing=False).union(winners.select("row.*"))
 
 
-def _classes(documents: DataFrame, rule: OrderMinHash, tile_bytes: int) -> DataFrame:
+def _order() -> Column:
+    """Rank the rows of a class. The least one stays."""
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")
+
+
+def _graph(documents: DataFrame, rule: OrderMinHash, tile_bytes: int) -> _Graph:
     rows = stage(_sketched(documents, rule), "sketches")
-    first = F.min_by(F.struct(*rows.drop("fingerprint").columns), "node").alias("first")
+    first = F.min_by(F.struct(*rows.drop("fingerprint").columns), _order()).alias("first")
     nodes = stage(rows.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"), "nodes")
     neighbourhoods = _connected_by(nodes.select("node", F.explode("sketches").alias("key")))
     members = stage(nodes.drop("fingerprint", "sketches").join(neighbourhoods, "node"), "members")
-    links = _links(stage(_with_texts(members, documents), "texts"), rule, tile_bytes)
+    texts = stage(_with_texts(members, documents), "texts")
+    return _Graph(rows, nodes, _links(texts, rule, tile_bytes))
 
-    rooted = stage(
-        rows.drop("node")
-        .join(nodes.select("fingerprint", "node"), "fingerprint")
-        .join(links, "node", "left")
-        .select("doc_id", "row_key", F.coalesce("root", "node").alias("root")),
-        "classes",
+
+def _verdicts(graph: _Graph) -> DataFrame:
+    """Return doc_id, row_key and kept for the rows that go, and those that stay but are repeated.
+
+    Rows are only ever grouped, so no join sees a large class or a text with many copies.
+    """
+    firsts = (
+        graph.nodes.join(graph.links, "node", "left")
+        .groupBy(F.coalesce("root", "node"))
+        .agg(F.min(_order()).alias("first"))
+        .select("first.doc_id", "first.row_key", F.lit(True).alias("kept"))
     )
-    order = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")
-    firsts = rooted.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size"))
-    return rooted.join(splittable(firsts), "root").select(
-        "doc_id",
-        "row_key",
-        F.col("first.doc_id").alias("class_id"),
-        F.col("size").alias("class_size"),
-        (order == F.col("first")).alias("kept"),
+    return (
+        graph.rows.select("doc_id", "row_key", F.lit(False).alias("kept"))
+        .union(firsts)
+        .groupBy("doc_id", "row_key")
+        .agg(F.max("kept").alias("kept"), F.count_if(~F.col("kept")).alias("repeats"))
+        .where("NOT kept OR repeats > 1")
+        .drop("repeats")
     )
 
 
