@@ -154,17 +154,19 @@ def _sample_ends(sized: DataFrame, wanted: DataFrame) -> DataFrame:
 
     This is a radix selection. Each step sums words by a few more bits of the draw and descends into
     the bin in which the sample ends, so a window sees at most some thousand rows of any source.
+    Each step is staged, so that the documents aren't shuffled if the sources are few.
     """
     by_bin = Window.partitionBy("source").orderBy("bin")
     ends, outer_shift = wanted.withColumn("bin", F.lit(0).cast("long")), 63
     for shift in _DRAW_SHIFTS:
         binned = sized.withColumn("bin", F.shiftright("draw", outer_shift))
-        ends = (
+        ends = stage(
             join_null_safe(binned, ends.select("source", "bin", "rest"), ["source", "bin"], "inner")
             .groupBy("source", "rest", F.shiftright("draw", shift).alias("bin"))
             .agg(F.sum("size").alias("words"))
             .withColumn("rest", F.col("rest") - (F.sum("words").over(by_bin) - F.col("words")))
-            .where("rest > 0 AND rest <= words")
+            .where("rest > 0 AND rest <= words"),
+            "sample-ends",
         )
         outer_shift = shift
     overshoots = (F.col("rest") < F.col("words") / 2).cast("long")
