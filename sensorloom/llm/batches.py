@@ -1,4 +1,8 @@
-"""Running numpy code on Arrow batches of texts, in pieces that bound its memory."""
+"""Running numpy code on Arrow batches of texts, in pieces that bound its memory.
+
+A batch is held several times outside the heap, by the JVM and by Python. So a session that doesn't
+limit the bytes of a batch gets a limit here. It stays set, as Spark reads it only when a plan runs.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +26,8 @@ Columns = Mapping[str, Any]
 
 # Working arrays are about twenty times the text. A longer text is never split.
 _PIECE_BYTES = 1 << 19
+BATCH_BYTES = 8 * _PIECE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +46,7 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(compute(piece), arrow_schema) for piece in pieces(batches))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -58,6 +65,7 @@ def with_text_columns(
         batches = [_batch(result, arrow_schema) for result in results]
         return pa.concat_batches(batches).to_struct_array()
 
+    _limit_batches(rows.sparkSession)
     name = free_name(rows, "computed")
     computed = computed_once(rows, name, F.arrow_udf(run, fields)("text", *arguments))
     return computed.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
@@ -81,6 +89,11 @@ def flat_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, starts, ends
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _parts(texts: pa.Array) -> list[slice]:
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
     firsts = np.flatnonzero(is_new(np.cumsum(sizes, dtype=np.int64) // _PIECE_BYTES))
