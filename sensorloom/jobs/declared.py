@@ -27,6 +27,7 @@ __all__ = [
     "declared_state_retention",
     "declared_window_distinct",
     "declared_running_aggregates",
+    "sensor_dropout_job",
     "entity_link_check_job",
     "declared_set_run",
     "sql_script_submit",
@@ -163,6 +164,16 @@ def declared_running_aggregates(
     return job.read("account-meter")
 
 
+def sensor_dropout_job(spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF) -> DataFrame:
+    """Log where a numeric sensor sends only unreadable values between two numbers within a day.
+
+    A row names the last good reading, counts the bad ones, and has the values on either side.
+    """
+    job = PackagedJob(spark, "dropouts", data_dir, run)
+    job.run("dropouts")
+    return job.read("dropouts")
+
+
 def entity_link_check_job(
     spark: SparkSession, data_dir: str, run: RunOptions = ONE_OFF
 ) -> DataFrame:

@@ -118,6 +118,17 @@ SELECT log_partition, log_offset, aid,
 FROM metrics WHERE aid IS NOT NULL AND on_ms IS NOT NULL
 """
 
+SENSOR_DROPOUT_JOB = f"""
+SELECT log_partition, log_offset, cid, on_ms AS start_ms, lead(on_ms) OVER w AS end_ms,
+       lead(n) OVER w - n - 1 AS bad_readings, dvalue AS value_before,
+       lead(dvalue) OVER w AS value_after
+FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY {EVENT_ORDER}) AS n
+      FROM {VALUED} WHERE data_type = 'Number' AND cid IS NOT NULL AND on_ms IS NOT NULL)
+WHERE dvalue IS NOT NULL
+WINDOW w AS (PARTITION BY cid ORDER BY n)
+QUALIFY bad_readings > 0 AND end_ms::HUGEINT - start_ms <= 86400000
+"""
+
 ENTITY_LINK_CHECK_JOB = f"""
 WITH entities AS ({ENTITY_STATE_JOB})
 SELECT c.entity_id, c.parent_id, p.entity_id IS NOT NULL AS parent_known, p.status AS parent_status

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.operators.series import Series, total
@@ -35,6 +35,18 @@ def number_runs(
     return series.running(run_no=total(F.col("_opens_run").cast("long"))).rows.drop("_opens_run")
 
 
+def with_next_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """Add, as structs under ``names``, each row and those that follow it in its key, or null."""
+    row = F.struct(*(name for name in rows.columns if name not in keys))
+
+    def following(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead(row, n).over(window) if n else row for n, name in enumerate(names)}
+
+    return Series.of(rows, keys, order, following, reach=len(names) - 1).rows
+
+
 def match_sequence(
     rows: DataFrame,
     keys: Sequence[str],
@@ -50,18 +62,8 @@ def match_sequence(
     """
     if not conditions:
         raise ValueError("a sequence needs at least one condition")
-    whole_row = F.struct(*(name for name in rows.columns if name not in keys))
-    steps = [F.col(f"_row_{n}") for n in range(len(conditions))]
-    matches = Series.of(
-        rows,
-        keys,
-        order,
-        lambda window: {
-            f"_row_{n}": F.lead(whole_row, n).over(window) if n else whole_row
-            for n in range(len(steps))
-        },
-        reach=len(steps) - 1,
-    ).rows
+    names = [f"_row_{n}" for n in range(len(conditions))]
+    matches, steps = with_next_rows(rows, keys, order, names), [*map(F.col, names)]
     for condition, row, previous in zip(conditions, steps, [None, *steps[:-1]], strict=True):
         matches = matches.where(condition(row, previous))
     first, last = steps[0], steps[-1]

@@ -1,6 +1,6 @@
 """Views that apply one of the library's stream operators to the rows of their statement.
 
-They declare what Spark SQL can't run on a stream. A view's ``aggregate``, ``over`` or
+They declare what Spark SQL can't run on a stream. A view's ``aggregate``, ``over``, ``pattern`` or
 ``temporalJoin`` field chooses the operator. A first-row view needs no field, nor does a newest-row
 view under idle-state retention.
 """
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sensorloom.operators.aggregates import FUNCTIONS, Aggregate, Aggregates
+from sensorloom.operators.patterns import Step
 from sensorloom.plans.statement_set import CLOCK_SETTING, StatementSet, View
 from sensorloom.streaming.dedup import FirstRows
 from sensorloom.streaming.event_time import WATERMARK_DELAY_MS, Clock
 from sensorloom.streaming.expiry import ExpiringAggregate, ExpiringNewestRows
 from sensorloom.streaming.job import BatchHandler, Job
+from sensorloom.streaming.patterns import PatternMatches
 from sensorloom.streaming.running import RunningAggregates
 from sensorloom.streaming.temporal import Lookup, TemporalJoin
 from sensorloom.streaming.views import Input
@@ -64,7 +66,9 @@ def operator_view(view: View, context: ViewContext) -> OperatorView:
     """Build a view's operator. A flaw in its fields raises a ValueError."""
     if view.operator:
         kind, spec = view.operator
-        builders = {"aggregate": _grouped, "over": _running, "temporalJoin": _joined}
+        builders = {
+            "aggregate": _grouped, "over": _running, "pattern": _matched, "temporalJoin": _joined
+        }
         return builders[kind](spec, context)
     numbering, statements = view.numbering(), context.statements
     keys, order = numbering.keys, numbering.order
@@ -99,6 +103,18 @@ def _running(spec: Spec, context: ViewContext) -> OperatorView:
     )
 
 
+def _matched(spec: Spec, context: ViewContext) -> OperatorView:
+    _check_fields(spec, ["partitionBy", "orderBy", "steps"], ["withinMs", "delayMs"])
+    for step in spec["steps"]:
+        _check_fields(step, ["name"], ["where", "run"])
+    steps = [Step(**{name: str(value) for name, value in step.items()}) for step in spec["steps"]]
+    time, *tiebreak = spec["orderBy"]
+    keys, clock = spec["partitionBy"], context.clock(time, spec)
+    return OperatorView(
+        PatternMatches(context.rows, keys, steps, clock, tiebreak, spec.get("withinMs"))
+    )
+
+
 def _joined(spec: Spec, context: ViewContext) -> OperatorView:
     _check_fields(spec, ["time", "joins"], ["delayMs", "idleMs"])
     lookups = []

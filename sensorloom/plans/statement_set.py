@@ -25,7 +25,7 @@ RETENTION_SETTINGS = ("execution.min-idle-state-retention", "execution.max-idle-
 CLOCK_SETTING = "pipeline.retention-clock"
 
 # The fields of a view that apply a stream operator to the rows of its statement.
-OPERATORS = ("aggregate", "over", "temporalJoin")
+OPERATORS = ("aggregate", "over", "pattern", "temporalJoin")
 
 NAME = r"(?:`[^`]+`|\w+)"
 FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE

@@ -250,9 +250,25 @@ def test_declared_windows_hop(site):
     assert deploy_view(site, "aggregate", fields, query) == expected
 
 
+def pattern_of(*steps):
+    return {"partitionBy": ["id"], "orderBy": ["ts"], "steps": list(steps)}
+
+
+def test_a_declared_pattern_goes_on_with_its_open_run(site):
+    fields = pattern_of(
+        {"name": "low"}, {"name": "high", "run": "n > 3"}, {"name": "back", "where": "back.n > 1"}
+    )
+    query = "SELECT id || low.n || high.first.n || high.last.n || back.n, high.rows FROM result"
+    assert deploy_view(site, "pattern", fields, query) == []
+    site.publish(("a", 2, 7000), ("a", 6, 6000), ("a", 5, 5000), ("a", 9, 8000), ("a", 1, 9000))
+    assert deploy_view(site, "pattern", fields, query) == [("a1462", 3)]
+
+
 @pytest.mark.parametrize(
     ("kind", "fields", "flaw"),
     [
+        ("pattern", pattern_of({"name": "a", "run": "n > 3"}), "must end with"),
+        ("pattern", pattern_of({"name": "a", "where": "b.n > 3"}), "cannot be resolved"),
         ("aggregate", {"groupby": ["id"]}, "unknown field groupby"),
         ("aggregate", {"groupBy": ["id"], "columns": {"n": {"median": "n"}}}, "unknown field"),
         ("aggregate", {"groupBy": ["id"], "columns": {"n": {"sum": "n"}}}, "needs an upsert sink"),

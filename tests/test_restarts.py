@@ -69,6 +69,7 @@ DELIVERY = {
     "declared_temporal_join": by_event_time,
     "declared_first_row_dedup": by_event_time,
     "declared_running_aggregates": by_event_time,
+    "sensor_dropout_job": by_event_time,
 }
 DEPEND_ON_ORDER = [
     *(name for name, delivery in DELIVERY.items() if delivery is not anyhow),
