@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
+_READ_BYTES = 1 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -30,12 +31,14 @@ def records_in(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     if archive.startswith(_GZIP_MAGIC):
         source = io.BufferedReader(gzip.GzipFile(fileobj=source))
     while version := source.readline():
+        if not version.strip(CRLF):
+            continue
         if not version.startswith(b"WARC/"):
             raise WarcError("a record does not begin with a WARC version")
         fields = _read_fields(source)
-        if not (length := fields.get("content-length", "")).isdecimal():
-            raise WarcError("a record has no Content-Length")
-        block = source.read(int(length))
+        if not re.fullmatch("[0-9]{1,19}", length := fields.get("content-length", "")):
+            raise WarcError("a record has no valid Content-Length")
+        block = _read_block(source, int(length))
         if source.read(4) != 2 * CRLF:
             raise WarcError("a record does not end where its Content-Length says")
         yield fields, block
@@ -70,6 +73,15 @@ def response_payload(message: bytes) -> bytes:
     raise WarcError("the chunked framing is broken")
 
 
+def _read_block(source: BinaryIO, length: int) -> bytes:
+    """Read in parts, so that a corrupt length takes no more memory than the file has bytes."""
+    parts = []
+    while part := source.read(min(length, _READ_BYTES)):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _read_fields(source: BinaryIO) -> dict[str, str]:
     fields: dict[str, str] = {}
     name = None

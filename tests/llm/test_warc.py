@@ -46,6 +46,22 @@ def test_broken_framing_is_refused(body):
         warc_format.response_payload(HEAD + body)
 
 
+# These lengths are corrupted on purpose.
+@pytest.mark.parametrize("digits", [15, 25, 5000])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_an_absurd_length_is_damage_and_takes_no_memory(digits, pack):
+    damaged = b"WARC/1.1\r\nContent-Length: " + b"9" * digits + b"\r\n\r\nblock\r\n\r\n"
+    records = warc_format.records_in(pack(warc_format.record_bytes({}, b"intact") + damaged))
+    assert next(records)[1] == b"intact"
+    with pytest.raises(WarcError):
+        next(records)
+
+
+def test_spare_line_ends_between_records_lose_none():
+    archive = b"".join(warc_format.record_bytes({}, block) + b"\r\n\n" for block in (b"a", b"b"))
+    assert [block for _, block in warc_format.records_in(archive)] == [b"a", b"b"]
+
+
 def test_pages_round_trip_through_segments_in_several_files(spark, tmp_path):
     shared, lookalike = "é𝔴" * 200, "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n0\r\n\r\n\x00" * 9
     rows = [
