@@ -20,7 +20,7 @@ from sensorloom.operators.keyed import last_per_key
 from sensorloom.operators.rows import no_rows, union_all
 from sensorloom.plans import shape
 from sensorloom.plans.lineage import Lineage
-from sensorloom.plans.operator_views import OperatorView, ViewContext, operator_view
+from sensorloom.plans.operator_views import CANNOT_FORGET, OperatorView, ViewContext, operator_view
 from sensorloom.plans.statement_set import (
     MODE_SETTING,
     RETENTION_SETTINGS,
@@ -283,7 +283,7 @@ class BoundStatements:
             if source.keys and shape.loses_keys(self.stream_for(sink), sink.primary_key):
                 raise ValueError("a condition on this view's values would have to delete rows")
         elif statements.retention.min_ms and self._keeps_state_for_ever(sink):
-            raise ValueError("only newest-row and aggregate views can forget idle keys")
+            raise ValueError(CANNOT_FORGET)
         elif (scope := statements.refresh_scope(sink)) and (inputs := self.inputs_of(sink)):
             check_keys(scope, sink.primary_key, inputs)
             empty = {name: self._empty[name] for name in inputs}

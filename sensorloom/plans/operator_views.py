@@ -29,6 +29,8 @@ from sensorloom.streaming.windowed import WindowedAggregate
 
 Spec = Mapping[str, Any]
 
+CANNOT_FORGET = "only newest-row and aggregate views can forget idle keys"
+
 
 class StreamOperator(Protocol):
     schema: StructType
@@ -61,6 +63,11 @@ class ViewContext:
     def clock(self, column: str, spec: Spec) -> Clock:
         return Clock(column, spec.get("delayMs", self.delays_ms.get(column, WATERMARK_DELAY_MS)))
 
+    def refuse_retention(self) -> None:
+        """For operators that remember every key: raise, rather than ignore a retention."""
+        if self.statements.retention.min_ms:
+            raise ValueError(CANNOT_FORGET)
+
 
 def operator_view(view: View, context: ViewContext) -> OperatorView:
     """Build a view's operator. A flaw in its fields raises a ValueError."""
@@ -73,6 +80,7 @@ def operator_view(view: View, context: ViewContext) -> OperatorView:
     numbering, statements = view.numbering(), context.statements
     keys, order = numbering.keys, numbering.order
     if numbering.ascends:
+        context.refuse_retention()
         return OperatorView(FirstRows(context.rows, keys, context.clock(order[0], {}), order))
     clock = statements.settings.get(CLOCK_SETTING)
     return OperatorView(
@@ -96,6 +104,7 @@ def _grouped(spec: Spec, context: ViewContext) -> OperatorView:
 
 def _running(spec: Spec, context: ViewContext) -> OperatorView:
     _check_fields(spec, ["partitionBy", "orderBy", "columns"], ["delayMs"])
+    context.refuse_retention()
     time, *tiebreak = spec["orderBy"]
     aggregates, clock = _aggregates(spec, ["rows", "rangeMs"]), context.clock(time, spec)
     return OperatorView(
@@ -105,6 +114,7 @@ def _running(spec: Spec, context: ViewContext) -> OperatorView:
 
 def _matched(spec: Spec, context: ViewContext) -> OperatorView:
     _check_fields(spec, ["partitionBy", "orderBy", "steps"], ["withinMs", "delayMs"])
+    context.refuse_retention()
     for step in spec["steps"]:
         _check_fields(step, ["name"], ["where", "run"])
     steps = [Step(**{name: str(value) for name, value in step.items()}) for step in spec["steps"]]

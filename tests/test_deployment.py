@@ -233,8 +233,8 @@ def test_a_script_appends_first_rows_by_the_declared_watermark(site):
     assert site.run(first + "SELECT * FROM oldest", "appended") == [("a", 1)]
 
 
-def deploy_view(site, kind, fields, query):
-    statements = read_script(f"{site.ddl} INSERT INTO appended {query}")
+def deploy_view(site, kind, fields, query, settings=""):
+    statements = read_script(f"{site.ddl} {settings} INSERT INTO appended {query}")
     view = View("result", "SELECT id, n, ts FROM events", (kind, fields))
     statements = replace(statements, views=(*statements.views, view))
     deploy(site.spark, statements, RunOptions(site.job_folder, final=True)).wait()
@@ -285,6 +285,19 @@ def test_a_flawed_operator_view_is_refused(site, kind, fields, flaw):
         deploy_view(site, kind, fields, "SELECT id, n FROM result")
 
 
+def test_views_that_remember_every_key_refuse_a_retention(site):
+    retention = "SET 'execution.min-idle-state-retention' = '1000';"
+    totals = {"partitionBy": ["id"], "orderBy": ["ts"], "columns": {"s": {"sum": "n"}}}
+    for kind, fields in {"over": totals, "pattern": pattern_of({"name": "a"})}.items():
+        with pytest.raises(StatementError, match="can forget idle keys"):
+            deploy_view(site, kind, fields, "SELECT id, 1 FROM result", retention)
+    first = """CREATE VIEW oldest AS SELECT id, n FROM (
+                   SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY ts) AS r FROM events
+               ) WHERE r = 1; INSERT INTO appended SELECT * FROM oldest"""
+    with pytest.raises(StatementError, match="can forget idle keys"):
+        site.submit(retention + first)
+
+
 def test_rows_that_a_window_in_sql_cannot_take_are_set_aside(spark, site):
     site.publish(("old", 0, -7_200_000))
     hourly = "SELECT id, count(*) FROM events GROUP BY id, window(ts, '1 hour')"
