@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import (
@@ -25,6 +25,7 @@ from sensorloom.operators.keyed import top_per_key
 from sensorloom.sources import platform
 from sensorloom.sources.platform import COMPONENT, HOME_ZONE
 from sensorloom.streaming.event_time import (
+    dealt_by_period,
     event_ms,
     session,
     time_window,
@@ -91,8 +92,9 @@ def stream_hopping_window(
         )
 
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "aid", "on_ms")
-    counts = _component_counts(metrics, time_window(length_ms, slide_ms))
-    return Job(spark, "account-activity", run).append(counts, "windows", per_account).read()
+    counts = _component_counts(metrics, length_ms, slide_ms)
+    job = _sized_job(spark, data_dir, "account-activity", run)
+    return job.append(counts, "windows", per_account).read()
 
 
 def stream_cumulating_window(
@@ -134,8 +136,9 @@ def stream_window_leaders(
         return ranked.selectExpr("start_ms", "place", *COMPONENT, "count AS readings")
 
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), *COMPONENT, "on_ms")
-    counts = _component_counts(metrics, time_window(length_ms))
-    return Job(spark, "busiest-components", run).append(counts, "leaders", leaders).read()
+    counts = _component_counts(metrics, length_ms)
+    job = _sized_job(spark, data_dir, "busiest-components", run)
+    return job.append(counts, "leaders", leaders).read()
 
 
 def stream_session_window(
@@ -251,9 +254,16 @@ def stream_processing_time_window(
     return job.upsert(throughput, "throughput", ["aid", "window_start"]).read()
 
 
-def _component_counts(metrics: DataFrame, window: Column) -> DataFrame:
+def _sized_job(spark: SparkSession, data_dir: str, name: str, run: RunOptions) -> Job:
+    """Make a job that meets a larger backlog of readings with more tasks, not larger ones."""
+    return Job(spark, name, run, platform.task_count(spark, data_dir, "metrics"))
+
+
+def _component_counts(metrics: DataFrame, length_ms: int, slide_ms: int | None = None) -> DataFrame:
     timed = with_watermark(metrics.select(*COMPONENT, "on_ms"), "on_ms")
-    counts = timed.groupBy(window, *COMPONENT).count()
+    # Periods of several lengths leave most windows whole.
+    dealt = dealt_by_period(timed, COMPONENT, 4 * length_ms)
+    counts = dealt.groupBy(time_window(length_ms, slide_ms), *COMPONENT).count()
     return counts.selectExpr(*COMPONENT, *_bounds("window"), "count")
 
 

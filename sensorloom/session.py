@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -46,3 +47,21 @@ def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
         finally:
             for key in unset:
                 spark.conf.unset(key)
+
+
+@contextmanager
+def partitions_raised(spark: SparkSession, least: int) -> Iterator[bool]:
+    """Within the block, shuffle into ``least`` partitions or more. Tell whether that is a raise."""
+    with _SETTINGS_LOCK:
+        if least <= int(spark.conf.get(_PARTITIONS)):
+            yield False
+            return
+        before = spark.conf.get(_PARTITIONS, None)
+        spark.conf.set(_PARTITIONS, str(least))
+        try:
+            yield True
+        finally:
+            if before is None:
+                spark.conf.unset(_PARTITIONS)
+            else:
+                spark.conf.set(_PARTITIONS, before)

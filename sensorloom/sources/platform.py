@@ -7,6 +7,7 @@ capture a topic begin with the position of each record in the log.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from sensorloom.workspace import Folder
 # The zone of the platform's calendar, as a SQL literal.
 HOME_ZONE = "'Europe/Berlin'"
 
+# How many bytes of a table's files one task aggregates. In memory they take some 20 times as much.
+TASK_BYTES_SETTING = "spark.sensorloom.aggregate.taskBytes"
+DEFAULT_TASK_BYTES = 16 << 20
+
 RECORD_ID = ("log_partition", "log_offset")
 ARRIVAL_ORDER = ("log_time", *RECORD_ID)
 EVENT_ORDER = ("on_ms", *ARRIVAL_ORDER)
@@ -62,6 +67,12 @@ def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], streaming=True)
 
 
+def task_count(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Return how many tasks it takes to aggregate a table into about as many groups as rows."""
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return math.ceil(Folder(spark, data_dir).matching_size(f"{table}.parquet") / task_bytes)
+
+
 def version(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """Return a digest that changes when a file of these tables is added, removed or rewritten."""
     listings = (Folder(spark, f"{data_dir}/{table}.parquet").listing() for table in tables)

@@ -7,6 +7,7 @@ job's first batch. Devices with an unset clock send exactly those. Event time is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,6 +72,15 @@ def with_watermark(stream: DataFrame, ms: str, delay_ms: int = WATERMARK_DELAY_M
     return with_event_time(stream, ms).withWatermark(EVENT_TIME, _duration(delay_ms))
 
 
+def dealt_by_period(timed: DataFrame, keys: Sequence[str], period_ms: int) -> DataFrame:
+    """Deal rows out over the shuffle partitions by key and period of ``event_time``.
+
+    Spark begins an aggregate in the task that scans, and holds all groups of its files there. After
+    this a task holds only its share. Neighbours in time stay together, and a busy key is spread.
+    """
+    return timed.repartition(*keys, F.expr(f"unix_millis({EVENT_TIME}) DIV {period_ms}"))
+
+
 def time_window(length_ms: int, slide_ms: int | None = None) -> Column:
     """Group by windows that begin at every multiple of ``slide_ms``. By default they tumble."""
     slide_ms = slide_ms or length_ms

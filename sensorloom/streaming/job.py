@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sensorloom.functions.sql_function import quoted
 from sensorloom.operators.rows import no_rows, union_all
-from sensorloom.session import defaults_applied
+from sensorloom.session import defaults_applied, partitions_raised
 from sensorloom.sources.stored import AppendTable, KeyedTable
 from sensorloom.workspace import Folder, is_local, new_folder
 
@@ -36,6 +36,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Every state store keeps a write buffer outside the heap, so more stores get smaller ones.
+_MANY_STORES_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -99,15 +102,26 @@ class _Batches:
 
 
 class Job:
-    """A folder of tables, and the streaming queries that fill them, started and stopped as one."""
+    """A folder of tables, and the streaming queries that fill them, started and stopped as one.
+
+    A new query gets at least ``least_partitions`` shuffle partitions, and as many state stores.
+    A resumed one keeps those that it has.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, options: RunOptions = ONE_OFF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        options: RunOptions = ONE_OFF,
+        least_partitions: int = 1,
+    ):
         self.spark = spark
         self.name = name
         self.options = options
         self.id = uuid.uuid4().hex
         self.folder = options.folder or new_folder(spark, name)
         self.queries: list[StreamingQuery] = []
+        self._least_partitions = least_partitions
         self._batches: list[_Batches] = []
         self._last_steps: list[Callable[[], None]] = []
 
@@ -149,7 +163,12 @@ class Job:
             writer = writer.trigger(
                 processingTime=f"{self.options.interval.total_seconds()} seconds"
             )
-        with defaults_applied(stream.sparkSession, self._stream_defaults(mode)):
+        session = stream.sparkSession
+        with (
+            defaults_applied(session, self._stream_defaults(mode)),
+            partitions_raised(session, self._least_partitions) as is_raised,
+            defaults_applied(session, _MANY_STORES_DEFAULTS if is_raised else {}),
+        ):
             self.queries.append(writer.start())
         self._batches.append(batches)
         return self.queries[-1]

@@ -97,6 +97,11 @@ class Folder:
         """Return the number of bytes under an entry, or under the whole folder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def matching_size(self, pattern: str) -> int:
+        """Return the number of bytes under all entries that Spark reads for a path pattern."""
+        found = self._files.globStatus(self._child(pattern)) or ()
+        return sum(self._files.getContentSummary(entry.getPath()).getLength() for entry in found)
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
