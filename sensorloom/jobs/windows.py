@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import (
@@ -146,16 +146,16 @@ def stream_session_window(
 ) -> DataFrame:
     """Group each component's readings into sessions, which end after a quiet ``gap_ms``.
 
-    Every task merges its own readings into sessions before the shuffle.
+    Readings are merged hour by hour first, so a busy component sends few rows to its state.
     """
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "cid", "on_ms")
     sessions = (
-        with_watermark(platform.with_dvalue(metrics).select("cid", "on_ms", "dvalue"), "on_ms")
-        .groupBy("cid", session(gap_ms))
+        _by_session(platform.with_dvalue(metrics).select("cid", "on_ms", "dvalue"), gap_ms)
         .agg(F.count("*").alias("readings"), F.max("dvalue").alias("value_max"))
         .selectExpr("cid", *_bounds("session_window"), "readings", "value_max")
     )
-    return Job(spark, "component-sessions", run).append(sessions, "sessions").read()
+    job = _sized_job(spark, data_dir, "component-sessions", run)
+    return job.append(sessions, "sessions").read()
 
 
 def stream_silence_alerts(
@@ -267,5 +267,10 @@ def _component_counts(metrics: DataFrame, length_ms: int, slide_ms: int | None =
     return counts.selectExpr(*COMPONENT, *_bounds("window"), "count")
 
 
+def _by_session(readings: DataFrame, gap_ms: int) -> GroupedData:
+    dealt = dealt_by_period(with_watermark(readings, "on_ms"), ["cid"], HOUR_MS)
+    return dealt.groupBy("cid", session(gap_ms))
+
+
 def _bounds(window: str) -> list[str]:
     return [f"{event_ms(f'{window}.{edge}')} AS {edge}_ms" for edge in ("start", "end")]

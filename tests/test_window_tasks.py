@@ -37,3 +37,11 @@ def test_hopping_windows_are_spread_by_the_size_of_the_backlog(in_five_tasks):
     counts = {s: sum(s <= m * MINUTE_MS < s + HOUR_MS for m in MINUTES) for s in starts}
     expected = [(start, count, 1) for start, count in counts.items() if count]
     assert sorted(rows_of(result, "start_ms", "readings", "component_count")) == expected
+
+
+def test_sessions_are_spread_and_joined_across_hours(in_five_tasks):
+    result = in_five_tasks(windows.stream_session_window)
+    assert sorted(rows_of(result, "start_ms", "end_ms", "readings", "value_max")) == [
+        (58 * MINUTE_MS, 67 * MINUTE_MS, 2, 62.0),
+        (238 * MINUTE_MS, 247 * MINUTE_MS, 2, 242.0),
+    ]
