@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.operators.aggregates import Aggregates
 from sensorloom.operators.frames import with_trailing_folds
 from sensorloom.operators.keyed import top_per_key
 from sensorloom.operators.rows import join_null_safe, no_rows, splittable, union_all
-from sensorloom.operators.series import Series
+from sensorloom.operators.series import IS_CUT, Series
 from sensorloom.sources.stored import KeyedTable, TimeIndex
 from sensorloom.streaming.event_time import TIME, Clock
 from sensorloom.streaming.job import BatchHandler, Job
 from sensorloom.streaming.ordered import CARRIED, EventTimeOrder
+from sensorloom.workspace import materialize
 
-# Takes a batch's rows with their own parts, and its token. Returns the parts merged over a frame.
-_Frame = Callable[[DataFrame, str], DataFrame]
+# Takes a batch's rows with their own parts, and its token. Stores what later batches need of them
+# for a frame, and returns what earlier batches have left for their keys.
+_Carry = Callable[[DataFrame, str], DataFrame]
+
+# The length of a frame of time in milliseconds, or None for everything so far.
+_Span = int | None
+
+_IS_ROW = "_is_row"
 
 
 class RunningAggregates:
     """Emits every row that has an event time once, with aggregates over its key's rows up to it.
 
-    Frames of time are computed per instant, so rows of equal time share them. Frames of rows follow
-    the time and then ``tiebreak``. Each kind carries only what later rows can still need.
+    Rows of equal time share their frames of time. Frames of rows follow the time and then
+    ``tiebreak``. Each kind carries only what later rows can still need.
     """
 
     def __init__(
@@ -41,6 +48,12 @@ class RunningAggregates:
         self._keys = list(keys)
         self._order = [TIME, clock.column, *tiebreak]
         self._aggregates = aggregates
+        self._by_rows = Aggregates(one for one in aggregates if one.rows)
+        self._reach = max((one.rows for one in self._by_rows), default=0)
+        self._by_span = {
+            span: Aggregates(one for one in aggregates if not one.rows and one.range_ms == span)
+            for span in (one.range_ms for one in aggregates if not one.rows)
+        }
         self._delay_ms = clock.delay_ms
         self._columns = stream.columns
         self._stream = aggregates.with_parts(clock.timed(stream))
@@ -51,84 +64,139 @@ class RunningAggregates:
         self.schema = merged.select("row.*", *aggregates.results()).schema
 
     def start(self, job: Job, emit: BatchHandler) -> None:
-        by_rows = Aggregates(one for one in self._aggregates if one.rows)
-        last_rows = self._last_rows(job, by_rows) if by_rows.parts else lambda rows, _: rows
-        time_frames = []
-        for span in dict.fromkeys(one.range_ms for one in self._aggregates if not one.rows):
-            some = Aggregates(a for a in self._aggregates if not a.rows and a.range_ms == span)
-            time_frames.append(self._trailing(job, some, span) if span else self._so_far(job, some))
+        tails = [self._tails(job)] if self._by_rows.parts else []
+        carries = {
+            span: self._recent(job, span) if span else self._totals(job) for span in self._by_span
+        }
 
         def handle(rows: DataFrame, token: str) -> None:
-            result = last_rows(rows, token)
-            for frame in time_frames:
-                instants, instant = frame(rows, token), [*self._keys, TIME]
-                unmerged = (name for name in instants.columns if name not in instant)
-                result = join_null_safe(result.drop(*unmerged), instants, instant, "inner")
+            pasts = {span: carry(rows, token) for span, carry in carries.items()}
+            growing = {span: past for span, past in pasts.items() if self._only_grows(span)}
+            result = self._in_one_pass(rows, [tail(rows, token) for tail in tails], growing)
+            for span, past in pasts.items():
+                if span not in growing:
+                    result = self._joined(result, self._instants(rows, span), past, span)
             emit(result.select(*self._columns, *self._aggregates.results()), token)
 
         EventTimeOrder(job, self._stream, TIME, self._delay_ms).start(handle)
 
-    def _instants(self, rows: DataFrame, aggregates: Aggregates) -> DataFrame:
-        return rows.groupBy(*self._keys, TIME).agg(*aggregates.merges())
+    def _only_grows(self, span: _Span) -> bool:
+        """Tell whether growing frames, which take linear time, suffice. Counts subtract exactly."""
+        return not span or all(one.function == "count" for one in self._by_span[span])
+
+    def _in_one_pass(
+        self, rows: DataFrame, tails: Sequence[DataFrame], pasts: Mapping[_Span, DataFrame]
+    ) -> DataFrame:
+        """Merge the frames of rows, and those of time in ``pasts``, with one shuffle of the rows.
+
+        A busy key's frames of time reach across its slices, so it has them joined on.
+        """
+        if not tails and not pasts:
+            return rows
+        placed = union_all([rows, *(tail.withColumn(CARRIED, F.lit(True)) for tail in tails)])
+        summed_up = (past.withColumn(CARRIED, F.lit(True)) for past in pasts.values())
+        # Summaries sort before all rows, so that they push none out of a frame of rows.
+        both = union_all([placed.withColumn(_IS_ROW, F.lit(True)), *summed_up])
+        nearby = self._over_rows if tails else None
+        series = Series.of(both, self._keys, [_IS_ROW, *self._order], nearby, self._reach)
+        is_new = F.col(CARRIED).isNull()
+        whole = series.sliced.where(~F.col(IS_CUT))
+        whole = whole.withColumns(self._over_time(series.window(), pasts)).where(is_new)
+        if series.cuts is None:
+            return whole
+
+        def of_busy_keys(frame: DataFrame) -> DataFrame:
+            busy = F.broadcast(series.cuts.select(*self._keys))
+            return join_null_safe(frame, busy, self._keys, "left_semi")
+
+        cut = series.sliced.where(F.col(IS_CUT) & is_new)
+        if pasts:
+            instants = materialize(self._instants(of_busy_keys(rows), *pasts), "busy-instants")
+            for span, past in pasts.items():
+                cut = self._joined(cut, instants.select(*past.columns), of_busy_keys(past), span)
+        return whole.unionByName(cut)
+
+    def _over_rows(self, window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: fold.over_frame(fold.value).over(window.rowsBetween(1 - one.rows, 0))
+            for one in self._by_rows
+            for name, fold in Aggregates([one]).folds().items()
+        }
+
+    def _over_time(self, window: WindowSpec, spans: Iterable[_Span]) -> dict[str, Column]:
+        # As a decimal, even the least time can have a span taken from it.
+        by_time = window.orderBy(F.col(TIME).cast("decimal(20)"))
+        merged = {}
+        for span in spans:
+            for name, fold in self._by_span[span].folds().items():
+                value = fold.over_frame(fold.value)
+                merged[name] = value.over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+                if span:
+                    too_old = value.over(by_time.rangeBetween(Window.unboundedPreceding, -span - 1))
+                    merged[name] -= F.coalesce(too_old, F.lit(0))
+        return merged
+
+    def _joined(
+        self, rows: DataFrame, instants: DataFrame, past: DataFrame, span: _Span
+    ) -> DataFrame:
+        """Merge one frame of time per instant, and give each row that of its instant."""
+        parts, folds = self._by_span[span].parts, self._by_span[span].folds()
+        both = instants.unionByName(past)
+        if span:
+            merged = with_trailing_folds(both, self._keys, TIME, [], parts, span, folds)
+        else:
+            merged = Series.of(both, self._keys, [TIME]).running(**folds).rows
+        return join_null_safe(rows.drop(*parts), merged, [*self._keys, TIME], "inner")
+
+    def _instants(self, rows: DataFrame, *spans: _Span) -> DataFrame:
+        merges = (merge for span in spans for merge in self._by_span[span].merges())
+        return rows.groupBy(*self._keys, TIME).agg(*merges)
 
     def _per_key(self, job: Job, name: str, shape: DataFrame) -> KeyedTable:
         return KeyedTable(job.spark, job.path(name), shape.schema, self._keys, bucket_by=self._keys)
 
-    def _so_far(self, job: Job, aggregates: Aggregates) -> _Frame:
-        totals = self._per_key(job, "totals", self._instants(self._empty, aggregates))
+    def _totals(self, job: Job) -> _Carry:
+        totals = self._per_key(job, "totals", self._instants(self._empty, None))
 
-        def frame(rows: DataFrame, token: str) -> DataFrame:
+        def carry(rows: DataFrame, token: str) -> DataFrame:
             past = totals.read(before=token, among=rows.select(*self._keys).distinct())
-            instants = self._instants(rows, aggregates).unionByName(past)
-            summary = instants.groupBy(*self._keys).agg(
-                F.max(TIME).alias(TIME), *aggregates.merges()
+            both = rows.select(*past.columns).unionByName(past)
+            summary = both.groupBy(*self._keys).agg(
+                F.max(TIME).alias(TIME), *self._by_span[None].merges()
             )
             totals.commit(summary.to(past.schema), token)
-            return Series.of(instants, self._keys, [TIME]).running(**aggregates.folds()).rows
+            return past
 
-        return frame
+        return carry
 
-    def _trailing(self, job: Job, aggregates: Aggregates, span: int) -> _Frame:
-        schema = self._instants(self._empty, aggregates).schema
+    def _recent(self, job: Job, span: int) -> _Carry:
+        schema = self._instants(self._empty, span).schema
         recent = TimeIndex(job.table(f"last-{span}-ms", schema), TIME)
 
-        def frame(rows: DataFrame, token: str) -> DataFrame:
-            instants = self._instants(rows, aggregates)
+        def carry(rows: DataFrame, token: str) -> DataFrame:
             first, last = rows.agg(F.min(TIME), F.max(TIME)).first()
             if first is None:
-                return instants
+                return no_rows(rows.sparkSession, schema)
+            instants = self._instants(rows, span)
             recent.commit(instants.where(F.col(TIME) > last - span), token, newest=last)
             earlier = recent.read_between(first - span, first, before=token)
             reporting = splittable(rows.select(*self._keys).distinct())
-            both = instants.unionByName(join_null_safe(earlier, reporting, self._keys, "left_semi"))
-            folds = aggregates.folds()
-            return with_trailing_folds(both, self._keys, TIME, [], aggregates.parts, span, folds)
+            return join_null_safe(earlier, reporting, self._keys, "left_semi")
 
-        return frame
-
-    def _last_rows(self, job: Job, aggregates: Aggregates) -> _Frame:
-        reach = max(one.rows for one in aggregates)
+        return carry
 
+    def _tails(self, job: Job) -> _Carry:
         def tails_of(rows: DataFrame) -> DataFrame:
-            last = top_per_key(rows, self._keys, [*map(F.desc, self._order)], reach)
-            tail = F.collect_list(F.struct(*self._order, *aggregates.parts))
+            last = top_per_key(rows, self._keys, [*map(F.desc, self._order)], self._reach)
+            tail = F.collect_list(F.struct(*self._order, *self._by_rows.parts))
             return last.groupBy(*self._keys).agg(tail.alias("_tail"))
 
-        def merged(window: WindowSpec) -> dict:
-            return {
-                name: fold.over_frame(fold.value).over(window.rowsBetween(1 - one.rows, 0))
-                for one in aggregates
-                for name, fold in Aggregates([one]).folds().items()
-            }
-
         tails = self._per_key(job, "tails", tails_of(self._empty))
 
-        def frame(rows: DataFrame, token: str) -> DataFrame:
+        def carry(rows: DataFrame, token: str) -> DataFrame:
             past = tails.read(before=token, among=rows.select(*self._keys).distinct())
-            carried = past.select(*self._keys, F.inline("_tail"), F.lit(True).alias(CARRIED))
-            both = union_all([rows, carried])
-            tails.commit(tails_of(both), token)
-            framed = Series.of(both, self._keys, self._order, merged, reach).rows
-            return framed.where(F.col(CARRIED).isNull())
+            carried = past.select(*self._keys, F.inline("_tail"))
+            tails.commit(tails_of(union_all([rows, carried])), token)
+            return carried
 
-        return frame
+        return carry
