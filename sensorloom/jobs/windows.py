@@ -168,12 +168,11 @@ def stream_silence_alerts(
     """
     metrics = platform.having(platform.stream(spark, data_dir, "metrics"), "cid", "on_ms")
     alerts = (
-        with_watermark(metrics.select("cid", "on_ms"), "on_ms")
-        .groupBy("cid", session(silence_ms))
+        _by_session(metrics.select("cid", "on_ms"), silence_ms)
         .agg(F.max("on_ms").alias("last_seen_ms"))
         .selectExpr("cid", "last_seen_ms", f"{event_ms('session_window.end')} AS deadline_ms")
     )
-    return Job(spark, "silence-alerts", run).append(alerts, "alerts").read()
+    return _sized_job(spark, data_dir, "silence-alerts", run).append(alerts, "alerts").read()
 
 
 def count_on_time(job: Job, metrics: DataFrame, length_ms: int) -> tuple[DataFrame, int]:

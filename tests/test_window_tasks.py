@@ -45,3 +45,8 @@ def test_sessions_are_spread_and_joined_across_hours(in_five_tasks):
         (58 * MINUTE_MS, 67 * MINUTE_MS, 2, 62.0),
         (238 * MINUTE_MS, 247 * MINUTE_MS, 2, 242.0),
     ]
+
+
+def test_a_silence_alerts_once_when_the_readings_before_it_are_spread(in_five_tasks):
+    result = in_five_tasks(windows.stream_silence_alerts)
+    assert rows_of(result, "last_seen_ms", "deadline_ms") == [(242 * MINUTE_MS, 602 * MINUTE_MS)]
