@@ -2,6 +2,7 @@
 
 The registry grows with the fleet, so it is never broadcast by hint. Spark broadcasts it while it is
 below the session's threshold, and beyond that splits the partitions of busy components.
+Only ``reading_enrich`` always shuffles, so that its wide readings are never sorted.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def reading_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     components = platform.read(spark, data_dir, "components")
     # Joining the two small tables first moves the readings at most once.
     registry = components.join(platform.read(spark, data_dir, "accounts"), "aid")
-    return metrics.join(registry, list(COMPONENT)).select(
+    # A task holds its share of the registry. The readings pass by, where a merge would sort them.
+    return metrics.join(registry.hint("shuffle_hash"), list(COMPONENT)).select(
         *RECORD_ID, *COMPONENT, "on_ms", "raw_value", "kind", "entity_id", "account_name", "tier"
     )
 

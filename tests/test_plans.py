@@ -77,6 +77,12 @@ def test_a_busy_component_is_split_when_the_rules_cannot_be_broadcast(crowded, s
     assert "skew=true" in plan_of(alerts)
 
 
+def test_readings_are_enriched_without_being_sorted(crowded, awkward_dir):
+    plan = plan_of(ALL["reading_enrich"](crowded, awkward_dir))
+    assert re.search(r"ShuffledHashJoin \[aid#\d+, cid#\d+\].*BuildRight", plan)
+    assert not re.search(r"Sort \[.*cid#", plan)
+
+
 def test_a_payload_is_parsed_once(spark, sample_dir):
     assert plan_of(ALL["metrics_table_scan"](spark, sample_dir)).count("from_json(") == 1
     assert plan_of(ALL["json_field_lookup"](spark, sample_dir)).count("parseJson(") == 1
