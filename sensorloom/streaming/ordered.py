@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from sensorloom.operators.rows import no_rows
 from sensorloom.sources.stored import AppendTable, Journal, KeyedTable
 from sensorloom.streaming.job import BatchHandler, Job
+from sensorloom.workspace import materialize
 
 CARRIED = "_carried"
 
@@ -51,6 +52,7 @@ class EventTimeOrder:
     are set aside in the job's table ``late``, unless they meet ``never_late``.
 
     A waiting row is written once, and read again only when the watermark reaches its commit.
+    A batch is read several times. If the stream ``is_costly``, it is written out once for that.
     """
 
     def __init__(
@@ -62,6 +64,7 @@ class EventTimeOrder:
         inputs: Sequence[str] = ("true",),
         idle_ms: int | None = None,
         never_late: str = "false",
+        is_costly: bool = False,
     ):
         self._job = job
         self._stream = stream
@@ -70,6 +73,7 @@ class EventTimeOrder:
         self._inputs = inputs
         self._idle_ms = idle_ms
         self._never_late = never_late
+        self._is_costly = is_costly
         self._held = job.table("held", stream.schema)
         start = {"newest": [None] * len(inputs), "watermark": None, "late_rows": 0, "waiting": {}}
         self._clocks = Journal(job.spark, job.path("watermarks"), start)
@@ -96,6 +100,8 @@ class EventTimeOrder:
     def _release(
         self, handle: BatchHandler, everything: bool, batch: DataFrame, token: str
     ) -> None:
+        if self._is_costly:
+            batch = materialize(batch, "ordered-batch")
         before, now = self._clocks.decide(token, partial(self._advanced, everything, batch, token))
         was_due, is_due = self._passed_by(before["watermark"]), self._passed_by(now["watermark"])
         is_late = self._is_late(before)

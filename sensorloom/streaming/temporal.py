@@ -18,6 +18,7 @@ from sensorloom.streaming.event_time import TIME, Clock
 from sensorloom.streaming.job import BatchHandler, Job, bundle, unbundle
 from sensorloom.streaming.ordered import EventTimeOrder
 from sensorloom.streaming.views import Input
+from sensorloom.workspace import materialize
 
 _PROBES = "probes"
 _MICROS = "_micros"
@@ -85,6 +86,9 @@ class TemporalJoin:
                 keys, versions = lookup.using, unbundle(batch, label)
                 past = winners[label].read(before=token, among=probes.select(*keys).distinct())
                 winners[label].commit(last_per_key(versions, keys, [VERSION]), token)
+                if joined is not probes:
+                    # Slicing reads its input three times, and would repeat the joins before it.
+                    joined = materialize(joined, "joined-probes")
                 timeline = union_all([joined, versions, past])
                 joined = resolve_versions(timeline, keys, [TIME, _MICROS], [_TIEBREAK])
                 if not lookup.is_outer:
@@ -96,8 +100,9 @@ class TemporalJoin:
         stream = bundle(self._streams).withColumn(TIME, F.coalesce(*times))
         inputs = [f"stream = '{label}'" for label in self._streams]
         is_version = f"stream != '{_PROBES}'"
-        order = EventTimeOrder(job, stream, TIME, self._delay_ms, inputs, self._idle_ms, is_version)
-        order.start(handle)
+        EventTimeOrder(
+            job, stream, TIME, self._delay_ms, inputs, self._idle_ms, is_version, is_costly=True
+        ).start(handle)
 
 
 def _placed(rows: DataFrame, clock: Clock) -> DataFrame:
