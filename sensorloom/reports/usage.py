@@ -47,13 +47,36 @@ def component_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exactly the distinct components, values and readings per account and UTC date."""
+    """Count exactly the distinct components, values and readings per account and UTC date.
+
+    Nearly all readings are distinct, so they are dealt out before any task remembers them, over
+    more tasks the more there are. The hour spreads a busy component.
+    """
     metrics = platform.having(platform.read(spark, data_dir, "metrics"), "aid")
-    return metrics.groupBy("aid", F.expr(_LOG_DATE)).agg(
-        F.count("*").alias("records"),
-        F.count_distinct("cid").alias("component_count"),
-        F.count_distinct("raw_value").alias("distinct_values"),
-        F.count_distinct(F.struct("cid", "on_ms", "raw_value")).alias("distinct_readings"),
+    day, hour = ["aid", "log_date"], f"on_ms DIV {HOUR_MS} AS hour"
+    # A task holds each reading twice: whole, and as its component and its value.
+    tasks = 2 * platform.task_count(spark, data_dir, "metrics")
+    readings = (
+        metrics.selectExpr(*COMPONENT, _LOG_DATE, hour, "on_ms", "raw_value")
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism), *day, "cid", "hour")
+        .groupBy(*day, "cid", "hour", "on_ms", "raw_value")
+        .count()
+    )
+    laid_out = readings.selectExpr(
+        *day,
+        """stack(2, cid, NULL, count, 1L, NULL, raw_value, 0L, 0L)
+           AS (cid, raw_value, records, readings)""",
+    )
+    return (
+        laid_out.groupBy(*day, "cid", "raw_value")
+        .agg(F.sum("records").alias("records"), F.sum("readings").alias("readings"))
+        .groupBy(*day)
+        .agg(
+            F.sum("records").alias("records"),
+            F.count("cid").alias("component_count"),
+            F.count("raw_value").alias("distinct_values"),
+            F.sum("readings").alias("distinct_readings"),
+        )
     )
 
 
