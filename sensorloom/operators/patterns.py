@@ -19,6 +19,7 @@ from sensorloom.operators.runs import number_runs, with_next_rows
 from sensorloom.workspace import materialize
 
 _KIND, _FIRST, _LAST, _ROWS = "_run_kind", "_first_row", "_last_row", "_run_rows"
+_FITS, _OPEN = "_fits", "_open_piece"
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,15 @@ class RowPattern:
     def matches(self, collapsed: DataFrame) -> DataFrame:
         return self._matching(with_next_rows(collapsed, self.keys, list(self._order), self._places))
 
+    def matches_and_rest(self, collapsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return `matches`, and the pieces after which too few follow for one, from one sort."""
+        candidates = with_next_rows(collapsed, self.keys, list(self._order), self._places)
+        open_piece = F.when(F.col(self._places[-1]).isNull(), F.col(self._places[0]))
+        judged, is_open = self._judged(candidates, open_piece.alias(_OPEN)), F.isnotnull(_OPEN)
+        found = materialize(judged.where(F.col(_FITS) | is_open), "pattern-matches")
+        rest = found.where(is_open).select(*self.keys, f"{_OPEN}.*")
+        return found.where(_FITS).drop(_FITS, _OPEN), rest
+
     def no_matches(self, pieces: DataFrame) -> DataFrame:
         """Return the columns of `matches` without running anything. Flawed conditions raise."""
         alike = pieces.withColumns({place: F.struct(*pieces.columns) for place in self._places})
@@ -114,20 +124,24 @@ class RowPattern:
         return top_per_key(collapsed, self.keys, newest_first, len(self._steps) - 1).drop("place")
 
     def _matching(self, candidates: DataFrame) -> DataFrame:
+        return self._judged(candidates).where(_FITS).drop(_FITS)
+
+    def _judged(self, candidates: DataFrame, *kept: Column) -> DataFrame:
+        """Show each candidate's pieces as steps, and flag those that match."""
         pieces = [*map(F.col, self._places)]
-        shown = []
+        shown, fits = [], F.lit(True)
         for step, piece in zip(self._steps, pieces, strict=True):
             kind = self._runs.index(step.run) if step.run else None
-            candidates = candidates.where(piece.isNotNull() & piece[_KIND].eqNullSafe(kind))
+            fits &= piece.isNotNull() & piece[_KIND].eqNullSafe(kind)
             shown.append((_as_run(piece) if step.run else piece[_FIRST]).alias(step.name))
         if self._within is not None:
             time = next(iter(self._order))
-            lasts = F.try_subtract(pieces[-1][time], pieces[0][time])
-            candidates = candidates.where(lasts <= self._within)
-        matches = candidates.select(*self.keys, *shown)
+            fits &= F.try_subtract(pieces[-1][time], pieces[0][time]) <= self._within
+        meets_all = F.col(_FITS)
         for step in self._steps:
-            matches = matches.where(step.where)
-        return matches
+            meets_all &= F.expr(step.where)
+        steps = candidates.select(*self.keys, *shown, *kept, fits.alias(_FITS))
+        return steps.withColumn(_FITS, meets_all)
 
 
 def _as_run(piece: Column) -> Column:

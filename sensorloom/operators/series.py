@@ -26,6 +26,10 @@ from sensorloom.operators.rows import cached, computed_once, join_null_safe, uni
 SLICE_ROWS_SETTING = "spark.sensorloom.series.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
+# About how many rows one task sorts. More rows get more tasks, whatever the session's partitions.
+TASK_ROWS_SETTING = "spark.sensorloom.series.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # The limits on slices over all keys. They bound everything that a series collects or broadcasts.
 SLICES_PER_PARTITION = 12
 MAX_SLICES = 65_536
@@ -107,7 +111,7 @@ class Series:
         frames, which may look at most ``reach`` rows back or ahead.
         """
         margin = reach if nearby else 0
-        cuts, most_cuts = _find_cuts(rows, keys, order, margin)
+        cuts, most_cuts, tasks = _find_cuts(rows, keys, order, margin)
         if cuts is not None:
             located = _assign_slices(rows, keys, order, cuts, most_cuts, overlap=margin > 0)
         else:
@@ -115,7 +119,11 @@ class Series:
             located = computed_once(whole, SLICE, F.lit(0))
         # The shuffle is explicit. After a join on the keys Spark would skip it, and then neither
         # split that join's skewed partitions nor move a key's slices apart.
-        sliced = located.repartition(*keys, SLICE)
+        if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            # Left to Spark, tasks are sized by compressed bytes, which say little about a sort.
+            sliced = located.repartition(tasks, *keys, SLICE)
+        else:
+            sliced = located.repartition(*keys, SLICE)
         series = cls(sliced, located, tuple(keys), tuple(order), cuts)
         if not nearby:
             return series
@@ -196,24 +204,26 @@ class Series:
 
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], margin: int
-) -> tuple[DataFrame | None, int]:
-    """Return a row for each busy key with its sorted ``_cuts``, and the most cuts of any key.
+) -> tuple[DataFrame | None, int, int]:
+    """Return each busy key with its sorted ``_cuts``, the most cuts of any, and the tasks needed.
 
     A cut holds the position ``at`` which a slice begins, and the positions ``margin`` samples
     before and after that. Samples are rows, so at least ``margin`` rows lie on either side.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stride = max(1, least_rows // (_SAMPLES_PER_SLICE * max(1, margin)))
     per_slice = least_rows // stride
     picked = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
     with cached(picked.select(*keys, F.struct(*order).alias("at"))) as sample:
         sampled = sample.count()
+        tasks = math.ceil(sampled * stride / task_rows)
         if sampled <= per_slice:
-            return None, 0
-        # More rows make larger slices, not more of them: the sample is thinned to a bounded size.
-        slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
+            return None, 0, tasks
+        # More rows make larger slices, up to half a task: the sample is thinned to a bounded size.
+        slices = min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, 2 * tasks))
         thinning = math.ceil(sampled / (per_slice * slices))
         in_order = Window.partitionBy(*keys).orderBy("at")
         found = (
@@ -232,9 +242,9 @@ def _find_cuts(
         )
         cuts = found.toArrow()
     if cuts.num_rows == 0:
-        return None, 0
+        return None, 0, tasks
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    return spark.createDataFrame(cuts, found.schema), most_cuts
+    return spark.createDataFrame(cuts, found.schema), most_cuts, tasks
 
 
 def _assign_slices(

@@ -48,8 +48,9 @@ class PatternMatches:
             past = tails.read(before=token, among=rows.select(*keys).distinct())
             carried = past.select(*keys, F.inline("_tail"))
             pieces = pattern.collapsed(pattern.pieces(rows, self._columns).unionByName(carried))
-            emit(pattern.matches(pieces), token)
-            tails.commit(self._tails(pieces), token)
+            matches, rest = pattern.matches_and_rest(pieces)
+            emit(matches, token)
+            tails.commit(self._tails(rest), token)
 
         EventTimeOrder(job, self._stream, TIME, self._delay_ms).start(handle)
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from sensorloom.operators.patterns import RowPattern, Step
+from sensorloom.session import isolated_session
 from tests.compare import rows_of
 
 DOWN, FAULT = "letter = 'd'", "letter = 'f'"
@@ -56,6 +57,25 @@ def test_matches_overlap_and_end_in_time(rows, letters, within):
     assert rows_of(found, "a.at") == (starts if within == 2 else [])
 
 
+def test_more_rows_are_sorted_in_more_tasks(spark):
+    settings = {
+        "spark.sensorloom.series.minSliceRows": "50", "spark.sensorloom.series.taskRows": "200"
+    }
+    pattern = RowPattern(["cid"], ["id"], [Step("a"), Step("b")])
+    for count in (1000, 3000):
+        rows = isolated_session(spark, settings).range(count).selectExpr("id DIV 10 AS cid", "id")
+        tasks = pattern.find(rows).selectExpr("spark_partition_id()").collect()
+        assert len(tasks) == count * 9 // 10 and len(set(tasks)) == count // 200
+
+
+def test_one_sort_gives_the_matches_and_the_last_pieces(rows):
+    pattern = RowPattern(["cid"], ["at"], [Step("up"), Step("down", run=DOWN), Step("next")])
+    pieces = pattern.collapsed(pattern.pieces(rows, rows.columns))
+    apart = pattern.matches(pieces), pattern.unfinished(pieces)
+    for actual, expected in zip(pattern.matches_and_rest(pieces), apart, strict=True):
+        assert sorted(actual.collect(), key=repr) == sorted(expected.collect(), key=repr) != []
+
+
 @pytest.mark.parametrize(
     ("steps", "flaw"),
     [
