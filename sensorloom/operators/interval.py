@@ -32,7 +32,12 @@ class Interval:
     spread: int = 1
 
     def join(
-        self, left: DataFrame, right: DataFrame, how: str = "inner", bound: str | None = None
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        how: str = "inner",
+        bound: str | None = None,
+        narrow: bool = False,
     ) -> DataFrame:
         """Join batches or streams, which share no column but the keys.
 
@@ -40,6 +45,9 @@ class Interval:
         is widened by a block of time as long as the interval. A left row has one block, which keeps
         a left outer join exact, and a right row goes to the one or two where its partners can be.
         ``bound`` restates the interval on other columns, such as watermarked ones.
+
+        With ``narrow``, left rows go through the shuffle without their block and salt, which the
+        join works out again. That suits a stream join, which doesn't sort by them.
         """
         width = self.upper_ms - self.lower_ms + 1
         first, last = (
@@ -48,12 +56,14 @@ class Interval:
         )
         renamed = {name: f"_right_{name}" for name in (*self.keys, "_block", "_salt")}
         salt = F.pmod(F.hash(*left.columns), F.lit(self.spread))
-        left_rows = left.withColumns({"_block": period_start(self.left_time, width), "_salt": salt})
+        added = {"_block": period_start(self.left_time, width), "_salt": salt}
+        left_rows = left if narrow else left.withColumns(added)
+        left_keys = {name: F.col(name) for name in renamed} | (added if narrow else {})
         right_rows = right.withColumn("_block", F.explode(F.sequence(first, last, F.lit(width))))
         right_rows = right_rows.withColumn("_salt", F.explode(F.lit(list(range(self.spread)))))
         gap = f"{self.right_time} - {self.left_time}"
         bound = bound or f"{gap} BETWEEN {self.lower_ms} AND {self.upper_ms}"
-        condition = F.expr(" AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), bound]))
+        condition = [*(left_keys[a] == F.col(b) for a, b in renamed.items()), F.expr(bound)]
         joined = left_rows.join(right_rows.withColumnsRenamed(renamed), condition, how)
         return joined.drop("_block", *renamed.values())
 

@@ -6,33 +6,51 @@ A row is released when that has passed its last possible partner.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.sql_function import quoted
 from sensorloom.functions.times import LAST_MS
 from sensorloom.operators.interval import Interval
 from sensorloom.operators.rows import union_all
 from sensorloom.streaming.event_time import (
     EVENT_TIME,
     WATERMARK_DELAY_MS,
+    event_ms,
     with_event_time,
     with_watermark,
 )
 from sensorloom.streaming.job import Job
 
 _END_OF_TIME_MS = 2 * LAST_MS
+_LEFT_TIME, _RIGHT_TIME = "_left_time", "_right_time"
 
 
 def inner_join(
     left: DataFrame, right: DataFrame, interval: Interval, delay_ms: int = WATERMARK_DELAY_MS
 ) -> DataFrame:
-    """Return Spark's stream join, in which a pair comes out as soon as both rows have arrived."""
-    return _joined(
-        with_watermark(left, interval.left_time, delay_ms),
-        with_watermark(right, interval.right_time, delay_ms),
-        interval,
+    """Return Spark's stream join, in which a pair comes out as soon as both rows have arrived.
+
+    Every row is shuffled and stored, with or without a partner. So it carries its time only once,
+    as the watermarked column, and pairs get their milliseconds back from that.
+    """
+    left_ms, right_ms = f"({event_ms(_LEFT_TIME)})", f"({event_ms(_RIGHT_TIME)})"
+    types = dict(left.dtypes + right.dtypes)
+    restored = {
+        name: F.expr(ms)
+        for name, ms in ((interval.left_time, left_ms), (interval.right_time, right_ms))
+        if types.get(name) == "bigint" and name not in interval.keys
+    }
+    pairs = _joined(
+        with_watermark(left, interval.left_time, delay_ms).drop(*restored),
+        with_watermark(right, interval.right_time, delay_ms).drop(*restored),
+        replace(interval, left_time=left_ms, right_time=right_ms),
         "inner",
+        narrow=True,
     )
+    return pairs.withColumns(restored).select(*map(quoted, types))
 
 
 def left_outer_join(
@@ -62,13 +80,15 @@ def left_outer_join(
         )
 
     left, right = watermarked(left, interval.left_time), watermarked(right, interval.right_time)
-    return _joined(left, right, interval, "left")
+    return _joined(left, right, interval, "left").drop(_LEFT_TIME, _RIGHT_TIME)
 
 
-def _joined(left: DataFrame, right: DataFrame, interval: Interval, how: str) -> DataFrame:
+def _joined(
+    left: DataFrame, right: DataFrame, interval: Interval, how: str, narrow: bool = False
+) -> DataFrame:
     # Spark works out when to release a row from this bound on the watermarked columns.
-    bound = f"""_right_time >= _left_time + INTERVAL {interval.lower_ms} MILLISECONDS
-            AND _right_time <= _left_time + INTERVAL {interval.upper_ms} MILLISECONDS"""
-    left = left.withColumnRenamed(EVENT_TIME, "_left_time")
-    right = right.withColumnRenamed(EVENT_TIME, "_right_time")
-    return interval.join(left, right, how, bound).drop("_left_time", "_right_time")
+    bound = f"""{_RIGHT_TIME} >= {_LEFT_TIME} + INTERVAL {interval.lower_ms} MILLISECONDS
+            AND {_RIGHT_TIME} <= {_LEFT_TIME} + INTERVAL {interval.upper_ms} MILLISECONDS"""
+    left = left.withColumnRenamed(EVENT_TIME, _LEFT_TIME)
+    right = right.withColumnRenamed(EVENT_TIME, _RIGHT_TIME)
+    return interval.join(left, right, how, bound, narrow)

@@ -141,6 +141,39 @@ def test_the_interval_join_has_two_watermarks_and_its_state_shrinks(spark, topic
     assert held == [41 * 9, 9]
 
 
+def test_the_interval_join_keeps_no_column_that_it_can_work_out(spark, topic):
+    topic.add({"on_ms": -1})
+    readings = platform.stream(spark, topic.data, "metrics").select("aid", "on_ms", "log_offset")
+    interval = Interval(["aid"], "on_ms", "other_ms", -5, 5, spread=8)
+    job = Job(spark, "pairs", topic.run)
+    pairs = inner_join(readings, readings.toDF("aid", "other_ms", "other"), interval)
+    stored = job.append(pairs, "pairs").read()
+
+    def kept(side):
+        state = spark.read.format("statestore").option("joinSide", side)
+        return state.load(job.path("checkpoints/main")).select("value.*").columns
+
+    assert rows_of(stored, "aid", "on_ms", "other_ms") == [("a", -1, -1)]
+    assert kept("left") == ["aid", "log_offset", "_left_time"]
+    assert "other_ms" not in kept("right")
+
+
+def test_the_interval_join_pairs_repeats_and_skips_null_keys_and_unfit_times(spark, topic):
+    places = [("a", -1), ("a", -1), ("", LAST_MS), ("a", LAST_MS + 1), ("a", None), (None, -1)]
+    topic.add(
+        *(
+            {"aid": aid, "cid": None, "on_ms": ms, "data_type": data_type, "raw_value": value}
+            for aid, ms in places
+            for data_type, value in [("Number", "2"), ("Number", None), ("Boolean", "true")]
+        )
+    )
+    pairs = alarms.stream_alarm_interval_join(spark, topic.data, topic.run)
+    assert rows_of(pairs, "aid", "alarm_offset", "log_offset", "lead_ms") == [
+        ("", 8, 6, 0),
+        *(("a", alarm, measurement, 0) for alarm in (2, 5) for measurement in (0, 3)),
+    ]
+
+
 def add_setting(topic, offset, at_ms, **setting):
     record = {
         "log_partition": 0,
