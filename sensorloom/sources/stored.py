@@ -328,6 +328,11 @@ class Journal:
         """The newest token, and what was decided under it."""
         return self._last["token"], self._last["after"]
 
+    @property
+    def last_step(self) -> tuple[Any, Any]:
+        """The values before and after the newest decision, which must have been made."""
+        return self._last["before"], self._last["after"]
+
     def decide(self, token: str, advance: Callable[[Any], Any]) -> tuple[Any, Any]:
         """Return the JSON value before a batch and after it. ``advance`` runs once per token."""
         if self._last["token"] != token:

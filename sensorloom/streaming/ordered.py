@@ -79,6 +79,12 @@ class EventTimeOrder:
         self._clocks = Journal(job.spark, job.path("watermarks"), start)
         self.late = job.table("late", stream.schema)
 
+    @property
+    def watermarks(self) -> tuple[int | None, int]:
+        """For a handler: the watermark before its batch, if there was one, and that after it."""
+        before, now = self._clocks.last_step
+        return before["watermark"], now["watermark"]
+
     def start(self, handle: BatchHandler) -> None:
         """Start the query. If the job's input is final, it ends by releasing whatever is held."""
         final = self._job.options.final

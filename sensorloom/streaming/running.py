@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,16 +19,38 @@ from sensorloom.streaming.job import BatchHandler, Job
 from sensorloom.streaming.ordered import CARRIED, EventTimeOrder
 from sensorloom.workspace import materialize
 
-# Takes a batch's rows with their own parts, and its token. Stores what later batches need of them
-# for a frame, and returns what earlier batches have left for their keys.
-_Carry = Callable[[DataFrame, str], DataFrame]
-
 # The length of a frame of time in milliseconds, or None for everything so far.
 _Span = int | None
 
 _IS_ROW = "_is_row"
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Rows with their own parts, and their distinct keys.
+
+    No row is later than ``until``, and none of an earlier batch is later than ``past_until``.
+    """
+
+    rows: DataFrame
+    keys: DataFrame
+    token: str
+    past_until: int
+    until: int
+
+
+@dataclass(frozen=True)
+class _Carry:
+    """Takes a frame of time from batch to batch.
+
+    ``recall`` returns what earlier batches have left for a batch's keys. ``store`` gets that and
+    the batch's summary, and keeps what later batches need.
+    """
+
+    recall: Callable[[_Batch], DataFrame]
+    store: Callable[[_Batch, DataFrame, DataFrame], None]
+
+
 class RunningAggregates:
     """Emits every row that has an event time once, with aggregates over its key's rows up to it.
 
@@ -64,41 +87,77 @@ class RunningAggregates:
         self.schema = merged.select("row.*", *aggregates.results()).schema
 
     def start(self, job: Job, emit: BatchHandler) -> None:
+        in_order = EventTimeOrder(job, self._stream, TIME, self._delay_ms)
         tails = [self._tails(job)] if self._by_rows.parts else []
         carries = {
             span: self._recent(job, span) if span else self._totals(job) for span in self._by_span
         }
 
         def handle(rows: DataFrame, token: str) -> None:
-            pasts = {span: carry(rows, token) for span, carry in carries.items()}
+            batch = self._batch(rows, token, *in_order.watermarks)
+            pasts = {span: carry.recall(batch) for span, carry in carries.items()}
             growing = {span: past for span, past in pasts.items() if self._only_grows(span)}
-            result = self._in_one_pass(rows, [tail(rows, token) for tail in tails], growing)
+            series = self._series(rows, [tail(batch) for tail in tails], growing)
+            summary = self._summary(batch, series.cuts if growing else None) if carries else None
+            for span, carry in carries.items():
+                carry.store(batch, pasts[span], summary)
+            result = self._in_one_pass(series, summary, growing) if series else rows
             for span, past in pasts.items():
                 if span not in growing:
                     result = self._joined(result, self._instants(rows, span), past, span)
             emit(result.select(*self._columns, *self._aggregates.results()), token)
 
-        EventTimeOrder(job, self._stream, TIME, self._delay_ms).start(handle)
+        in_order.start(handle)
+
+    def _batch(self, rows: DataFrame, token: str, past_until: int | None, until: int) -> _Batch:
+        """Every read of the past is limited to the keys, so they are stored if there is a past."""
+        keys = rows.select(*self._keys).distinct()
+        if past_until is None:
+            return _Batch(rows, keys, token, until, until)
+        return _Batch(rows, materialize(keys, "batch-keys"), token, past_until, until)
+
+    def _summary(self, batch: _Batch, cuts: DataFrame | None) -> DataFrame:
+        """Merge a batch's rows for all frames of time, in one scan.
+
+        A busy key keeps a row per instant, flagged as ``IS_CUT``. Any other keeps the instants that
+        the frames of later batches can reach, and one row for all before them.
+        """
+        if cuts is None:
+            rows = batch.rows.withColumn(IS_CUT, F.lit(False))
+        else:
+            busy = F.broadcast(cuts.select(*self._keys, F.lit(True).alias(IS_CUT)))
+            rows = join_null_safe(batch.rows, busy, self._keys, "left")
+        longest = max(span or 0 for span in self._by_span)
+        instant = F.expr(f"if({IS_CUT} OR {TIME} > {batch.until - longest}, {TIME}, NULL)")
+        merges = (merge for aggregates in self._by_span.values() for merge in aggregates.merges())
+        groups = rows.groupBy(*self._keys, IS_CUT, instant.alias("_instant"))
+        summary = groups.agg(F.max(TIME).alias(TIME), *merges).drop("_instant")
+        return materialize(summary, "batch-summary")
 
     def _only_grows(self, span: _Span) -> bool:
         """Tell whether growing frames, which take linear time, suffice. Counts subtract exactly."""
         return not span or all(one.function == "count" for one in self._by_span[span])
 
-    def _in_one_pass(
+    def _series(
         self, rows: DataFrame, tails: Sequence[DataFrame], pasts: Mapping[_Span, DataFrame]
-    ) -> DataFrame:
-        """Merge the frames of rows, and those of time in ``pasts``, with one shuffle of the rows.
-
-        A busy key's frames of time reach across its slices, so it has them joined on.
-        """
+    ) -> Series | None:
+        """Order the rows together with what their frames need of earlier batches."""
         if not tails and not pasts:
-            return rows
+            return None
         placed = union_all([rows, *(tail.withColumn(CARRIED, F.lit(True)) for tail in tails)])
         summed_up = (past.withColumn(CARRIED, F.lit(True)) for past in pasts.values())
         # Summaries sort before all rows, so that they push none out of a frame of rows.
         both = union_all([placed.withColumn(_IS_ROW, F.lit(True)), *summed_up])
         nearby = self._over_rows if tails else None
-        series = Series.of(both, self._keys, [_IS_ROW, *self._order], nearby, self._reach)
+        return Series.of(both, self._keys, [_IS_ROW, *self._order], nearby, self._reach)
+
+    def _in_one_pass(
+        self, series: Series, summary: DataFrame | None, pasts: Mapping[_Span, DataFrame]
+    ) -> DataFrame:
+        """Merge the frames of rows, and those of time in ``pasts``, with one shuffle of the rows.
+
+        A busy key's frames of time reach across its slices, so it has them joined on.
+        """
         is_new = F.col(CARRIED).isNull()
         whole = series.sliced.where(~F.col(IS_CUT))
         whole = whole.withColumns(self._over_time(series.window(), pasts)).where(is_new)
@@ -110,10 +169,9 @@ class RunningAggregates:
             return join_null_safe(frame, busy, self._keys, "left_semi")
 
         cut = series.sliced.where(F.col(IS_CUT) & is_new)
-        if pasts:
-            instants = materialize(self._instants(of_busy_keys(rows), *pasts), "busy-instants")
-            for span, past in pasts.items():
-                cut = self._joined(cut, instants.select(*past.columns), of_busy_keys(past), span)
+        for span, past in pasts.items():
+            instants = summary.where(IS_CUT).select(*past.columns)
+            cut = self._joined(cut, instants, of_busy_keys(past), span)
         return whole.unionByName(cut)
 
     def _over_rows(self, window: WindowSpec) -> dict[str, Column]:
@@ -148,9 +206,8 @@ class RunningAggregates:
             merged = Series.of(both, self._keys, [TIME]).running(**folds).rows
         return join_null_safe(rows.drop(*parts), merged, [*self._keys, TIME], "inner")
 
-    def _instants(self, rows: DataFrame, *spans: _Span) -> DataFrame:
-        merges = (merge for span in spans for merge in self._by_span[span].merges())
-        return rows.groupBy(*self._keys, TIME).agg(*merges)
+    def _instants(self, rows: DataFrame, span: _Span) -> DataFrame:
+        return rows.groupBy(*self._keys, TIME).agg(*self._by_span[span].merges())
 
     def _per_key(self, job: Job, name: str, shape: DataFrame) -> KeyedTable:
         return KeyedTable(job.spark, job.path(name), shape.schema, self._keys, bucket_by=self._keys)
@@ -158,34 +215,35 @@ class RunningAggregates:
     def _totals(self, job: Job) -> _Carry:
         totals = self._per_key(job, "totals", self._instants(self._empty, None))
 
-        def carry(rows: DataFrame, token: str) -> DataFrame:
-            past = totals.read(before=token, among=rows.select(*self._keys).distinct())
-            both = rows.select(*past.columns).unionByName(past)
-            summary = both.groupBy(*self._keys).agg(
+        def recall(batch: _Batch) -> DataFrame:
+            return totals.read(before=batch.token, among=batch.keys)
+
+        def store(batch: _Batch, past: DataFrame, summary: DataFrame) -> None:
+            both = summary.select(*past.columns).unionByName(past)
+            so_far = both.groupBy(*self._keys).agg(
                 F.max(TIME).alias(TIME), *self._by_span[None].merges()
             )
-            totals.commit(summary.to(past.schema), token)
-            return past
+            totals.commit(so_far.to(past.schema), batch.token)
 
-        return carry
+        return _Carry(recall, store)
 
     def _recent(self, job: Job, span: int) -> _Carry:
         schema = self._instants(self._empty, span).schema
         recent = TimeIndex(job.table(f"last-{span}-ms", schema), TIME)
 
-        def carry(rows: DataFrame, token: str) -> DataFrame:
-            first, last = rows.agg(F.min(TIME), F.max(TIME)).first()
-            if first is None:
-                return no_rows(rows.sparkSession, schema)
-            instants = self._instants(rows, span)
-            recent.commit(instants.where(F.col(TIME) > last - span), token, newest=last)
-            earlier = recent.read_between(first - span, first, before=token)
-            reporting = splittable(rows.select(*self._keys).distinct())
-            return join_null_safe(earlier, reporting, self._keys, "left_semi")
+        def recall(batch: _Batch) -> DataFrame:
+            earlier = recent.read_between(batch.past_until - span, batch.past_until, batch.token)
+            return join_null_safe(earlier, splittable(batch.keys), self._keys, "left_semi")
 
-        return carry
+        def store(batch: _Batch, _: DataFrame, summary: DataFrame) -> None:
+            in_reach = summary.where(f"{TIME} > {batch.until - span}")
+            recent.commit(in_reach, batch.token, newest=batch.until)
+
+        return _Carry(recall, store)
+
+    def _tails(self, job: Job) -> Callable[[_Batch], DataFrame]:
+        """Return a step that stores each key's last rows, and gives those before a batch."""
 
-    def _tails(self, job: Job) -> _Carry:
         def tails_of(rows: DataFrame) -> DataFrame:
             last = top_per_key(rows, self._keys, [*map(F.desc, self._order)], self._reach)
             tail = F.collect_list(F.struct(*self._order, *self._by_rows.parts))
@@ -193,10 +251,10 @@ class RunningAggregates:
 
         tails = self._per_key(job, "tails", tails_of(self._empty))
 
-        def carry(rows: DataFrame, token: str) -> DataFrame:
-            past = tails.read(before=token, among=rows.select(*self._keys).distinct())
+        def carry(batch: _Batch) -> DataFrame:
+            past = tails.read(before=batch.token, among=batch.keys)
             carried = past.select(*self._keys, F.inline("_tail"))
-            tails.commit(tails_of(union_all([rows, carried])), token)
+            tails.commit(tails_of(union_all([batch.rows, carried])), batch.token)
             return carried
 
         return carry

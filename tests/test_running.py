@@ -33,7 +33,7 @@ def expected(rows):
         yield *row, sum(other[2] for other in so_far), recent, sum(last_three), peak
 
 
-def deliver(spark, folder, rows, frames):
+def deliver(spark, folder, rows, frames, delay_ms=0, on_end=lambda job: None):
     """Run or resume a job with further rows, and return what it emits and the plans for that."""
     (folder / "in").mkdir(exist_ok=True)
     table = pa.table([*map(list, zip(*rows, strict=True))], names=["key", "at", "id", "value"])
@@ -47,8 +47,10 @@ def deliver(spark, folder, rows, frames):
         emitted.extend(map(tuple, result.collect()))
 
     job = Job(spark, "running", RunOptions(str(folder / "job")))
-    RunningAggregates(stream, ["key"], Aggregates(frames), Clock("at", 0), ["id"]).start(job, emit)
+    clock = Clock("at", delay_ms)
+    RunningAggregates(stream, ["key"], Aggregates(frames), clock, ["id"]).start(job, emit)
     job.wait()
+    on_end(job)
     return emitted, plans
 
 
@@ -65,3 +67,27 @@ def test_busy_and_ordinary_keys_carry_all_frames_over_a_restart(slicing, tmp_pat
     before, _ = deliver(slicing, tmp_path, first, frames)
     after, _ = deliver(slicing, tmp_path, second, frames)
     assert sorted(before + after, key=repr) == sorted(expected(first + second), key=repr)
+
+
+def test_the_frames_share_their_scans_of_a_batch(spark, tmp_path):
+    scans = []
+
+    def count_scans(job):
+        scans.append(job.queries[0].recentProgress[0].numInputRows / 10)
+
+    for first in (0, 10):
+        rows = [("key", at, at, 1) for at in range(first, first + 10)]
+        deliver(spark, tmp_path, rows, FRAMES, on_end=count_scans)
+    assert scans == [5, 6]
+
+
+def test_nulls_and_repeats_keep_their_frames_while_rows_wait(slicing, tmp_path):
+    # The null key is busy. The watermark is at 20 after the first delivery, and then at 21.
+    first = [(None, 16, n, 1) for n in range(12)]
+    first += [("", 1, 20, 5), ("", 15, 21, 9), ("", 16, 22, None), ("", 16, 22, None)]
+    first += [("", 21, 23, 2), ("waits", 23, 24, 1)]
+    second = [(None, 21, 30, None), ("", 20, 31, 100), ("waits", 24, 32, 1)]
+    before, _ = deliver(slicing, tmp_path, first, FRAMES, delay_ms=3)
+    after, _ = deliver(slicing, tmp_path, second, FRAMES, delay_ms=3)
+    assert len(before) == 16
+    assert sorted(after, key=repr) == [("", 21, 23, 2, 16, 3, 2), (None, 21, 30, None, 12, 13, 2)]
