declared_temporal_join: read the probes twice instead of five times

Symptom: A temporal join read its stored batch again for its clock, then twice for each lookup, and wrote all rows out between lookups.
Evidence: On 3 million readings, five stages each scanned all 2.4 million probes, and the table between the lookups took 69 MB.
Fix: The clock is measured while the batch is written, and one sample of the probes finds the busy keys of all lookups, so these chain without a table. A task that feeds the next lookup gets half as many rows. Later batches list their probed keys once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 899 s, shuffle 3.09 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.92 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3157 -> 2841 s, shuffle 19.27 -> 17.68 GB, spill 0.86 -> 0.00 GB, read 26.05 -> 18.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 894 -> 751 s, shuffle 3.23 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.operators.rows import union_all
-from sensorloom.operators.series import Series, greatest
+from sensorloom.operators.series import Series, greatest, sample_of
 
 VERSION = "version"
 
@@ -35,15 +35,36 @@ def timeline(
 
 
 def resolve_versions(
-    rows: DataFrame, keys: Sequence[str], time: str | Sequence[str], tiebreak: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str | Sequence[str],
+    tiebreak: Sequence[str],
+    like: DataFrame | None = None,
+    is_chained: bool = False,
 ) -> DataFrame:
     """Give each probe of a timeline the winning version at or before its time, or null.
 
     One sorted pass does it, so the cost doesn't depend on how many versions a key has. The time
-    may have several columns, from coarse to fine.
+    may have several columns, from coarse to fine. The probes are read only once if busy keys are
+    looked for in ``like``: the same timeline, but with the probes of `sample_probes`.
+    ``is_chained`` says that the outcome goes straight into another such join.
     """
-    marked = rows.withColumn("_is_probe", F.col(VERSION).isNull())
-    times = [time] if isinstance(time, str) else time
-    series = Series.of(marked, keys, [*times, "_is_probe", *tiebreak])
+    is_probe = {"_is_probe": F.col(VERSION).isNull()}
+    marked = rows.withColumns(is_probe)
+    like = None if like is None else like.withColumns(is_probe)
+    series = Series.of(marked, keys, _order(time, tiebreak), like=like, is_chained=is_chained)
     resolved = series.running(**{VERSION: greatest(F.col(VERSION))}).rows
     return resolved.where("_is_probe").drop("_is_probe")
+
+
+def sample_probes(
+    probes: DataFrame, time: str | Sequence[str], tiebreak: Sequence[str]
+) -> DataFrame:
+    """Return the probes that `resolve_versions` samples, whichever keys they are joined on."""
+    marked = probes.withColumn("_is_probe", F.lit(True))
+    return sample_of(marked, _order(time, tiebreak)).drop("_is_probe")
+
+
+def _order(time: str | Sequence[str], tiebreak: Sequence[str]) -> list[str]:
+    times = [time] if isinstance(time, str) else time
+    return [*times, "_is_probe", *tiebreak]

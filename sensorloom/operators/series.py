@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.operators.rows import cached, computed_once, join_null_safe, union_all
@@ -103,15 +103,23 @@ class Series:
         order: Sequence[str],
         nearby: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
         reach: int = 1,
+        like: DataFrame | None = None,
+        is_chained: bool = False,
     ) -> Series:
         """Sample the rows and slice their busy keys.
 
         ``order`` ascends and must tell a key's rows apart. Null is a key like any other.
         ``nearby`` gets the ordered window and returns columns to add, such as lags, leads and row
         frames, which may look at most ``reach`` rows back or ahead.
+
+        ``like`` is sampled in place of rows that are costly to compute. It should have about their
+        keys and order. That decides only how even the slices are, and never the outcome. If the
+        series ``is_chained``, its tasks also buffer rows for the next one, and get half as many.
         """
         margin = reach if nearby else 0
-        cuts, most_cuts, tasks = _find_cuts(rows, keys, order, margin)
+        cuts, most_cuts, tasks = _find_cuts(rows if like is None else like, keys, order, margin)
+        if is_chained:
+            tasks *= 2
         if cuts is not None:
             located = _assign_slices(rows, keys, order, cuts, most_cuts, overlap=margin > 0)
         else:
@@ -202,6 +210,19 @@ class Series:
         return self._continued(result.withColumns(merged).drop(*carry))
 
 
+def sample_of(rows: DataFrame, order: Sequence[str], margin: int = 0) -> DataFrame:
+    """Return the rows in which a series looks for its cuts. Sampling them again keeps them all."""
+    return rows.where(F.pmod(F.xxhash64(*order), F.lit(_stride(rows.sparkSession, margin))) == 0)
+
+
+def _least_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _stride(spark: SparkSession, margin: int) -> int:
+    return max(1, _least_rows(spark) // (_SAMPLES_PER_SLICE * max(1, margin)))
+
+
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], margin: int
 ) -> tuple[DataFrame | None, int, int]:
@@ -211,12 +232,11 @@ def _find_cuts(
     before and after that. Samples are rows, so at least ``margin`` rows lie on either side.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stride = max(1, least_rows // (_SAMPLES_PER_SLICE * max(1, margin)))
-    per_slice = least_rows // stride
-    picked = rows.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
+    stride = _stride(spark, margin)
+    per_slice = _least_rows(spark) // stride
+    picked = sample_of(rows, order, margin)
     with cached(picked.select(*keys, F.struct(*order).alias("at"))) as sample:
         sampled = sample.count()
         tasks = math.ceil(sampled * stride / task_rows)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,9 +106,8 @@ class EventTimeOrder:
     def _release(
         self, handle: BatchHandler, everything: bool, batch: DataFrame, token: str
     ) -> None:
-        if self._is_costly:
-            batch = materialize(batch, "ordered-batch")
-        before, now = self._clocks.decide(token, partial(self._advanced, everything, batch, token))
+        batch, times = self._measured(batch)
+        before, now = self._clocks.decide(token, partial(self._advanced, everything, times, token))
         was_due, is_due = self._passed_by(before["watermark"]), self._passed_by(now["watermark"])
         is_late = self._is_late(before)
         if now["late_rows"]:
@@ -122,13 +121,27 @@ class EventTimeOrder:
         if token in now["waiting"]:
             self._held.commit(batch.where(f"NOT {is_due}").sortWithinPartitions(self._time), token)
 
-    def _advanced(self, everything: bool, batch: DataFrame, token: str, before: dict) -> dict:
+    def _measured(self, batch: DataFrame) -> tuple[DataFrame, Callable[[], Sequence]]:
+        """Return the batch to read, and a call for its late rows, its oldest and its newest times.
+
+        A costly batch is measured while it is written, which saves a scan.
+        """
+        _, clock = self._clocks.last
+        times = F.struct(
+            F.expr(f"count_if({self._is_late(clock)})"),
+            F.expr(f"min({self._time})"),
+            *(F.expr(f"max(if({rows}, {self._time}, NULL))") for rows in self._inputs),
+        ).alias("times")
+        if not self._is_costly:
+            return batch, lambda: batch.select(times).first()["times"]
+        seen = Observation()
+        return materialize(batch.observe(seen, times), "ordered-batch"), lambda: seen.get["times"]
+
+    def _advanced(
+        self, everything: bool, times: Callable[[], Sequence], token: str, before: dict
+    ) -> dict:
         """Move the clocks. ``waiting`` has the time span of each commit that still holds rows."""
-        late_rows, oldest, *in_batch = batch.selectExpr(
-            f"count_if({self._is_late(before)})",
-            f"min({self._time})",
-            *(f"max({self._time}) FILTER (WHERE {rows})" for rows in self._inputs),
-        ).first()
+        late_rows, oldest, *in_batch = times()
         newest = [_greatest(pair) for pair in zip(before["newest"], in_batch, strict=True)]
         fastest, slowest = _greatest(newest), None if None in newest else min(newest)
         if self._idle_ms is not None and fastest is not None:

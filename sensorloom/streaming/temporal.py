@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorloom.operators.asof import VERSION, resolve_versions
+from sensorloom.operators.asof import VERSION, resolve_versions, sample_probes
 from sensorloom.operators.changelog import DELETED
 from sensorloom.operators.keyed import last_per_key
-from sensorloom.operators.rows import union_all
+from sensorloom.operators.rows import cached, union_all
 from sensorloom.sources.stored import KeyedTable
 from sensorloom.streaming.event_time import TIME, Clock
 from sensorloom.streaming.job import BatchHandler, Job, bundle, unbundle
@@ -80,20 +80,34 @@ class TemporalJoin:
             place, keys = (job.spark, job.path(label), self._streams[label].schema), lookup.using
             winners[label] = KeyedTable(*place, keys, [VERSION], bucket_by=keys)
 
+        all_keys = dict.fromkeys(key for lookup in self._lookups.values() for key in lookup.using)
+        order = [TIME, _MICROS], [_TIEBREAK]
+        *chained, _ = self._lookups
+
+        def versions_of(label: str, batch: DataFrame, token: str) -> DataFrame:
+            """Store a batch's winners. Return its versions, and earlier winners for its probes."""
+            keys, versions = self._lookups[label].using, unbundle(batch, label)
+            probed = unbundle(batch, _PROBES).select(*keys).distinct()
+            if winners[label].tokens(before=token):
+                # Every pass over the earlier winners would scan the probes for their keys.
+                probed = materialize(probed, "probed-keys")
+            past = winners[label].read(before=token, among=probed)
+            winners[label].commit(last_per_key(versions, keys, [VERSION]), token)
+            return union_all([versions, past])
+
         def handle(batch: DataFrame, token: str) -> None:
-            joined = probes = unbundle(batch, _PROBES)
-            for label, lookup in self._lookups.items():
-                keys, versions = lookup.using, unbundle(batch, label)
-                past = winners[label].read(before=token, among=probes.select(*keys).distinct())
-                winners[label].commit(last_per_key(versions, keys, [VERSION]), token)
-                if joined is not probes:
-                    # Slicing reads its input three times, and would repeat the joins before it.
-                    joined = materialize(joined, "joined-probes")
-                timeline = union_all([joined, versions, past])
-                joined = resolve_versions(timeline, keys, [TIME, _MICROS], [_TIEBREAK])
-                if not lookup.is_outer:
-                    joined = joined.where(f"{VERSION}._row IS NOT NULL")
-                joined = joined.select("*", f"{VERSION}._row.*").drop(VERSION)
+            joined = unbundle(batch, _PROBES)
+            places = joined.select(*all_keys, TIME, _MICROS, _TIEBREAK)
+            with cached(sample_probes(places, *order)) as sample:
+                for label, lookup in self._lookups.items():
+                    versions = versions_of(label, batch, token)
+                    timeline, like = union_all([joined, versions]), union_all([sample, versions])
+                    joined = resolve_versions(
+                        timeline, lookup.using, *order, like, is_chained=label in chained
+                    )
+                    if not lookup.is_outer:
+                        joined = joined.where(f"{VERSION}._row IS NOT NULL")
+                    joined = joined.select("*", f"{VERSION}._row.*").drop(VERSION)
             emit(joined.drop(TIME, _MICROS, _TIEBREAK), token)
 
         times = (F.col(f"`{label}:{TIME}`") for label in self._streams)

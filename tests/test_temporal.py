@@ -2,10 +2,13 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from sensorloom.operators.series import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Series
+from sensorloom.session import isolated_session
 from sensorloom.streaming.event_time import Clock
-from sensorloom.streaming.job import Job
+from sensorloom.streaming.job import Job, RunOptions
 from sensorloom.streaming.temporal import Lookup, TemporalJoin
 from sensorloom.streaming.views import Input
 
@@ -39,3 +42,64 @@ def test_the_probes_are_computed_once_for_all_lookups(spark, tmp_path):
     job.wait()
     assert sorted(emitted) == [(1, 5, None, None), (1, 10, 7, 70), (1, 25, 8, 80)]
     assert calls.value == 3
+
+
+@pytest.fixture
+def deliver(slicing, tmp_path):
+    """Runs or resumes a join with further rows, and returns the frames that it emits."""
+
+    def stream(name, rows):
+        (tmp_path / name).mkdir(exist_ok=True)
+        if rows:
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
+            table = pa.table(columns, names=["key", "at", "value"])
+            pq.write_table(table, tmp_path / name / f"{rows[0][1]}.parquet")
+        reader = slicing.readStream.schema("key BIGINT, at BIGINT, value BIGINT")
+        return reader.parquet(str(tmp_path / name))
+
+    def lookup(name, rows, using, is_outer):
+        versions = Input(stream=stream(name, rows), keys=["key"], order=["at"])
+        return Lookup(versions, "at", [using], {name: "value"}, is_outer)
+
+    def run(probes=(), machines=(), speeds=(), final=False):
+        lookups = [
+            lookup("machine", machines, using="key", is_outer=True),
+            lookup("speed", speeds, using="value", is_outer=False),
+        ]
+        job, emitted = Job(slicing, "lookups", RunOptions(str(tmp_path / "job"), final=final)), []
+        join = TemporalJoin(stream("probes", probes), Clock("at", 0), lookups)
+        join.start(job, lambda rows, _: emitted.append(rows))
+        job.wait()
+        return emitted
+
+    return run
+
+
+def test_the_lookups_of_busy_keys_are_chained_without_storing_or_repeating_one(deliver):
+    probes = [(1, at, 2) for at in range(8)]
+    (joined,) = deliver(probes, [(1, 3, 7)], [(2, 1, 70)], final=True)
+    assert sorted(map(tuple, joined.collect())) == [
+        (1, at, 2, 7 if at >= 3 else None, 70) for at in range(1, 8)
+    ]
+    assert all("ordered-batch" in path for path in joined.inputFiles())
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
+
+
+def test_a_task_that_feeds_the_next_lookup_sorts_half_as_many_rows(spark):
+    session = isolated_session(spark, {SLICE_ROWS_SETTING: "4", TASK_ROWS_SETTING: "10"})
+    rows = session.range(50).withColumn("key", F.col("id"))
+    series = Series.of(rows, ["key"], ["id"], is_chained=True)
+    assert series.rows.rdd.getNumPartitions() == 10
+
+
+def test_null_keys_repeats_and_late_probes_across_restarts(spark, deliver, tmp_path):
+    def rows(frames):
+        return sorted((tuple(row) for frame in frames for row in frame.collect()), key=repr)
+
+    probes = [(1, 5, 2), (1, 5, 2), (None, 5, 2), (1, 5, None), (1, None, 2), (3, 30, 4)]
+    machines = [(1, 0, 7), (None, 0, 8), (3, 10, 9)]
+    first = deliver(probes, machines, [(2, 0, None), (4, 10, 90)])
+    assert rows(first) == [(1, 5, 2, 7, None), (1, 5, 2, 7, None), (None, 5, 2, None, None)]
+    assert rows(deliver([(1, 10, 2)], final=True)) == [(3, 30, 4, 9, 90)]
+    assert spark.read.parquet(str(tmp_path / "job" / "late")).count() == 1
